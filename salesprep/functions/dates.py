@@ -71,12 +71,12 @@ def placeholder_date() -> Column:
 
 def month_name(day: Column) -> Column:
     """The full English name of the month, such as July."""
-    return F.element_at(F.split(F.lit(_MONTH_NAMES), " "), F.month(day))
+    return F.get(F.split(F.lit(_MONTH_NAMES), " "), F.month(day) - 1)
 
 
 def day_name(day: Column) -> Column:
     """The full English name of the weekday, such as Monday."""
-    return F.element_at(F.split(F.lit(_DAY_NAMES), " "), F.weekday(day) + 1)
+    return F.get(F.split(F.lit(_DAY_NAMES), " "), F.weekday(day))
 
 
 def quarter_name(day: Column) -> Column:

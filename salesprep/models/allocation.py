@@ -5,29 +5,32 @@ the cells that agree with the labels it has, in proportion to their estimates. T
 that rule is the maximum-likelihood table if labels go missing at random, and repeating the rule is
 the EM algorithm (Dempster, Laird and Rubin, 1977).
 
-The rows are read once. From then on only the counts of their different *patterns* matter.
+The rows are read once. From then on only the counts of their different *patterns* matter, and the
+*links* that say which pattern agrees with which cell.
 """
 
+import math
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.joins import Lookup
-from salesprep.sources.scratch import checkpoint_with_totals
+from salesprep.sources.scratch import checkpoint, checkpoint_with_totals
 
 # Iteration ends once no estimate moves by more than this fraction of itself.
-_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 10_000
+_BLOCK_TOLERANCE = 1e-13
+_OVERALL_TOLERANCE = 1e-9
+_MAX_ITERATIONS = 100_000
 
 
-def allocate_rows(df: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
+def allocate_rows(df: DataFrame, patterns_per_block: int = 100_000) -> DataFrame:
     """One row per cell with its ``observed`` and ``estimated`` number of rows.
 
     Every column of ``df`` is a label, null where it is unknown. A row that agrees with no cell is
-    left out.
+    left out. Put the label with the most values first: blocks are cut along it.
     """
     labels = df.columns
     patterns = Lookup.measure(
@@ -36,77 +39,102 @@ def allocate_rows(df: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
         .withColumn("pattern", F.monotonically_increasing_id())
     )
     cells = patterns.rows.dropna().withColumnsRenamed({"pattern": "cell", "rows": "observed"})
-
-    # A cell agrees with exactly the patterns that result from hiding some of its labels, or none.
-    views = (
-        F.struct(*(F.when(F.lit(show), F.col(name)).alias(name) for name, show in zip(labels, mask)))
-        for mask in product((True, False), repeat=len(labels))
-    )
     by_view = patterns.narrow(
         lambda rows: rows.select(F.struct(*labels).alias("_view"), "pattern", "rows")
     )
-    seen_as = cells.select("cell", F.explode(F.array(*views)).alias("view"))
-    links = Lookup.measure(by_view.join(seen_as, {"_view": F.col("view")}, "inner").drop("view"))
 
-    solve = _solve_in_memory if links.is_small else _solve_distributed
-    return cells.join(solve(links.rows, tolerance), "cell").select(*labels, "observed", "estimated")
+    def links_of(linked: DataFrame, *kept: Column) -> DataFrame:
+        seen_as = linked.select("cell", *kept, F.explode(_views(labels)).alias("view"))
+        return by_view.join(seen_as, {"_view": F.col("view")}, "inner").drop("view")
 
+    blocks = math.ceil(patterns.row_count / patterns_per_block)
+    if blocks > 1:
+        ranged = cells.repartitionByRange(blocks, *labels)
+        estimates = _settle_blocks(links_of(ranged, F.spark_partition_id().alias("block")))
+    else:
+        estimates = _settle_only_block(links_of(cells))
+    return cells.join(estimates, "cell").select(*labels, "observed", "estimated")
 
-def _solve_in_memory(links: DataFrame, tolerance: float) -> DataFrame:
-    """Iterate over links of a checked, small size, where a Spark job per step would be all overhead.
 
-    Steps are extrapolated (Varadhan and Roland, "SQUAREM", 2008), because the plain rule crawls
-    when nearly all rows of a pattern's cells are incomplete.
-    """
+def _views(labels: list[str]) -> Column:
+    """The patterns that agree with a cell: itself with any of its labels hidden, or none."""
+    choices = [(F.col(name), F.lit(None).alias(name)) for name in labels]
+    return F.array(*(F.struct(*view) for view in product(*choices)))
+
+
+def _settle_only_block(links: DataFrame) -> DataFrame:
+    """With a single block, of a counted size, there is nothing to distribute."""
     table = links.toArrow()
-    cell_ids, cell = np.unique(table["cell"].to_numpy(), return_inverse=True)
-    _, first_link, pattern = np.unique(
-        table["pattern"].to_numpy(), return_index=True, return_inverse=True
-    )
-    rows = table["rows"].to_numpy()[first_link]
+    cell, pattern, rows = (table[name].to_numpy() for name in ("cell", "pattern", "rows"))
+    _, place, fan_out = np.unique(pattern, return_inverse=True, return_counts=True)
+    estimated, is_own = _settle(cell, pattern, rows / fan_out[place]), cell == pattern
+    settled = pa.table({"cell": cell[is_own], "estimated": estimated[is_own]})
+    return links.sparkSession.createDataFrame(settled)
+
+
+def _settle_blocks(links: DataFrame) -> DataFrame:
+    """Divide each pattern's rows among the blocks by their estimates, settle each block, repeat.
+
+    Mostly the rows that lack the first label are shared between blocks. Each pass shrinks the
+    error to about their share of all rows, so few passes are needed.
+    """
+
+    def settle(block: pa.Table) -> pa.Table:
+        columns = (block[name].to_numpy() for name in ("cell", "pattern", "share"))
+        return block.append_column("estimated", [_settle(*columns)])
+
+    estimated = F.col("estimated")
+    state = checkpoint(links.withColumn("estimated", F.lit(1.0)))
+    for _ in range(_MAX_ITERATIONS):
+        masses = Lookup.measure(
+            state.groupBy(F.col("pattern").alias("_pattern")).agg(F.sum(estimated).alias("mass"))
+        )
+        shared = masses.join(state, {"_pattern": F.col("pattern")}).select(
+            *links.columns,
+            estimated.alias("previous"),
+            (F.col("rows") * estimated / F.col("mass")).alias("share"),
+        )
+        schema = shared.withColumn("estimated", F.col("share")).schema
+        state, progress = checkpoint_with_totals(
+            shared.groupBy("block").applyInArrow(settle, schema),
+            change=F.max(F.abs(estimated / F.col("previous") - 1)),
+        )
+        if (progress["change"] or 0) <= _OVERALL_TOLERANCE:
+            return state.where(F.col("cell") == F.col("pattern")).select("cell", estimated)
+    raise RuntimeError(f"the blocks did not settle in {_MAX_ITERATIONS} passes")
+
+
+def _settle(cell_ids: np.ndarray, pattern_ids: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The fixed point of one block, given per link. A pattern's shares add up to its rows.
+
+    The plain rule crawls where nearly all rows are incomplete, so its steps are extrapolated
+    whenever that improves the likelihood (Varadhan and Roland, "SQUAREM", 2008).
+    """
+    cell, pattern = (np.unique(ids, return_inverse=True)[1] for ids in (cell_ids, pattern_ids))
+    rows = np.bincount(pattern, shares)
+
+    def mass(estimates: np.ndarray) -> np.ndarray:
+        return np.bincount(pattern, estimates[cell])
 
     def spread(estimates: np.ndarray) -> np.ndarray:
-        mass = np.bincount(pattern, estimates[cell])
-        return estimates * np.bincount(cell, (rows / mass)[pattern])
+        return estimates * np.bincount(cell, (rows / mass(estimates))[pattern])
 
-    def likelihood_gain(estimates: np.ndarray, over: np.ndarray) -> float:
-        growth = np.bincount(pattern, (estimates - over)[cell]) / np.bincount(pattern, over[cell])
-        return rows @ np.log1p(growth) - np.sum(estimates - over)
+    def is_likelier(estimates: np.ndarray, than: np.ndarray) -> bool:
+        return rows @ np.log1p(mass(estimates - than) / mass(than)) >= np.sum(estimates - than)
 
-    current = spread(np.ones(len(cell_ids)))
+    current = np.bincount(cell, shares).astype(float)
     for _ in range(_MAX_ITERATIONS):
         once = spread(current)
-        if np.allclose(once, current, rtol=tolerance, atol=0):
-            return links.sparkSession.createDataFrame(pa.table({"cell": cell_ids, "estimated": once}))
+        if np.allclose(once, current, rtol=_BLOCK_TOLERANCE, atol=0):
+            return once[cell]
         best = spread(once)
         step, bend = once - current, best - 2 * once + current
-        stretch = np.sqrt(np.sum(step**2 / current) / max(np.sum(bend**2 / current), 1e-300))
+        stretch = np.sqrt(np.sum(step**2 / current) / (np.sum(bend**2 / current) or np.inf))
         while stretch > 1:
             leap = current + 2 * stretch * step + stretch**2 * bend
-            if np.all(leap > 0) and likelihood_gain(landed := spread(leap), over=best) >= 0:
+            if np.all(leap > 0) and is_likelier(landed := spread(leap), than=best):
                 best = landed
                 break
             stretch /= 2
         current = best
     raise RuntimeError(f"the estimates did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def _solve_distributed(links: DataFrame, tolerance: float) -> DataFrame:
-    """Iterate with joins, for labels of so many values that the links outgrow one process."""
-    estimated, previous = F.col("estimated"), F.col("previous")
-    # A cell has at most one link per subset of the labels, so this window is tiny.
-    received = F.sum(F.col("rows") * estimated / F.col("mass")).over(Window.partitionBy("cell"))
-    state = links.withColumn("estimated", F.lit(1.0))
-    for _ in range(_MAX_ITERATIONS):
-        masses = Lookup.measure(
-            state.groupBy(F.col("pattern").alias("_pattern")).agg(F.sum(estimated).alias("mass"))
-        )
-        state, progress = checkpoint_with_totals(
-            masses.join(state, {"_pattern": F.col("pattern")}).select(
-                *links.columns, estimated.alias("previous"), received.alias("estimated")
-            ),
-            change=F.max(F.abs(estimated / previous - 1)),
-        )
-        if (progress["change"] or 0) <= tolerance:
-            return state.where(F.col("cell") == F.col("pattern")).select("cell", estimated)
-    raise RuntimeError(f"the estimates did not settle in {_MAX_ITERATIONS} iterations")

@@ -1,6 +1,8 @@
 """Compare two states of a table. Two nulls are equal; null differs from every value."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.text import names_where
@@ -28,23 +30,23 @@ def diff_tables(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
-def count_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """What an edit did to each column, over the keys that both states have.
+def count_changes(
+    df: DataFrame, edit: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+) -> DataFrame:
+    """A dry run of an edit: how many cells of each column it would fill, clear or alter.
 
-    Cells are ``filled`` (null before), ``cleared`` (null after) or ``altered``. Running this on
-    the result of an edit before storing it is a dry run.
+    Every row carries its old values through the edit, which must pass unknown columns on. So no
+    key and no join are needed to pair the two states.
     """
-    values = [name for name in after.columns if name != key]
-    paired = before.alias("old").join(after.alias("new"), key)
     rows = {}
-    for name in values:
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+    for name in columns:
+        old, new = F.col("_before")[name], F.col(name)
         rows[name] = {
             "filled_cells": F.count_if(old.isNull() & new.isNotNull()),
             "cleared_cells": F.count_if(old.isNotNull() & new.isNull()),
             "altered_cells": F.count_if(old != new),
         }
-    return aggregate_to_rows(paired, "column_name", rows)
+    return aggregate_to_rows(edit(df.withColumn("_before", F.struct(*columns))), "column_name", rows)
 
 
 def unmatched_rows(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -59,9 +61,8 @@ def unmatched_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     return balance.where(F.col("surplus") != 0)
 
 
-def fingerprint(df: DataFrame) -> str:
-    """The row count and a checksum of all cells that ignores row order. No row is shuffled."""
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate over all cells that ignores row order. Equal tables have equal checksums."""
     # The hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(*df.columns, *map(F.isnull, df.columns))
-    rows, checksum = df.agg(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).first()
-    return f"{rows}:{checksum or 0}"
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.sum(digest.cast("decimal(28,0)")))

@@ -6,6 +6,7 @@ needs no shuffle and works on streams as well.
 
 from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ from salesprep.schema import AMOUNT_COLUMNS, ORDER_COLUMNS
 # Wide enough for the product of two amounts and for quotients of six decimals.
 _WORKING_TYPE = DecimalType(22, 6)
 
-Step = Callable[[DataFrame], DataFrame]
+
+class Step(NamedTuple):
+    """A repair rule, and the columns that it may fill."""
+
+    apply: Callable[[DataFrame], DataFrame]
+    fills: tuple[str, ...]
 
 
 def derive_total(df: DataFrame) -> DataFrame:
@@ -77,12 +83,12 @@ def repair_steps(rules: CleaningRules) -> dict[int, Step]:
         return derive_quantity(fill_price_by_rules(df, rules.fallback_prices, has_total_only))
 
     return {
-        1: match_lookup,
-        2: derive_total,
-        3: derive_quantity,
-        4: derive_price,
-        5: name_priced_items,
-        6: recover_quantity,
+        1: Step(match_lookup, ("price_per_unit", "item")),
+        2: Step(derive_total, ("total_spent",)),
+        3: Step(derive_quantity, ("quantity",)),
+        4: Step(derive_price, ("price_per_unit",)),
+        5: Step(name_priced_items, ("item",)),
+        6: Step(recover_quantity, ("price_per_unit", "quantity")),
     }
 
 
@@ -95,14 +101,11 @@ def repair_sales(df: DataFrame, rules: CleaningRules, trace: bool = False) -> Da
     df = df.withColumns({name: F.col(name).cast(_WORKING_TYPE) for name in AMOUNT_COLUMNS})
     if trace:
         df = df.withColumns({f"{name}_rule": _if_set(name, 0) for name in ORDER_COLUMNS})
-    for rule_no, step in repair_steps(rules).items():
-        df = step(df)
+    for no, step in repair_steps(rules).items():
+        df = step.apply(df)
         if trace:
             df = df.withColumns(
-                {
-                    f"{name}_rule": F.coalesce(f"{name}_rule", _if_set(name, rule_no))
-                    for name in ORDER_COLUMNS
-                }
+                {f"{c}_rule": F.coalesce(f"{c}_rule", _if_set(c, no)) for c in step.fills}
             )
     return df
 

@@ -8,36 +8,37 @@ from pyspark.sql import functions as F
 
 from salesprep.errors import require_equal
 from salesprep.functions.dates import is_dated, year_month
-from salesprep.operators.changes import fingerprint
+from salesprep.metrics import with_totals
+from salesprep.operators.changes import checksum
 from salesprep.operators.profile import control_totals
 from salesprep.sources.store import TableStore
 
 UNDATED = "undated"
 
 
-def clone_table(store: TableStore, source: str, target: str) -> None:
-    """Copy a table, with its columns and types, to files of its own."""
+def clone_table(store: TableStore, source: str, target: str) -> str:
+    """Copy a table, with its columns and types, to files of its own. Return the rows' checksum."""
     with store.update() as update:
-        copied = update.replace(target, update.read(source))
-        require_equal(f"rows copied to {target}", update.row_count(source), copied)
+        table = update.read(source)
+        rows, copied = with_totals(table, checksum=checksum(table.columns))
+        require_equal(f"rows of {target}", update.row_count(source), update.replace(target, rows))
+    return copied.get["checksum"]
 
 
 def back_up(store: TableStore, table: str) -> str:
     """Copy a table before a risky edit, noting its checksum. Return the backup's name."""
     backup = f"{table}_backup"
     with store.update() as update:
-        clone_table(store, table, backup)
-        update.records[backup] = {"fingerprint": fingerprint(update.read(table))}
+        update.records[backup] = {"checksum": clone_table(store, table, backup)}
     return backup
 
 
 def restore(store: TableStore, table: str) -> None:
-    """Put a table back as it was at its last backup, unless the restored rows differ from it."""
+    """Put a table back as it was at its last backup, unless the restored rows differ from that."""
     backup = f"{table}_backup"
     with store.update() as update:
-        clone_table(store, backup, table)
-        original = update.records[backup]["fingerprint"]
-        require_equal(f"checksum of the restored {table}", original, fingerprint(update.read(table)))
+        restored = clone_table(store, backup, table)
+        require_equal(f"checksum of {table}", update.records[backup]["checksum"], restored)
 
 
 def rehearse_edit(

@@ -15,6 +15,7 @@ from salesprep.operators.filters import exclude_placeholders
 from salesprep.operators.joins import key_list, select_by_keys
 from salesprep.operators.profile import control_totals
 from salesprep.schema import LABEL_COLUMNS
+from salesprep.sources.csv_tables import read_csv, write_csv
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.scratch import checkpoint
 from salesprep.sources.store import Snapshot, TableStore
@@ -30,17 +31,34 @@ def export_for_dashboard(store: TableStore, sales: DataFrame) -> DataFrame:
     The extract is one plain Parquet folder. It replaces the earlier one only if its row count,
     units and revenue, as read back, equal those of the sales.
     """
-    extract = placeholder_to_null(sales, {"transaction_date": placeholder_date()}).withColumns(
-        {name: or_unknown(F.col(name)) for name in LABEL_COLUMNS}
-    )
     with store.update() as update:
-        update.replace(DASHBOARD_EXTRACT, extract)
+        update.replace(DASHBOARD_EXTRACT, _extract(sales))
         stored = update.read(DASHBOARD_EXTRACT)
-        both = control_totals(sales).union(control_totals(stored)).drop("date_count")
-        require_equal("totals of the extract", *both.collect())
+        _require_same_totals(sales, stored)
+    return stored
+
+
+def export_as_csv(sales: DataFrame, folder: str) -> DataFrame:
+    """Write the same extract as headed CSV files in a new folder, for tools without Parquet.
+
+    Returns the extract as read back with the types of the sales, after checking its totals.
+    """
+    write_csv(_extract(sales), folder)
+    stored = read_csv(sales.sparkSession, folder, sales.schema)
+    _require_same_totals(sales, stored)
     return stored
 
 
+def _extract(sales: DataFrame) -> DataFrame:
+    dated = placeholder_to_null(sales, {"transaction_date": placeholder_date()})
+    return dated.withColumns({name: or_unknown(F.col(name)) for name in LABEL_COLUMNS})
+
+
+def _require_same_totals(sales: DataFrame, extract: DataFrame) -> None:
+    both = control_totals(sales).union(control_totals(extract)).drop("date_count")
+    require_equal("totals of the extract", *both.collect())
+
+
 def write_report_pack(store: TableStore, sales: DataFrame) -> DataFrame:
     """Store the final reports as ``report_pack``, one folder each, if their revenues agree.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesprep.operators import reports
 from salesprep.plans import reporting
+from salesprep.sources.scratch import new_run_folder
 from salesprep.sources.store import TableStore
 from salesprep.sources.tables import read_table
 
@@ -14,6 +15,12 @@ def export_for_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.export_for_dashboard(store, read_table(spark, data_dir, "till_ledger"))
 
 
+def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same extract as CSV files, and give it as read back from them."""
+    folder = new_run_folder(spark, "export_dashboard_csv")
+    return reporting.export_as_csv(read_table(spark, data_dir, "till_ledger"), folder)
+
+
 def calculated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive total sales, month, weekday, order size and category for every sale."""
     return reports.calculated_columns(read_table(spark, data_dir, "till_ledger"))

@@ -9,6 +9,8 @@ EXPORT_FOR_DASHBOARD = f"""
 SELECT * REPLACE ({_LABELLED}, if({sql.DATED}, transaction_date, NULL) AS transaction_date)
 FROM till_ledger"""
 
+EXPORT_DASHBOARD_CSV = EXPORT_FOR_DASHBOARD
+
 CALCULATED_COLUMNS = f"""
 SELECT transaction_id,
     coalesce(total_spent, quantity * price_per_unit::DECIMAL(20,2))::DECIMAL(22,2) AS total_sales,

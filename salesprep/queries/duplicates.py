@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesprep.operators import duplicates
 from salesprep.operators.columns import lower_columns, trim_columns
-from salesprep.operators.duplicates import repeated_groups, surplus_rows
 from salesprep.operators.numbering import number_rows
 from salesprep.schema import KEY, LABEL_COLUMNS, SALE_COLUMNS, VALUE_COLUMNS
 from salesprep.sources.tables import read_table
@@ -11,22 +11,34 @@ from salesprep.sources.tables import read_table
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trimmed ids that occur more than once in the raw import."""
-    return repeated_groups(trim_columns(read_table(spark, data_dir, "till_export"), [KEY]), [KEY])
+    trimmed = trim_columns(read_table(spark, data_dir, "till_export"), [KEY])
+    return duplicates.repeated_groups(trimmed, [KEY])
 
 
 def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the groups of raw sales that agree in everything but their id."""
-    return repeated_groups(_comparable_export(spark, data_dir), VALUE_COLUMNS)
+    return duplicates.repeated_groups(_comparable_export(spark, data_dir), VALUE_COLUMNS)
+
+
+def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number every raw sale, by id, within its group of sales that agree in all other fields."""
+    return duplicates.number_duplicates(_comparable_export(spark, data_dir), VALUE_COLUMNS, [KEY])
 
 
 def surplus_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the second and later sales, by id, of each group that agrees in all other fields."""
-    return surplus_rows(_comparable_export(spark, data_dir), VALUE_COLUMNS, [KEY])
+    return duplicates.surplus_rows(_comparable_export(spark, data_dir), VALUE_COLUMNS, [KEY])
+
+
+def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the first delivery of each message in the feed, as a batch backfill would."""
+    feed = read_table(spark, data_dir, "till_feed")
+    return duplicates.keep_first(feed, ["sent_at", *SALE_COLUMNS], ["delivery_id"])
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staging rows that are complete copies of each other."""
-    return repeated_groups(read_table(spark, data_dir, "till_staging"), SALE_COLUMNS)
+    return duplicates.repeated_groups(read_table(spark, data_dir, "till_staging"), SALE_COLUMNS)
 
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

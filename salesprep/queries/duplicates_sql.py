@@ -18,10 +18,15 @@ CONTENT_DUPLICATES = _repeated(_CONTENT, _COMPARABLE)
 
 EXACT_DUPLICATES = _repeated(sql.ALL_FIELDS, "till_staging")
 
-SURPLUS_DUPLICATES = f"""
+NUMBER_DUPLICATES = f"""
 SELECT *, row_number() OVER (PARTITION BY {_CONTENT} ORDER BY transaction_id NULLS FIRST) AS row_num
-FROM {_COMPARABLE}
-QUALIFY row_num > 1"""
+FROM {_COMPARABLE}"""
+
+SURPLUS_DUPLICATES = f"{NUMBER_DUPLICATES} QUALIFY row_num > 1"
+
+DEDUP_KEEP_FIRST = f"""
+SELECT * FROM till_feed
+WHERE delivery_id IN (SELECT min(delivery_id) FROM till_feed GROUP BY sent_at, {sql.ALL_FIELDS})"""
 
 ADD_SURROGATE_KEY = f"""
 SELECT row_number() OVER (ORDER BY {sql.each(sql.FIELDS, lambda c: f"{c} NULLS FIRST")}) AS id, *

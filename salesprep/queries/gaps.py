@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.functions.labels import or_unknown
+from salesprep.operators.changes import count_changes
 from salesprep.operators.columns import fill_placeholder_date, fill_unknown_labels, update_where
 from salesprep.operators.filters import drop_incomplete
 from salesprep.operators.impute import fill_with_mean, fill_with_median
+from salesprep.operators.price_list import fill_from_price_list
 from salesprep.plans.ledger import LEDGER, fill_ledger_from_menu
 from salesprep.rules import UNKNOWN, UNSPECIFIED
-from salesprep.schema import AMOUNT_COLUMNS, KEY, LABEL_COLUMNS, ORDER_COLUMNS
+from salesprep.schema import AMOUNT_COLUMNS, KEY, LABEL_COLUMNS, ORDER_COLUMNS, VALUE_COLUMNS
 from salesprep.sources.store import TableStore
 from salesprep.sources.tables import read_table
 
@@ -25,6 +27,12 @@ def fill_from_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_ledger_from_menu(store, read_table(spark, data_dir, "menu"))
 
 
+def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per column, the cells that filling the ledger from the menu would change."""
+    ledger, menu = (read_table(spark, data_dir, name) for name in ("till_ledger", "menu"))
+    return count_changes(ledger, lambda sales: fill_from_price_list(sales, menu), VALUE_COLUMNS)
+
+
 def fill_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace null labels and dates with placeholders, and retire the old one for items."""
     return (

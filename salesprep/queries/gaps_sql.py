@@ -9,6 +9,16 @@ def _mean(column: str, window: str, scale: int) -> str:
     return sql.quotient(f"sum({column}) OVER {window}", f"count({column}) OVER {window}", scale)
 
 
+def _changes(column: str) -> str:
+    old, new = f"stored.{column}", f"filled.{column}"
+    return f"""
+    SELECT '{column}' AS column_name,
+        count({new}) FILTER ({old} IS NULL) AS filled_cells,
+        count({old}) FILTER ({new} IS NULL) AS cleared_cells,
+        count(*) FILTER ({old} <> {new}) AS altered_cells
+    FROM till_ledger AS stored JOIN filled USING (transaction_id)"""
+
+
 FILL_FROM_MENU = f"""
 WITH listed AS (
     SELECT item AS name, try_cast(price_per_unit AS DECIMAL(10,2)) AS price FROM menu
@@ -25,6 +35,9 @@ SELECT * EXCLUDE (new_price, new_item)
         AS filled_column
 FROM offers"""
 
+PREVIEW_CHANGES = f"""
+WITH filled AS ({FILL_FROM_MENU}) {sql.each(sql.VALUES, _changes, " UNION ALL ")}"""
+
 FILL_PLACEHOLDERS = f"""
 SELECT * REPLACE (
     {sql.or_unknown("item")} AS item,

@@ -34,6 +34,14 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List raw sales that have a total but no item, quantity or price: beyond repair, yet revenue."""
+    tidy = tidy_sales(read_table(spark, data_dir, "till_export"))
+    bare = filters.rows_all_null(tidy, ["item", "quantity", "price_per_unit"])
+    totals = bare.select(KEY, to_number(F.col("total_spent")).alias("total_spent"))
+    return filters.filter_computed(totals, F.isnotnull("total_spent"))
+
+
 def rows_by_item_or_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """List raw sales of coffee or at its price, to see whether one determines the other."""
     item = "Coffee"

@@ -14,6 +14,11 @@ SELECT transaction_id, item, quantity, price_per_unit, total_spent,
 FROM {sql.tidy_rows("till_export")}
 WHERE item || quantity || price_per_unit || total_spent IS NULL"""
 
+REVENUE_ONLY_ROWS = f"""
+SELECT transaction_id, {sql.number("total_spent")} AS total_spent
+FROM ({INCOMPLETE_ROWS})
+WHERE no_order_details AND {sql.number("total_spent")} IS NOT NULL"""
+
 ROWS_BY_ITEM_OR_PRICE = f"""
 SELECT * FROM {sql.trim_rows("till_export")}
 WHERE lower(item) = 'coffee' OR {sql.number("price_per_unit")} = 2"""

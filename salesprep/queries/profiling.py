@@ -61,3 +61,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the ledger in one row: gaps, placeholder rows, date range and grand totals."""
     return profile.sales_overview(read_table(spark, data_dir, "till_ledger"))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the null cells in every column of the ledger."""
+    return profile.null_counts(read_table(spark, data_dir, "till_ledger"), SALE_COLUMNS)

@@ -49,6 +49,12 @@ def _dependency(first: str, second: str) -> str:
         GROUP BY a)"""
 
 
+def _nulls(column: str) -> str:
+    return f"""
+    SELECT '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_cells
+    FROM till_ledger"""
+
+
 def _too_long(column: str) -> str:
     return f"SELECT '{column}_length', count(*) FROM till_staging WHERE length({column}) > 20"
 
@@ -99,3 +105,5 @@ SELECT count(*) AS row_count,
     max(transaction_date) FILTER ({sql.DATED}) AS last_date,
     {sql.UNITS} AS units, {sql.REVENUE} AS revenue
 FROM till_ledger"""
+
+NULL_COUNTS = sql.each(sql.FIELDS, _nulls, _UNION)

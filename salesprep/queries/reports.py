@@ -1,13 +1,14 @@
-"""Answer the standing sales questions. All but the first read the ledger."""
+"""Answer the standing sales questions. All but the first two read the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.operators import reports
-from salesprep.operators.cleaning import clean_sales
+from salesprep.operators.cleaning import clean_sales, parse_sales
 from salesprep.operators.columns import lower_columns
 from salesprep.operators.filters import all_of, filter_computed
 from salesprep.rules import UNKNOWN
+from salesprep.schema import KEY
 from salesprep.sources.tables import read_table
 
 
@@ -20,6 +21,13 @@ def raw_to_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_items(lower_columns(named, pair), "payment_method")
 
 
+def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count exactly the different orders per month in the raw import, where ids repeat."""
+    sales = parse_sales(read_table(spark, data_dir, "till_export")).where(F.col(KEY) != "")
+    month = F.trunc("transaction_date", "month").alias("sale_month")
+    return reports.distinct_orders(sales, [month])
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue, orders, units, average order value and average unit price of known items."""
     return reports.headline_kpis(_facts(spark, data_dir))
@@ -30,6 +38,11 @@ def item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.item_sales(_facts(spark, data_dir))
 
 
+def units_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the known items by units sold, which need not follow their revenue."""
+    return reports.units_by_item(_facts(spark, data_dir))
+
+
 def above_average_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three best earners among the items that earn more than the average item."""
     return reports.above_average_items(_facts(spark, data_dir))
@@ -40,6 +53,11 @@ def top_items_per_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_items_per_payment(_facts(spark, data_dir))
 
 
+def orders_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each item's single, small and large orders."""
+    return reports.orders_by_size(_facts(spark, data_dir))
+
+
 def large_orders_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each item's orders of four or five units."""
     return reports.orders_by_size(_facts(spark, data_dir), ["Large"])

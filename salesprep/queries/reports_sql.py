@@ -32,6 +32,12 @@ RAW_TO_TOP_ITEMS = _top_items(f"""
     FROM {sql.clean_rows("till_export")} AS sale
     WHERE 'Unknown' NOT IN (sale.item, sale.payment_method)""")
 
+ORDER_COUNT = f"""
+SELECT date_trunc('month', transaction_date)::DATE AS sale_month, {_ORDERS} AS orders
+FROM {sql.parse_rows("till_export")}
+WHERE transaction_id <> ''
+GROUP BY ALL"""
+
 TOP_ITEMS_PER_PAYMENT = _top_items(f"SELECT * FROM {_KNOWN} WHERE {sql.known('payment_method')}")
 
 HEADLINE_KPIS = f"""
@@ -45,18 +51,22 @@ SELECT {sql.or_unknown("item")} AS item, {sql.known("item")} AS is_known,
 FROM till_ledger
 GROUP BY 1, 2"""
 
+UNITS_BY_ITEM = f"SELECT item, {sql.UNITS} AS units FROM {_KNOWN} GROUP BY ALL"
+
 ABOVE_AVERAGE_ITEMS = f"""
 SELECT item, revenue FROM ({ITEM_SALES})
 QUALIFY revenue * count(revenue) OVER () > sum(revenue) OVER ()
 ORDER BY revenue DESC, item
 LIMIT 3"""
 
-LARGE_ORDERS_BY_ITEM = f"""
+ORDERS_BY_SIZE = f"""
 SELECT item, {sql.ORDER_SIZE} AS order_size, count(*) AS order_count
 FROM {_KNOWN}
-WHERE order_size = 'Large'
+WHERE order_size IS NOT NULL
 GROUP BY ALL"""
 
+LARGE_ORDERS_BY_ITEM = f"SELECT * FROM ({ORDERS_BY_SIZE}) WHERE order_size = 'Large'"
+
 ITEM_PEAK_PERIODS = f"""
 SELECT item, period_kind, period_name, {sql.UNITS} AS units
 FROM (

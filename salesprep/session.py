@@ -1,6 +1,7 @@
 """The Spark session, and the session settings that tune this library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,9 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same stages, so generated code is shared between streams and kept for longer.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -39,3 +43,19 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, and then put them back as they were."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

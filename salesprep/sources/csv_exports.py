@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesprep.operators.headers import normalize_headers
 from salesprep.schema import RAW_SCHEMA, SALE_COLUMNS
 
 EMPTY_LINE = "empty line"
@@ -22,15 +21,13 @@ ARCHIVE_LINE_END = "\n"
 
 _EXPORT_FOLDER = "/export="
 
+# What Spark calls the folder of an empty partition value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 # A field of RFC 4180: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def load_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read any headed CSV for a first look: standard names, all text, '' for an empty field."""
-    return normalize_headers(spark.read.csv(path, header=True, escape='"')).fillna("")
-
-
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file under a folder, and the ``file_name`` of its export."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -114,6 +111,6 @@ def _export_name() -> Column:
     path = F.col("_metadata.file_path")
     # A folder's name is escaped three times: on unpacking, as a partition value and as a URI.
     folder = F.substring_index(F.substring_index(path, _EXPORT_FOLDER, -1), "/", 1)
-    from_folder = F.url_decode(F.url_decode(F.url_decode(folder)))
+    from_folder = F.url_decode(F.url_decode(F.url_decode(F.replace(folder, F.lit(_EMPTY_NAME)))))
     from_file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return F.when(path.contains(_EXPORT_FOLDER), from_folder).otherwise(from_file).alias("file_name")

@@ -1,12 +1,13 @@
 """Read the till feed as a stream, and apply each micro-batch to a table store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesprep.schema import FEED_SCHEMA
+from salesprep.session import session_settings
 from salesprep.sources.store import TableStore, Update
 
 # Work through what has arrived and then stop. For a standing job use {"processingTime": "1 minute"}.
@@ -65,14 +66,7 @@ def start_stream(
     )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep the state of streams started in the block in RocksDB, unless the session has chosen."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    chosen = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    return session_settings(spark, chosen)
