@@ -66,7 +66,9 @@ def _list(_arguments: argparse.Namespace) -> None:
 def _status(arguments: argparse.Namespace) -> None:
     """Print a store's tables, with their row counts and folders, and the records of its jobs."""
     state = TableStore(_session(arguments), arguments.store).snapshot()
-    tables = {name: {"rows": state.row_count(name), "folders": state.folders(name)} for name in state}
+    tables = {
+        name: {"rows": state.row_count(name), "folders": state.folders(name)} for name in state
+    }
     print(json.dumps({"tables": tables, "records": state.records}, indent=2))
 
 

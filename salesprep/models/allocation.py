@@ -10,10 +10,12 @@ The rows are read once. From then on only the counts of their different *pattern
 """
 
 import math
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ _BLOCK_TOLERANCE = 1e-13
 _OVERALL_TOLERANCE = 1e-9
 _MAX_ITERATIONS = 100_000
 
+# Tasks carry the solver with them, so this package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def allocate_rows(df: DataFrame, patterns_per_block: int = 100_000) -> DataFrame:
     """One row per cell with its ``observed`` and ``estimated`` number of rows.

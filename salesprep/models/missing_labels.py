@@ -53,9 +53,10 @@ def staple_choice() -> LabelChoice:
         F.coalesce(*(F.when(price == shared, pair[side]) for shared, pair in SHARED_PRICES.items()))
         for side in (0, 1)
     )
+    channel, payment = (if_known(F.col(name)) for name in ("location", "payment_method"))
     # The payment method only hints at the channel, so it would count twice beside a known one.
     features = {
-        "channel_or_payment": F.coalesce(if_known(F.col("location")), if_known(F.col("payment_method"))),
+        "channel_or_payment": F.coalesce(channel, payment),
         "month": month_name(if_dated(F.col("transaction_date"))),
     }
     return LabelChoice("item", first, second, features, baseline_column="location")
@@ -91,7 +92,8 @@ def predict_label(
     model, predictions = f"{choice.column}_model", f"{choice.column}_predictions"
     with store.update() as update:
         update.replace(model, naive_bayes.train(training, actual == second, first, choice.features))
-        scored = naive_bayes.score(wanted, update.read(model), first, choice.features, "second_chance")
+        weights = update.read(model)
+        scored = naive_bayes.score(wanted, weights, first, choice.features, "second_chance")
         guesses = {
             "predicted": F.when(F.col("second_chance") > 0.5, second).otherwise(first),
             "baseline": F.when(F.col("favours_second"), second).otherwise(first),

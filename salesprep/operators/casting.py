@@ -54,21 +54,28 @@ def audit_types(
     types: Mapping[str, T.DataType],
     date_formats: Sequence[str] = CAFE_RULES.date_formats,
 ) -> DataFrame:
-    """Per column: how many cells have a value, how many of them fail, and the smallest that does."""
+    """Per column: how many cells have a value, how many fail, and the smallest that does."""
     failures = {
         f"_failed_{name}": F.when(convert(F.col(name), kind, date_formats).isNull(), F.col(name))
         for name, kind in types.items()
     }
+    # A minimum over text cannot use Spark's hash aggregation. So the many rows without a failure
+    # are first merged into one, by an aggregation that only counts.
+    tallies = (
+        df.withColumns(failures)
+        .groupBy(*failures)
+        .agg(*(F.count(name).alias(name) for name in types))
+    )
     rows = {
         name: {
             "target_type": F.lit(kind.simpleString()),
-            "present_cells": F.count(name),
-            "failed_cells": F.count(f"_failed_{name}"),
+            "present_cells": F.zeroifnull(F.sum(name)),
+            "failed_cells": F.zeroifnull(F.sum(F.nvl2(f"_failed_{name}", name, F.lit(0)))),
             "first_failure": F.min(f"_failed_{name}"),
         }
         for name, kind in types.items()
     }
-    return aggregate_to_rows(df.withColumns(failures), "column_name", rows)
+    return aggregate_to_rows(tallies, "column_name", rows)
 
 
 def classify_dates(

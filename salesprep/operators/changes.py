@@ -1,4 +1,4 @@
-"""Compare two states of a table. Two nulls are equal; null differs from every value."""
+"""Compare and merge two states of a table. Two nulls are equal; null differs from every value."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.text import names_where
+from salesprep.operators.joins import Lookup, full_join
 from salesprep.operators.reshape import aggregate_to_rows
 
+OUTCOMES = ("inserted", "updated", "unchanged")
+
 
 def diff_tables(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """One row per key that was inserted, deleted or updated. The key is unique and never null.
@@ -30,6 +33,18 @@ def diff_tables(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
+def merge_by_key(table: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Replace or add whole rows by a key that is unique on both sides, noting each ``outcome``."""
+    values = [name for name in table.columns if name != key]
+    changes = Lookup.measure(incoming.select(key, F.struct(*values).alias("new")))
+    paired = full_join(table.select(key, F.struct(*values).alias("old")), changes, key)
+    old, new = F.col("old"), F.col("new")
+    inserted, updated, unchanged = OUTCOMES
+    outcome = F.when(old.isNull(), inserted).when(old != new, updated).otherwise(unchanged)
+    merged = paired.select(key, F.coalesce(new, old).alias("row"), outcome.alias("outcome"))
+    return merged.select(key, "row.*", "outcome")
+
+
 def count_changes(
     df: DataFrame, edit: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> DataFrame:
@@ -46,23 +61,17 @@ def count_changes(
             "cleared_cells": F.count_if(old.isNotNull() & new.isNull()),
             "altered_cells": F.count_if(old != new),
         }
-    return aggregate_to_rows(edit(df.withColumn("_before", F.struct(*columns))), "column_name", rows)
+    edited = edit(df.withColumn("_before", F.struct(*columns)))
+    return aggregate_to_rows(edited, "column_name", rows)
 
 
-def unmatched_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that one table has more often than the other; ``surplus`` is after minus before.
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that tells whether two sets of rows are equal, without shuffling either.
 
-    It needs no key, and it finds the differences in both directions with one shuffle.
+    It adds up a hash of every row, so order does not count and repeats do. Different rows have
+    the same checksum with a chance of about one in 2^64.
     """
-    signed = before.withColumn("surplus", F.lit(-1)).unionByName(
-        after.withColumn("surplus", F.lit(1))
-    )
-    balance = signed.groupBy(*before.columns).agg(F.sum("surplus").alias("surplus"))
-    return balance.where(F.col("surplus") != 0)
-
-
-def checksum(columns: Sequence[str]) -> Column:
-    """An aggregate over all cells that ignores row order. Equal tables have equal checksums."""
-    # The hash skips nulls, so it is also told where they are.
+    # The hash skips nulls, so it is also told where they are. In quarters it cannot overflow a sum.
     digest = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.concat_ws(":", F.count("*"), F.sum(digest.cast("decimal(28,0)")))
+    quarters = (F.shiftrightunsigned(digest, bit).bitwiseAND(0xFFFF) for bit in range(0, 64, 16))
+    return F.concat_ws(":", F.count("*"), *map(F.sum, quarters))

@@ -12,8 +12,10 @@ from salesprep.schema import AMOUNT_COLUMNS, LABEL_COLUMNS, SALE_COLUMNS, SALE_T
 
 
 def tidy_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
-    """Trim the eight sale fields and turn markers into nulls, except in the id. All stay text."""
-    return nullify_markers(trim_columns(raw, SALE_COLUMNS), VALUE_COLUMNS, rules.markers)
+    """Trim the sale fields that the table has, and turn markers into nulls except in the id."""
+    fields = [name for name in raw.columns if name in SALE_COLUMNS]
+    values = [name for name in fields if name in VALUE_COLUMNS]
+    return nullify_markers(trim_columns(raw, fields), values, rules.markers)
 
 
 def tidy_labels(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
@@ -26,8 +28,9 @@ def parse_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
 
     What cannot be read becomes null. Nothing is filled in yet.
     """
-    parsed = {name: to_number(F.col(name)) for name in AMOUNT_COLUMNS}
-    parsed["transaction_date"] = parse_date(F.col("transaction_date"), *rules.date_formats)
+    parsed = {name: to_number(F.col(name)) for name in raw.columns if name in AMOUNT_COLUMNS}
+    if "transaction_date" in raw.columns:
+        parsed["transaction_date"] = parse_date(F.col("transaction_date"), *rules.date_formats)
     return tidy_sales(raw, rules).withColumns(parsed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesprep.operators.components import connected_components
 from salesprep.operators.duplicates import repeated_groups
 from salesprep.operators.filters import filter_computed
-from salesprep.operators.joins import Lookup
+from salesprep.operators.joins import Lookup, select_by_keys
 from salesprep.operators.numbering import group_window, number_rows
 
 # Long texts are examined this many code points at a time, with a digest standing for the rest.
@@ -21,7 +21,7 @@ def cluster_spellings(df: DataFrame, column: str) -> DataFrame:
     ``canonical``.
     """
     counted = df.groupBy(F.col(column).alias("spelling")).agg(F.count("*").alias("row_count"))
-    # Numbered in order of preference, the smallest node of a cluster is its canonical spelling.
+    # With the commonest numbered first, the smallest node of a cluster is its canonical spelling.
     spellings = number_rows(
         filter_computed(counted, F.isnotnull("spelling")), [F.desc("row_count"), "spelling"], "id"
     )
@@ -52,10 +52,10 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     """
     blocks = _blocks(spellings)
     # Most of a pasted note resembles nothing else. Such blocks end here, before they fan out.
-    shared = Lookup.measure(repeated_groups(blocks, ["context"]).select(F.col("context").alias("k")))
+    shared = Lookup.measure(repeated_groups(blocks, ["context"]).select("context"))
     block, wildcard = F.col("block"), F.col("wildcard")
     patterns = (
-        shared.join(blocks, {"k": F.col("context")}, "left_semi")
+        select_by_keys(blocks, shared, "context")
         .withColumn("wildcard", F.explode(F.sequence(F.lit(1), "width")))
         .withColumn(
             "rest",

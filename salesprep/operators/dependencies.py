@@ -105,7 +105,9 @@ def measure_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_value = (
         together.select("rows", both_ways.alias("from_no", "to_no", "from_value"))
         .groupBy("from_no", "to_no", "from_value")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("partners"), F.max("rows").alias("top"))
+        .agg(
+            F.sum("rows").alias("rows"), F.count("*").alias("partners"), F.max("rows").alias("top")
+        )
         .select(
             column_name(columns, "from_no").alias("from_column"),
             column_name(columns, "to_no").alias("to_column"),

@@ -24,7 +24,7 @@ def normalize_headers(df: DataFrame, aliases: Mapping[str, str] | None = None) -
 
 
 def check_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """One row per field of each ``line_text``: its standard name, and whether it is in its place."""
+    """One row per field of each ``line_text``: its standard name, and if it is in its place."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_HEADER_FIELD))
     name = F.btrim(F.regexp_replace(F.lower("field"), _SEPARATORS, "_"), F.lit("_"))
     return headers.select("file_name", F.posexplode(fields).alias("index", "field")).select(

@@ -18,7 +18,7 @@ _CELL_BYTES = 16
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per join key, and whether it is small enough to broadcast.
+    """A table with one or few rows per join key, and whether it is small enough to broadcast.
 
     Spark guesses the size of an aggregate from its input. Over a large table it would shuffle
     the facts by a key as skewed as the item, only to find that the lookup has a few rows.
@@ -26,8 +26,8 @@ class Lookup:
     """
 
     rows: DataFrame
-    row_count: int
     is_small: bool
+    row_count: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "Lookup":
@@ -38,11 +38,11 @@ class Lookup:
                 row_bytes += F.zeroifnull(F.octet_length(column.name))
         stored, size = checkpoint_with_totals(rows, rows=F.count("*"), bytes=F.sum(row_bytes))
         is_small = (size["bytes"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
-        return cls(stored, size["rows"], is_small)
+        return cls(stored, is_small, size["rows"])
 
     def narrow(self, transform: Callable[[DataFrame], DataFrame]) -> "Lookup":
-        """Select or rename part of the lookup. A part needs no measuring of its own."""
-        return Lookup(transform(self.rows), self.row_count, self.is_small)
+        """Filter, project or aggregate the lookup. What cannot have grown needs no measuring."""
+        return Lookup(transform(self.rows), self.is_small)
 
     def join(self, facts: DataFrame, on: Mapping[str, Column], how: str = "left") -> DataFrame:
         """Join the facts with the lookup; ``how`` is left, inner, left_semi or left_anti.
@@ -88,13 +88,25 @@ def delete_by_keys(df: DataFrame, keys: Lookup, key: str) -> DataFrame:
 
 
 def keys_present_in(large: DataFrame, keys: Lookup, key: str) -> Lookup:
-    """Those of the keys that a much larger table has, in which ``key`` is unique.
+    """A lookup that tells which of the keys a larger table has, in which ``key`` is unique.
 
-    An anti or outer join from the small side would shuffle every key of the large table. This
-    only scans them, and leaves a lookup that is no larger than the one it was given.
+    An anti or outer join from the small side would shuffle every key of the large table. While
+    the keys are few, this only scans them. Once they are many, that shuffle is the cheaper way.
     """
+    if not keys.is_small:
+        return Lookup(large.select(key), is_small=False)
     return Lookup.measure(select_by_keys(large.select(key), keys, key))
 
 
+def full_join(large: DataFrame, changes: Lookup, key: str) -> DataFrame:
+    """A full outer join on a unique key that shuffles nothing while the changes are small."""
+    if not changes.is_small:
+        return large.join(changes.rows, key, "full")
+    renamed = changes.narrow(lambda rows: rows.withColumnRenamed(key, "_listed"))
+    unmatched = delete_by_keys(changes.rows, keys_present_in(large, changes, key), key)
+    matched = renamed.join(large, {"_listed": F.col(key)})
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _listed(keys: Lookup, key: str) -> Lookup:
     return keys.narrow(lambda rows: rows.select(F.col(key).alias("_listed")))

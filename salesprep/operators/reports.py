@@ -2,14 +2,13 @@
 
 Every report takes *facts*: the dimensions of a sale with three measures that can be added up,
 ``orders``, ``units`` and ``revenue``. :func:`sales_facts` makes them from a sales table. Because
-they add up, a report gives the same answer over :func:`condense`, which lets many reports share
-one scan.
+they add up, :func:`condense` can shrink them, which lets many reports share one scan.
 
 Sums skip nulls and are null over no values. A label is *known* unless it is null or a
 placeholder, and a sale is *dated* unless its date is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from salesprep.operators.ranking import above_average, grand_total, leaders, top
 from salesprep.rules import ORDER_SIZES
 from salesprep.schema import KEY, LABEL_COLUMNS, REVENUE
 
-DIMENSIONS = (*LABEL_COLUMNS, "transaction_date", "order_size")
 MEASURES = ("orders", "units", "revenue")
 
 _PERIODS = {
@@ -67,9 +65,18 @@ def totals(facts: DataFrame, by: Sequence[Column | str], *measures: str) -> Data
     return facts.groupBy(*by).agg(*map(_total, measures or MEASURES))
 
 
-def condense(facts: DataFrame) -> DataFrame:
-    """The same facts in one row per combination of dimensions."""
-    return totals(facts, DIMENSIONS)
+def condense(facts: DataFrame, *periods: Callable[[Column], Column]) -> DataFrame:
+    """Merge the facts that agree in their labels, their order size and the given periods.
+
+    Each row keeps one of its dates, so reports by those periods give the same answer as before.
+    """
+    day = dates.if_dated(F.col("transaction_date"))
+    kept = (*LABEL_COLUMNS, "order_size")
+    return (
+        facts.groupBy(*kept, *(period(day) for period in periods))
+        .agg(F.min(day).alias("transaction_date"), *map(_total, MEASURES))
+        .select(*kept, "transaction_date", *MEASURES)
+    )
 
 
 def distinct_orders(sales: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:

@@ -29,7 +29,9 @@ REMOVED_ROWS = "removed_rows"
 ANY_DATE_RULES = replace(CAFE_RULES, date_formats=tuple(DATE_FORMATS.values()))
 
 
-def write_cleaned(store: TableStore, raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
+def write_cleaned(
+    store: TableStore, raw: DataFrame, rules: CleaningRules = CAFE_RULES
+) -> DataFrame:
     """Store the parsed and repaired rows as ``cleaned_sales``, provided that none was lost."""
     with store.update() as update:
         written = update.replace(CLEANED_SALES, clean_sales(raw, rules))
@@ -92,7 +94,8 @@ def deep_clean(
     The result is stored as ``cleaned_sales`` and what was removed as ``removed_rows``, with a
     reason and its number of ``copies``. The record ``deep_clean`` has the row count of each stage.
     """
-    tidy, vocabulary = tidy_labels(raw.select(*SALE_COLUMNS), rules), spelling.sales_vocabulary(menu)
+    tidy = tidy_labels(raw.select(*SALE_COLUMNS), rules)
+    vocabulary = spelling.sales_vocabulary(menu)
     labels = spelling.standardize_spellings(spelling.count_labels(tidy, LABEL_COLUMNS), vocabulary)
     corrections = spelling.corrections(spelling.correct_spellings(labels, vocabulary))
     cleaned = clean_sales(spelling.apply_corrections(tidy, corrections, LABEL_COLUMNS), rules)

@@ -1,5 +1,6 @@
 """The whole job, from a folder of CSV exports to the published table and the dashboard's data."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 
@@ -66,7 +67,8 @@ def _run_stage(
     """Run a stage unless it has finished on this very input. It is recorded with its output."""
     record = f"stage:{stage.__name__}"
     with store.update() as update:
-        source = {"input": update.version(reads), "settings": settings}
+        source = hashlib.sha256(f"{update.version(reads)} {settings}".encode()).hexdigest()[:16]
         if update.records.get(record, {}).get("source") != source:
-            update.records[record] = {"source": source, "rows": stage(update)}
-    logger.info("%s: %s", record, update.records[record]["rows"])
+            update.records[record] = {"rows": stage(update), "source": source}
+        else:
+            logger.info("%s is up to date", record)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesprep.errors import require_equal
 from salesprep.metrics import with_totals
+from salesprep.operators.changes import OUTCOMES, merge_by_key
 from salesprep.operators.constraints import enforce_constraints
 from salesprep.operators.joins import (
     Lookup,
@@ -22,7 +23,7 @@ from salesprep.operators.joins import (
 from salesprep.operators.price_list import fill_from_price_list
 from salesprep.plans.deliveries import REJECTED_DELIVERIES, VERSION_COLUMNS, accept_deliveries
 from salesprep.rules import CAFE_RULES, CleaningRules
-from salesprep.schema import KEY, SALE_COLUMNS, VALUE_COLUMNS
+from salesprep.schema import KEY, SALE_COLUMNS
 from salesprep.sources.store import TableStore, Update
 
 LEDGER = "ledger"
@@ -49,29 +50,18 @@ def insert_new_sales(
     return inserted
 
 
-def upsert_sales(store: TableStore, feed: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
+def upsert_sales(
+    store: TableStore, feed: DataFrame, rules: CleaningRules = CAFE_RULES
+) -> DataFrame:
     """Merge the latest delivery of every id into the ledger, replacing whole rows.
 
     Returns the merged ledger with each row's ``outcome``: inserted, updated or unchanged.
     """
     with store.update() as update:
-        ledger = update.read(LEDGER)
         incoming, counts = _take_in(update, feed, [F.desc(c) for c in VERSION_COLUMNS], rules)
-        values = F.struct(*VALUE_COLUMNS)
-        latest = Lookup.measure(incoming.select(KEY, values.alias("new")))
-        versions = latest.narrow(lambda rows: rows.withColumnRenamed(KEY, "incoming_id"))
-
-        is_updated = F.isnotnull("new") & (F.col("new") != values)
-        existing = versions.join(ledger, {"incoming_id": F.col(KEY)}).select(
-            KEY,
-            *(F.nvl2("new", f"new.{name}", name).alias(name) for name in VALUE_COLUMNS),
-            F.when(is_updated, "updated").otherwise("unchanged").alias("outcome"),
-        )
-        booked = keys_present_in(ledger, latest, KEY)
-        new = delete_by_keys(incoming, booked, KEY).select(*SALE_COLUMNS, F.lit("inserted"))
-        outcomes = ("inserted", "updated", "unchanged")
         merged, tally = with_totals(
-            existing.union(new), **{name: F.count_if(F.col("outcome") == name) for name in outcomes}
+            merge_by_key(update.read(LEDGER), incoming, KEY),
+            **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES},
         )
         update.replace(LEDGER, merged)
         with_outcome = update.read(LEDGER)

@@ -71,7 +71,8 @@ def _load_batch(
     update.route(read_exports(store.spark, paths, line_end=line_end), target, new_tables)
 
     # Starting from the names gives a row of zeros to an export that has only a header.
-    lines = inline_table(store.spark, [(name, "") for name in batch], "file_name string, kind string")
+    names = [(name, "") for name in batch]
+    lines = inline_table(store.spark, names, "file_name string, kind string")
     for kind in _LINE_KINDS:
         lines = lines.union(update.read(f"new_{kind}").select("file_name", F.lit(kind)))
     counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in _LINE_KINDS)

@@ -64,15 +64,17 @@ def rehearse_edit(
 
 def reload_table(store: TableStore, table: str, source: DataFrame) -> DataFrame:
     """Replace all rows of a table, matching columns by position. It keeps its names and types."""
-    target = store.snapshot().schema(table)
-    if len(source.columns) != len(target):
-        raise ValueError(f"{table} has {len(target)} columns, the source {len(source.columns)}")
-    converted = (F.col(column.name).cast(column.dataType) for column in target)
-    return store.replace(table, source.toDF(*target.names).select(*converted))
+    with store.update() as update:
+        target = update.schema(table)
+        if len(source.columns) != len(target):
+            raise ValueError(f"{table} has {len(target)} columns, the source {len(source.columns)}")
+        converted = (F.col(column.name).cast(column.dataType) for column in target)
+        update.replace(table, source.toDF(*target.names).select(*converted))
+    return update.read(table)
 
 
 def append_once(store: TableStore, table: str, rows: DataFrame, load_id: str) -> dict:
-    """Append rows by column name, unless this load is in already. Return the recorded row counts."""
+    """Append rows by column name, unless this load is in already. Return the row counts."""
     record = f"{table}:load:{load_id}"
     with store.update() as update:
         if record not in update.records:
@@ -91,7 +93,8 @@ def write_clustered(
     With ``months``, only those are rewritten and the files of all others stay as they are.
     """
     day = F.col("transaction_date")
-    sales = sales.withColumn("sale_month", F.when(is_dated(day), year_month(day)).otherwise(UNDATED))
+    month = F.when(is_dated(day), year_month(day)).otherwise(UNDATED)
+    sales = sales.withColumn("sale_month", month)
     if months is not None:
         sales = sales.where(F.col("sale_month").isin(*months))
     # Ranges that end in the id split even one item's sales of one day over as many tasks as needed.

@@ -9,12 +9,11 @@ from salesprep.errors import require_equal
 from salesprep.functions.dates import placeholder_date
 from salesprep.functions.labels import or_unknown
 from salesprep.operators import reports
-from salesprep.operators.changes import unmatched_rows
+from salesprep.operators.changes import checksum
 from salesprep.operators.columns import placeholder_to_null
 from salesprep.operators.filters import exclude_placeholders
-from salesprep.operators.joins import key_list, select_by_keys
 from salesprep.operators.profile import control_totals
-from salesprep.schema import LABEL_COLUMNS
+from salesprep.schema import LABEL_COLUMNS, SALE_COLUMNS
 from salesprep.sources.csv_tables import read_csv, write_csv
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.scratch import checkpoint
@@ -64,7 +63,7 @@ def write_report_pack(store: TableStore, sales: DataFrame) -> DataFrame:
 
     The sales are scanned once. All reports are computed from that one condensed state.
     """
-    facts = checkpoint(reports.condense(reports.sales_facts(sales)))
+    facts = checkpoint(reports.condense(reports.sales_facts(sales), F.month, F.weekday))
     figures = reduce(
         DataFrame.union,
         (
@@ -113,34 +112,41 @@ def _sum_of(report: str, condition: Column) -> Column:
     return F.sum(F.when((F.col("report") == report) & condition, F.col("figure")))
 
 
-def build_daily_summary(store: TableStore, sales: DataFrame) -> None:
-    """Store orders, units and revenue of every date as ``daily_summary``, from scratch."""
-    days = reports.daily_totals(reports.sales_facts(sales))
-    with store.update() as update:
-        update.replace(DAILY_SUMMARY.name, days.withColumn("refresh_no", F.lit(0)))
-        update.records[DAILY_SUMMARY.name] = {"refresh_no": 0}
-
-
-def refresh_daily_summary(store: TableStore, before: DataFrame, after: DataFrame) -> None:
-    """Bring a summary of ``before`` up to ``after``, writing only the days whose sales differ."""
-    before, after = (exclude_placeholders(df, dates=["transaction_date"]) for df in (before, after))
-    changed_days = key_list(unmatched_rows(before, after), "transaction_date")
-    facts = reports.sales_facts(select_by_keys(after, changed_days, "transaction_date"))
-    # A day that has lost all its sales is written with no orders, which hides its earlier row.
-    days = reports.daily_totals(facts.unionByName(changed_days.rows, allowMissingColumns=True))
+def refresh_daily_summary(store: TableStore, sales: DataFrame) -> int:
+    """Bring ``daily_summary`` up to date, writing only the days that changed. Return how many.
 
+    Every day is stored with a checksum of its sales. One scan of the new sales therefore finds
+    the changed days: the old sales are not needed, and no sale is shuffled.
+    """
+    day, name = "transaction_date", DAILY_SUMMARY.name
+    days = (
+        exclude_placeholders(sales, dates=[day])
+        .groupBy(day)
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("units"),
+            F.sum("total_spent").alias("revenue"),
+            checksum(SALE_COLUMNS).alias("checksum"),
+        )
+    )
     with store.update() as update:
-        refresh_no = update.records[DAILY_SUMMARY.name]["refresh_no"] + 1
-        written = DAILY_SUMMARY.merge(update, days.withColumn("refresh_no", F.lit(refresh_no)))
-        update.records[DAILY_SUMMARY.name] = {"refresh_no": refresh_no, "changed_days": written}
+        if name in update:
+            # A day that has lost all its sales is written as nulls, which hide its earlier row.
+            stored = DAILY_SUMMARY.read(update).select(day, F.col("checksum").alias("earlier"))
+            is_same = F.equal_null("checksum", "earlier")
+            days = days.join(stored, day, "full").where(~is_same).drop("earlier")
+        refresh_no = update.records.get(name, {}).get("refresh_no", 0) + 1
+        changed = DAILY_SUMMARY.merge(update, days.withColumn("refresh_no", F.lit(refresh_no)))
+        update.records[name] = {"refresh_no": refresh_no, "changed_days": changed}
+    return changed
 
 
 def read_daily_summary(tables: Snapshot) -> DataFrame:
-    """The current daily figures; ``refreshed`` marks the days that the last refresh replaced."""
+    """The current daily figures; ``refreshed`` marks the days that the last refresh wrote."""
     last_refresh = tables.records[DAILY_SUMMARY.name]["refresh_no"]
     return (
         DAILY_SUMMARY.read(tables)
-        .where(F.col("orders") > 0)
-        .withColumn("refreshed", (F.col("refresh_no") == last_refresh) & F.lit(last_refresh > 0))
-        .drop("refresh_no")
+        .where(F.isnotnull("orders"))
+        .withColumn("refreshed", F.col("refresh_no") == last_refresh)
+        .drop("checksum", "refresh_no")
     )

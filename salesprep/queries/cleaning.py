@@ -15,7 +15,7 @@ from salesprep.sources.tables import read_table
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw sales, repairing missing items, prices, quantities and totals from each other."""
+    """Type the raw sales, repairing missing items and amounts from one another."""
     store = TableStore.for_run(spark, "clean_transactions")
     return cleaning.write_cleaned(store, read_table(spark, data_dir, "till_export"))
 
@@ -28,7 +28,7 @@ def cast_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give case and spacing variants of items, payment methods and locations one spelling."""
-    tidy = tidy_sales(read_table(spark, data_dir, "till_export")).select(KEY, *LABEL_COLUMNS)
+    tidy = tidy_sales(read_table(spark, data_dir, "till_export").select(KEY, *LABEL_COLUMNS))
     vocabulary = spelling.sales_vocabulary(read_table(spark, data_dir, "menu"))
     labels = spelling.standardize_spellings(spelling.count_labels(tidy, LABEL_COLUMNS), vocabulary)
     return spelling.apply_corrections(tidy, spelling.corrections(labels), LABEL_COLUMNS)
@@ -43,7 +43,7 @@ def correct_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_item_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Without a vocabulary, group the spellings of items and propose each group's commonest."""
-    tidy = tidy_sales(read_table(spark, data_dir, "till_export"))
+    tidy = tidy_sales(read_table(spark, data_dir, "till_export").select("item"))
     return cluster_spellings(lower_columns(tidy, ["item"]), "item")
 
 

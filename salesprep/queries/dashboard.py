@@ -43,6 +43,6 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the backup by day, then replace only the days on which the ledger differs."""
     backup, ledger = (read_table(spark, data_dir, t) for t in ("ledger_backup", "till_ledger"))
     store = TableStore.for_run(spark, "refresh_daily_summary")
-    reporting.build_daily_summary(store, backup)
-    reporting.refresh_daily_summary(store, backup, ledger)
+    reporting.refresh_daily_summary(store, backup)
+    reporting.refresh_daily_summary(store, ledger)
     return reporting.read_daily_summary(store.snapshot())

@@ -23,8 +23,8 @@ SPEND_PERCENTILES = (25, 50, 75, 95, 99)
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the raw import's different ids per day, per month and overall, from daily sketches."""
-    parsed = parse_sales(read_table(spark, data_dir, "till_export"))
+    """Estimate the raw import's different ids per day, month and overall, from daily sketches."""
+    parsed = parse_sales(read_table(spark, data_dir, "till_export").select(KEY, "transaction_date"))
     usable = filter_computed(parsed, F.isnotnull("transaction_date") & (F.col(KEY) != ""))
     store = TableStore.for_run(spark, "approx_distinct_orders")
     daily = store.replace("daily_sketches", sketches.sketch_daily(usable, "transaction_date", KEY))

@@ -30,7 +30,8 @@ offers AS (
          HAVING count(*) = 1) AS new_item
     FROM till_ledger)
 SELECT * EXCLUDE (new_price, new_item)
-    REPLACE (coalesce(new_item, item) AS item, coalesce(new_price, price_per_unit) AS price_per_unit),
+    REPLACE (
+        coalesce(new_item, item) AS item, coalesce(new_price, price_per_unit) AS price_per_unit),
     CASE WHEN new_price IS NOT NULL THEN 'price_per_unit' WHEN new_item IS NOT NULL THEN 'item' END
         AS filled_column
 FROM offers"""

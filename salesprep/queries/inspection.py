@@ -25,7 +25,7 @@ def preview_dirty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List raw sales that lack the item or an amount, flagging the nearly empty ones."""
-    tidy = tidy_sales(read_table(spark, data_dir, "till_export"))
+    tidy = tidy_sales(read_table(spark, data_dir, "till_export").select(KEY, *ORDER_COLUMNS))
     return filters.rows_any_null(tidy, ORDER_COLUMNS).select(
         KEY,
         *ORDER_COLUMNS,
@@ -35,8 +35,8 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List raw sales that have a total but no item, quantity or price: beyond repair, yet revenue."""
-    tidy = tidy_sales(read_table(spark, data_dir, "till_export"))
+    """List raw sales with a total but no item, quantity or price: beyond repair, yet revenue."""
+    tidy = tidy_sales(read_table(spark, data_dir, "till_export").select(KEY, *ORDER_COLUMNS))
     bare = filters.rows_all_null(tidy, ["item", "quantity", "price_per_unit"])
     totals = bare.select(KEY, to_number(F.col("total_spent")).alias("total_spent"))
     return filters.filter_computed(totals, F.isnotnull("total_spent"))

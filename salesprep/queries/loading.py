@@ -17,7 +17,7 @@ from salesprep.sources.tables import read_table
 
 
 def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, clean and publish the CSV exports; give orders, units and revenue per month and item."""
+    """Load, clean and publish the CSV exports, and give the sales of each month and item."""
     output = new_run_folder(spark, "csv_to_dashboard")
     folder = _unpacked_exports(spark, data_dir)
     return run_csv_to_dashboard(spark, folder, output, line_end=ARCHIVE_LINE_END)

@@ -46,4 +46,5 @@ def dominant_item_per_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lower_columns(parse_sales(read_table(spark, data_dir, "till_export")), ["item"])
+    pairs = read_table(spark, data_dir, "till_export").select("item", "price_per_unit")
+    return lower_columns(parse_sales(pairs), ["item"])

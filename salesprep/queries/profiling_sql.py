@@ -44,14 +44,16 @@ def _dependency(first: str, second: str) -> str:
         coalesce(sum(commonest), 0)::BIGINT AS agreeing_rows
     FROM (
         SELECT sum(n) AS together, count(*) AS partners, max(n) AS commonest
-        FROM (SELECT lower({first}) AS a, lower({second}) AS b, count(*) AS n FROM tidy GROUP BY ALL)
+        FROM (
+            SELECT lower({first}) AS a, lower({second}) AS b, count(*) AS n FROM tidy GROUP BY ALL)
         WHERE a IS NOT NULL AND b IS NOT NULL
         GROUP BY a)"""
 
 
 def _nulls(column: str) -> str:
     return f"""
-    SELECT '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_cells
+    SELECT '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_cells
     FROM till_ledger"""
 
 

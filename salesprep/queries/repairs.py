@@ -17,13 +17,13 @@ from salesprep.sources.tables import read_table
 
 def repairable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List raw sales that lack one of quantity, price and total, with what the others give."""
-    return repair_review.derivable_amounts(_parsed(spark, data_dir).select(KEY, *AMOUNT_COLUMNS))
+    return repair_review.derivable_amounts(_parsed(spark, data_dir, *AMOUNT_COLUMNS))
 
 
 def unresolved_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List raw sales with a price but no item, flagging the prices that two staples share."""
-    price = F.col("price_per_unit")
-    return fillable_rows(_parsed(spark, data_dir), "item", ["price_per_unit"]).select(
+    sales, price = _parsed(spark, data_dir, "item", "price_per_unit"), F.col("price_per_unit")
+    return fillable_rows(sales, "item", ["price_per_unit"]).select(
         KEY, price, price.isin(*CAFE_RULES.shared_prices).alias("shared_price")
     )
 
@@ -33,7 +33,8 @@ def lookup_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = StructType().add("item", "string").add("price_per_unit", MENU_PRICE)
     lookup = inline_table(spark, CAFE_RULES.price_lookup.items(), schema)
     prices = price_list.PriceList.of(lookup, ignore_case=True)
-    candidates = price_list.fill_candidates(_parsed(spark, data_dir), prices)
+    sales = _parsed(spark, data_dir, "item", "price_per_unit")
+    candidates = price_list.fill_candidates(sales, prices)
     return candidates.select(KEY, "fills", "lookup_item", "lookup_price")
 
 
@@ -54,10 +55,10 @@ def revenue_recovered_by_repair(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def repair_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair raw sales from the full menu and their own amounts until nothing more can be filled."""
-    orders = _parsed(spark, data_dir).select(KEY, *ORDER_COLUMNS)
+    """Repair raw sales from the menu and their own amounts until nothing more can be filled."""
+    orders = _parsed(spark, data_dir, *ORDER_COLUMNS)
     return price_list.repair_to_fixed_point(orders, read_table(spark, data_dir, "menu"))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_sales(read_table(spark, data_dir, "till_export"))
+def _parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return parse_sales(read_table(spark, data_dir, "till_export").select(KEY, *columns))

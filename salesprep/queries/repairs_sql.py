@@ -57,7 +57,8 @@ WHERE rule_no IS NOT NULL)"""
 REPAIR_AUDIT_TRAIL = f"SELECT * EXCLUDE (row_no) FROM {_FILLED_CELLS}"
 
 DRY_RUN_REPAIR = f"""
-SELECT rule_no::INT AS rule_no, count(DISTINCT row_no) AS rows_changed, count(row_no) AS cells_filled
+SELECT rule_no::INT AS rule_no,
+    count(DISTINCT row_no) AS rows_changed, count(row_no) AS cells_filled
 FROM range(1, 7) AS rules(rule_no) LEFT JOIN {_FILLED_CELLS} USING (rule_no)
 GROUP BY ALL"""
 

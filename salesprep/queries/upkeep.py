@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesprep.operators.changes import diff_tables
 from salesprep.operators.cleaning import clean_sales
 from salesprep.plans import ledger, maintenance
+from salesprep.plans.loading import RAW_SALES
 from salesprep.plans.publishing import SALES, publish_sales
 from salesprep.schema import KEY
 from salesprep.sources.store import TableStore
@@ -47,8 +48,8 @@ def diff_against_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a copy of the raw table with the ledger's rows; its columns stay text."""
     store = TableStore.for_run(spark, "reload_table")
-    store.replace("till_export", read_table(spark, data_dir, "till_export"))
-    return maintenance.reload_table(store, "till_export", read_table(spark, data_dir, "till_ledger"))
+    store.replace(RAW_SALES, read_table(spark, data_dir, "till_export"))
+    return maintenance.reload_table(store, RAW_SALES, read_table(spark, data_dir, "till_ledger"))
 
 
 def write_clustered_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ SELECT * FROM till_ledger AS sale
 ANTI JOIN flagged_ids AS flag
     ON flag.reason = 'void' AND trim(flag.transaction_id, ' ') = sale.transaction_id"""
 
-_CHANGED = sql.each(sql.VALUES, lambda c: f"if(earlier.{c} IS DISTINCT FROM later.{c}, '{c}', NULL)")
+_CHANGED = sql.each(
+    sql.VALUES, lambda c: f"if(earlier.{c} IS DISTINCT FROM later.{c}, '{c}', NULL)"
+)
 
 DIFF_AGAINST_BACKUP = f"""
 SELECT transaction_id,

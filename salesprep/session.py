@@ -1,7 +1,7 @@
 """The Spark session, and the session settings that tune this library."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # With a file open for each target, a task that fills several tables need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A standing stream checkpoints something in every batch. Let Spark clear what it has outlived.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same stages, so generated code is shared between streams and kept for longer.
@@ -47,7 +51,11 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block, and then put them back as they were."""
+    """Change settings for the length of a block, and then put them back as they were.
+
+    Other threads of the session see the change too. Use it only for a setting that Spark reads
+    once, and never for one that a plan and its execution must agree on.
+    """
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
@@ -59,3 +67,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(
+    spark: SparkSession, settings: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like :func:`session_settings`, but a value that the user has set stays in force."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

@@ -1,17 +1,20 @@
 """Read the CSV files that tills export, keeping every value as text.
 
-An *export* is a file that starts with a header, or a folder ``export=<name>`` whose files are its
-parts, each with a header of its own. No field spans lines, so Spark can split a large file.
+An *export* is a file that starts with a header. No field spans lines, so Spark can split a large
+file. An export may also come in parts, each with a header of its own and each in a folder named
+``export=<name>~<number>``, which is how :func:`unpack_archive` writes them.
 """
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesprep.schema import RAW_SCHEMA, SALE_COLUMNS
+from salesprep.session import session_defaults
 
 EMPTY_LINE = "empty line"
 BAD_QUOTE = "unclosed or misplaced quote"
@@ -20,9 +23,10 @@ BAD_FIELD_COUNT = "wrong number of fields"
 ARCHIVE_LINE_END = "\n"
 
 _EXPORT_FOLDER = "/export="
+_PART_SEPARATOR = "~"
 
-# What Spark calls the folder of an empty partition value.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# The lines that Spark's CSV reader skips.
+_BLANK = r"\A[\x00-\x20]*\z"
 
 # A field of RFC 4180: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -30,7 +34,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file under a folder, and the ``file_name`` of its export."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    with _one_listing_task_per_core(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(_export_name(), "path")
 
 
@@ -50,12 +55,13 @@ def read_exports(
     line = F.col("line_text")
     # Only the CSV reader knows which line of a split file is the header. Told that fields end at a
     # line break, it hands over whole lines. It skips blank ones, which the text reader supplies.
-    filled = spark.read.csv(
-        literal_paths, "line_text string", header=True, sep="\n", quote="\n", lineSep=line_end
-    )
-    blank = spark.read.schema("line_text string").text(literal_paths, lineSep=line_end)
+    with _one_listing_task_per_core(spark):
+        filled = spark.read.csv(
+            literal_paths, "line_text string", header=True, sep="\n", quote="\n", lineSep=line_end
+        )
+        blank = spark.read.schema("line_text string").text(literal_paths, lineSep=line_end)
     lines = filled.select(_export_name(), line).unionByName(
-        blank.where(line.rlike(r"\A[\x00-\x20]*\z")).select(_export_name(), line)
+        blank.where(line.rlike(_BLANK)).select(_export_name(), line)
     )
 
     # Spark's parser lets an unclosed quote in the last field pass, so the shape is checked first.
@@ -83,34 +89,39 @@ def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = 250_00
     A part that has no header line of its own, or a blank one, gets the standard header.
     """
     line_no, line = F.col("line_no"), F.col("line_text")
-    lines = archive.select(
-        F.url_encode("file_name").alias("export"),
-        F.floor((line_no - 1) / lines_per_part).alias("part"),
-        line_no,
-        line,
-    )
-    has_header = F.bool_or((line_no == 1) & line.rlike(r"[^\x00-\x20]")).alias("has_header")
+    part = F.floor((line_no - 1) / lines_per_part)
+    export = F.concat_ws(_PART_SEPARATOR, F.url_encode("file_name"), part)
+    lines = archive.select(export.alias("export"), line_no, line)
+
+    is_header = (line_no == 1) & ~line.rlike(_BLANK)
     added_headers = (
-        lines.groupBy("export", "part")
-        .agg(has_header)
+        lines.groupBy("export")
+        .agg(F.bool_or(is_header).alias("has_header"))
         .where(~F.col("has_header"))
-        .select("export", "part", F.lit(1), F.lit(",".join(SALE_COLUMNS)))
+        .select("export", F.lit(1), F.lit(",".join(SALE_COLUMNS)))
     )
     (
-        lines.where((line_no != 1) | line.rlike(r"[^\x00-\x20]"))
+        lines.where((line_no != 1) | is_header)
         .union(added_headers)
-        .repartition("export", "part")
-        .sortWithinPartitions("export", "part", line_no != 1, line_no)
+        .repartition("export")
+        .sortWithinPartitions("export", line_no != 1, line_no)
         .drop("line_no")
-        .write.partitionBy("export", "part")
+        .write.partitionBy("export")
         .text(folder, lineSep=ARCHIVE_LINE_END)
     )
 
 
+def _one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    # By default Spark starts a task per path, which takes longer than reading a small file.
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_defaults(spark, {setting: str(spark.sparkContext.defaultParallelism)})
+
+
 def _export_name() -> Column:
     path = F.col("_metadata.file_path")
     # A folder's name is escaped three times: on unpacking, as a partition value and as a URI.
-    folder = F.substring_index(F.substring_index(path, _EXPORT_FOLDER, -1), "/", 1)
-    from_folder = F.url_decode(F.url_decode(F.url_decode(F.replace(folder, F.lit(_EMPTY_NAME)))))
+    folder = F.substring_index(F.substring_index(path, _EXPORT_FOLDER, -1), _PART_SEPARATOR, 1)
+    from_folder = F.url_decode(F.url_decode(F.url_decode(folder)))
     from_file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains(_EXPORT_FOLDER), from_folder).otherwise(from_file).alias("file_name")
+    is_part = path.contains(_EXPORT_FOLDER)
+    return F.when(is_part, from_folder).otherwise(from_file).alias("file_name")

@@ -21,4 +21,5 @@ def write_csv(df: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back exactly what :func:`write_csv` wrote. A value that does not fit is an error."""
     # An empty field is null whatever nullValue is. Left at '', it would make empty text null too.
-    return spark.read.csv(folder, schema, multiLine=True, nullValue="\0", mode="FAILFAST", **_FORMAT)
+    reader = spark.read.options(multiLine=True, nullValue="\0", mode="FAILFAST", **_FORMAT)
+    return reader.csv(folder, schema)

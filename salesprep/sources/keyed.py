@@ -35,7 +35,7 @@ class KeyedTable:
         return rows if len(tables.folders(self.name)) <= 1 else self.latest(rows)
 
     def merge(self, update: Update, rows: DataFrame) -> int:
-        """Merge rows that are unique by key. One that is older than the stored row has no effect."""
+        """Merge rows that are unique by key. One older than the stored row has no effect."""
         merged = update.append(self.name, rows)
         self.compact(update)
         return merged

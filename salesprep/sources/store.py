@@ -12,6 +12,7 @@ time and any number of readers.
 """
 
 import hashlib
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -30,6 +31,8 @@ from salesprep.sources.scratch import new_run_folder
 # How many folders a growing table may have before its small ones are merged.
 MAX_FOLDERS = 16
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -140,6 +143,9 @@ class Update(Snapshot):
 
         The values must be few, such as months, and plain enough to be folder names.
         """
+        is_partial = values is not None and name in self
+        if is_partial and not self._table(name).partitioned:
+            raise ValueError(f"{name} is not partitioned, so it can only be replaced as a whole")
         folder = _new_folder(name)
         path = f"{self._data}/{folder}"
         df.write.partitionBy(column).parquet(path)
@@ -147,7 +153,7 @@ class Update(Snapshot):
         written = {f"{folder}/{column}={value}": rows for value, rows in sorted(sizes)}
 
         kept = {}
-        if values is not None and name in self:
+        if is_partial:
             replaced = tuple(f"/{column}={value}" for value in {*values, *dict(sizes)})
             earlier = self._table(name).folders
             kept = {old: rows for old, rows in earlier.items() if not old.endswith(replaced)}
@@ -266,6 +272,15 @@ class TableStore:
                 self._open_update = None
             if update.manifest() != manifest:
                 self._manifests.add(number + 1, update.manifest())
+                self._log_changes(Snapshot(self.spark, self.root, manifest), update)
+
+    def _log_changes(self, before: Snapshot, after: Snapshot) -> None:
+        for name in after:
+            if name not in before or before.version(name) != after.version(name):
+                logger.info("%s: table %s has %d rows", self.root, name, after.row_count(name))
+        for name, record in after.records.items():
+            if before.records.get(name) != record:
+                logger.info("%s: record %s is %s", self.root, name, record)
 
 
 def _new_folder(name: str) -> str:

@@ -16,16 +16,26 @@ from salesprep.operators.joins import Lookup, keys_present_in, mark_by_keys, sel
 from salesprep.plans.deliveries import VERSION_COLUMNS
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, ORDER_COLUMNS, REVENUE, VALUE_COLUMNS
+from salesprep.session import session_defaults
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.scratch import checkpoint
 from salesprep.sources.store import TableStore, Update
-from salesprep.streaming.runner import CATCH_UP, start_stream, state_on_disk
+from salesprep.streaming.runner import CATCH_UP, start_stream
 
 DAILY_REVENUE = "daily_revenue"
 HOURLY_QUALITY = "hourly_quality"
 COUNTED_SALES = KeyedTable("counted_sales", keys=(KEY,), version=VERSION_COLUMNS)
 DUPLICATE_ALERTS = KeyedTable("duplicate_alerts", keys=(KEY,), version=("deliveries",))
 
+# State that has an entry per id must be able to outgrow the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def track_daily_revenue(
     feed: DataFrame,
@@ -132,5 +142,5 @@ def alert_on_duplicates(
         )
         DUPLICATE_ALERTS.merge(update, alerts)
 
-    with state_on_disk(feed.sparkSession):
+    with session_defaults(feed.sparkSession, _STATE_ON_DISK):
         return start_stream(per_id, store, DUPLICATE_ALERTS.name, raise_alerts, trigger, "update")

@@ -1,26 +1,16 @@
 """Read the till feed as a stream, and apply each micro-batch to a table store exactly once."""
 
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesprep.schema import FEED_SCHEMA
-from salesprep.session import session_settings
 from salesprep.sources.store import TableStore, Update
 
-# Work through what has arrived and then stop. For a standing job use {"processingTime": "1 minute"}.
+# Work through what has arrived, then stop. For a standing job use {"processingTime": "1 minute"}.
 CATCH_UP = {"availableNow": True}
 
-# State that has an entry per id must be able to outgrow the executors' memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 ApplyBatch = Callable[[Update, DataFrame], object]
 
 
@@ -64,9 +54,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep the state of streams started in the block in RocksDB, unless the session has chosen."""
-    chosen = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-    return session_settings(spark, chosen)

@@ -15,12 +15,13 @@ from tests.support import raw_sale, write_parquet
 
 MISSING = [None, "", "  ", "ERROR", "UNKNOWN", "error", " Unknown "]
 IDS = [f"T{number}" for number in range(400)]
-ODD_IDS = [None, "", " ", " T1 ", "t1", "ERROR", "T" * 21, "🍰" * 20, "￮", "T1\t"]
+ODD_IDS = [None, "", " ", " T1 ", "t1", "ERROR", "T" * 21, "🍰" * 20, "\uffee", "T1\t"]
 ITEMS = [
     *("Coffee", "Cookie", "Salad", "Tea", "Cake", "Juice", "Sandwich", "Smoothie"),
     *(" cake ", "COFFEE", "Tee", "Sake", "Cofee", "Cfofee", "Tea\t", "\xa0Juice", "\t", "x", "🍰"),
-    *("Crème  Puff", "CRÈME PUFF", "Crème Puff", "抹 Roll", 'Flatbread 9"', "Soup, Large"),
-    *("mug", "Yacht", "Unspecified", "back\\slash", "#1", "a\rb", "note, " * 30, "note, " * 30 + "!"),
+    *("Crème  Puff", "CRÈME PUFF", "Cre\u0300me Puff", "抹 Roll", 'Flatbread 9"', "Soup, Large"),
+    *("mug", "Yacht", "Unspecified", "back\\slash", "#1", "a\rb"),
+    *("note, " * 30, "note, " * 30 + "!"),
 ]
 NUMBERS = [
     *("1", "2", "3", "4", "5", "1.5", "3.0", " 4.00 ", "7", "12.600000000000001", "-2", "0", "-0"),
@@ -42,15 +43,16 @@ MENU = [
     *(("Mug", "4", None), ("MUG", "12.6", None), ("Yacht", "999999999.9", "Food")),
     *(("Unknown", "1", "Food"), ("y", "-2", "Drinks")),
 ]
-RARE_PRICES = [
+ITEMS_AT_RARE_PRICES = {"8": ["Pie"] * 4, "9": ["Pie", "pie"] * 3, "10": ["Pie"] * 9 + ["Pi"]}
+RARE_SALES = [
     raw_sale("RARE", item=item, price_per_unit=price)
-    for price, items in {"8": ["Pie"] * 4, "9": ["Pie", "pie"] * 3, "10": ["Pie"] * 9 + ["Pi"]}.items()
+    for price, items in ITEMS_AT_RARE_PRICES.items()
     for item in items
 ]
 HEADER = "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Date"
 HEADERS = {
     "plain.csv": HEADER,
-    "a b+c%20.csv": "﻿" + HEADER.upper(),
+    "a b+c%20.csv": "\ufeff" + HEADER.upper(),
     "é[1]*{x}?.csv": "ï»¿" + HEADER + ",Extra,",
     "_hidden:1.csv": '"Transaction, ID"," Item ",,"un,closed',
     "blank header.csv": " ",
@@ -64,7 +66,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
     rng = random.Random(seed)
     ledger = [_typed_sale(rng, key) for key in IDS[100:] + ODD_IDS[1:]]
     tables = {
-        "till_export": _raw_sales(rng, 900) + RARE_PRICES,
+        "till_export": _raw_sales(rng, 900) + RARE_SALES,
         "till_staging": _raw_sales(rng, 300),
         "till_feed": _deliveries(rng),
         "till_ledger": ledger,

@@ -1,6 +1,5 @@
 """The dirty rows in this module are made up for the tests."""
 
-from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -155,7 +154,8 @@ def test_deep_cleaning_accounts_for_every_row(spark, store, menu):
     cleaned = cleaning.deep_clean(store, inline_table(spark, written, RAW_SCHEMA), menu)
 
     assert bag(cleaned) == bag([(*sale("a"), 0), (*sale("b", item="Pie"), 2)])
-    assert bag(store.read(cleaning.REMOVED_ROWS).select("transaction_id", "reason", "copies")) == bag(
+    removed = store.read(cleaning.REMOVED_ROWS).select("transaction_id", "reason", "copies")
+    assert bag(removed) == bag(
         [
             ("a", "repeated row", 2),
             ("c", "neither item nor total is known", 1),

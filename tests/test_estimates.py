@@ -161,7 +161,8 @@ def test_predictions_beat_the_baseline(spark, store, large, choice, label, candi
     assert bag((r.transaction_id, r.actual) for r in result) == bag(
         (key, case[0]) for key, case in wanted.items()
     )
-    assert all(r.predicted in wanted[r.transaction_id][1] and 0 < r.second_chance < 1 for r in result)
+    assert all(row.predicted in wanted[row.transaction_id][1] for row in result)
+    assert all(0 < row.second_chance < 1 for row in result)
     hits = [row.predicted == row.actual for row in result if row.actual]
     baseline = mean(
         actual == pair[seen[group, pair[1]] > seen[group, pair[0]]]
@@ -205,7 +206,11 @@ def test_the_forecast_repeats_a_weekly_rhythm_whatever_one_week_does(spark, held
     by_weekday = [0, 10, 10, 20, 20, 50, 40]
     days = [date(2023, 1, 2) + timedelta(days=step) for step in range(70)]
     totals = {day: by_weekday[day.weekday()] * (9 if day in days[-7:] else 1) for day in days}
-    sales = [sale(str(d), transaction_date=d, total_spent=Decimal(t)) for d, t in totals.items() if t]
+    sales = [
+        sale(str(day), transaction_date=day, total_spent=Decimal(total))
+        for day, total in totals.items()
+        if total
+    ]
 
     result = forecast_revenue(inline_table(spark, sales, SALES_SCHEMA), 7, held_out_days).collect()
 

@@ -13,6 +13,8 @@ from salesprep.functions.sql import register_marker_function
 from salesprep.session import session_settings
 from salesprep.sources.inline import inline_table
 
+NEARLY_DATES = st.from_regex(r"[01]?[0-3]/[0-3]?[0-9]/[0-2][059]0[04]", fullmatch=True)
+
 
 def evaluate(spark, function, values, kind="string"):
     table = inline_table(spark, [(value,) for value in values], f"value {kind}")
@@ -38,11 +40,13 @@ def test_the_sql_function_takes_markers_that_need_quoting(spark):
 
 
 def test_only_spaces_count_as_padding(spark):
-    check(spark, text.is_missing, {" error ": True, "  ": True, None: True, "\t": False, "0": False})
+    cases = {" error ": True, "  ": True, None: True, "\t": False, "0": False}
+    check(spark, text.is_missing, cases)
 
 
 def test_text_equals_ignores_case_unless_told_otherwise(spark):
-    check(spark, lambda value: text.text_equals(value, "Tea"), {"TEA": True, "Te": False, None: None})
+    cases = {"TEA": True, "Te": False, None: None}
+    check(spark, lambda value: text.text_equals(value, "Tea"), cases)
     check(spark, lambda value: text.text_equals(value, "Tea", True), {"TEA": False, "Tea": True})
 
 
@@ -69,7 +73,7 @@ def test_bad_numbers_are_null_in_either_sql_mode(spark, ansi):
         check(spark, lambda value: numbers.ratio(F.lit(Decimal(2)), value), quotients, "int")
 
 
-@given(st.lists(st.from_regex(r"[01]?[0-3]/[0-3]?[0-9]/[0-2][059]0[04]", fullmatch=True), min_size=60))
+@given(st.lists(NEARLY_DATES, min_size=60))
 def test_dates_follow_the_calendar(spark, texts):
     def read(value):
         month, day, year = map(int, re.findall("[0-9]+", value))

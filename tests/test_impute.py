@@ -16,7 +16,7 @@ FILLS = [(fill_with_mean, statistics.mean), (fill_with_median, statistics.median
 def test_a_null_takes_the_exact_statistic_of_its_group(spark, any_size, fill, statistic):
     rng = random.Random(2)
     groups = {
-        f"{size} within {spread}": [Decimal(rng.randint(-spread, spread)) / 100 for _ in range(size)]
+        f"{size}/{spread}": [Decimal(rng.randint(-spread, spread)) / 100 for _ in range(size)]
         for size in (0, 1, 2, 3, 4, 9, 10)
         for spread in (2, 500, 10**9)
     }

@@ -14,7 +14,7 @@ from salesprep.sources.inline import inline_table
 from salesprep.sources.store import TableStore, Update
 from tests.support import Stopped, bag, raw_sale, rows, stop
 
-HEADER = "﻿Transaction ID,Item,Qty.,Price,Total,Payment,Location,Date"
+HEADER = "\ufeffTransaction ID,Item,Qty.,Price,Total,Payment,Location,Date"
 
 
 @pytest.fixture
@@ -49,7 +49,9 @@ def test_values_stay_as_written_and_broken_lines_are_set_aside(store, inbox):
             (name, *raw_sale("#b", location="")),
         ]
     )
-    assert bag(store.read(MALFORMED_LINES)) == bag((name, why, text) for text, why in broken.items())
+    assert bag(store.read(MALFORMED_LINES)) == bag(
+        (name, reason, text) for text, reason in broken.items()
+    )
     assert rows(store.read(LOADED_FILES)) == [(name, 6, 1, 3, 2)]
 
 

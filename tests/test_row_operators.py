@@ -94,14 +94,15 @@ def test_any_text_column_can_be_profiled(table):
 
 
 def test_headers_lose_their_byte_order_mark(table):
-    named = table.toDF("ï»¿Transaction ID", '﻿ "Price-per  Unit" ', "Qty.")
+    named = table.toDF("ï»¿Transaction ID", '\ufeff "Price-per  Unit" ', "Qty.")
     standard = normalize_headers(named, {"qty": "quantity"})
     assert standard.columns == ["transaction_id", "price_per_unit", "quantity"]
 
 
 def test_ranks_keep_ties_skip_nothing_and_put_null_last(spark):
     scores = [("a", 9), ("a", 9), ("a", 5), ("a", 1), ("b", -1), ("b", None)]
-    ranked = ranking.top_ranks(inline_table(spark, scores, "g string, n int"), ["g"], "n", 2, "rank")
+    table = inline_table(spark, scores, "team string, points int")
+    ranked = ranking.top_ranks(table, ["team"], "points", 2, "rank")
     assert bag(ranked) == bag([("a", 9, 1), ("a", 9, 1), ("a", 5, 2), ("b", -1, 1), ("b", None, 2)])
 
 

@@ -54,7 +54,8 @@ def test_a_lookup_join_equals_a_plain_join(spark, skewed, any_size, how):
 
     joined = Lookup.measure(table).join(skewed, {"listed": F.col("key")}, how)
 
-    assert bag(joined) == bag(skewed.join(table, F.col("listed") == F.col("key"), how).drop("listed"))
+    plain = skewed.join(table, F.col("listed") == F.col("key"), how)
+    assert bag(joined) == bag(plain.drop("listed"))
 
 
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed):

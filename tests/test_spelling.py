@@ -1,4 +1,4 @@
-"""Typo correction and clustering against brute force. All misspellings are made up for the tests."""
+"""Typo correction and clustering against brute force. The misspellings are made up for them."""
 
 import random
 from collections import Counter

@@ -54,9 +54,10 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_routing_fills_several_tables_and_creates_those_without_rows(spark, store):
     numbers = spark.range(3).withColumn("square", F.col("id") * F.col("id"))
     target = F.when(F.col("id") == 2, "large").otherwise("small")
+    tables = {"small": ["id"], "large": ["square"], "huge": ["id"]}
 
     with store.update() as update:
-        counts = update.route(numbers, target, {"small": ["id"], "large": ["square"], "huge": ["id"]})
+        counts = update.route(numbers, target, tables)
 
     assert counts == {"small": 2, "large": 1, "huge": 0}
     assert [bag(store.read(name)) for name in ("small", "large", "huge")] == [

@@ -63,9 +63,10 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
 
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     for part, failure in enumerate([stop_after_storing, stop]):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(ManifestFolder, "add", failure)
-            deliver_and_run(part)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                deliver_and_run(part)
     deliver_and_run(2)
 
     state, expected = store.snapshot(), connection.sql(statement)

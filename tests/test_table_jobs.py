@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from salesprep.errors import DataQualityError
 from salesprep.operators import reports
@@ -49,7 +48,11 @@ def test_staging_again_neither_doubles_nor_changes_the_rows(spark, store):
 
 
 def test_a_double_load_is_appended_once_and_recovered_from(spark, store):
-    written = [raw_sale("clean"), raw_sale("dirty", location="UNKNOWN"), raw_sale("odd", item="error")]
+    written = [
+        raw_sale("clean"),
+        raw_sale("dirty", location="UNKNOWN"),
+        raw_sale("odd", item="error"),
+    ]
     staged = rows(staging.stage_sales(store, inline_table(spark, written, RAW_SCHEMA)))
     again = inline_table(spark, [*written, raw_sale("raw only", item="")], RAW_SCHEMA)
 
@@ -253,13 +256,10 @@ def test_a_refresh_writes_only_the_changed_days(store, sales):
         sale("2", transaction_date=relabelled, location=None),
         sale("3", transaction_date=new),
     )
-    reporting.build_daily_summary(store, before)
-
-    for _ in range(2):
-        reporting.refresh_daily_summary(store, before, after)
+    reporting.refresh_daily_summary(store, before)
 
+    for days_written, refreshed in ((3, True), (0, False)):
+        assert reporting.refresh_daily_summary(store, after) == days_written
         assert bag(reporting.read_daily_summary(store.snapshot())) == bag(
-            [(same, 1, 2, 4, False), (relabelled, 1, 2, 4, True), (new, 1, 2, 4, True)]
+            [(same, 1, 2, 4, False), (relabelled, 1, 2, 4, refreshed), (new, 1, 2, 4, refreshed)]
         )
-    rewritten = store.read(reporting.DAILY_SUMMARY.name).where(F.col("refresh_no") > 0)
-    assert {row.transaction_date for row in rewritten.collect()} == {relabelled, emptied, new}
