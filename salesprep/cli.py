@@ -1,17 +1,26 @@
 """Clean, repair, publish and report on point-of-sale records."""
 
-import argparse
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 from itertools import groupby
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from salesprep.plans import ledger, maintenance, reporting
 from salesprep.plans.end_to_end import run_csv_to_dashboard
 from salesprep.queries.catalog import all_queries
+from salesprep.rules import CAFE_RULES, CleaningRules
+from salesprep.schema import FEED_SCHEMA, KEY
 from salesprep.session import build_session
 from salesprep.sources.store import TableStore
+from salesprep.streaming import ingest, monitors
+from salesprep.streaming.runner import CATCH_UP, read_feed
+
+_STREAMS = ("clean", "upsert", "replays", "revenue", "quality", "alerts")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,40 +31,115 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="salesprep", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="salesprep", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, such as local[8]")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parsers = {}
-    for command in (_dashboard, _query, _list, _status):
-        name = command.__name__.removeprefix("_")
-        parsers[name] = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        parsers[name].set_defaults(command=command)
-
-    parsers["dashboard"].add_argument("csv_folder", help="folder of CSV exports; it may grow")
-    parsers["dashboard"].add_argument("store", help="folder for the tables; reuse it to resume")
-    parsers["query"].add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
-    parsers["query"].add_argument("data_dir", help="folder that holds the input tables")
-    parsers["query"].add_argument("--output", help="new folder to write the result to as Parquet")
-    parsers["status"].add_argument("store", help="folder of a table store")
+
+    def command(run: Callable[[Namespace], None], **positionals: str) -> ArgumentParser:
+        name = run.__name__.removeprefix("_")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        for positional, meaning in positionals.items():
+            added.add_argument(positional, help=meaning)
+        return added
+
+    store, feed = "folder of the stored tables", "Parquet file or folder of till messages"
+    dashboard = command(_dashboard, csv_folder="folder of CSV exports; it may grow", store=store)
+    command(_adopt, sales="Parquet file or folder of typed sales", store=store)
+    merge = command(_merge, feed=feed, store=store)
+    merge.add_argument("--insert-only", action="store_true", help="never change an existing sale")
+    command(_void, ids="text file with one transaction id per line", store=store)
+    for job in (_backup, _restore, _report):
+        on_table = command(job, store=store)
+        on_table.add_argument("--table", default=ledger.LEDGER, help="default: %(default)s")
+    follow = command(_follow, feed=feed, store=store)
+    follow.add_argument("job", choices=_STREAMS)
+    follow.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
+    command(_status, store=store)
+    command(_list)
+    query = command(_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
+    query.add_argument("data_dir", help="folder that holds the input tables")
+    query.add_argument("--output", help="new folder to write the result to as Parquet")
+
+    for cleans in (dashboard, merge, follow):
+        cleans.add_argument("--rules", type=_rules, default=CAFE_RULES, help="JSON file of rules")
     return parser
 
 
-def _dashboard(arguments: argparse.Namespace) -> None:
+def _dashboard(arguments: Namespace) -> None:
     """Take a folder of CSV exports all the way to the dashboard's tables, resuming after a stop."""
-    _show(run_csv_to_dashboard(_session(arguments), arguments.csv_folder, arguments.store))
+    spark = build_session(arguments.master)
+    _show(run_csv_to_dashboard(spark, arguments.csv_folder, arguments.store, arguments.rules))
 
 
-def _query(arguments: argparse.Namespace) -> None:
-    """Run one query, and show the first rows of its result or write all of them."""
-    result = all_queries()[arguments.name].run(_session(arguments), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+def _adopt(arguments: Namespace) -> None:
+    """Start the store's ledger from existing sales. Their files are checked, but not copied."""
+    ledger.adopt_ledger(_store(arguments), arguments.sales)
+
+
+def _merge(arguments: Namespace) -> None:
+    """Merge the new sales and the corrections of a feed into the ledger."""
+    store = _store(arguments)
+    job = ledger.insert_new_sales if arguments.insert_only else ledger.upsert_sales
+    job(store, store.spark.read.schema(FEED_SCHEMA).parquet(arguments.feed), arguments.rules)
+
+
+def _void(arguments: Namespace) -> None:
+    """Delete the listed sales from the ledger, keeping a copy of them."""
+    store = _store(arguments)
+    listed = store.spark.read.text(arguments.ids).select(F.trim("value").alias(KEY))
+    ledger.delete_sales(store, listed.where(F.col(KEY) != ""))
+
+
+def _backup(arguments: Namespace) -> None:
+    """Copy a table before a risky edit."""
+    maintenance.back_up(_store(arguments), arguments.table)
+
+
+def _restore(arguments: Namespace) -> None:
+    """Put a table back as it was at its last backup."""
+    maintenance.restore(_store(arguments), arguments.table)
+
+
+def _report(arguments: Namespace) -> None:
+    """Refresh the pack of reports and the daily summary together from a table of sales."""
+    reporting.refresh_reports(_store(arguments), arguments.table)
 
 
-def _list(_arguments: argparse.Namespace) -> None:
+def _follow(arguments: Namespace) -> None:
+    """Run a streaming job over the messages of a feed that it has not seen yet."""
+    store = _store(arguments)
+    feed, rules = read_feed(store.spark, arguments.feed), arguments.rules
+    trigger = {"processingTime": arguments.every} if arguments.every else CATCH_UP
+    match arguments.job:
+        case "clean":
+            stream = ingest.clean_feed(feed, store, rules, trigger)
+        case "upsert":
+            stream = ingest.upsert_feed(feed, store, rules, trigger)
+        case "replays":
+            stream = ingest.drop_replays(feed, store, trigger)
+        case "revenue":
+            stream = monitors.track_daily_revenue(feed, store, rules, trigger)
+        case "quality":
+            stream = monitors.monitor_quality(feed, store, rules, trigger)
+        case "alerts":
+            stream = monitors.alert_on_duplicates(feed, store.read(ledger.LEDGER), store, trigger)
+    stream.awaitTermination()
+
+
+def _status(arguments: Namespace) -> None:
+    """Print a store's tables, the records of its jobs, and the folders that no table needs."""
+    state = _store(arguments).snapshot()
+    tables = {
+        name: {"rows": state.row_count(name), "folders": state.folders(name)} for name in state
+    }
+    status = {"tables": tables, "records": state.records, "unused": state.unused_folders()}
+    print(json.dumps(status, indent=2))
+
+
+def _list(_arguments: Namespace) -> None:
     """List the queries and what each is for."""
     for topic, queries in groupby(all_queries().items(), key=lambda entry: entry[1].topic):
         print(topic)
@@ -63,17 +147,24 @@ def _list(_arguments: argparse.Namespace) -> None:
             print(f"  {name:<29}{query.purpose}")
 
 
-def _status(arguments: argparse.Namespace) -> None:
-    """Print a store's tables, with their row counts and folders, and the records of its jobs."""
-    state = TableStore(_session(arguments), arguments.store).snapshot()
-    tables = {
-        name: {"rows": state.row_count(name), "folders": state.folders(name)} for name in state
-    }
-    print(json.dumps({"tables": tables, "records": state.records}, indent=2))
+def _query(arguments: Namespace) -> None:
+    """Run one query, and show the first rows of its result or write all of them."""
+    result = all_queries()[arguments.name].run(build_session(arguments.master), arguments.data_dir)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        _show(result)
+
+
+def _rules(path: str) -> CleaningRules:
+    try:
+        return CleaningRules.from_json(Path(path).read_text("utf-8"))
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(arguments.master)
+def _store(arguments: Namespace) -> TableStore:
+    return TableStore(build_session(arguments.master), arguments.store)
 
 
 def _show(result: DataFrame) -> None:

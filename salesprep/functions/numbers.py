@@ -19,7 +19,11 @@ def to_number(text: Column, kind: DecimalType = MONEY) -> Column:
     """
     integer_digits = max(kind.precision - kind.scale, 1)
     plain = rf"\A-?0*[0-9]{{1,{integer_digits}}}(?:[.][0-9]+)?\z"
-    return F.when(text.rlike(plain), text.try_cast(kind))
+    # Most amounts are a single digit, and words sort after all numbers. Neither needs the pattern.
+    is_digit = (F.octet_length(text) == 1) & (text >= "0") & (text <= "9")
+    return F.when(is_digit, text.cast("int").try_cast(kind)).when(
+        (text < "A") & text.rlike(plain), text.try_cast(kind)
+    )
 
 
 def round_to(number: Column, kind: DataType) -> Column:

@@ -48,14 +48,16 @@ def allocate_rows(df: DataFrame, patterns_per_block: int = 100_000) -> DataFrame
         lambda rows: rows.select(F.struct(*labels).alias("_view"), "pattern", "rows")
     )
 
-    def links_of(linked: DataFrame, *kept: Column) -> DataFrame:
+    def links_of(linked: DataFrame, *kept: str) -> DataFrame:
         seen_as = linked.select("cell", *kept, F.explode(_views(labels)).alias("view"))
         return by_view.join(seen_as, {"_view": F.col("view")}, "inner").drop("view")
 
     blocks = math.ceil(patterns.row_count / patterns_per_block)
     if blocks > 1:
+        # The checkpoint fixes the ranges, so that all links of a cell land in the same block.
         ranged = cells.repartitionByRange(blocks, *labels)
-        estimates = _settle_blocks(links_of(ranged, F.spark_partition_id().alias("block")))
+        placed = checkpoint(ranged.withColumn("block", F.spark_partition_id()))
+        estimates = _settle_blocks(links_of(placed, "block"))
     else:
         estimates = _settle_only_block(links_of(cells))
     return cells.join(estimates, "cell").select(*labels, "observed", "estimated")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.text import names_where
-from salesprep.operators.joins import Lookup, full_join
+from salesprep.operators.joins import Lookup, full_join, pair_by_key
 from salesprep.operators.reshape import aggregate_to_rows
 
 OUTCOMES = ("inserted", "updated", "unchanged")
@@ -18,8 +18,9 @@ def diff_tables(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     For an update, ``changed_cells`` and ``changed_columns`` say what changed.
     """
     values = [name for name in after.columns if name != key]
-    paired = before.select(key, F.struct(*values).alias("old")).join(
-        after.select(key, F.struct(*values).alias("new")), key, "full"
+    row = F.struct(*values)
+    paired = pair_by_key(
+        before.select(key, row.alias("old")), after.select(key, row.alias("new")), key
     )
     old, new = F.col("old"), F.col("new")
     differs = {name: ~old[name].eqNullSafe(new[name]) for name in values}

@@ -1,5 +1,7 @@
 """From raw text to typed sales, in stages that can also be used alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,25 +15,28 @@ from salesprep.schema import AMOUNT_COLUMNS, LABEL_COLUMNS, SALE_COLUMNS, SALE_T
 
 def tidy_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
     """Trim the sale fields that the table has, and turn markers into nulls except in the id."""
-    fields = [name for name in raw.columns if name in SALE_COLUMNS]
-    values = [name for name in fields if name in VALUE_COLUMNS]
-    return nullify_markers(trim_columns(raw, fields), values, rules.markers)
+    trimmed = trim_columns(raw, _present(raw, SALE_COLUMNS))
+    return nullify_markers(trimmed, _present(raw, VALUE_COLUMNS), rules.markers)
 
 
 def tidy_labels(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
-    """Tidy only the item, the payment method and the location."""
-    return nullify_markers(trim_columns(raw, LABEL_COLUMNS), LABEL_COLUMNS, rules.markers)
+    """Trim the sale fields that the table has, but turn markers into nulls only in the labels."""
+    trimmed = trim_columns(raw, _present(raw, SALE_COLUMNS))
+    return nullify_markers(trimmed, _present(raw, LABEL_COLUMNS), rules.markers)
 
 
 def parse_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
-    """Tidy raw sales, then read the amounts as ``decimal(10,2)`` and the date as a date.
+    """Tidy raw sales, and read the amounts as ``decimal(10,2)`` and the date as a date.
 
     What cannot be read becomes null. Nothing is filled in yet.
     """
-    parsed = {name: to_number(F.col(name)) for name in raw.columns if name in AMOUNT_COLUMNS}
+    parsed = {name: to_number(F.col(name)) for name in _present(raw, AMOUNT_COLUMNS)}
     if "transaction_date" in raw.columns:
         parsed["transaction_date"] = parse_date(F.col("transaction_date"), *rules.date_formats)
-    return tidy_sales(raw, rules).withColumns(parsed)
+    # A word is unreadable anyway. Only a marker such as -1 could pass for an amount or a date.
+    readable = [marker for marker in rules.markers if any(map(str.isdigit, marker))]
+    tidy = tidy_labels(raw, rules)
+    return (nullify_markers(tidy, parsed, readable) if readable else tidy).withColumns(parsed)
 
 
 def finish_sales(repaired: DataFrame) -> DataFrame:
@@ -43,3 +48,7 @@ def finish_sales(repaired: DataFrame) -> DataFrame:
 def clean_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
     """Parse, repair and type raw sales. Every row stays, and other columns pass through."""
     return finish_sales(repair_sales(parse_sales(raw, rules), rules))
+
+
+def _present(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [name for name in df.columns if name in columns]

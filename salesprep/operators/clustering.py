@@ -8,6 +8,8 @@ from salesprep.operators.duplicates import repeated_groups
 from salesprep.operators.filters import filter_computed
 from salesprep.operators.joins import Lookup, select_by_keys
 from salesprep.operators.numbering import group_window, number_rows
+from salesprep.session import shuffle_partitions
+from salesprep.sources.scratch import checkpoint
 
 # Long texts are examined this many code points at a time, with a digest standing for the rest.
 _BLOCK = 32
@@ -50,7 +52,9 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     are one edit apart exactly when they share such a pattern. All that share one are linked to
     the first among them, and they cannot outnumber the alphabet.
     """
-    blocks = _blocks(spellings)
+    # Spark sizes tasks by the bytes that go in, and cannot know how far these rows fan out.
+    spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), "id")
+    blocks = checkpoint(_blocks(spread))
     # Most of a pasted note resembles nothing else. Such blocks end here, before they fan out.
     shared = Lookup.measure(repeated_groups(blocks, ["context"]).select("context"))
     block, wildcard = F.col("block"), F.col("wildcard")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.filters import filter_computed
@@ -54,16 +54,23 @@ def functional_dependency(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def dominant_values(
-    df: DataFrame, key: str, value: str, min_rows: int = 5, min_share: Decimal = Decimal("0.9")
+    df: DataFrame,
+    key: str,
+    value: str,
+    min_rows: int = 5,
+    min_share: Decimal = Decimal("0.9"),
+    weight: Column | int = 1,
 ) -> DataFrame:
     """A lookup that tolerates exceptions: the keys at which one value has most of the rows.
 
     ``known_rows`` counts a key's rows that have a value and must reach ``min_rows``;
     ``value_rows`` counts those with the dominant value, and ``fillable_rows`` those with none.
+    ``weight`` is the number of rows that each input row stands for.
     """
-    rows, known = F.col("count"), F.isnotnull(value)
+    counted = df.groupBy(key, value).agg(F.sum(F.lit(weight)).alias("rows"))
+    rows, known = F.col("rows"), F.isnotnull(value)
     return (
-        filter_computed(df.groupBy(key, value).count(), F.isnotnull(key))
+        filter_computed(counted, F.isnotnull(key))
         .groupBy(key)
         .agg(
             F.max(F.when(known, F.struct(rows.alias("value_rows"), value))).alias("top"),

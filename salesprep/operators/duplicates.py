@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesprep.functions.text import names_where
+from salesprep.operators.changes import checksum
+from salesprep.operators.joins import Lookup, select_by_keys
 from salesprep.operators.numbering import group_window, number_in_groups
 from salesprep.operators.skew import split_hot_keys
 from salesprep.sources.scratch import checkpoint
@@ -72,3 +75,45 @@ def count_versions(df: DataFrame, key: str, eligible: Column) -> DataFrame:
     versions = merged.groupBy(F.col(key).alias("_key")).agg(F.count_if(eligible).alias("versions"))
     same_key = F.col(key).eqNullSafe(F.col("_key"))
     return counted.unionByName(merged.join(F.broadcast(versions), same_key).drop("_key"))
+
+
+def merge_versions(df: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key that has several different rows, made of what they agree on.
+
+    A null contradicts nothing, so one version's gap is filled from another. Where two versions have
+    different values, the result is null and the column is named in ``conflicting_columns``.
+    """
+    values = [name for name in df.columns if name != key]
+    repeated = Lookup.measure(repeated_groups(df, [key]).select(key))
+    differs = {name: F.min(name) != F.max(name) for name in values}
+    return (
+        select_by_keys(df, repeated, key)
+        .distinct()
+        .groupBy(key)
+        .agg(
+            *(F.when(~differs[name], F.min(name)).alias(name) for name in values),
+            F.count("*").alias("versions"),
+            names_where(differs).alias("conflicting_columns"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
+def copied_groups(df: DataFrame, group: str) -> DataFrame:
+    """The groups that hold exactly the rows of another, which is named as their ``original``.
+
+    Among equal groups the first by name is the original. Groups are compared by their checksums,
+    so no row is shuffled, and many copies of one group are never paired with each other.
+    """
+    content = checksum([name for name in df.columns if name != group]).alias("content")
+    groups = checkpoint(df.groupBy(group).agg(content, F.count("*").alias("row_count")))
+    originals = Lookup.measure(
+        groups.groupBy(F.col("content").alias("_content"))
+        .agg(F.when(F.count("*") > 1, F.min(group)).alias("original"))
+        .dropna()
+    )
+    return (
+        originals.join(groups, {"_content": F.col("content")}, "inner")
+        .where(F.col(group) != F.col("original"))
+        .select(group, "original", "row_count")
+    )

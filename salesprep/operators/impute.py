@@ -7,16 +7,13 @@ filled in each row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.numbers import round_to
 from salesprep.operators.joins import Lookup
-from salesprep.operators.reshape import cells
-from salesprep.sources.scratch import checkpoint
-
-# With two decimals, a band holds at most 100,000 values, and all money fits in 200,000 bands.
-_BAND_WIDTH = 1000
+from salesprep.operators.quantiles import group_quantiles
+from salesprep.operators.reshape import cells, with_overall_group
 
 
 def fill_with_mean(df: DataFrame, columns: Sequence[str], by: Column | None = None) -> DataFrame:
@@ -28,71 +25,35 @@ def fill_with_mean(df: DataFrame, columns: Sequence[str], by: Column | None = No
     means = (
         F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in columns
     )
-    return _fill(df, columns, group, _with_whole_table(per_group).groupBy("_group").agg(*means))
+    statistics = with_overall_group(per_group, "_group").groupBy("_group").agg(*means)
+    return _fill(df, columns, group, statistics)
+
 
+def fill_with_median(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Column | None = None,
+    learn_from: DataFrame | None = None,
+) -> DataFrame:
+    """Fill the nulls of each column with its median, within the groups of ``by`` if given.
 
-def fill_with_median(df: DataFrame, columns: Sequence[str], by: Column | None = None) -> DataFrame:
-    """Fill the nulls of each column with its median, within the groups of ``by`` if given."""
+    With ``learn_from``, the medians are those of that table instead.
+    """
     group = _group_key(by)
-    bins = ["_group", "column_no", "value"]
-    counts = cells(df, columns, group.alias("_group")).dropna(subset="value").groupBy(bins).count()
-    histogram = _with_whole_table(counts).groupBy(bins).agg(F.sum("count").alias("weight"))
-    medians = weighted_median(checkpoint(histogram), ["_group", "column_no"])
+    values = cells(df if learn_from is None else learn_from, columns, group.alias("_group"))
+    middles = group_quantiles(values, "_group", "value", [50], within=["column_no"])
+    median = F.col("low") / 2 + F.col("high") / 2
     by_column = (
-        F.max(F.when(F.col("column_no") == no, F.col("median"))).alias(name)
+        F.max(F.when(F.col("column_no") == no, median)).alias(name)
         for no, name in enumerate(columns)
     )
-    return _fill(df, columns, group, medians.groupBy("_group").agg(*by_column))
-
-
-def weighted_median(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact ``median`` per key, from one row per key and ``value`` with its ``weight``.
-
-    No task sees all values of a key. Running totals over wide bands of values find the band that
-    holds the middle, and only that band is then walked value by value.
-    """
-    banded = histogram.select(
-        F.struct(*keys).alias("series"),
-        F.floor(F.col("value") / _BAND_WIDTH).alias("band"),
-        "value",
-        "weight",
-    )
-    weight, reached, size = F.col("weight"), F.col("reached"), F.col("size")
-    spans_middle = (2 * (reached - weight) <= size) & (2 * reached >= size)
-
-    in_series = Window.partitionBy("series")
-    middle_bands = (
-        banded.groupBy("series", "band")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("reached", F.sum(weight).over(in_series.orderBy("band")))
-        .withColumn("size", F.sum(weight).over(in_series))
-        .where(spans_middle)
-        .select("series", "band", "size", (reached - weight).alias("below"))
-    )
-    # At most two bands are left per series, and they are neighbours.
-    return (
-        banded.join(middle_bands, ["series", "band"])
-        .withColumn(
-            "reached",
-            F.min("below").over(in_series) + F.sum(weight).over(in_series.orderBy("value")),
-        )
-        .where(spans_middle)
-        .groupBy("series")
-        .agg(F.avg("value").alias("median"))
-        .select("series.*", "median")
-    )
+    return _fill(df, columns, group, middles.groupBy("_group").agg(*by_column))
 
 
 def _group_key(by: Column | None) -> Column:
     return F.lit(None).cast("string") if by is None else by
 
 
-def _with_whole_table(partial: DataFrame) -> DataFrame:
-    """Count every row of a partial aggregate also towards the null group, the whole table."""
-    groups = F.array_distinct(F.array("_group", F.lit(None)))
-    return partial.withColumn("_group", F.explode(groups))
-
-
 def _fill(df: DataFrame, columns: Sequence[str], group: Column, statistics: DataFrame) -> DataFrame:
     rounded = (
         round_to(F.col(name), df.schema[name].dataType).alias(f"_{name}") for name in columns

@@ -98,10 +98,20 @@ def keys_present_in(large: DataFrame, keys: Lookup, key: str) -> Lookup:
     return Lookup.measure(select_by_keys(large.select(key), keys, key))
 
 
+def pair_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A full outer join of two large tables on a key that is unique in each.
+
+    Ids mostly agree in the leading bytes that Spark's sort looks at first. Their hashes do not.
+    """
+    right = right.withColumn(key, F.col(key).cast(left.schema[key].dataType))
+    left, right = (side.withColumn("_digest", F.xxhash64(key)) for side in (left, right))
+    return left.join(right, ["_digest", key], "full").drop("_digest")
+
+
 def full_join(large: DataFrame, changes: Lookup, key: str) -> DataFrame:
     """A full outer join on a unique key that shuffles nothing while the changes are small."""
     if not changes.is_small:
-        return large.join(changes.rows, key, "full")
+        return pair_by_key(large, changes.rows, key)
     renamed = changes.narrow(lambda rows: rows.withColumnRenamed(key, "_listed"))
     unmatched = delete_by_keys(changes.rows, keys_present_in(large, changes, key), key)
     matched = renamed.join(large, {"_listed": F.col(key)})

@@ -2,14 +2,15 @@
 
 import operator
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.numbers import ratio, round_to
 from salesprep.functions.text import names_where
 from salesprep.operators.cleaning import finish_sales, parse_sales
-from salesprep.operators.filters import filter_computed
+from salesprep.operators.filters import any_null, filter_computed
 from salesprep.operators.repair import repair_sales, repair_steps
 from salesprep.operators.reshape import aggregate_to_rows
 from salesprep.rules import CAFE_RULES, UNKNOWN, CleaningRules
@@ -46,6 +47,49 @@ def count_repairs(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFram
     return aggregate_to_rows(outcomes, "rule_no", {no: effect(no) for no in repair_steps(rules)})
 
 
+def backtest_repairs(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
+    """Test the rules on complete sales, by hiding one or two fields and repairing them.
+
+    There is a row per set of ``hidden_columns``, hidden ``column_name`` and the ``rule_no`` that
+    fills it, which is null for cells that stay empty. ``correct_cells`` says how many of the
+    ``cells`` get back the value that they had; an item may differ in case.
+    """
+    # Equal orders are merged first, so it is not every sale that is repaired ten times over.
+    orders = parse_sales(raw.groupBy(*ORDER_COLUMNS).count(), rules)
+    gaps = [list(hidden) for size in (1, 2) for hidden in combinations(ORDER_COLUMNS, size)]
+    is_hidden = {name: F.array_contains("hidden", name) for name in ORDER_COLUMNS}
+    trials = (
+        filter_computed(orders, ~any_null(ORDER_COLUMNS))
+        .withColumn("truth", F.struct(*ORDER_COLUMNS))
+        .withColumn("hidden", F.explode(F.lit(gaps)))
+        .withColumns({name: F.when(~is_hidden[name], F.col(name)) for name in ORDER_COLUMNS})
+    )
+    verdicts = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"{name}_rule").alias("rule_no"),
+            _same_when_stored(name, F.col(name), F.col("truth")[name]).alias("is_correct"),
+        )
+        for name in ORDER_COLUMNS
+    )
+    return (
+        repair_sales(trials, rules, trace=True)
+        .select("hidden", "count", F.inline(F.array(*verdicts)))
+        .where(F.array_contains("hidden", F.col("column_name")))
+        .groupBy(F.array_join("hidden", ",").alias("hidden_columns"), "column_name", "rule_no")
+        .agg(
+            F.sum("count").alias("cells"),
+            F.sum(F.when(F.col("is_correct"), F.col("count")).otherwise(0)).alias("correct_cells"),
+        )
+    )
+
+
+def _same_when_stored(column: str, first: Column, second: Column) -> Column:
+    if column in AMOUNT_COLUMNS:
+        return round_to(first, SALE_TYPES[column]) == round_to(second, SALE_TYPES[column])
+    return F.lower(first) == F.lower(second)
+
+
 def clean_with_trace(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
     """Cleaned sales that keep, for each repaired cell, ``<name>_rule`` and ``<name>_raw``."""
     remembered = raw.withColumns({f"{name}_raw": F.col(name) for name in ORDER_COLUMNS})

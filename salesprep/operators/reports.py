@@ -108,6 +108,17 @@ def units_by_item(facts: DataFrame) -> DataFrame:
     return totals(_known(facts, "item"), ["item"], "units").orderBy(F.desc("units"), "item")
 
 
+def menu_mismatches(facts: DataFrame, menu: DataFrame) -> DataFrame:
+    """The known items that are sold but not ``on_menu``, and the menu's that are never sold."""
+    sold = totals(_known(facts, "item"), ["item"], "orders", "revenue")
+    listed = _known(menu, "item").select("item", F.lit(True).alias("on_menu"))
+    return (
+        listed.join(sold, "item", "full")
+        .where(F.isnull("on_menu") | F.isnull("orders"))
+        .fillna({"on_menu": False, "orders": 0})
+    )
+
+
 def above_average_items(facts: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best earners among the items that earn more than the average item."""
     return top_k(above_average(_per_item(facts, "revenue"), "revenue"), "revenue", k, ["item"])
@@ -164,6 +175,15 @@ def daily_totals(facts: DataFrame, *measures: str) -> DataFrame:
     return totals(_dated(facts), ["transaction_date"], *measures)
 
 
+def days_without_sales(facts: DataFrame) -> DataFrame:
+    """The dates between the first and the last sale that have none: closed days, or lost data."""
+    day = "transaction_date"
+    busy = _dated(facts).select(day).distinct()
+    calendar = busy.select(F.explode(F.sequence(F.min(day), F.max(day))).alias(day))
+    missing = calendar.join(busy, day, "left_anti")
+    return missing.withColumn("day_name", dates.day_name(F.col(day))).orderBy(day)
+
+
 def revenue_by_day(facts: DataFrame) -> DataFrame:
     """Revenue per date, best days first."""
     return daily_totals(facts, "revenue").orderBy(F.desc("revenue"), "transaction_date")

@@ -34,3 +34,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each value, null included, occurs: ``column_name, value, row_count``."""
     counted = cells(df, columns).groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
     return counted.select(column_name(columns).alias("column_name"), "value", "row_count")
+
+
+def with_overall_group(partial: DataFrame, group: str) -> DataFrame:
+    """Count every row of a partial aggregate also towards the null group, the whole table."""
+    return partial.withColumn(group, F.explode(F.array_distinct(F.array(group, F.lit(None)))))

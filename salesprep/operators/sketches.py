@@ -13,9 +13,6 @@ from salesprep.operators.reshape import cells, column_name
 # HyperLogLog with 2^14 registers: about 8 KB a sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
-# A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 5000
-
 # How many hash buckets there are for each value that could be frequent.
 _BUCKETS_PER_VALUE = 12
 
@@ -45,28 +42,6 @@ def _estimate() -> Column:
     return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("estimate")
 
 
-def estimate_quantiles(
-    df: DataFrame, group: str, value: str, percentiles: Sequence[int]
-) -> DataFrame:
-    """Per group, and overall under a null group: ``pct``, ``row_count`` and ``estimate``.
-
-    Each estimate is a value that occurs. Rows with a null group or value are left out.
-    """
-    fractions = [pct / 100 for pct in percentiles]
-    return (
-        df.where(F.isnotnull(group) & F.isnotnull(value))
-        .rollup(group)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.percentile_approx(value, fractions, _QUANTILE_ACCURACY).alias("estimates"),
-        )
-        .select(group, "row_count", F.posexplode("estimates").alias("index", "estimate"))
-        .select(
-            group, F.get(F.lit(list(percentiles)), "index").alias("pct"), "row_count", "estimate"
-        )
-    )
-
-
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values that fill at least ``min_share`` of a column, with their row counts.
 

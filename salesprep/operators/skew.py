@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.session import HOT_KEY_ROWS
+from salesprep.session import HOT_KEY_ROWS, shuffle_partitions
+from salesprep.sources.inline import inline_table
 
-# A key right at the threshold is expected this often in the sample that looks for it.
+# A key of HOT_KEY_ROWS rows is expected this often in the sample that looks for it.
 _SAMPLE_HITS = 100
 
-# A key outside the largest few per shuffle partition is smaller than a fraction of a partition.
-_HOT_KEYS_PER_PARTITION = 4
+# A hot key fills at least this much of an average shuffle partition.
+_PARTITION_SHARE = 0.25
 
 
 def split_hot_keys(
@@ -20,24 +21,19 @@ def split_hot_keys(
     """Divide the rows into those of ordinary keys and those of hot keys, if any key is hot.
 
     A sample decides only which side a key goes to: together the two sides always hold every row,
-    and all rows of a key are on the same side. The ordinary side is safe to shuffle by key. The
-    hot side has few keys, at most a small multiple of the number of shuffle partitions.
+    and all rows of a key are on the same side. The ordinary side is safe to shuffle by key. Since
+    a hot key fills a quarter of a shuffle partition, there are at most four per partition, however
+    large the table is. That makes one row per hot key safe to collect or broadcast.
     """
     spark = df.sparkSession
     hot_rows = HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     digest = F.xxhash64(*keys)
-    hot_keys = (
-        df.sample(fraction=fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_HOT_KEYS_PER_PARTITION * partitions)
-        .collect()
-    )
-    if not hot_keys:
+    seen = df.sample(fraction=fraction, seed=0).groupBy(digest.alias("_hot")).count()
+    partition_rows = seen.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+    threshold = F.greatest(F.lit(hot_rows * fraction), partition_rows * _PARTITION_SHARE)
+    found = seen.where(F.col("count") >= threshold).select("_hot").collect()
+    if not found:
         return df, None
-    is_hot = digest.isin([key.digest for key in hot_keys])
-    return df.where(~is_hot), df.where(is_hot)
+    hot_keys, is_hot = F.broadcast(inline_table(spark, found, "_hot long")), digest == F.col("_hot")
+    return df.join(hot_keys, is_hot, "left_anti"), df.join(hot_keys, is_hot, "left_semi")

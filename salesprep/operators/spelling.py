@@ -59,25 +59,28 @@ def correct_spellings(labels: DataFrame, vocabulary: DataFrame, max_edits: int =
     An equi-join on the pieces therefore finds every near entry, and few others.
     """
 
-    def each(low: Column | int, high: Column | int) -> Column:
-        return F.explode(F.sequence(F.lit(low), F.lit(high)))
+    def each(low: Column | int, high: Column | int, text: Column) -> Column:
+        return F.explode_outer(F.when(text.isNotNull(), F.sequence(F.lit(low), F.lit(high))))
 
     def piece(text: Column, length: Column, number: Column, shift: Column | int = 0) -> Column:
         start, end = (F.floor(length * cut / (max_edits + 1)) for cut in (number, number + 1))
         return F.xxhash64(length, number, F.substr(text, start + shift + 1, end - start))
 
-    entry, text, number = F.lower("entry"), F.lower("spelling"), F.col("piece_no")
+    entry, text, number = F.lower("entry"), F.col("text"), F.col("piece_no")
     pieces = Lookup.measure(
-        vocabulary.withColumn("piece_no", each(0, max_edits)).select(
+        vocabulary.withColumn("piece_no", each(0, max_edits, entry)).select(
             F.col("column_name").alias("_column"),
             piece(entry, F.length(entry), number).alias("_piece"),
             "entry",
         )
     )
+    # A pasted note is too long to be near any entry. It passes through without being cut up.
+    reach = pieces.rows.agg(F.max(F.length(entry)) + max_edits).scalar()
     probes = (
-        labels.withColumn("growth", each(-max_edits, max_edits))
-        .withColumn("piece_no", each(0, max_edits))
-        .withColumn("shift", each(-number, number))
+        labels.withColumn("text", F.when(F.length("spelling") <= reach, F.lower("spelling")))
+        .withColumn("growth", each(-max_edits, max_edits, text))
+        .withColumn("piece_no", each(0, max_edits, text))
+        .withColumn("shift", each(-number, number, text))
     )
     probe = piece(text, F.length(text) + F.col("growth"), number, F.col("shift"))
     candidates = pieces.join(probes, {"_column": F.col("column_name"), "_piece": probe})

@@ -13,11 +13,12 @@ from salesprep.operators.casting import audit_types, cast_schema
 from salesprep.operators.cleaning import clean_sales, tidy_labels, tidy_sales
 from salesprep.operators.constraints import rejection_reason
 from salesprep.operators.duplicates import separate_copies
+from salesprep.operators.filters import any_null
 from salesprep.operators.impute import fill_with_median
 from salesprep.operators.repair_review import audit_trail, clean_with_trace
 from salesprep.rules import CAFE_RULES, DATE_FORMATS, UNKNOWN, CleaningRules
 from salesprep.schema import AMOUNT_COLUMNS, LABEL_COLUMNS, SALE_COLUMNS, SALE_TYPES
-from salesprep.sources.store import TableStore
+from salesprep.sources.store import TableStore, Update
 
 CLEANED_SALES = "cleaned_sales"
 REPAIR_TRAIL = "repair_trail"
@@ -26,6 +27,8 @@ UNCONVERTED_ROWS = "unconverted_rows"
 LABEL_CORRECTIONS = "label_corrections"
 REMOVED_ROWS = "removed_rows"
 
+_UNFILLED = "unfilled"
+
 ANY_DATE_RULES = replace(CAFE_RULES, date_formats=tuple(DATE_FORMATS.values()))
 
 
@@ -39,6 +42,23 @@ def write_cleaned(
     return update.read(CLEANED_SALES)
 
 
+def clean_new_rows(store: TableStore, raw_table: str, rules: CleaningRules = CAFE_RULES) -> int:
+    """Bring ``cleaned_sales`` up to date with a raw table that only grows. Return the rows cleaned.
+
+    Only the rows appended since the last run are read, unless the rules have changed since.
+    """
+    source = {"table": raw_table, "rules": repr(rules)}
+    with store.update() as update:
+        if update.records.get(CLEANED_SALES) != source:
+            update.drop(CLEANED_SALES)
+        done = update.row_count(CLEANED_SALES) if CLEANED_SALES in update else 0
+        new = update.read_appended(raw_table, done).select(*SALE_COLUMNS)
+        added = update.append(CLEANED_SALES, clean_sales(new, rules))
+        require_equal("rows after cleaning", update.row_count(raw_table), done + added)
+        update.records[CLEANED_SALES] = source
+    return added
+
+
 def write_cleaned_with_trail(
     store: TableStore, raw: DataFrame, rules: CleaningRules = CAFE_RULES
 ) -> DataFrame:
@@ -107,22 +127,39 @@ def deep_clean(
         F.when(is_useless, "neither item nor total is known"),
     )
     judged, stages = with_totals(
-        separate_copies(cleaned).withColumn("reason", reason),
+        separate_copies(cleaned).withColumns({"reason": reason, "filled_cells": F.lit(0)}),
         cleaned_rows=F.zeroifnull(F.sum("copies")),
         different_rows=F.count_if(~F.col("is_surplus")),
+        kept_rows=F.count_if(F.isnull("reason")),
+    )
+    # Complete rows are final. Only the few with a gap wait for the medians and are written again.
+    target = (
+        F.when(F.isnotnull("reason"), REMOVED_ROWS)
+        .when(any_null(AMOUNT_COLUMNS), _UNFILLED)
+        .otherwise(CLEANED_SALES)
     )
+    tables = {
+        CLEANED_SALES: (*SALE_COLUMNS, "filled_cells"),
+        _UNFILLED: SALE_COLUMNS,
+        REMOVED_ROWS: (*SALE_COLUMNS, "reason", "copies"),
+    }
     with store.update() as update:
-        update.drop(CLEANED_SALES, REMOVED_ROWS)
-        routed = update.route(
-            judged,
-            F.when(F.isnull("reason"), CLEANED_SALES).otherwise(REMOVED_ROWS),
-            {CLEANED_SALES: SALE_COLUMNS, REMOVED_ROWS: (*SALE_COLUMNS, "reason", "copies")},
-        )
-        filled, filling = with_totals(
-            fill_with_median(update.read(CLEANED_SALES), AMOUNT_COLUMNS, or_unknown(F.col("item"))),
-            filled_rows=F.count_if(F.col("filled_cells") > 0),
-        )
-        kept = routed[CLEANED_SALES]
-        require_equal("rows after filling", kept, update.replace(CLEANED_SALES, filled))
-        update.records["deep_clean"] = stages.get | {"kept_rows": kept} | filling.get
+        update.drop(*tables)
+        update.route(judged, target, tables)
+        counts = stages.get | _fill_gaps(update)
+        require_equal("rows after filling", counts["kept_rows"], update.row_count(CLEANED_SALES))
+        update.records["deep_clean"] = counts
     return update.read(CLEANED_SALES)
+
+
+def _fill_gaps(update: Update) -> dict:
+    """Move the waiting rows to ``cleaned_sales``, filled with the medians of all kept rows."""
+    waiting = update.read(_UNFILLED)
+    kept = update.read(CLEANED_SALES).select(*waiting.columns).union(waiting)
+    filled, filling = with_totals(
+        fill_with_median(waiting, AMOUNT_COLUMNS, or_unknown(F.col("item")), learn_from=kept),
+        filled_rows=F.count_if(F.col("filled_cells") > 0),
+    )
+    update.append(CLEANED_SALES, filled)
+    update.drop(_UNFILLED)
+    return filling.get

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesprep.errors import require_equal
 from salesprep.operators import reports
-from salesprep.plans.cleaning import CLEANED_SALES, write_cleaned
+from salesprep.plans.cleaning import CLEANED_SALES, clean_new_rows
 from salesprep.plans.loading import LOADED_FILES, MALFORMED_LINES, RAW_SALES, load_exports
 from salesprep.plans.publishing import SALES, publish_sales
 from salesprep.plans.reporting import DASHBOARD_EXTRACT, export_for_dashboard
@@ -29,9 +29,9 @@ def run_csv_to_dashboard(
 ) -> DataFrame:
     """Load, clean, publish and extract into the store at ``output``. Return the monthly figures.
 
-    Run it again after a stop, or when more exports have arrived: only new files are loaded, and a
-    later stage is repeated only if its input or the rules have changed since it last finished.
-    Each stage leaves its row counts in the record ``stage:<name>``.
+    Run it again after a stop, or when more exports have arrived: only new files are loaded and
+    cleaned, and a stage is repeated only if its input or the rules have changed since it last
+    finished. Each stage leaves its row counts in the record ``stage:<name>``.
     """
     store = TableStore(spark, output)
 
@@ -39,8 +39,8 @@ def run_csv_to_dashboard(
         return {name: update.row_count(name) for name in (LOADED_FILES, RAW_SALES, MALFORMED_LINES)}
 
     def clean(update: Update) -> dict:
-        write_cleaned(store, update.read(RAW_SALES).drop("file_name"), rules)
-        return {CLEANED_SALES: update.row_count(CLEANED_SALES)}
+        added = clean_new_rows(store, RAW_SALES, rules)
+        return {CLEANED_SALES: update.row_count(CLEANED_SALES), "newly_cleaned": added}
 
     def publish(update: Update) -> dict:
         counts = publish_sales(store, update.read(CLEANED_SALES))

@@ -23,7 +23,7 @@ from salesprep.operators.joins import (
 from salesprep.operators.price_list import fill_from_price_list
 from salesprep.plans.deliveries import REJECTED_DELIVERIES, VERSION_COLUMNS, accept_deliveries
 from salesprep.rules import CAFE_RULES, CleaningRules
-from salesprep.schema import KEY, SALE_COLUMNS
+from salesprep.schema import KEY, SALE_COLUMNS, SALES_SCHEMA
 from salesprep.sources.store import TableStore, Update
 
 LEDGER = "ledger"
@@ -33,6 +33,16 @@ _INCOMING = "incoming"
 _EARLIER_REJECTS = "earlier_rejects"
 
 
+def adopt_ledger(store: TableStore, path: str) -> int:
+    """Start the ledger from Parquet files of sales, if their ids are a key. Return its size."""
+    with store.update() as update:
+        if LEDGER in update:
+            raise ValueError(f"{store.root} has a ledger already")
+        rows = update.adopt(LEDGER, path, SALES_SCHEMA)
+        enforce_constraints(update.read(LEDGER), max_lengths={})
+    return rows
+
+
 def insert_new_sales(
     store: TableStore, feed: DataFrame, rules: CleaningRules = CAFE_RULES
 ) -> DataFrame:

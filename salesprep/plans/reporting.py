@@ -58,6 +58,13 @@ def _require_same_totals(sales: DataFrame, extract: DataFrame) -> None:
     require_equal("totals of the extract", *both.collect())
 
 
+def refresh_reports(store: TableStore, table: str) -> None:
+    """Refresh the report pack and the daily summary in one step, from one state of a table."""
+    with store.update() as update:
+        write_report_pack(store, update.read(table))
+        refresh_daily_summary(store, update.read(table))
+
+
 def write_report_pack(store: TableStore, sales: DataFrame) -> DataFrame:
     """Store the final reports as ``report_pack``, one folder each, if their revenues agree.
 

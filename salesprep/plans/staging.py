@@ -7,7 +7,7 @@ from salesprep.errors import require_equal
 from salesprep.metrics import with_totals
 from salesprep.operators.cleaning import tidy_sales
 from salesprep.operators.columns import fill_unknown_labels
-from salesprep.operators.duplicates import merge_copies, repeated_groups
+from salesprep.operators.duplicates import merge_copies
 from salesprep.operators.filters import any_exact_marker, delete_marker_rows
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, VALUE_COLUMNS
@@ -38,7 +38,6 @@ def recover_double_load(store: TableStore, doubled: DataFrame) -> dict:
         observed, found = with_totals(doubled, marker_rows=marked)
         counts = {"input_rows": update.replace(STAGING_BEFORE_RECOVERY, observed)} | found.get
         before = update.read(STAGING_BEFORE_RECOVERY)
-        counts["repeated_ids_before"] = repeated_groups(before, [KEY]).count()
 
         survivors, merged = with_totals(
             merge_copies(delete_marker_rows(before, VALUE_COLUMNS)),
@@ -49,21 +48,21 @@ def recover_double_load(store: TableStore, doubled: DataFrame) -> dict:
         explained = counts["marker_rows"] + counts["surplus_copies"] + counts["survivors"]
         require_equal("rows accounted for by the recovery", counts["input_rows"], explained)
 
-        problems, unrecovered = with_totals(
-            _unrecovered_ids(before, update.read(STAGING)),
-            lost_ids=F.count_if(F.col("rows_after") == 0),
-            repeated_ids_after=F.count_if(F.col("rows_after") > 1),
+        rows_after = F.col("rows_after")
+        ids, tally = with_totals(
+            _rows_per_id(before, update.read(STAGING)),
+            repeated_ids_before=F.count_if(F.col("rows_before") > 1),
+            lost_ids=F.count_if(rows_after == 0),
+            repeated_ids_after=F.count_if(rows_after > 1),
         )
-        update.replace(UNRECOVERED_IDS, problems)
-        update.records["recover_double_load"] = counts | unrecovered.get
+        update.replace(UNRECOVERED_IDS, ids.where(rows_after != 1))
+        update.records["recover_double_load"] = counts | tally.get
     return update.records["recover_double_load"]
 
 
-def _unrecovered_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+def _rows_per_id(before: DataFrame, after: DataFrame) -> DataFrame:
     ids = before.select(KEY, F.lit(False).alias("kept")).union(after.select(KEY, F.lit(True)))
     kept = F.col("kept")
-    return (
-        ids.groupBy(KEY)
-        .agg(F.count_if(~kept).alias("rows_before"), F.count_if(kept).alias("rows_after"))
-        .where(F.col("rows_after") != 1)
+    return ids.groupBy(KEY).agg(
+        F.count_if(~kept).alias("rows_before"), F.count_if(kept).alias("rows_after")
     )

@@ -1,8 +1,11 @@
 """Find rows that were recorded more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesprep.functions.labels import if_known
 from salesprep.operators import duplicates
+from salesprep.operators.cleaning import clean_sales
 from salesprep.operators.columns import lower_columns, trim_columns
 from salesprep.operators.numbering import number_rows
 from salesprep.schema import KEY, LABEL_COLUMNS, SALE_COLUMNS, VALUE_COLUMNS
@@ -41,6 +44,22 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.repeated_groups(read_table(spark, data_dir, "till_staging"), SALE_COLUMNS)
 
 
+def resolve_conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the differing cleaned sales of each id, and name the fields in which they contradict.
+
+    These are the ids that publishing sets aside. One without a contradiction could go in as merged.
+    """
+    raw = read_table(spark, data_dir, "till_export").where(F.trim(KEY) != "")
+    known = {name: if_known(F.col(name)) for name in LABEL_COLUMNS}
+    return duplicates.merge_versions(clean_sales(raw).withColumns(known), KEY)
+
+
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exports whose lines, the header aside, were already sent under another name."""
+    lines = read_table(spark, data_dir, "export_lines").where(F.col("line_no") != 1)
+    return duplicates.copied_groups(lines, "file_name").withColumnRenamed("row_count", "data_lines")
+
+
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the staging rows from 1 in the order of their fields, so that copies differ."""
     return number_rows(read_table(spark, data_dir, "till_staging"), SALE_COLUMNS, "id")

@@ -28,6 +28,26 @@ DEDUP_KEEP_FIRST = f"""
 SELECT * FROM till_feed
 WHERE delivery_id IN (SELECT min(delivery_id) FROM till_feed GROUP BY sent_at, {sql.ALL_FIELDS})"""
 
+_KNOWN_LABELS = sql.each(sql.LABELS, lambda c: f"if({sql.known(c)}, {c}, NULL) AS {c}")
+
+RESOLVE_CONFLICTING_IDS = f"""
+SELECT transaction_id,
+    {sql.each(sql.VALUES, lambda c: f"if(count(DISTINCT {c}) = 1, any_value({c}), NULL) AS {c}")},
+    count(*) AS versions,
+    concat_ws(',', {sql.each(sql.VALUES, lambda c: f"if(count(DISTINCT {c}) > 1, '{c}', NULL)")})
+        AS conflicting_columns
+FROM (SELECT DISTINCT * REPLACE ({_KNOWN_LABELS}) FROM {sql.clean_rows("till_export")})
+WHERE transaction_id <> ''
+GROUP BY transaction_id
+HAVING versions > 1"""
+
+RESENT_EXPORTS = """
+SELECT file_name, min(file_name) OVER (PARTITION BY lines) AS original, len(lines) AS data_lines
+FROM (
+    SELECT file_name, list((line_no, line_text) ORDER BY line_no) AS lines
+    FROM export_lines WHERE line_no <> 1 GROUP BY ALL)
+QUALIFY file_name <> original"""
+
 ADD_SURROGATE_KEY = f"""
 SELECT row_number() OVER (ORDER BY {sql.each(sql.FIELDS, lambda c: f"{c} NULLS FIRST")}) AS id, *
 FROM till_staging"""

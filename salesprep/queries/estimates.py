@@ -12,6 +12,7 @@ from salesprep.models.forecast import backtest_forecast, forecast_revenue
 from salesprep.operators import sketches
 from salesprep.operators.cleaning import parse_sales
 from salesprep.operators.filters import exclude_placeholders, filter_computed
+from salesprep.operators.quantiles import group_quantiles
 from salesprep.schema import KEY, LABEL_COLUMNS
 from salesprep.sources.store import TableStore
 from salesprep.sources.tables import read_table
@@ -32,10 +33,13 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the upper tail of order totals, per known item and overall."""
+    """Give the quartiles and the upper tail of order totals, per known item and overall.
+
+    An estimate would do, but totals repeat so much that counting them is both cheaper and exact.
+    """
     known = exclude_placeholders(read_table(spark, data_dir, "till_ledger"), labels=["item"])
-    quantiles = sketches.estimate_quantiles(known, "item", "total_spent", SPEND_PERCENTILES)
-    return quantiles.withColumnRenamed("estimate", "approx_total")
+    quantiles = group_quantiles(known, "item", "total_spent", SPEND_PERCENTILES)
+    return quantiles.select("item", "pct", "row_count", F.col("low").alias("approx_total"))
 
 
 def allocate_unknown_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from salesprep.plans.ledger import LEDGER, fill_ledger_from_menu
 from salesprep.rules import UNKNOWN, UNSPECIFIED
 from salesprep.schema import AMOUNT_COLUMNS, KEY, LABEL_COLUMNS, ORDER_COLUMNS, VALUE_COLUMNS
 from salesprep.sources.store import TableStore
-from salesprep.sources.tables import read_table
+from salesprep.sources.tables import copy_table, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 def fill_from_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a copy of the ledger, fill prices from the item and items from a price only one has."""
     store = TableStore.for_run(spark, "fill_from_menu")
-    store.replace(LEDGER, read_table(spark, data_dir, "till_ledger"))
+    copy_table(data_dir, "till_ledger", store, LEDGER)
     return fill_ledger_from_menu(store, read_table(spark, data_dir, "menu"))
 
 

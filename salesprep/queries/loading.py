@@ -13,7 +13,7 @@ from salesprep.schema import SALE_COLUMNS
 from salesprep.sources.csv_exports import ARCHIVE_LINE_END, unpack_archive
 from salesprep.sources.scratch import new_run_folder
 from salesprep.sources.store import TableStore
-from salesprep.sources.tables import read_table
+from salesprep.sources.tables import copy_table, read_table
 
 
 def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stage_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_export_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw import, unchanged and once only, to a copy of the staging table."""
     store = TableStore.for_run(spark, "append_export_to_staging")
-    store.replace(staging.STAGING, read_table(spark, data_dir, "till_staging"))
+    copy_table(data_dir, "till_staging", store, staging.STAGING)
     append_once(store, staging.STAGING, read_table(spark, data_dir, "till_export"), "till_export")
     return store.read(staging.STAGING)
 

@@ -1,6 +1,7 @@
 """Learn from the raw import how items and prices belong together. Items are lower-cased."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesprep.operators import dependencies
 from salesprep.operators.cleaning import parse_sales
@@ -13,19 +14,19 @@ PRICE_LOOKUP = "price_lookup"
 
 def prices_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the different prices at which each item was sold."""
-    listed = dependencies.list_values(_sales(spark, data_dir), "item", "price_per_unit")
+    listed = dependencies.list_values(_pairs(spark, data_dir), "item", "price_per_unit")
     return listed.withColumnsRenamed({"value_count": "price_count", "value_list": "prices"})
 
 
 def items_per_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the different items sold at each price, which shows the prices that name no item."""
-    listed = dependencies.list_values(_sales(spark, data_dir), "price_per_unit", "item")
+    listed = dependencies.list_values(_pairs(spark, data_dir), "price_per_unit", "item")
     return listed.withColumnsRenamed({"value_count": "item_count", "value_list": "item_names"})
 
 
 def single_price_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items always sold at one price, and whether another of them has that price."""
-    items = dependencies.functional_dependency(_sales(spark, data_dir), "item", "price_per_unit")
+    items = dependencies.functional_dependency(_pairs(spark, data_dir), "item", "price_per_unit")
     return items.withColumnsRenamed(
         {"key_count": "item_count", "value_is_unique": "price_is_unique"}
     )
@@ -33,18 +34,19 @@ def single_price_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lookup of prices that were only ever seen with one item."""
-    lookup = dependencies.learn_lookup(_sales(spark, data_dir), "price_per_unit", "item")
+    lookup = dependencies.learn_lookup(_pairs(spark, data_dir), "price_per_unit", "item")
     return TableStore.for_run(spark, "learn_price_lookup").replace(PRICE_LOOKUP, lookup)
 
 
 def dominant_item_per_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lookup of prices at which one item has 90% of at least five named sales."""
     lookup = dependencies.dominant_values(
-        _sales(spark, data_dir), "price_per_unit", "item"
+        _pairs(spark, data_dir), "price_per_unit", "item", weight=F.col("count")
     ).withColumnsRenamed({"value_rows": "item_rows", "known_rows": "named_rows"})
     return TableStore.for_run(spark, "dominant_item_per_price").replace(PRICE_LOOKUP, lookup)
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = read_table(spark, data_dir, "till_export").select("item", "price_per_unit")
-    return lower_columns(parse_sales(pairs), ["item"])
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item and price with their ``count`` of sales. Equal texts are merged before they are read."""
+    written = read_table(spark, data_dir, "till_export").groupBy("item", "price_per_unit").count()
+    return lower_columns(parse_sales(written), ["item"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.functions.numbers import to_number
-from salesprep.operators import profile, sketches
+from salesprep.operators import profile, reports, sketches
 from salesprep.operators.casting import audit_types
 from salesprep.operators.cleaning import tidy_sales
 from salesprep.operators.columns import lower_columns, trim_columns
@@ -63,6 +63,18 @@ def ledger_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.sales_overview(read_table(spark, data_dir, "till_ledger"))
 
 
+def days_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dates within the ledger's range on which it has no sale."""
+    ledger = read_table(spark, data_dir, "till_ledger")
+    return reports.days_without_sales(reports.sales_facts(ledger))
+
+
+def menu_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ledger's items that the menu lacks, and the menu's items that were never sold."""
+    ledger, menu = (read_table(spark, data_dir, name) for name in ("till_ledger", "menu"))
+    return reports.menu_mismatches(reports.sales_facts(ledger), menu)
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null cells in every column of the ledger."""
     return profile.null_counts(read_table(spark, data_dir, "till_ledger"), SALE_COLUMNS)

@@ -108,4 +108,17 @@ SELECT count(*) AS row_count,
     {sql.UNITS} AS units, {sql.REVENUE} AS revenue
 FROM till_ledger"""
 
+DAYS_WITHOUT_SALES = f"""
+WITH busy AS (
+    SELECT transaction_date AS day, lead(transaction_date) OVER (ORDER BY transaction_date) AS next
+    FROM (SELECT DISTINCT transaction_date FROM till_ledger WHERE {sql.DATED}))
+SELECT transaction_date, dayname(transaction_date) AS day_name
+FROM (SELECT day + unnest(range(1, next - day))::INT AS transaction_date FROM busy)"""
+
+MENU_MISMATCHES = f"""
+SELECT item, false AS on_menu, count(*) AS orders, {sql.REVENUE} AS revenue
+FROM till_ledger ANTI JOIN menu USING (item) WHERE {sql.known("item")} GROUP BY item
+UNION ALL
+SELECT item, true, 0, NULL FROM menu ANTI JOIN till_ledger USING (item) WHERE {sql.known("item")}"""
+
 NULL_COUNTS = sql.each(sql.FIELDS, _nulls, _UNION)

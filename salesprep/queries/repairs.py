@@ -43,6 +43,11 @@ def dry_run_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_review.count_repairs(read_table(spark, data_dir, "till_export"))
 
 
+def repair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on the complete raw sales how often each repair rule finds the true value."""
+    return repair_review.backtest_repairs(read_table(spark, data_dir, "till_export"))
+
+
 def repair_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every cell that the repair fills, with its raw text, its new value and the rule."""
     store = TableStore.for_run(spark, "repair_audit_trail")

@@ -1,5 +1,7 @@
 """The results of the repair queries, in DuckDB's SQL."""
 
+from itertools import combinations
+
 from salesprep.queries import shared_sql as sql
 
 _PARSED = sql.parse_rows("till_export")
@@ -35,8 +37,10 @@ JOIN (VALUES ('Coffee', 2), ('Cookie', 1), ('Salad', 5), ('Tea', 1.5)) AS t(look
 
 _NUMBERED = "(SELECT *, till_export AS raw, row_number() OVER () AS row_no FROM till_export)"
 
-_FILLED_CELLS = f"""(
-SELECT * FROM (
+
+def _traced_cells(parsed: str) -> str:
+    """A row per item and amount of each sale, with the rule that fills it, if one does."""
+    return f"""(
     SELECT row_no, transaction_id, unnest([
         struct_pack(
             column_name := 'item', raw_text := raw.item, new_text := item_5,
@@ -51,8 +55,10 @@ SELECT * FROM (
         ('total_spent', raw.total_spent, {_money("total_2")}::VARCHAR,
             CASE WHEN total_spent IS NULL AND total_2 IS NOT NULL THEN 2 END)
     ], recursive := true)
-    FROM {sql.repair_rows(sql.parse_rows(_NUMBERED))})
-WHERE rule_no IS NOT NULL)"""
+    FROM {sql.repair_rows(parsed)})"""
+
+
+_FILLED_CELLS = f"(FROM {_traced_cells(sql.parse_rows(_NUMBERED))} WHERE rule_no IS NOT NULL)"
 
 REPAIR_AUDIT_TRAIL = f"SELECT * EXCLUDE (row_no) FROM {_FILLED_CELLS}"
 
@@ -62,6 +68,28 @@ SELECT rule_no::INT AS rule_no,
 FROM range(1, 7) AS rules(rule_no) LEFT JOIN {_FILLED_CELLS} USING (rule_no)
 GROUP BY ALL"""
 
+_ORDER = ("item", *sql.AMOUNTS)
+_GAPS = [list(hidden) for size in (1, 2) for hidden in combinations(_ORDER, size)]
+_HIDDEN = sql.each(_ORDER, lambda c: f"if(list_contains(hidden, '{c}'), NULL, {c}) AS {c}")
+
+# A trial is numbered by the columns that it hides, and its raw texts are the true values.
+_TRIALS = f"""(
+SELECT transaction_id, {_HIDDEN}, hidden AS row_no, raw
+FROM (
+    SELECT *, unnest({_GAPS}) AS hidden,
+        struct_pack(
+            item, quantity := round(quantity)::INT::VARCHAR,
+            price_per_unit := price_per_unit::VARCHAR, total_spent := total_spent::VARCHAR) AS raw
+    FROM {_PARSED}
+    WHERE {sql.each(_ORDER, lambda c: f"{c} IS NOT NULL", " AND ")}))"""
+
+REPAIR_ACCURACY = f"""
+SELECT array_to_string(row_no, ',') AS hidden_columns, column_name, rule_no, count(*) AS cells,
+    count(*) FILTER (lower(new_text) = lower(raw_text)) AS correct_cells
+FROM {_traced_cells(_TRIALS)}
+WHERE list_contains(row_no, column_name)
+GROUP BY ALL"""
+
 REVENUE_RECOVERED_BY_REPAIR = f"""
 SELECT date_trunc('month', transaction_date)::DATE AS sale_month, count(*) AS row_count,
     count(earlier.item) AS named_before, count(*) FILTER (item <> 'Unknown') AS named_after,

@@ -20,7 +20,7 @@ def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message of the feed once, however often the till sent it."""
     store = TableStore.for_run(spark, "stream_drop_replays")
     ingest.drop_replays(_feed(spark, data_dir), store).awaitTermination()
-    return store.read(ingest.MESSAGES)
+    return store.read(ingest.MESSAGES).drop("sent_date")
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

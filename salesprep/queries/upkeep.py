@@ -10,7 +10,7 @@ from salesprep.plans.loading import RAW_SALES
 from salesprep.plans.publishing import SALES, publish_sales
 from salesprep.schema import KEY
 from salesprep.sources.store import TableStore
-from salesprep.sources.tables import read_flagged_ids, read_table
+from salesprep.sources.tables import copy_table, read_flagged_ids, read_table
 
 
 def publish_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +65,5 @@ def write_clustered_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ledger_copy(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     store = TableStore.for_run(spark, job)
-    store.replace(ledger.LEDGER, read_table(spark, data_dir, "till_ledger"))
+    copy_table(data_dir, "till_ledger", store, ledger.LEDGER)
     return store

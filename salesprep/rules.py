@@ -1,7 +1,8 @@
 """The business rules of the coffee shops, stated as data."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from decimal import Decimal
 
@@ -66,6 +67,14 @@ class CleaningRules:
         if len(set(prices)) < len(prices):
             raise ValueError("each price of price_lookup must belong to one item only")
 
+    @classmethod
+    def from_json(cls, text: str) -> "CleaningRules":
+        """Read rules from a JSON object that has any of the attributes as its keys."""
+        given = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+        if unknown := given.keys() - {attribute.name for attribute in fields(cls)}:
+            raise ValueError(f"unknown rules: {sorted(unknown)}")
+        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in given.items()})
+
 
 CAFE_RULES = CleaningRules(
     price_lookup={

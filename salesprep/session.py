@@ -20,7 +20,7 @@ class Setting(NamedTuple):
 # The largest measured size at which a table is sent whole to a single process.
 BROADCAST_BYTES = Setting("spark.salesprep.broadcastBytes", 64 * 1024 * 1024)
 
-# The number of rows from which a key counts as hot and is spread over several tasks.
+# A key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.salesprep.hotKeyRows", 100_000)
 
 _SESSION_DEFAULTS = {
@@ -49,6 +49,11 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, and then put them back as they were.

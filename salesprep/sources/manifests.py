@@ -1,47 +1,32 @@
-"""Numbered JSON files on any file system that Spark can reach."""
+"""Numbered JSON files that say what a table store holds."""
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
 from salesprep.errors import ConcurrentUpdateError
+from salesprep.sources import files
 
 
 class ManifestFolder:
-    """A folder of manifests, of which the one with the highest number is current.
-
-    PySpark has no public file API, so this goes through the session's Hadoop client. That gives
-    it the same file systems and credentials as Spark's own reads and writes.
-    """
+    """A folder of manifests, of which the one with the highest number is current."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._jvm = spark._jvm
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._folder = folder
 
     def latest(self) -> tuple[int, dict]:
         """The number and the content of the current manifest; 0 and nothing if there is none."""
-        in_name_order = self._fs.globStatus(self._path(self._folder, "*.json"))
-        if not in_name_order:
+        newest = files.last_name(self._spark, self._folder, "*.json")
+        if newest is None:
             return 0, {}
-        newest = in_name_order[-1].getPath()
-        stream = self._fs.open(newest)
-        try:
-            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return int(newest.getName().removesuffix(".json")), json.loads(text)
+        text = files.read_text(self._spark, f"{self._folder}/{newest}")
+        return int(newest.removesuffix(".json")), json.loads(text)
 
     def add(self, number: int, manifest: dict) -> None:
-        """Store a manifest under an unused number. Readers see all of it or nothing."""
-        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft)
+        """Store a manifest under an unused number."""
+        path = f"{self._folder}/{number:010d}.json"
         try:
-            stream.write(json.dumps(manifest, indent=1).encode())
-        finally:
-            stream.close()
-        final = self._path(self._folder, f"{number:010d}.json")
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise ConcurrentUpdateError(f"another writer has already stored {final.toString()}")
+            files.create_text(self._spark, path, json.dumps(manifest, indent=1))
+        except FileExistsError as error:
+            raise ConcurrentUpdateError(f"another writer has already stored {path}") from error

@@ -18,12 +18,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesprep.metrics import with_totals
+from salesprep.sources.files import full_path, list_names
 from salesprep.sources.inline import inline_table
 from salesprep.sources.manifests import ManifestFolder
 from salesprep.sources.scratch import new_run_folder
@@ -31,6 +33,8 @@ from salesprep.sources.scratch import new_run_folder
 # How many folders a growing table may have before its small ones are merged.
 MAX_FOLDERS = 16
 
+_OWN_FOLDER = "write="
+
 logger = logging.getLogger(__name__)
 
 
@@ -61,6 +65,15 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self._read(self._table(name))
 
+    def read_appended(self, name: str, earlier_rows: int) -> DataFrame:
+        """What has been appended to a table since it had so many rows. It must only have grown."""
+        table = self._table(name)
+        sizes = list(accumulate(table.folders.values(), initial=0))
+        if earlier_rows not in sizes:
+            raise ValueError(f"no append to {name} began at {earlier_rows} rows")
+        newer = list(table.folders.items())[sizes.index(earlier_rows) :]
+        return self._read(_Table(table.schema, dict(newer)))
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name).schema)
 
@@ -70,7 +83,13 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The plain Parquet folders that hold a table, for tools that read files."""
-        return [f"{self._data}/{folder}" for folder in self._table(name).folders]
+        return [self._path(folder) for folder in self._table(name).folders]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs: superseded, left by a stop, or still being written."""
+        used = {folder.split("/")[0] for table in self._tables.values() for folder in table.folders}
+        written = list_names(self._spark, self._data, f"{_OWN_FOLDER}*")
+        return [self._path(folder) for folder in written if folder not in used]
 
     def version(self, name: str) -> str:
         """A token that changes whenever the table's files do."""
@@ -93,8 +112,11 @@ class Snapshot:
         reader = self._spark.read.schema(schema)
         if table.partitioned:
             reader = reader.option("basePath", self._data)
-        paths = (f"{self._data}/{folder}" for folder in table.folders)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*map(self._path, table.folders)).select(*schema.names)
+
+    def _path(self, folder: str) -> str:
+        """The store's own folders are named relative to it, adopted ones in full."""
+        return f"{self._data}/{folder}" if folder.startswith(_OWN_FOLDER) else folder
 
 
 class Update(Snapshot):
@@ -109,6 +131,15 @@ class Update(Snapshot):
         self._tables[name] = _Table(df.schema.jsonValue(), {folder: rows})
         return rows
 
+    def adopt(self, name: str, path: str, schema: StructType) -> int:
+        """Start a table as a copy of existing Parquet files, without writing their rows again.
+
+        The copy shares those files, so they must stay where they are. No job changes them.
+        """
+        rows = self._spark.read.schema(schema).parquet(path).count()
+        self._tables[name] = _Table(schema.jsonValue(), {full_path(self._spark, path): rows})
+        return rows
+
     def append(self, name: str, df: DataFrame) -> int:
         """Add rows to a table, creating it if need be. Its existing files are not touched."""
         self._require_columns(name, df.schema)
@@ -128,12 +159,15 @@ class Update(Snapshot):
             self._require_columns(name, schema)
         folder = _new_folder("-".join(tables))
         used = [name for name in df.columns if any(name in kept for kept in tables.values())]
-        counts = {name: F.count_if(F.col("table") == name) for name in tables}
-        routed, written = with_totals(df.select(*used, target.alias("table")), **counts)
-        routed.write.partitionBy("table").parquet(f"{self._data}/{folder}")
+        # Spark sorts each task's rows by their target. That is far cheaper by number than by name.
+        numbers = {name: number for number, name in enumerate(tables, 1)}
+        output = F.array_position(F.lit(list(tables)), target).alias("output")
+        counts = {name: F.count_if(F.col("output") == numbers[name]) for name in tables}
+        routed, written = with_totals(df.select(*used, output), **counts)
+        routed.write.partitionBy("output").parquet(self._path(folder))
         rows = written.get
         for name, schema in schemas.items():
-            self._add_folders(name, schema, {f"{folder}/table={name}": rows[name]})
+            self._add_folders(name, schema, {f"{folder}/output={numbers[name]}": rows[name]})
         return rows
 
     def replace_partitions(
@@ -147,7 +181,7 @@ class Update(Snapshot):
         if is_partial and not self._table(name).partitioned:
             raise ValueError(f"{name} is not partitioned, so it can only be replaced as a whole")
         folder = _new_folder(name)
-        path = f"{self._data}/{folder}"
+        path = self._path(folder)
         df.write.partitionBy(column).parquet(path)
         sizes = self._spark.read.schema(df.schema).parquet(path).groupBy(column).count().collect()
         written = {f"{folder}/{column}={value}": rows for value, rows in sorted(sizes)}
@@ -206,7 +240,7 @@ class Update(Snapshot):
     def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
         folder = _new_folder(name)
         counted, written = with_totals(df, rows=F.count("*"))
-        counted.write.parquet(f"{self._data}/{folder}")
+        counted.write.parquet(self._path(folder))
         return folder, written.get["rows"]
 
     def _add_folders(self, name: str, schema: StructType, folders: Mapping[str, int]) -> None:
@@ -286,4 +320,4 @@ class TableStore:
 def _new_folder(name: str) -> str:
     if not name.replace("-", "_").isidentifier():
         raise ValueError(f"not a table name: {name!r}")
-    return f"write={name}-{uuid.uuid4().hex}"
+    return f"{_OWN_FOLDER}{name}-{uuid.uuid4().hex}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep import schema
+from salesprep.sources.store import TableStore
 
 TABLE_SCHEMAS = {
     "till_export": schema.RAW_SCHEMA,
@@ -27,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def copy_table(data_dir: str, name: str, store: TableStore, copy: str) -> None:
+    """Give a store a copy of an input table to change. It shares the files that stay the same."""
+    with store.update() as update:
+        update.adopt(copy, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
 def read_flagged_ids(spark: SparkSession, data_dir: str, reason: str) -> DataFrame:
     """The ids flagged for a reason. The list is kept by hand, so they are trimmed."""
     flags = read_table(spark, data_dir, "flagged_ids").where(F.col("reason") == reason)

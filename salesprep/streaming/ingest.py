@@ -14,7 +14,6 @@ from salesprep.plans.deliveries import VERSION_COLUMNS, accept_deliveries
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, SALE_COLUMNS
 from salesprep.sources.keyed import KeyedTable
-from salesprep.sources.scratch import checkpoint_with_totals
 from salesprep.sources.store import TableStore, Update
 from salesprep.streaming.runner import CATCH_UP, start_stream
 
@@ -60,25 +59,30 @@ def drop_replays(feed: DataFrame, store: TableStore, trigger: Mapping = CATCH_UP
 
     ``dropDuplicates`` would have to keep every message ever seen in its state. Here the table is
     its own memory: a replay has the clock time of its original, so a batch is compared only with
-    the stored messages of the same span of time, and Parquet statistics skip the rest.
+    the stored messages of the same days. Spark cannot skip Parquet data by a timestamp without a
+    zone, so the table also has the ``sent_date``, and its files are in that order.
     """
 
     def append_unseen(update: Update, batch: DataFrame) -> None:
-        messages = batch.select(*_MESSAGE_COLUMNS).distinct()
+        messages = batch.distinct().withColumn("sent_date", F.to_date("sent_at"))
         if MESSAGES in update:
-            messages = _without_stored(messages, update.read(MESSAGES))
-        update.append(MESSAGES, messages)
-        update.compact(MESSAGES)
-
-    return start_stream(feed, store, MESSAGES, append_unseen, trigger)
-
-
-def _without_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    sent_at = F.col("sent_at")
-    messages, span = checkpoint_with_totals(
-        messages, first=F.min(sent_at).cast("string"), last=F.max(sent_at).cast("string")
-    )
-    first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    candidates = stored.where(sent_at.between(first, last) | sent_at.isNull())
-    same = [messages[name].eqNullSafe(candidates[name]) for name in _MESSAGE_COLUMNS]
-    return messages.join(candidates, same, "left_anti")
+            earlier = messages_of_same_days(update.read(MESSAGES), batch)
+            same = [messages[name].eqNullSafe(earlier[name]) for name in _MESSAGE_COLUMNS]
+            messages = messages.join(earlier, same, "left_anti")
+        update.append(MESSAGES, _in_date_order(messages))
+        update.compact(MESSAGES, _in_date_order)
+
+    return start_stream(feed.select(*_MESSAGE_COLUMNS), store, MESSAGES, append_unseen, trigger)
+
+
+def messages_of_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored messages sent on one of the days on which a batch's were. No others are read."""
+    # Days are listed rather than spanned, so one till with a wrong clock does not widen the search.
+    # The calendar bounds the list, however large the batch is.
+    days = [day for (day,) in batch.select(F.to_date("sent_at")).distinct().collect()]
+    same_day = F.col("sent_date").isin([day for day in days if day is not None])
+    return stored.where(same_day | F.isnull("sent_date") if None in days else same_day)
+
+
+def _in_date_order(messages: DataFrame) -> DataFrame:
+    return messages.sortWithinPartitions("sent_date")

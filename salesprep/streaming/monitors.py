@@ -92,7 +92,11 @@ def _add_up(entries: DataFrame) -> DataFrame:
 
 
 def monitor_quality(
-    feed: DataFrame, store: TableStore, late_after_minutes: int = 60, trigger: Mapping = CATCH_UP
+    feed: DataFrame,
+    store: TableStore,
+    rules: CleaningRules = CAFE_RULES,
+    trigger: Mapping = CATCH_UP,
+    late_after_minutes: int = 60,
 ) -> StreamingQuery:
     """Count dirty, incomplete and late deliveries per hour of sending in ``hourly_quality``.
 
@@ -103,8 +107,8 @@ def monitor_quality(
         F.to_date("sent_at").alias("sent_date"), F.hour("sent_at").alias("sent_hour")
     ).agg(
         F.count("*").alias("deliveries"),
-        F.count_if(any_missing(VALUE_COLUMNS)).alias("dirty_rows"),
-        F.count_if(any_missing(ORDER_COLUMNS)).alias("incomplete_rows"),
+        F.count_if(any_missing(VALUE_COLUMNS, rules.markers)).alias("dirty_rows"),
+        F.count_if(any_missing(ORDER_COLUMNS, rules.markers)).alias("incomplete_rows"),
         F.count_if(F.col("arrived_at") > deadline).alias("late_rows"),
     )
 

@@ -139,6 +139,8 @@ def _export_lines(rng: random.Random) -> list[tuple]:
         body = [_csv_line(rng, fields) for fields in _raw_sales(rng, 40)] + BROKEN_LINES
         rng.shuffle(body)
         lines += [(name, number, text) for number, text in enumerate([header, *body], 1)]
+    for name, again in {"again.csv": body, "once more.csv": body, "turned.csv": body[::-1]}.items():
+        lines += [(name, number, text) for number, text in enumerate([HEADER, *again], 1)]
     return lines
 
 

@@ -82,6 +82,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows came out of the files when a plan of one scan and no shuffle was collected."""
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 class Stopped(Exception):
     """Stands in for a crash at a chosen point of a job."""
 

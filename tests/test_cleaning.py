@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from salesprep.errors import DataQualityError
 from salesprep.operators.casting import cast_schema
 from salesprep.operators.cleaning import clean_sales
-from salesprep.operators.repair_review import count_repairs
+from salesprep.operators.repair_review import backtest_repairs, count_repairs
 from salesprep.plans import cleaning
 from salesprep.rules import CleaningRules
 from salesprep.schema import MENU_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA, SALES_SCHEMA
@@ -92,6 +92,28 @@ def test_a_lookup_with_an_ambiguous_price_is_refused():
         CleaningRules(price_lookup={"Cake": Decimal(3), "Juice": Decimal("3.0")})
 
 
+def test_rules_can_be_read_from_json():
+    rules = CleaningRules.from_json('{"price_lookup": {"Pie": 1.10}, "shared_prices": [3]}')
+    assert rules == CleaningRules(price_lookup={"Pie": Decimal("1.1")}, shared_prices=(Decimal(3),))
+    with pytest.raises(ValueError, match="unknown rules: .'marker'"):
+        CleaningRules.from_json('{"marker": []}')
+
+
+def test_the_backtest_tells_a_right_repair_from_a_wrong_one_and_from_none(spark):
+    written = [
+        *[raw_sale("a", item="COFFEE")] * 2,
+        raw_sale("b", item="Pie", price_per_unit="7", total_spent="14"),
+        raw_sale("c", item="Cake", price_per_unit="3", total_spent="5"),
+        raw_sale("incomplete", quantity="two"),
+    ]
+
+    result = rows(backtest_repairs(inline_table(spark, written, RAW_SCHEMA)))
+
+    assert bag(row[1:] for row in result if row[0] in ("item", "total_spent")) == bag(
+        [("item", 1, 2, 2), ("item", 5, 1, 0), ("item", None, 1, 0), ("total_spent", 2, 4, 3)]
+    )
+
+
 def test_the_trail_agrees_with_the_dry_run_and_the_cleaned_rows(store, dirty):
     trail = cleaning.write_cleaned_with_trail(store, dirty)
 

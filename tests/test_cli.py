@@ -1,9 +1,31 @@
 import json
+from datetime import date, datetime
 
 import pytest
 
 from salesprep.cli import main
+from salesprep.errors import DataQualityError
+from salesprep.plans.ledger import LEDGER
+from salesprep.plans.reporting import REPORT_PACK, read_daily_summary
 from salesprep.queries.catalog import all_queries
+from salesprep.schema import FEED_SCHEMA, SALES_SCHEMA
+from tests.support import bag, raw_sale, rows, sale, write_parquet
+
+
+@pytest.fixture
+def feed(tmp_path):
+    noon = datetime(2023, 9, 8, 12)
+    sent = [raw_sale("a", location="n/a"), raw_sale("new")]
+    deliveries = [(no, noon, noon, *fields) for no, fields in enumerate(sent)]
+    write_parquet(tmp_path / "feed" / "0.parquet", deliveries, FEED_SCHEMA)
+    return str(tmp_path / "feed")
+
+
+@pytest.fixture
+def adopted(store, tmp_path):
+    write_parquet(tmp_path / "sales.parquet", [sale("a"), sale("b")], SALES_SCHEMA)
+    main(["adopt", str(tmp_path / "sales.parquet"), store.root])
+    return store
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -29,3 +51,56 @@ def test_the_status_of_a_store(spark, store, capsys):
     store.replace("numbers", spark.range(3))
     main(["status", store.root])
     assert json.loads(capsys.readouterr().out)["tables"]["numbers"]["rows"] == 3
+
+
+def test_a_ledger_is_merged_into_voided_from_restored_and_reported_on(adopted, feed, tmp_path):
+    rules, voided = tmp_path / "rules.json", tmp_path / "voided.txt"
+    rules.write_text('{"markers": ["n/a"]}')
+    voided.write_text(" b \n\nnever sold\n")
+
+    main(["merge", feed, adopted.root, "--insert-only"])
+    assert bag(adopted.read(LEDGER)) == bag([sale("a"), sale("b"), sale("new")])
+
+    main(["backup", adopted.root])
+    main(["merge", feed, adopted.root, "--rules", str(rules)])
+    main(["void", str(voided), adopted.root])
+    assert bag(adopted.read(LEDGER)) == bag([sale("a", location="Unknown"), sale("new")])
+    assert adopted.snapshot().records["delete_sales"]["unmatched_keys"] == 1
+
+    main(["restore", adopted.root])
+    main(["report", adopted.root])
+    assert ("headline_kpis", "orders", 3) in bag(adopted.read(REPORT_PACK))
+    assert rows(read_daily_summary(adopted.snapshot())) == [(date(2023, 9, 8), 3, 6, 12, True)]
+
+
+def test_sales_are_adopted_only_once_and_only_with_unique_ids(adopted, tmp_path):
+    doubled = tmp_path / "doubled.parquet"
+    write_parquet(doubled, [sale("a"), sale("a")], SALES_SCHEMA)
+
+    with pytest.raises(ValueError, match="has a ledger already"):
+        main(["adopt", str(doubled), adopted.root])
+    with pytest.raises(DataQualityError, match="transaction_id_unique"):
+        main(["adopt", str(doubled), str(tmp_path / "other")])
+
+
+def test_the_streams_can_follow_one_feed_into_one_store(adopted, feed):
+    for job in ("clean", "upsert", "replays", "revenue", "quality", "alerts"):
+        main(["follow", feed, adopted.root, job])
+
+    state = adopted.snapshot()
+    assert {name: state.row_count(name) for name in state if state.row_count(name)} == {
+        "ledger": 2,
+        "clean_deliveries": 2,
+        "latest_sales": 2,
+        "messages": 2,
+        "counted_sales": 2,
+        "daily_revenue": 1,
+        "hourly_quality": 1,
+        "duplicate_alerts": 1,
+    }
+
+
+def test_a_bad_rules_file_is_refused_before_spark_starts(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["dashboard", "exports", "store", "--rules", str(tmp_path / "absent.json")])
+    assert "No such file" in capsys.readouterr().err

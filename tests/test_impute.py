@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesprep.operators.impute import fill_with_mean, fill_with_median
+from salesprep.operators.quantiles import group_quantiles
 from salesprep.sources.inline import inline_table
 from tests.support import bag
 
@@ -39,3 +40,23 @@ def test_a_null_takes_the_exact_statistic_of_its_group(spark, any_size, fill, st
 def test_without_groups_halves_round_away_from_zero_and_an_empty_column_stays_null(spark, fill):
     table = inline_table(spark, [(-1, None), (-2, None), (None, None)], "a int, b int")
     assert bag(fill(table, ["a", "b"])) == bag([(-1, None, 0), (-2, None, 0), (-2, None, 1)])
+
+
+def test_quantiles_are_those_of_the_sorted_values(spark, any_size):
+    rng = random.Random(6)
+    content = [
+        (rng.choice([None, "a", "a", "b"]), rng.choice([None, rng.randint(-spread, spread)]))
+        for spread in (1, 5000, 2**31 - 1)
+        for _ in range(100)
+    ] + [("one", 7), ("two", 999), ("two", 1000), ("none", None)]
+    table = inline_table(spark, content, "kind string, amount int")
+    percentiles = (1, 25, 50, 99, 100)
+
+    expected = []
+    for kind in (None, "a", "b", "one", "two"):
+        values = sorted(v for k, v in content if v is not None and kind in (None, k))
+        for pct in percentiles:
+            below, rest = divmod(len(values) * pct, 100)
+            low, high = values[below - (rest == 0)], values[min(below, len(values) - 1)]
+            expected.append((kind, pct, len(values), low, high))
+    assert bag(group_quantiles(table, "kind", "amount", percentiles)) == bag(expected)

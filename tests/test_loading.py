@@ -6,13 +6,16 @@ from pathlib import Path
 import pytest
 
 from salesprep.plans import end_to_end, loading
+from salesprep.plans.cleaning import CLEANED_SALES, clean_new_rows
 from salesprep.plans.end_to_end import run_csv_to_dashboard
 from salesprep.plans.loading import LOADED_FILES, MALFORMED_LINES, RAW_SALES, load_exports
+from salesprep.rules import CleaningRules
+from salesprep.schema import RAW_SCHEMA
 from salesprep.session import session_settings
 from salesprep.sources import csv_exports, csv_tables
 from salesprep.sources.inline import inline_table
 from salesprep.sources.store import TableStore, Update
-from tests.support import Stopped, bag, raw_sale, rows, stop
+from tests.support import Stopped, bag, raw_sale, rows, sale, stop
 
 HEADER = "\ufeffTransaction ID,Item,Qty.,Price,Total,Payment,Location,Date"
 
@@ -108,7 +111,7 @@ def test_the_whole_job_resumes_after_a_stop_in_every_stage(spark, store, inbox,
         return run_csv_to_dashboard(spark, str(inbox), store.root)
 
     finished = {}
-    for step in ("write_cleaned", "publish_sales", "export_for_dashboard"):
+    for step in ("clean_new_rows", "publish_sales", "export_for_dashboard"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(end_to_end, step, stop)
             run()
@@ -127,6 +130,21 @@ def test_the_whole_job_resumes_after_a_stop_in_every_stage(spark, store, inbox,
     assert counts == {"published": 2, "quarantined": 3, "merged_copies": 5}
 
 
+def test_only_new_rows_are_cleaned_until_the_rules_change(spark, store):
+    def append(*content):
+        with store.update() as update:
+            update.append(RAW_SALES, inline_table(spark, content, RAW_SCHEMA))
+
+    append(raw_sale("a", item=""), raw_sale("b"))
+    assert [clean_new_rows(store, RAW_SALES) for _ in range(2)] == [2, 0]
+    append(raw_sale("c"))
+    assert clean_new_rows(store, RAW_SALES) == 1
+    assert bag(store.read(CLEANED_SALES)) == bag(map(sale, "abc"))
+
+    assert clean_new_rows(store, RAW_SALES, CleaningRules()) == 3
+    assert bag(store.read(CLEANED_SALES)) == bag([sale("a", item="Unknown"), sale("b"), sale("c")])
+
+
 def test_any_csv_can_be_loaded_as_text(spark, inbox):
     (inbox / "other.csv").write_text('ï»¿Order No,"Net, EUR"\n007,\n', "utf-8")
     loaded = csv_tables.load_csv_as_text(spark, str(inbox / "other.csv"))

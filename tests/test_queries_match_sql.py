@@ -15,7 +15,7 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
-# The sample is written the way Spark does by default, and the awkward tables get an awkward session.
+# The sample is written the way Spark does by default. The awkward tables get an awkward session.
 SESSION_SETTINGS = {
     "sample": {"spark.sql.maxConcurrentOutputFileWriters": "0"},
     "awkward": AS_IF_HUGE | {"spark.sql.session.timeZone": "America/Los_Angeles"},

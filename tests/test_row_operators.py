@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesprep.errors import DataQualityError
-from salesprep.operators import changes, columns, filters, ranking
+from salesprep.operators import changes, columns, duplicates, filters, ranking
 from salesprep.operators.constraints import count_violations, enforce_constraints
 from salesprep.operators.headers import normalize_headers
 from salesprep.operators.profile import profile_text
@@ -75,6 +75,17 @@ def test_the_checksum_ignores_order_but_not_repeats_or_the_place_of_nulls(spark)
     assert checksum((1, None), (2, 3), (2, 3)) != original
 
 
+def test_versions_fill_each_others_gaps_unless_they_contradict(spark):
+    versions = [
+        *[("copies", 1, 2)] * 2,
+        *[("gaps", 1, None), ("gaps", None, 2), ("gaps", None, None)],
+        *[("clash", 1, 2), ("clash", 1, 3), (None, 1, 2), (None, 3, 4)],
+    ]
+    table = inline_table(spark, versions, "id string, a int, b int")
+    merged = duplicates.merge_versions(table, "id")
+    assert bag(merged) == bag([("gaps", 1, 2, 3, ""), ("clash", 1, None, 2, "b")])
+
+
 def test_constraints_on_any_columns(table):
     assert bag(count_violations(table, "word", {"word": 5}, not_null=["size"])) == bag(
         [

@@ -47,6 +47,11 @@ def test_the_sample_finds_a_hot_key_at_the_default_threshold(spark):
     assert split_hot_keys(table.where("key >= 0"), ["key"])[1] is None
 
 
+def test_large_keys_are_not_hot_while_many_of_them_share_a_partition(spark, as_if_huge):
+    table = spark.range(3000).select((F.col("id") % 30).alias("key"))
+    assert split_hot_keys(table, ["key"])[1] is None
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, skewed, any_size, how):
     names = [("hot", "Hot"), ("k1", "One"), ("k2", None), ("unused", "Unused"), (None, "Null")]

@@ -2,15 +2,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from salesprep.errors import ConcurrentUpdateError
 from salesprep.sources import store as store_module
 from salesprep.sources.inline import inline_table
 from salesprep.sources.keyed import KeyedTable
-from salesprep.sources.scratch import shared_folder
+from salesprep.sources.scratch import checkpoint_with_totals, shared_folder
 from salesprep.sources.store import TableStore
-from tests.support import Stopped, bag, rows, stop
+from tests.support import Stopped, bag, rows, stop, write_parquet
 
 
 def test_changes_appear_together_and_survive_reopening(spark, store):
@@ -100,3 +101,56 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_adopted_table_changes_without_touching_the_files_it_came_from(spark, store, tmp_path):
+    source = tmp_path / "year=2023" / "numbers.parquet"
+    write_parquet(source, [(7,)], spark.range(0).schema)
+    content = source.read_bytes()
+
+    with store.update() as update:
+        assert update.adopt("numbers", str(source), spark.range(0).schema) == 1
+        update.append("numbers", spark.range(1))
+    assert bag(store.read("numbers")) == bag([(7,), (0,)])
+
+    assert rows(store.replace("numbers", store.read("numbers").where("id < 7"))) == [(0,)]
+    assert list(source.parent.iterdir()) == [source] and source.read_bytes() == content
+
+
+def test_only_what_was_appended_later_is_read(spark, store):
+    with store.update() as update:
+        for start, end in ((0, 2), (2, 2), (2, 5)):
+            update.append("numbers", spark.range(start, end))
+
+    assert [update.read_appended("numbers", size).count() for size in (0, 2, 5)] == [5, 3, 0]
+    with pytest.raises(ValueError, match="began at 1 rows"):
+        update.read_appended("numbers", 1)
+
+
+def test_superseded_and_abandoned_folders_are_listed_as_unused(spark, store):
+    assert store.snapshot().unused_folders() == []
+    store.replace("numbers", spark.range(1))
+    superseded = store.snapshot().folders("numbers")
+    with pytest.raises(Stopped), store.update() as abandoned:
+        abandoned.replace("numbers", spark.range(2))
+        stop()
+    with store.update() as update:
+        update.drop("numbers")
+        update.route(spark.range(3), F.lit("numbers"), {"numbers": ["id"], "others": ["id"]})
+
+    assert store.snapshot().unused_folders() == sorted(superseded + abandoned.folders("numbers"))
+
+
+def test_a_task_that_fails_midway_and_is_run_again_counts_once(spark, store):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    flaky = spark.range(0, 40_000, numPartitions=2).mapInArrow(fail_at_first, "id long")
+
+    stored = store.replace("numbers", flaky)
+    kept, totals = checkpoint_with_totals(flaky, rows=F.count("*"))
+
+    assert stored.count() == store.snapshot().row_count("numbers") == 40_000
+    assert kept.count() == totals["rows"] == 40_000

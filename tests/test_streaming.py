@@ -1,6 +1,7 @@
 """Batch boundaries, the order of arrival and restarts do not change what a stream ends with."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from salesprep.queries import streams_sql
 from salesprep.schema import FEED_SCHEMA
 from salesprep.session import session_settings
 from salesprep.sources import store as store_module
+from salesprep.sources.inline import inline_table
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.manifests import ManifestFolder
 from salesprep.sources.store import TableStore
@@ -18,7 +20,7 @@ from salesprep.sources.tables import read_table
 from salesprep.streaming import ingest, monitors
 from salesprep.streaming.runner import read_feed
 from tests.awkward_tables import write_awkward_tables
-from tests.support import bag, duckdb_over, stop, write_parquet
+from tests.support import bag, duckdb_over, raw_sale, rows_scanned, stop, write_parquet
 
 STREAMS = [
     (ingest.clean_feed, ingest.CLEAN_DELIVERIES, streams_sql.STREAM_CLEAN_FEED),
@@ -76,3 +78,18 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
         accepted = {row[0] for row in connection.sql(streams_sql.STREAM_CLEAN_FEED).fetchall()}
         rejected = state.read(REJECTED_DELIVERIES).dropna(subset="reason").select("delivery_id")
         assert bag(rejected) == bag(row[:1] for row in deliveries if row[0] not in accepted)
+
+
+def test_the_search_for_replays_skips_the_stored_messages_of_other_days(spark, store, tmp_path):
+    times = [datetime(2023, 1, 1) + timedelta(days=step) for step in range(60)]
+    deliveries = [(no, time, time, *raw_sale("a")) for no, time in enumerate(times)]
+    for start in (0, 20, 40):
+        file = tmp_path / "inbox" / f"{start}.parquet"
+        write_parquet(file, deliveries[start : start + 20], FEED_SCHEMA)
+    feed = read_feed(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    ingest.drop_replays(feed, store).awaitTermination()
+
+    for days in (1, 15):
+        batch = inline_table(spark, deliveries[-days:], FEED_SCHEMA)
+        found = ingest.messages_of_same_days(store.read(ingest.MESSAGES), batch)
+        assert (len(found.collect()), rows_scanned(found) <= 20) == (days, True)
