@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesprep.functions.sql import register_marker_function
 from salesprep.plans import ledger, maintenance, reporting
 from salesprep.plans.end_to_end import run_csv_to_dashboard
 from salesprep.queries.catalog import all_queries
@@ -56,6 +57,7 @@ def _parser() -> ArgumentParser:
     follow = command(_follow, feed=feed, store=store)
     follow.add_argument("job", choices=_STREAMS)
     follow.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
+    command(_sql, store=store, statement="a query in Spark SQL")
     command(_status, store=store)
     command(_list)
     query = command(_query)
@@ -129,6 +131,14 @@ def _follow(arguments: Namespace) -> None:
     stream.awaitTermination()
 
 
+def _sql(arguments: Namespace) -> None:
+    """Ask the stored tables a question in Spark SQL, with the marker rule at hand as clean()."""
+    store = _store(arguments)
+    store.snapshot().create_views()
+    register_marker_function(store.spark)
+    _show(store.spark.sql(arguments.statement))
+
+
 def _status(arguments: Namespace) -> None:
     """Print a store's tables, the records of its jobs, and the folders that no table needs."""
     state = _store(arguments).snapshot()

@@ -51,7 +51,7 @@ def score(
     df: DataFrame, model: DataFrame, segment: Column, features: Mapping[str, Column], name: str
 ) -> DataFrame:
     """Add the chance of the outcome. It is never null: what the model has not seen weighs zero."""
-    weights = Lookup.measure(model.select("segment", "feature", "value", "weight"))
+    weights = Lookup.measure_stored(model.select("segment", "feature", "value", "weight"))
     df = df.withColumn(name, F.lit(0.0))
     for feature, value in _feature_values(features).items():
         df = (

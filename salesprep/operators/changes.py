@@ -35,9 +35,12 @@ def diff_tables(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def merge_by_key(table: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Replace or add whole rows by a key that is unique on both sides, noting each ``outcome``."""
+    """Replace or add whole rows by a key that is unique on both sides, noting each ``outcome``.
+
+    The incoming rows are read more than once, so they should be stored.
+    """
     values = [name for name in table.columns if name != key]
-    changes = Lookup.measure(incoming.select(key, F.struct(*values).alias("new")))
+    changes = Lookup.measure_stored(incoming.select(key, F.struct(*values).alias("new")))
     paired = full_join(table.select(key, F.struct(*values).alias("old")), changes, key)
     old, new = F.col("old"), F.col("new")
     inserted, updated, unchanged = OUTCOMES

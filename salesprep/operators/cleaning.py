@@ -10,7 +10,14 @@ from salesprep.functions.numbers import round_to, to_number
 from salesprep.operators.columns import fill_unknown_labels, nullify_markers, trim_columns
 from salesprep.operators.repair import repair_sales
 from salesprep.rules import CAFE_RULES, CleaningRules
-from salesprep.schema import AMOUNT_COLUMNS, LABEL_COLUMNS, SALE_COLUMNS, SALE_TYPES, VALUE_COLUMNS
+from salesprep.schema import (
+    AMOUNT_COLUMNS,
+    KEY,
+    LABEL_COLUMNS,
+    SALE_COLUMNS,
+    SALE_TYPES,
+    VALUE_COLUMNS,
+)
 
 
 def tidy_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
@@ -20,9 +27,9 @@ def tidy_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
 
 
 def tidy_labels(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
-    """Trim the sale fields that the table has, but turn markers into nulls only in the labels."""
-    trimmed = trim_columns(raw, _present(raw, SALE_COLUMNS))
-    return nullify_markers(trimmed, _present(raw, LABEL_COLUMNS), rules.markers)
+    """Tidy only the item, the payment method and the location."""
+    labels = _present(raw, LABEL_COLUMNS)
+    return nullify_markers(trim_columns(raw, labels), labels, rules.markers)
 
 
 def parse_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
@@ -35,7 +42,7 @@ def parse_sales(raw: DataFrame, rules: CleaningRules = CAFE_RULES) -> DataFrame:
         parsed["transaction_date"] = parse_date(F.col("transaction_date"), *rules.date_formats)
     # A word is unreadable anyway. Only a marker such as -1 could pass for an amount or a date.
     readable = [marker for marker in rules.markers if any(map(str.isdigit, marker))]
-    tidy = tidy_labels(raw, rules)
+    tidy = trim_columns(tidy_labels(raw, rules), _present(raw, [KEY, *parsed]))
     return (nullify_markers(tidy, parsed, readable) if readable else tidy).withColumns(parsed)
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.components import connected_components
-from salesprep.operators.duplicates import repeated_groups
+from salesprep.operators.duplicates import rows_of_repeated_keys
 from salesprep.operators.filters import filter_computed
-from salesprep.operators.joins import Lookup, select_by_keys
+from salesprep.operators.joins import Lookup
 from salesprep.operators.numbering import group_window, number_rows
 from salesprep.session import shuffle_partitions
 from salesprep.sources.scratch import checkpoint
@@ -55,11 +55,10 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     # Spark sizes tasks by the bytes that go in, and cannot know how far these rows fan out.
     spread = spellings.repartition(shuffle_partitions(spellings.sparkSession), "id")
     blocks = checkpoint(_blocks(spread))
-    # Most of a pasted note resembles nothing else. Such blocks end here, before they fan out.
-    shared = Lookup.measure(repeated_groups(blocks, ["context"]).select("context"))
     block, wildcard = F.col("block"), F.col("wildcard")
+    # Most of a pasted note resembles nothing else. Such blocks end here, before they fan out.
     patterns = (
-        select_by_keys(blocks, shared, "context")
+        rows_of_repeated_keys(blocks, "context")
         .withColumn("wildcard", F.explode(F.sequence(F.lit(1), "width")))
         .withColumn(
             "rest",

@@ -18,6 +18,11 @@ def repeated_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def rows_of_repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """All rows whose key, unless null, another row has too."""
+    return select_by_keys(df, Lookup.measure(repeated_groups(df, [key]).select(key)), key)
+
+
 def number_duplicates(
     df: DataFrame, columns: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -84,10 +89,9 @@ def merge_versions(df: DataFrame, key: str) -> DataFrame:
     different values, the result is null and the column is named in ``conflicting_columns``.
     """
     values = [name for name in df.columns if name != key]
-    repeated = Lookup.measure(repeated_groups(df, [key]).select(key))
     differs = {name: F.min(name) != F.max(name) for name in values}
     return (
-        select_by_keys(df, repeated, key)
+        df.where(F.isnotnull(key))
         .distinct()
         .groupBy(key)
         .agg(

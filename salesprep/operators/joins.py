@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from salesprep.operators.skew import split_hot_keys
 from salesprep.session import BROADCAST_BYTES
@@ -32,13 +32,17 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame) -> "Lookup":
         """Compute the rows once, into a checkpoint, and weigh them on the way."""
-        row_bytes = F.lit(_ROW_BYTES + _CELL_BYTES * len(rows.columns))
-        for column in rows.schema:
-            if isinstance(column.dataType, StringType | BinaryType):
-                row_bytes += F.zeroifnull(F.octet_length(column.name))
-        stored, size = checkpoint_with_totals(rows, rows=F.count("*"), bytes=F.sum(row_bytes))
-        is_small = (size["bytes"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
-        return cls(stored, is_small, size["rows"])
+        return cls._of_size(*checkpoint_with_totals(rows, **_size_of(rows)))
+
+    @classmethod
+    def measure_stored(cls, rows: DataFrame) -> "Lookup":
+        """Weigh rows that come straight from a table, and so need no checkpoint."""
+        size = rows.agg(*(total.alias(name) for name, total in _size_of(rows).items()))
+        return cls._of_size(rows, size.first().asDict())
+
+    @classmethod
+    def _of_size(cls, rows: DataFrame, size: Mapping[str, int]) -> "Lookup":
+        return cls(rows, size["bytes"] <= BROADCAST_BYTES.get(rows.sparkSession), size["rows"])
 
     def narrow(self, transform: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Filter, project or aggregate the lookup. What cannot have grown needs no measuring."""
@@ -118,5 +122,22 @@ def full_join(large: DataFrame, changes: Lookup, key: str) -> DataFrame:
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def _size_of(rows: DataFrame) -> dict[str, Column]:
+    row_bytes = F.lit(_ROW_BYTES) + _cell_bytes(rows.schema, F.col)
+    return {"rows": F.count("*"), "bytes": F.zeroifnull(F.sum(row_bytes))}
+
+
+def _cell_bytes(schema: StructType, cell: Callable[[str], Column]) -> Column:
+    size = F.lit(_CELL_BYTES * len(schema)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(cell(field.name)))
+        elif isinstance(field.dataType, StructType):
+            size += _cell_bytes(field.dataType, cell(field.name).getField)
+        elif isinstance(field.dataType, ArrayType | MapType):
+            size += F.zeroifnull(F.octet_length(F.to_json(cell(field.name))))
+    return size
+
+
 def _listed(keys: Lookup, key: str) -> Lookup:
     return keys.narrow(lambda rows: rows.select(F.col(key).alias("_listed")))

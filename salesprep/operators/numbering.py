@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesprep.operators.skew import split_hot_keys
+from salesprep.session import shuffle_partitions
 from salesprep.sources.inline import inline_table
 from salesprep.sources.scratch import checkpoint
 
@@ -25,10 +26,11 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str) -> D
     the ranges before it. Rows that tie take consecutive numbers in no particular order.
     """
     # The partition a row came from breaks ties, so a run of equal rows can span many ranges.
+    # Their number is stated, or Spark would merge them again because such a run compresses so well.
     # The checkpoint fixes the ranges, which Spark would otherwise sample anew for each action.
     ranged = checkpoint(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .select(*df.columns, F.monotonically_increasing_id().alias("_slot"))
     ).withColumn("_range", F.shiftright("_slot", _ROW_BITS))

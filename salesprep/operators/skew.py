@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.session import HOT_KEY_ROWS, shuffle_partitions
-from salesprep.sources.inline import inline_table
 
 # A key of HOT_KEY_ROWS rows is expected this often in the sample that looks for it.
 _SAMPLE_HITS = 100
@@ -29,11 +28,12 @@ def split_hot_keys(
     hot_rows = HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     digest = F.xxhash64(*keys)
-    seen = df.sample(fraction=fraction, seed=0).groupBy(digest.alias("_hot")).count()
+    seen = df.sample(fraction=fraction, seed=0).groupBy(digest.alias("digest")).count()
     partition_rows = seen.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
     threshold = F.greatest(F.lit(hot_rows * fraction), partition_rows * _PARTITION_SHARE)
-    found = seen.where(F.col("count") >= threshold).select("_hot").collect()
-    if not found:
+    hot_keys = seen.where(F.col("count") >= threshold).collect()
+    if not hot_keys:
         return df, None
-    hot_keys, is_hot = F.broadcast(inline_table(spark, found, "_hot long")), digest == F.col("_hot")
-    return df.join(hot_keys, is_hot, "left_anti"), df.join(hot_keys, is_hot, "left_semi")
+    # Unlike a join, a filter is moved below the cleaning, so each side cleans only its own rows.
+    is_hot = digest.isin([key.digest for key in hot_keys])
+    return df.where(~is_hot), df.where(is_hot)

@@ -114,11 +114,17 @@ def apply_corrections(df: DataFrame, corrected: DataFrame, columns: Sequence[str
         )
     )
     for name in columns:
-        df = _respell(df, lookup, name)
+        df = _correct_column(df, lookup, name)
     return df
 
 
-def _respell(df: DataFrame, lookup: Lookup, column: str) -> DataFrame:
+def respell(df: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """All the steps in one: standardise case and spacing, then correct typos of one edit."""
+    labels = standardize_spellings(count_labels(df, columns), vocabulary)
+    return apply_corrections(df, corrections(correct_spellings(labels, vocabulary)), columns)
+
+
+def _correct_column(df: DataFrame, lookup: Lookup, column: str) -> DataFrame:
     own = lookup.narrow(lambda rows: rows.where(F.col("_column") == column).drop("_column"))
     matched = own.join(df, {"_label": F.col(column)})
     return matched.withColumn(column, F.coalesce("_spelling", column)).drop("_spelling")

@@ -115,10 +115,8 @@ def deep_clean(
     reason and its number of ``copies``. The record ``deep_clean`` has the row count of each stage.
     """
     tidy = tidy_labels(raw.select(*SALE_COLUMNS), rules)
-    vocabulary = spelling.sales_vocabulary(menu)
-    labels = spelling.standardize_spellings(spelling.count_labels(tidy, LABEL_COLUMNS), vocabulary)
-    corrections = spelling.corrections(spelling.correct_spellings(labels, vocabulary))
-    cleaned = clean_sales(spelling.apply_corrections(tidy, corrections, LABEL_COLUMNS), rules)
+    respelt = spelling.respell(tidy, LABEL_COLUMNS, spelling.sales_vocabulary(menu))
+    cleaned = clean_sales(respelt, rules)
 
     is_useless = (F.col("item") == UNKNOWN) & F.isnull("total_spent")
     reason = F.coalesce(

@@ -49,7 +49,8 @@ def insert_new_sales(
     """Append the first delivery of every id that the ledger lacks, and return those sales."""
     with store.update() as update:
         incoming, counts = _take_in(update, feed, ["delivery_id"], rules)
-        booked = keys_present_in(update.read(LEDGER), Lookup.measure(incoming.select(KEY)), KEY)
+        delivered = Lookup.measure_stored(incoming.select(KEY))
+        booked = keys_present_in(update.read(LEDGER), delivered, KEY)
         new = delete_by_keys(incoming, booked, KEY)
         counts["inserted"] = update.replace(_INCOMING, new.select(*SALE_COLUMNS, "delivery_id"))
         inserted = update.read(_INCOMING)

@@ -49,9 +49,10 @@ def resolve_conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the ids that publishing sets aside. One without a contradiction could go in as merged.
     """
-    raw = read_table(spark, data_dir, "till_export").where(F.trim(KEY) != "")
+    raw = trim_columns(read_table(spark, data_dir, "till_export"), [KEY]).where(F.col(KEY) != "")
+    cleaned = clean_sales(duplicates.rows_of_repeated_keys(raw, KEY))
     known = {name: if_known(F.col(name)) for name in LABEL_COLUMNS}
-    return duplicates.merge_versions(clean_sales(raw).withColumns(known), KEY)
+    return duplicates.merge_versions(cleaned.withColumns(known), KEY)
 
 
 def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,10 @@ class Update(Snapshot):
         used = [name for name in df.columns if any(name in kept for kept in tables.values())]
         # Spark sorts each task's rows by their target. That is far cheaper by number than by name.
         numbers = {name: number for number, name in enumerate(tables, 1)}
-        output = F.array_position(F.lit(list(tables)), target).alias("output")
+        output = F.coalesce(
+            *(F.when(target == name, number) for name, number in numbers.items()),
+            F.raise_error("a row names none of the tables"),
+        ).alias("output")
         counts = {name: F.count_if(F.col("output") == numbers[name]) for name in tables}
         routed, written = with_totals(df.select(*used, output), **counts)
         routed.write.partitionBy("output").parquet(self._path(folder))

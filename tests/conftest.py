@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from salesprep.session import build_session, session_settings
 from salesprep.sources.store import TableStore
+from tests.awkward_tables import write_awkward_tables
 from tests.support import AS_IF_HUGE
 
 # Every example is a Spark job, so properties are tried on a few large batches.
@@ -47,6 +48,19 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    tables = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(tables)
+    return tables
+
+
+@pytest.fixture
+def folder(request: pytest.FixtureRequest, data_root: Path, awkward: Path) -> Path:
+    """The folder that an indirect parameter names: a sample, or the tables of corner cases."""
+    return awkward if request.param == "awkward" else data_root / request.param
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

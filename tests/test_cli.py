@@ -100,6 +100,11 @@ def test_the_streams_can_follow_one_feed_into_one_store(adopted, feed):
     }
 
 
+def test_the_stored_tables_answer_sql(adopted, capsys):
+    main(["sql", adopted.root, "SELECT count(clean(item)) || ' named' FROM ledger"])
+    assert "2 named" in capsys.readouterr().out
+
+
 def test_a_bad_rules_file_is_refused_before_spark_starts(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["dashboard", "exports", "store", "--rules", str(tmp_path / "absent.json")])

@@ -1,5 +1,6 @@
 """Sketches against exact answers, and models against held-out data or their defining rule."""
 
+import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -19,7 +20,7 @@ from salesprep.queries import shared_sql as sql
 from salesprep.schema import SALES_SCHEMA
 from salesprep.sources.inline import inline_table
 from salesprep.sources.tables import read_table
-from tests.support import bag, duckdb_over, rows, sale
+from tests.support import bag, duckdb_over, rows, sale, write_parquet
 
 MISSING_LABELS = (None, "Unknown", "Unspecified")
 
@@ -29,14 +30,15 @@ def large(data_root):
     return data_root / "sf0.1"
 
 
-def test_distinct_orders_are_within_five_percent(spark, large):
-    exact = duckdb_over(large).sql(f"""
+@pytest.mark.parametrize("folder", ["sf0.1", "awkward"], indirect=True)
+def test_distinct_orders_are_within_five_percent(spark, folder):
+    exact = duckdb_over(folder).sql(f"""
         SELECT coalesce(left(transaction_date::TEXT, width), 'all'), count(DISTINCT transaction_id)
         FROM (SELECT *, unnest([10, 7, NULL]) AS width FROM {sql.parse_rows("till_export")})
         WHERE transaction_id <> '' AND transaction_date IS NOT NULL
         GROUP BY ALL""")
 
-    estimated = dict(rows(estimates.approx_distinct_orders(spark, str(large))))
+    estimated = dict(rows(estimates.approx_distinct_orders(spark, str(folder))))
 
     assert estimated == pytest.approx(dict(exact.fetchall()), rel=0.05, abs=2)
 
@@ -81,14 +83,15 @@ def spread_once(patterns, estimated):
     return dict(received)
 
 
-def test_allocated_orders_are_a_fixed_point(spark, data_root):
-    ledger = duckdb_over(data_root / "sf0.01").table("till_ledger")
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward"], indirect=True)
+def test_allocated_orders_are_a_fixed_point(spark, folder):
+    ledger = duckdb_over(folder).table("till_ledger")
     patterns = Counter(
         tuple(None if label in MISSING_LABELS else label for label in row)
         for row in ledger.select("item, payment_method, location").fetchall()
     )
 
-    cells = rows(estimates.allocate_unknown_orders(spark, str(data_root / "sf0.01")))
+    cells = rows(estimates.allocate_unknown_orders(spark, str(folder)))
 
     assert {c[:3]: c[3] for c in cells} == {p: n for p, n in patterns.items() if None not in p}
     estimated = {cell[:3]: cell[4] for cell in cells}
@@ -177,6 +180,60 @@ def test_predictions_beat_the_baseline(spark, store, large, choice, label, candi
     assert sum(row.rows for row in priors.collect()) == seen.total()
 
 
+def test_a_planted_pattern_is_learnt_from_earlier_sales_alone(spark, tmp_path):
+    early, late = date(2023, 6, 30), estimates.HOLDOUT_FROM
+
+    def priced(key, item, location, day, price=3):
+        fields = {"item": item, "location": location, "payment_method": None}
+        return sale(key, price_per_unit=price and Decimal(price), transaction_date=day, **fields)
+
+    # Undated sales train the model too. The many later ones, which say the opposite, must not.
+    pattern = [("Cake", "In-store"), ("Juice", "Takeaway")]
+    ledger = [
+        priced(f"{item} {no}", item, location, day)
+        for item, location in pattern
+        for no, day in enumerate([early, None, date(1900, 1, 1)] * 10)
+    ]
+    held_out = [priced(f"late {no}", "Cake", "Takeaway", late) for no in range(200)]
+    odd = [
+        priced("no item", "Unspecified", "Takeaway", None),
+        priced("no channel", "Juice", None, None),
+        priced("neither", None, "Unknown", None, price=4),
+        priced("nothing", None, None, None, price=None),
+        priced("misspelt", "Jiuce", "takeaway", late),
+    ]
+    write_parquet(tmp_path / "till_ledger.parquet", ledger + held_out + odd, SALES_SCHEMA)
+
+    items = rows(estimates.predict_missing_item(spark, str(tmp_path)))
+    channels = rows(estimates.predict_missing_channel(spark, str(tmp_path)))
+
+    assert {row[0]: row[2:4] for row in items} == {
+        **{row[0]: ("Cake", "Juice") for row in held_out},
+        "no item": (None, "Juice"),
+        "neither": (None, "Sandwich"),
+    }
+    assert all(0.5 <= row[4] < 1 for row in items)
+    assert {row[0]: row[1:3] for row in channels} == {
+        **{row[0]: ("Takeaway", "In-store") for row in held_out},
+        **dict.fromkeys(["no channel", "neither", "nothing"], (None, "Takeaway")),
+    }
+
+
+def test_the_backtest_has_every_earlier_item_on_every_test_day(spark, awkward):
+    revenue = Counter()
+    for _, item, _, _, total, _, _, day in duckdb_over(awkward).table("till_ledger").fetchall():
+        if item not in MISSING_LABELS and day not in (None, date(1900, 1, 1)):
+            revenue[item, day] += total or 0
+    days = [max(day for _, day in revenue) - timedelta(days=back) for back in range(28)]
+    items = {item for item, day in revenue if day < days[-1]}
+
+    result = rows(estimates.forecast_daily_revenue(spark, str(awkward)))
+
+    expected = [(item, day, revenue[item, day]) for item in items for day in days]
+    assert bag(row[:3] for row in result) == bag(expected)
+    assert all(math.isfinite(row[3]) for row in result)
+
+
 def test_the_forecast_beats_the_weekday_median(spark, store, large):
     daily = duckdb_over(large).sql(f"""
         SELECT item, transaction_date, coalesce(sum(total_spent), 0) FROM till_ledger

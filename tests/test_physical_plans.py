@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from salesprep.operators.cleaning import clean_sales
+from salesprep.operators import spelling
+from salesprep.operators.cleaning import clean_sales, tidy_labels
+from salesprep.operators.duplicates import separate_copies
 from salesprep.operators.filters import filter_computed
 from salesprep.operators.repair_review import clean_with_trace
 from salesprep.plans.cleaning import ANY_DATE_RULES
 from salesprep.queries import reports
 from salesprep.queries.catalog import all_queries
+from salesprep.schema import LABEL_COLUMNS
+from salesprep.session import session_settings
 from salesprep.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -59,9 +63,16 @@ def test_a_filter_on_repaired_columns_parses_each_field_once(raw):
     assert physical_plan(filtered).count("RLIKE") == 4
 
 
-@pytest.mark.parametrize("clean", [clean_with_trace, lambda raw: clean_sales(raw, ANY_DATE_RULES)])
-def test_the_generated_cleaning_code_is_small_enough_to_be_compiled(raw, capsys, clean):
-    clean(raw).explain("codegen")
+def deep_cleaning(raw, menu):
+    respelt = spelling.respell(tidy_labels(raw), LABEL_COLUMNS, spelling.sales_vocabulary(menu))
+    return separate_copies(clean_sales(respelt, ANY_DATE_RULES))
+
+
+@pytest.mark.parametrize("clean", [deep_cleaning, lambda raw, _: clean_with_trace(raw)])
+def test_the_longest_generated_code_can_still_be_compiled(spark, data_dir, raw, capsys, clean):
+    # An adaptive plan has no code to show before it has run.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        clean(raw, read_table(spark, data_dir, "menu")).explain("codegen")
 
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < COMPILED_METHOD_LIMIT

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from salesprep.queries.catalog import all_queries
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_empty_tables
 from tests.support import AS_IF_HUGE, bag, duckdb_over
 
 QUERIES = all_queries()
@@ -24,9 +24,8 @@ SESSION_SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def folders(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    write_awkward_tables(awkward)
+def folders(data_root, awkward, tmp_path_factory) -> dict[str, Path]:
+    empty = tmp_path_factory.mktemp("empty")
     write_empty_tables(empty)
     return {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
 

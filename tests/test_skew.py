@@ -74,13 +74,24 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed
         assert "Broadcast" not in plan("long" * 1000)
 
 
+@pytest.mark.parametrize("measure", [Lookup.measure, Lookup.measure_stored])
+@pytest.mark.parametrize("wrap", [F.col, F.struct, F.array])
+def test_nested_text_counts_towards_the_size_of_a_lookup(spark, measure, wrap):
+    def is_small(name):
+        table = inline_table(spark, [(name,)], "name string")
+        return measure(table.select(wrap("name").alias("wrapped"))).is_small
+
+    with session_settings(spark, {BROADCAST_BYTES.key: "1000"}):
+        assert (is_small("short"), is_small("long" * 1000)) == (True, False)
+
+
 def test_rows_are_numbered_and_returned_in_order(skewed, any_size):
     order = [F.desc("value"), "key"]
     expected = [(place, *row) for place, row in enumerate(rows(skewed.orderBy(*order)), 1)]
     assert rows(number_rows(skewed, order, "place")) == expected
 
 
-def test_a_run_of_identical_rows_is_numbered_by_several_tasks(spark, as_if_huge):
+def test_a_run_of_identical_rows_is_numbered_by_several_tasks(spark, any_size):
     copies = spark.range(0, 900, numPartitions=9).select(F.lit("same").alias("key"))
 
     numbered = number_rows(copies, ["key"], "place")

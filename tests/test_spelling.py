@@ -92,13 +92,14 @@ def test_clusters_of_short_words_and_of_long_texts_edited_anywhere(spark):
     assert bag(cluster_spellings(table, "word")) == bag(clusters_by_brute_force(Counter(words)))
 
 
-def test_clusters_of_the_sample_import(spark, data_root):
-    items = duckdb_over(data_root / "sf0.01").sql("SELECT item FROM till_export").fetchall()
+@pytest.mark.parametrize("folder", ["sf0.01", "awkward"], indirect=True)
+def test_clusters_of_the_raw_import(spark, folder):
+    items = duckdb_over(folder).sql("SELECT item FROM till_export").fetchall()
     counts = Counter((item or "").strip(" ").lower() for (item,) in items)
     for marker in ("", "error", "unknown"):
         del counts[marker]
 
-    clusters = cluster_item_spellings(spark, str(data_root / "sf0.01"))
+    clusters = cluster_item_spellings(spark, str(folder))
 
     assert bag(clusters) == bag(clusters_by_brute_force(counts))
 

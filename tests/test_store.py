@@ -68,6 +68,12 @@ def test_routing_fills_several_tables_and_creates_those_without_rows(spark, stor
     ]
 
 
+def test_a_row_without_a_target_fails_the_routing_instead_of_getting_lost(spark, store):
+    with pytest.raises(Exception, match="names none of the tables"), store.update() as update:
+        update.route(spark.range(2), F.when(F.col("id") == 0, "zero"), {"zero": ["id"]})
+    assert list(store.snapshot()) == []
+
+
 def test_unknown_tables_and_unsafe_names_are_refused(spark, store):
     with pytest.raises(KeyError, match="no table 'absent'"):
         store.read("absent")

@@ -39,13 +39,18 @@ def tables(tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture
+def connection(tables):
+    with duckdb_over(tables) as opened:
+        yield opened
+
+
 @pytest.mark.parametrize(
     ("start", "table", "statement"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
 )
 def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
-    spark, store, tables, tmp_path, monkeypatch, start, table, statement
+    spark, store, tables, connection, tmp_path, monkeypatch, start, table, statement
 ):
-    connection = duckdb_over(tables)
     deliveries = connection.sql("SELECT * FROM till_feed ORDER BY delivery_id").fetchall()
     random.Random(0).shuffle(deliveries)
     inbox = tmp_path / "inbox"
