@@ -11,8 +11,9 @@ from salesprep.operators.numbering import group_window, number_rows
 from salesprep.session import shuffle_partitions
 from salesprep.sources.scratch import checkpoint
 
-# Long texts are examined this many code points at a time, with a digest standing for the rest.
-_BLOCK = 32
+# Long texts are examined a block at a time, with a digest standing for the rest. A block has at
+# least this many code points, and grows with the square root of the text.
+_MIN_BLOCK = 32
 
 
 def cluster_spellings(df: DataFrame, column: str) -> DataFrame:
@@ -76,14 +77,15 @@ def _blocks(spellings: DataFrame) -> DataFrame:
     pattern stays small however long the spelling is.
     """
     text, size, start = F.col("spelling"), F.col("pattern_size"), F.col("start")
-    width = F.least(size - start, F.lit(_BLOCK))
+    block_size = F.greatest(F.lit(_MIN_BLOCK), (4 * F.sqrt(size)).cast("int"))
+    width = F.least(size - start, block_size)
     after = size - start - width
     outside = F.concat_ws(":", size, start, F.left(text, start), F.right(text, after))
     return (
         spellings.withColumn("replaces", F.explode(F.lit([0, 1])))
         .withColumn("pattern_size", F.length(text) + 1 - F.col("replaces"))
         .where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(_BLOCK))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, block_size)))
         .select(
             "id",
             "replaces",

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # In a forest of stars, a node that has a smaller neighbour has no other.
         if around.rows.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.toDF("node", "root")
-        edges = _small_star(_large_star(edges, around))
+        edges = _small_star(_large_star(edges, around), around.is_small)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -41,11 +41,10 @@ def _large_star(edges: DataFrame, around: Lookup) -> DataFrame:
     return around.join(edges, {"node": F.col("low")}).select("high", F.col("least").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_few_nodes: bool) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
-    below = Lookup.measure(
-        edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    )
+    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    below = Lookup(least, is_small=True) if has_few_nodes else Lookup.measure(least)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return below.join(edges, {"node": F.col("high")}).select(
         moved.alias("high"), F.col("least").alias("low")

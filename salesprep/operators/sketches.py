@@ -26,8 +26,9 @@ def sketch_daily(df: DataFrame, day: str, key: str) -> DataFrame:
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
     """Estimate the different keys of every day, of every month and of ``all`` days."""
     day = F.col("day")
-    periods = F.array(day.cast("string"), year_month(day), F.lit("all"))
-    return sketches.withColumn("period", F.explode(periods)).groupBy("period").agg(_estimate())
+    period = F.explode(F.array(day.cast("string"), year_month(day)))
+    dated = sketches.withColumn("period", period).groupBy("period").agg(_estimate())
+    return dated.union(sketches.select(F.lit("all"), _estimate()))
 
 
 def distinct_between(sketches: DataFrame, first: date, last: date) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Tables: ``raw_sales`` holds the well-formed lines as text, ``malformed_lines`` the others with a
 reason, and ``loaded_files`` one row per export with its line counts.
+
+Exports are told apart by their name alone, whatever folder they are in, and are never read again.
+A file should therefore be uploaded under a name that starts with a dot or an underscore, which
+hides it, and be renamed once it is complete.
 """
 
 from pyspark.sql import DataFrame

@@ -79,8 +79,9 @@ def messages_of_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored messages sent on one of the days on which a batch's were. No others are read."""
     # Days are listed rather than spanned, so one till with a wrong clock does not widen the search.
     # The calendar bounds the list, however large the batch is.
-    days = [day for (day,) in batch.select(F.to_date("sent_at")).distinct().collect()]
-    same_day = F.col("sent_date").isin([day for day in days if day is not None])
+    sent_on = batch.select(F.to_date("sent_at").cast("string")).distinct()
+    days = [day for (day,) in sent_on.collect()]
+    same_day = F.col("sent_date").isin([F.lit(day).cast("date") for day in days if day])
     return stored.where(same_day | F.isnull("sent_date") if None in days else same_day)
 
 

@@ -122,8 +122,9 @@ def _typed_sale(rng: random.Random, transaction_id: str) -> tuple:
 
 
 def _deliveries(rng: random.Random) -> list[tuple]:
-    # The hours include one that clocks in North America skip.
+    # The times include an hour that clocks in North America skip, and a clock that was never set.
     times = [datetime(2023, 3, 11, 23) + timedelta(minutes=30 * step) for step in range(10)]
+    times.append(datetime(1, 1, 2))
     delays = [timedelta(seconds=seconds) for seconds in (-5, 1, 3600, 3600.000001, 10**6)]
     messages = [(rng.choice(times), fields) for fields in _raw_sales(rng, 400)]
     messages += rng.sample(messages, 40)

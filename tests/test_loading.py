@@ -1,5 +1,6 @@
 """From CSV files to the dashboard. The files, broken lines included, are made up for the tests."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -58,6 +59,17 @@ def test_values_stay_as_written_and_broken_lines_are_set_aside(store, inbox):
     assert rows(store.read(LOADED_FILES)) == [(name, 6, 1, 3, 2)]
 
 
+def test_compressed_exports_are_loaded_and_unfinished_uploads_are_not(store, inbox):
+    (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n\n{line('a')}".encode()))
+    send(inbox, ".uploading.csv", line("b"))
+    send(inbox, "_uploading.csv", line("c"))
+
+    load_exports(store, str(inbox))
+
+    assert rows(store.read(RAW_SALES)) == [("packed.csv.gz", *raw_sale("a"))]
+    assert rows(store.read(LOADED_FILES)) == [("packed.csv.gz", 2, 1, 0, 1)]
+
+
 def test_a_file_that_spark_splits_loses_only_its_header(spark, inbox):
     send(inbox, "long.csv", *(line(str(number)) for number in range(100)))
 

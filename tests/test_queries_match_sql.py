@@ -71,5 +71,7 @@ def test_query_matches_its_statement(name, tables, folders, results):
 def test_query_without_a_statement_copes(name, tables, results):
     _, result = results[name, tables].result()
 
-    assert bool(result) == (tables != "empty")
-    assert set(result.values()) <= {1}
+    if tables == "empty":
+        assert list(result) == ([("all", 0)] if name == "approx_distinct_orders" else [])
+    else:
+        assert set(result.values()) == {1}

@@ -92,6 +92,20 @@ def test_clusters_of_short_words_and_of_long_texts_edited_anywhere(spark):
     assert bag(cluster_spellings(table, "word")) == bag(clusters_by_brute_force(Counter(words)))
 
 
+def test_one_edit_is_found_at_every_place_of_a_text_of_several_blocks(spark):
+    rng = random.Random(8)
+    words = []
+    for place in range(101):
+        for edit in ("", "X"):
+            text = "".join(rng.choices("abcdé🍰", k=101))
+            words += [text, text[:place] + edit + text[place + 1 :]]
+    huge = "".join(rng.choices("abcd", k=200_000))
+    words += [huge, huge[:150_000] + huge[150_001:]]
+    table = inline_table(spark, [(word,) for word in words], "word string")
+
+    assert bag(cluster_spellings(table, "word").select("cluster_size")) == {(2,): len(words)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "awkward"], indirect=True)
 def test_clusters_of_the_raw_import(spark, folder):
     items = duckdb_over(folder).sql("SELECT item FROM till_export").fetchall()
