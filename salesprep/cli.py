@@ -25,7 +25,7 @@ _STREAMS = ("clean", "upsert", "replays", "revenue", "quality", "alerts")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Under ``spark-submit`` the master and all settings are taken from there."""
+    """Run one command. Under ``spark-submit`` the master and the settings are taken from there."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -73,7 +73,8 @@ def _parser() -> ArgumentParser:
 def _dashboard(arguments: Namespace) -> None:
     """Take a folder of CSV exports all the way to the dashboard's tables, resuming after a stop."""
     spark = build_session(arguments.master)
-    _show(run_csv_to_dashboard(spark, arguments.csv_folder, arguments.store, arguments.rules))
+    figures = run_csv_to_dashboard(spark, arguments.csv_folder, arguments.store, arguments.rules)
+    _show(figures.orderBy(F.desc("sale_month"), F.desc("revenue")))
 
 
 def _adopt(arguments: Namespace) -> None:
@@ -134,7 +135,13 @@ def _follow(arguments: Namespace) -> None:
 def _sql(arguments: Namespace) -> None:
     """Ask the stored tables a question in Spark SQL, with the marker rule at hand as clean()."""
     store = _store(arguments)
-    store.snapshot().create_views()
+    state = store.snapshot()
+    state.create_views()
+    for keyed in (ingest.LATEST_SALES, monitors.DUPLICATE_ALERTS):
+        if keyed.stored_as in state:
+            keyed.read(state).createOrReplaceTempView(keyed.name)
+    if reporting.DAILY_SUMMARY.stored_as in state:
+        reporting.read_daily_summary(state).createOrReplaceTempView(reporting.DAILY_SUMMARY.name)
     register_marker_function(store.spark)
     _show(store.spark.sql(arguments.statement))
 

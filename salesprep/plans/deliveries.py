@@ -15,8 +15,6 @@ from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, SALE_COLUMNS
 from salesprep.sources.store import Update
 
-REJECTED_DELIVERIES = "rejected_deliveries"
-
 # A later clock time is a later version of a sale; the delivery number settles ties.
 VERSION_COLUMNS = ("sent_at", "delivery_id")
 
@@ -25,10 +23,11 @@ def accept_deliveries(
     update: Update,
     feed: DataFrame,
     table: str,
+    rejects: str,
     prefer: Sequence[Column | str] = (),
     rules: CleaningRules = CAFE_RULES,
 ) -> dict[str, int]:
-    """Append cleaned deliveries to ``table`` and rejected ones to ``rejected_deliveries``.
+    """Append cleaned deliveries to ``table`` and rejected ones, with a reason, to ``rejects``.
 
     With ``prefer``, only the first accepted delivery of each id in that order is kept. Returns
     the number of rows ``accepted`` and ``rejected``.
@@ -42,8 +41,8 @@ def accept_deliveries(
         judged = keep_first(apart, [KEY, "_reject"], prefer)
     routed = update.route(
         judged,
-        F.when(is_rejected, REJECTED_DELIVERIES).otherwise(table),
-        {table: columns, REJECTED_DELIVERIES: (*columns, "reason")},
+        F.when(is_rejected, rejects).otherwise(table),
+        {table: columns, rejects: (*columns, "reason")},
     )
-    update.compact(REJECTED_DELIVERIES)
-    return {"accepted": routed[table], "rejected": routed[REJECTED_DELIVERIES]}
+    update.compact(rejects)
+    return {"accepted": routed[table], "rejected": routed[rejects]}

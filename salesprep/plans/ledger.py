@@ -21,16 +21,17 @@ from salesprep.operators.joins import (
     mark_by_keys,
 )
 from salesprep.operators.price_list import fill_from_price_list
-from salesprep.plans.deliveries import REJECTED_DELIVERIES, VERSION_COLUMNS, accept_deliveries
+from salesprep.plans.deliveries import VERSION_COLUMNS, accept_deliveries
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, SALE_COLUMNS, SALES_SCHEMA
 from salesprep.sources.store import TableStore, Update
 
 LEDGER = "ledger"
 DELETED_SALES = "deleted_sales"
+REJECTED_DELIVERIES = "rejected_deliveries"
 
 _INCOMING = "incoming"
-_EARLIER_REJECTS = "earlier_rejects"
+_NEW_REJECTS = "new_rejects"
 
 
 def adopt_ledger(store: TableStore, path: str) -> int:
@@ -116,14 +117,12 @@ def _take_in(
     update: Update, feed: DataFrame, prefer: Sequence[Column | str], rules: CleaningRules
 ) -> tuple[DataFrame, dict]:
     """One accepted delivery per id. A reject that an earlier run has filed is not filed again."""
-    seen_before = REJECTED_DELIVERIES in update
-    if seen_before:
-        update.rename(REJECTED_DELIVERIES, _EARLIER_REJECTS)
-    counts = accept_deliveries(update, feed, _INCOMING, prefer, rules)
-    if seen_before:
-        rejects, filed = update.read(REJECTED_DELIVERIES), update.read(_EARLIER_REJECTS)
-        update.append(_EARLIER_REJECTS, rejects.join(filed, "delivery_id", "left_anti"))
-        update.rename(_EARLIER_REJECTS, REJECTED_DELIVERIES)
+    counts = accept_deliveries(update, feed, _INCOMING, _NEW_REJECTS, prefer, rules)
+    if REJECTED_DELIVERIES in update:
+        rejects, filed = update.read(_NEW_REJECTS), update.read(REJECTED_DELIVERIES)
+        update.replace(_NEW_REJECTS, rejects.join(filed, "delivery_id", "left_anti"))
+    update.move_rows(_NEW_REJECTS, REJECTED_DELIVERIES)
+    update.compact(REJECTED_DELIVERIES)
     incoming = update.read(_INCOMING)
     update.drop(_INCOMING)
     return incoming, counts

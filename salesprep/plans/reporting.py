@@ -137,7 +137,7 @@ def refresh_daily_summary(store: TableStore, sales: DataFrame) -> int:
         )
     )
     with store.update() as update:
-        if name in update:
+        if DAILY_SUMMARY.stored_as in update:
             # A day that has lost all its sales is written as nulls, which hide its earlier row.
             stored = DAILY_SUMMARY.read(update).select(day, F.col("checksum").alias("earlier"))
             is_same = F.equal_null("checksum", "earlier")

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -23,14 +24,17 @@ BROADCAST_BYTES = Setting("spark.salesprep.broadcastBytes", 64 * 1024 * 1024)
 # A key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.salesprep.hotKeyRows", 100_000)
 
-_SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+_CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # With a file open for each target, a task that fills several tables need not sort its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A standing stream checkpoints something in every batch. Let Spark clear what it has outlived.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # With a file open for each target, a task that fills several tables need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same stages, so generated code is shared between streams and kept for longer.
@@ -42,11 +46,15 @@ _SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session for the command line and for tests. The library works in any session."""
-    builder = SparkSession.builder.appName("salesprep")
-    if master is not None:
-        builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Return a session for the command line and for tests. The library works in any session.
+
+    ``settings`` override everything, and ``spark-submit --conf`` overrides the SQL defaults.
+    """
+    explicit = dict(settings or {})
+    conf = SparkConf().setAppName("salesprep").setAll(list((_CONTEXT_SETTINGS | explicit).items()))
+    submitted = SparkContext.getOrCreate(conf.setMaster(master) if master else conf).getConf()
+    defaults = {key: value for key, value in _SQL_DEFAULTS.items() if not submitted.contains(key)}
+    return SparkSession.builder.config(map=defaults | explicit).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

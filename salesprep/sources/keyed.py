@@ -14,15 +14,20 @@ class KeyedTable:
     """A table in which the row with the greatest ``version`` stands for each key.
 
     Rewriting a large table for every micro-batch would cost far more than the batch itself. A
-    merge therefore stores only the batch. Superseded rows are skipped on reading, and dropped
-    for good whenever the table's folders are compacted.
+    merge therefore only appends the batch to the stored table ``<name>_versions``. Superseded rows
+    are skipped by :meth:`read`, and dropped for good whenever that table's folders are compacted.
     """
 
     name: str
     keys: tuple[str, ...]
     version: tuple[str, ...]
 
+    @property
+    def stored_as(self) -> str:
+        return f"{self.name}_versions"
+
     def newest_first(self) -> list[Column]:
+        """The order in which the row that stands for a key comes first."""
         return [F.desc(name) for name in self.version]
 
     def latest(self, rows: DataFrame) -> DataFrame:
@@ -31,14 +36,15 @@ class KeyedTable:
 
     def read(self, tables: Snapshot) -> DataFrame:
         """The current row of every key."""
-        rows = tables.read(self.name)
-        return rows if len(tables.folders(self.name)) <= 1 else self.latest(rows)
+        rows = tables.read(self.stored_as)
+        return rows if len(tables.folders(self.stored_as)) <= 1 else self.latest(rows)
 
     def merge(self, update: Update, rows: DataFrame) -> int:
         """Merge rows that are unique by key. One older than the stored row has no effect."""
-        merged = update.append(self.name, rows)
+        merged = update.append(self.stored_as, rows)
         self.compact(update)
         return merged
 
     def compact(self, update: Update) -> None:
-        update.compact(self.name, self.latest)
+        """Drop superseded rows from the newest folders, once there are many of those."""
+        update.compact(self.stored_as, self.latest)

@@ -18,8 +18,10 @@ from salesprep.sources.store import TableStore, Update
 from salesprep.streaming.runner import CATCH_UP, start_stream
 
 CLEAN_DELIVERIES = "clean_deliveries"
-MESSAGES = "messages"
+CLEANING_REJECTS = "cleaning_rejects"
 LATEST_SALES = KeyedTable("latest_sales", keys=(KEY,), version=VERSION_COLUMNS)
+UPSERT_REJECTS = "upsert_rejects"
+MESSAGES = "messages"
 
 _MESSAGE_COLUMNS = ("sent_at", *SALE_COLUMNS)
 
@@ -30,10 +32,10 @@ def clean_feed(
     rules: CleaningRules = CAFE_RULES,
     trigger: Mapping = CATCH_UP,
 ) -> StreamingQuery:
-    """Append every delivery, cleaned and typed, to ``clean_deliveries`` or to the rejects."""
+    """Append every delivery, cleaned and typed, to ``clean_deliveries`` or ``cleaning_rejects``."""
 
     def append(update: Update, batch: DataFrame) -> None:
-        accept_deliveries(update, batch, CLEAN_DELIVERIES, rules=rules)
+        accept_deliveries(update, batch, CLEAN_DELIVERIES, CLEANING_REJECTS, rules=rules)
         update.compact(CLEAN_DELIVERIES)
 
     return start_stream(feed, store, CLEAN_DELIVERIES, append, trigger)
@@ -45,10 +47,14 @@ def upsert_feed(
     rules: CleaningRules = CAFE_RULES,
     trigger: Mapping = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep the latest cleaned version of every sale in the keyed table ``LATEST_SALES``."""
+    """Keep the latest cleaned version of every sale in the keyed table ``LATEST_SALES``.
+
+    Deliveries that a keyed table cannot take go to ``upsert_rejects``.
+    """
+    prefer = LATEST_SALES.newest_first()
 
     def merge(update: Update, batch: DataFrame) -> None:
-        accept_deliveries(update, batch, LATEST_SALES.name, LATEST_SALES.newest_first(), rules)
+        accept_deliveries(update, batch, LATEST_SALES.stored_as, UPSERT_REJECTS, prefer, rules)
         LATEST_SALES.compact(update)
 
     return start_stream(feed, store, LATEST_SALES.name, merge, trigger)

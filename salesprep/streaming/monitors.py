@@ -55,7 +55,7 @@ def track_daily_revenue(
     def adjust(update: Update, batch: DataFrame) -> None:
         arrived = Lookup.measure(COUNTED_SALES.latest(batch))
         if DAILY_REVENUE in update:
-            history = select_by_keys(update.read(COUNTED_SALES.name), arrived, KEY)
+            history = select_by_keys(update.read(COUNTED_SALES.stored_as), arrived, KEY)
             withdrawn = checkpoint(COUNTED_SALES.latest(history))
             standing = COUNTED_SALES.latest(withdrawn.unionByName(arrived.rows))
             entries = _entries(standing, +1).union(_entries(withdrawn, -1))

@@ -1,5 +1,6 @@
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -91,18 +92,25 @@ def test_the_streams_can_follow_one_feed_into_one_store(adopted, feed):
     assert {name: state.row_count(name) for name in state if state.row_count(name)} == {
         "ledger": 2,
         "clean_deliveries": 2,
-        "latest_sales": 2,
+        "latest_sales_versions": 2,
         "messages": 2,
-        "counted_sales": 2,
+        "counted_sales_versions": 2,
         "daily_revenue": 1,
         "hourly_quality": 1,
-        "duplicate_alerts": 1,
+        "duplicate_alerts_versions": 1,
     }
 
 
-def test_the_stored_tables_answer_sql(adopted, capsys):
-    main(["sql", adopted.root, "SELECT count(clean(item)) || ' named' FROM ledger"])
-    assert "2 named" in capsys.readouterr().out
+def test_sql_sees_only_the_current_rows_of_a_keyed_table(store, feed, capsys):
+    main(["follow", feed, store.root, "upsert"])
+    later = datetime(2023, 9, 9)
+    write_parquet(Path(feed) / "1.parquet", [(9, later, later, *raw_sale("a"))], FEED_SCHEMA)
+    main(["follow", feed, store.root, "upsert"])
+
+    question = "SELECT count(*) || ' at ' || max(clean(location)) FROM latest_sales"
+    main(["sql", store.root, question])
+
+    assert "2 at In-store" in capsys.readouterr().out
 
 
 def test_a_bad_rules_file_is_refused_before_spark_starts(tmp_path, capsys):

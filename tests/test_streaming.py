@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesprep.plans.deliveries import REJECTED_DELIVERIES
 from salesprep.queries import streams_sql
 from salesprep.schema import FEED_SCHEMA
 from salesprep.session import session_settings
@@ -30,6 +29,7 @@ STREAMS = [
     (monitors.monitor_quality, monitors.HOURLY_QUALITY, streams_sql.STREAM_QUALITY_MONITOR),
     (monitors.alert_on_duplicates, monitors.DUPLICATE_ALERTS, streams_sql.STREAM_DUPLICATE_ALERTS),
 ]
+REJECTS = {ingest.clean_feed: ingest.CLEANING_REJECTS, ingest.upsert_feed: ingest.UPSERT_REJECTS}
 
 
 @pytest.fixture(scope="module")
@@ -79,9 +79,9 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
     state, expected = store.snapshot(), connection.sql(statement)
     stored = table.read(state) if isinstance(table, KeyedTable) else state.read(table)
     assert bag(stored.select(*expected.columns)) == bag(expected.fetchall())
-    if start in (ingest.clean_feed, ingest.upsert_feed):
+    if start in REJECTS:
         accepted = {row[0] for row in connection.sql(streams_sql.STREAM_CLEAN_FEED).fetchall()}
-        rejected = state.read(REJECTED_DELIVERIES).dropna(subset="reason").select("delivery_id")
+        rejected = state.read(REJECTS[start]).dropna(subset="reason").select("delivery_id")
         assert bag(rejected) == bag(row[:1] for row in deliveries if row[0] not in accepted)
 
 

@@ -10,8 +10,7 @@ import pytest
 from salesprep.errors import DataQualityError
 from salesprep.operators import reports
 from salesprep.plans import ledger, maintenance, publishing, reporting, staging
-from salesprep.plans.deliveries import REJECTED_DELIVERIES
-from salesprep.plans.ledger import LEDGER
+from salesprep.plans.ledger import LEDGER, REJECTED_DELIVERIES
 from salesprep.schema import FEED_SCHEMA, MENU_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 from salesprep.sources.inline import inline_table
 from salesprep.sources.manifests import ManifestFolder
