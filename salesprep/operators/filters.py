@@ -15,18 +15,22 @@ from salesprep.rules import MARKERS
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_null(columns: Iterable[str]) -> Column:
+    """Whether at least one of the columns is null."""
     return any_of(map(F.isnull, columns))
 
 
 def all_null(columns: Iterable[str]) -> Column:
+    """Whether every one of the columns is null."""
     return all_of(map(F.isnull, columns))
 
 

@@ -28,27 +28,33 @@ FITS_KEYED_TABLE = """coalesce(transaction_id <> '' AND greatest(
 
 
 def each(names: Iterable[str], template: Callable[[str], str], joint: str = ", ") -> str:
+    """The template applied to every name, joined into one text."""
     return joint.join(map(template, names))
 
 
 def trimmed(text: str) -> str:
+    """Text without outer spaces. DuckDB's plain trim() would strip no-break spaces too."""
     return f"trim({text}, ' ')"
 
 
 def tidied(text: str) -> str:
+    """Trimmed text, or null for a marker."""
     bare = trimmed(text)
     return f"(CASE WHEN lower({bare}) NOT IN ('', 'error', 'unknown') THEN {bare} END)"
 
 
 def known(label: str) -> str:
+    """Whether a label is neither null nor a placeholder."""
     return f"coalesce({label} NOT IN ('Unknown', 'Unspecified'), false)"
 
 
 def or_unknown(label: str) -> str:
+    """The label, or Unknown if it is not known."""
     return f"if({known(label)}, {label}, 'Unknown')"
 
 
 def number(text: str) -> str:
+    """Plain decimal notation as money, else null."""
     plain = f"regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?')"
     return f"(CASE WHEN {plain} THEN try_cast({text} AS DECIMAL(10,2)) END)"
 
@@ -56,12 +62,14 @@ def number(text: str) -> str:
 def date(
     text: str, shape: str = "([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", iso: str = r"\3-\1-\2"
 ) -> str:
+    """The date in text of the given shape, whose groups ``iso`` puts in ISO order; else null."""
     reordered = f"regexp_replace({text}, '{shape}', '{iso}')"
     return f"""(CASE WHEN regexp_full_match({text}, '{shape}') AND {reordered} NOT LIKE '0000-%'
         THEN try_cast({reordered} AS DATE) END)"""
 
 
 def date_forms(text: str) -> dict[str, str]:
+    """The text read in each of the four date formats."""
     return {
         "month_first": date(text),
         "iso": date(text, "([0-9]{4})-([0-9]{2})-([0-9]{2})", r"\1-\2-\3"),
@@ -78,15 +86,18 @@ def quotient(dividend: str, divisor: str, scale: int = 6) -> str:
 
 
 def trim_rows(table: str) -> str:
+    """Raw sales with all eight fields trimmed."""
     return f"(SELECT * REPLACE ({each(FIELDS, lambda c: f'{trimmed(c)} AS {c}')}) FROM {table})"
 
 
 def tidy_rows(table: str) -> str:
+    """Trimmed sales with markers as nulls, except in the id."""
     values = each(VALUES, lambda c: f"{tidied(c)} AS {c}")
     return f"(SELECT * REPLACE ({values}) FROM {trim_rows(table)})"
 
 
 def parse_rows(table: str, day: str = date("transaction_date")) -> str:
+    """Tidy sales with the amounts and the date read."""
     amounts = each(AMOUNTS, lambda c: f"{number(c)} AS {c}")
     return f"(SELECT * REPLACE ({amounts}, {day} AS transaction_date) FROM {tidy_rows(table)})"
 
@@ -120,6 +131,7 @@ def repair_rows(parsed: str) -> str:
 
 
 def finish_rows(repaired: str) -> str:
+    """Repaired sales with their final types and labels."""
     return f"""(
     SELECT * EXCLUDE (price_1, item_1, total_2, quantity_3, price_4, item_5, price_6, quantity_6)
         REPLACE (
@@ -133,21 +145,25 @@ def finish_rows(repaired: str) -> str:
 
 
 def clean_rows(table: str) -> str:
+    """Raw sales, parsed, repaired and finished."""
     return finish_rows(repair_rows(parse_rows(table)))
 
 
 def publishable_rows(cleaned: str) -> str:
+    """The different sales that fit a keyed table and share their id with no other that does."""
     return f"""(
     SELECT * FROM (SELECT DISTINCT {ALL_FIELDS} FROM {cleaned} WHERE {FITS_KEYED_TABLE})
     QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1)"""
 
 
 def first_per_id(rows: str, order: str = "sent_at DESC, delivery_id DESC") -> str:
+    """The first row of each id in the given order, by default its latest version."""
     position = f"row_number() OVER (PARTITION BY transaction_id ORDER BY {order})"
     return f"(SELECT * FROM {rows} QUALIFY {position} = 1)"
 
 
 def accepted_deliveries() -> str:
+    """The cleaned deliveries that fit a keyed table."""
     return f"(SELECT * FROM {clean_rows('till_feed')} WHERE {FITS_KEYED_TABLE})"
 
 
@@ -165,6 +181,7 @@ def fill_amounts(table: str, statistic: Callable[[str, str, int], str]) -> str:
 
 
 def median(column: str, window: str, scale: int) -> str:
+    """The median over a window, widened first so that it is rounded only once."""
     return f"round(median({column}::DECIMAL(18,3)) OVER {window}, {scale})"
 
 

@@ -28,6 +28,7 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)
     try:

@@ -18,7 +18,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ class Snapshot:
         return iter(self._tables)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table. They stay the same whatever is stored later."""
         return self._read(self._table(name))
 
     def read_appended(self, name: str, earlier_rows: int) -> DataFrame:
@@ -75,6 +77,7 @@ class Snapshot:
         return self._read(_Table(table.schema, dict(newer)))
 
     def schema(self, name: str) -> StructType:
+        """The columns of a table, without opening its files."""
         return StructType.fromJson(self._table(name).schema)
 
     def row_count(self, name: str) -> int:
@@ -112,11 +115,14 @@ class Snapshot:
         reader = self._spark.read.schema(schema)
         if table.partitioned:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*map(self._path, table.folders)).select(*schema.names)
+        # An adopted folder may be partitioned in its own way, so it gets a scan of its own.
+        origins = groupby(table.folders, key=_is_own)
+        scans = (reader.parquet(*map(self._path, folders)) for _, folders in origins)
+        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
 
     def _path(self, folder: str) -> str:
         """The store's own folders are named relative to it, adopted ones in full."""
-        return f"{self._data}/{folder}" if folder.startswith(_OWN_FOLDER) else folder
+        return f"{self._data}/{folder}" if _is_own(folder) else folder
 
 
 class Update(Snapshot):
@@ -134,7 +140,7 @@ class Update(Snapshot):
     def adopt(self, name: str, path: str, schema: StructType) -> int:
         """Start a table as a copy of existing Parquet files, without writing their rows again.
 
-        The copy shares those files, so they must stay where they are. No job changes them.
+        The copy shares those files, so they must stay as they are. No job changes them.
         """
         rows = self._spark.read.schema(schema).parquet(path).count()
         self._tables[name] = _Table(schema.jsonValue(), {full_path(self._spark, path): rows})
@@ -237,6 +243,7 @@ class Update(Snapshot):
             self._tables.pop(name, None)
 
     def manifest(self) -> dict:
+        """The changed state, as it will be stored."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return {"tables": tables, "records": self.records}
 
@@ -283,6 +290,7 @@ class TableStore:
         return Snapshot(self.spark, self.root, self._manifests.latest()[1])
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of one table."""
         return self.snapshot().read(name)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -320,6 +328,10 @@ class TableStore:
                 logger.info("%s: record %s is %s", self.root, name, record)
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith(_OWN_FOLDER)
+
+
 def _new_folder(name: str) -> str:
     if not name.replace("-", "_").isidentifier():
         raise ValueError(f"not a table name: {name!r}")

@@ -27,6 +27,8 @@ HOURLY_QUALITY = "hourly_quality"
 COUNTED_SALES = KeyedTable("counted_sales", keys=(KEY,), version=VERSION_COLUMNS)
 DUPLICATE_ALERTS = KeyedTable("duplicate_alerts", keys=(KEY,), version=("deliveries",))
 
+_ARRIVED = "arrived"
+
 # State that has an entry per id must be able to outgrow the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,17 +55,20 @@ def track_daily_revenue(
     )
 
     def adjust(update: Update, batch: DataFrame) -> None:
-        arrived = Lookup.measure(COUNTED_SALES.latest(batch))
+        update.replace(_ARRIVED, COUNTED_SALES.latest(batch))
+        arrived = update.read(_ARRIVED)
         if DAILY_REVENUE in update:
-            history = select_by_keys(update.read(COUNTED_SALES.stored_as), arrived, KEY)
+            ids = Lookup.measure_stored(arrived.select(KEY))
+            history = select_by_keys(update.read(COUNTED_SALES.stored_as), ids, KEY)
             withdrawn = checkpoint(COUNTED_SALES.latest(history))
-            standing = COUNTED_SALES.latest(withdrawn.unionByName(arrived.rows))
+            standing = COUNTED_SALES.latest(withdrawn.unionByName(arrived))
             entries = _entries(standing, +1).union(_entries(withdrawn, -1))
             entries = entries.unionByName(update.read(DAILY_REVENUE))
         else:
-            entries = _entries(arrived.rows, +1)
+            entries = _entries(arrived, +1)
         update.replace(DAILY_REVENUE, _add_up(entries))
-        COUNTED_SALES.merge(update, arrived.rows)
+        update.move_rows(_ARRIVED, COUNTED_SALES.stored_as)
+        COUNTED_SALES.compact(update)
 
     return start_stream(sales, store, DAILY_REVENUE, adjust, trigger)
 

@@ -110,16 +110,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_an_adopted_table_changes_without_touching_the_files_it_came_from(spark, store, tmp_path):
-    source = tmp_path / "year=2023" / "numbers.parquet"
+    source = tmp_path / "existing" / "year=2023" / "numbers.parquet"
     write_parquet(source, [(7,)], spark.range(0).schema)
-    content = source.read_bytes()
+    content, new = source.read_bytes(), spark.range(1).withColumn("year", F.lit(2024))
 
     with store.update() as update:
-        assert update.adopt("numbers", str(source), spark.range(0).schema) == 1
-        update.append("numbers", spark.range(1))
-    assert bag(store.read("numbers")) == bag([(7,), (0,)])
+        assert update.adopt("numbers", str(tmp_path / "existing"), new.schema) == 1
+        update.append("numbers", new)
+    assert bag(store.read("numbers")) == bag([(7, 2023), (0, 2024)])
 
-    assert rows(store.replace("numbers", store.read("numbers").where("id < 7"))) == [(0,)]
+    assert rows(store.replace("numbers", store.read("numbers").where("id < 7"))) == [(0, 2024)]
     assert list(source.parent.iterdir()) == [source] and source.read_bytes() == content
 
 
