@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.sql import register_marker_function
+from salesprep.operators.profile import profile_text
 from salesprep.plans import ledger, maintenance, reporting
 from salesprep.plans.end_to_end import run_csv_to_dashboard
 from salesprep.queries.catalog import all_queries
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import FEED_SCHEMA, KEY
 from salesprep.session import build_session
+from salesprep.sources.csv_tables import load_csv_as_text
 from salesprep.sources.store import TableStore
 from salesprep.streaming import ingest, monitors
 from salesprep.streaming.runner import CATCH_UP, read_feed
@@ -46,6 +48,7 @@ def _parser() -> ArgumentParser:
         return added
 
     store, feed = "folder of the stored tables", "Parquet file or folder of till messages"
+    command(_profile, csv="a headed CSV file, or a folder of them")
     dashboard = command(_dashboard, csv_folder="folder of CSV exports; it may grow", store=store)
     command(_adopt, sales="Parquet file or folder of typed sales", store=store)
     merge = command(_merge, feed=feed, store=store)
@@ -70,6 +73,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _profile(arguments: Namespace) -> None:
+    """Take a first look at any CSV: markers, padding, variety and length of every column."""
+    table = load_csv_as_text(build_session(arguments.master), arguments.csv)
+    _show(profile_text(table, table.columns).orderBy("column_name"))
+
+
 def _dashboard(arguments: Namespace) -> None:
     """Take a folder of CSV exports all the way to the dashboard's tables, resuming after a stop."""
     spark = build_session(arguments.master)

@@ -18,9 +18,18 @@ _HEADER_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
 def normalize_headers(df: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Give the columns standard names, then apply aliases such as ``{"qty": "quantity"}``."""
-    names = (re.sub(_SEPARATORS, "_", name.lower()).strip("_") for name in df.columns)
-    return df.toDF(*((aliases or {}).get(name, name) for name in names))
+    """Give the columns standard names, then apply aliases such as ``{"qty": "quantity"}``.
+
+    A name that would be empty or is taken already gets the column's position added.
+    """
+    names: list[str] = []
+    for position, header in enumerate(df.columns, 1):
+        name = re.sub(_SEPARATORS, "_", header.lower()).strip("_")
+        name = (aliases or {}).get(name, name)
+        while not name or name in names:
+            name = f"{name or 'column'}_{position}"
+        names.append(name)
+    return df.toDF(*names)
 
 
 def check_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:

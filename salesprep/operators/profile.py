@@ -21,14 +21,15 @@ def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The table is scanned once. Each test then runs once per different value, not once per cell.
     """
     counts = value_counts(df, columns)
-    no_rows = inline_table(df.sparkSession, [(name, None, 0) for name in columns], counts.schema)
+    zeros = [(name, 0) for name in columns]
+    no_rows = inline_table(df.sparkSession, zeros, "column_name string, row_count long")
     value = F.col("value")
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
     return (
-        counts.unionByName(no_rows)
+        counts.unionByName(no_rows, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.sum("row_count").alias("row_count"),

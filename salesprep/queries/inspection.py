@@ -46,8 +46,9 @@ def rows_by_item_or_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """List raw sales of coffee or at its price, to see whether one determines the other."""
     item = "Coffee"
     trimmed = trim_columns(read_table(spark, data_dir, "till_export"), SALE_COLUMNS)
-    has_price = to_number(F.col("price_per_unit")) == CAFE_RULES.price_lookup[item]
-    return trimmed.where(text_equals(F.col("item"), item) | has_price)
+    read = {"named": text_equals(F.col("item"), item), "price": to_number(F.col("price_per_unit"))}
+    wanted = {"named": True, "price": CAFE_RULES.price_lookup[item]}
+    return filters.rows_matching_any(trimmed.withColumns(read), wanted).drop(*read)
 
 
 def whole_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from salesprep.operators import reports
 from salesprep.operators.cleaning import clean_sales, parse_sales
 from salesprep.operators.columns import lower_columns
-from salesprep.operators.filters import all_of, filter_computed
-from salesprep.rules import UNKNOWN
+from salesprep.operators.filters import all_of, filter_computed, rows_in_range
+from salesprep.rules import ORDER_SIZES, UNKNOWN
 from salesprep.schema import KEY
 from salesprep.sources.tables import read_table
 
@@ -60,7 +60,10 @@ def orders_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_orders_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each item's orders of four or five units."""
-    return reports.orders_by_size(_facts(spark, data_dir), ["Large"])
+    # Unlike a filter on the name of the size, one on the quantity reaches the Parquet reader.
+    units = ORDER_SIZES["Large"]
+    large = rows_in_range(_facts(spark, data_dir), "units", min(units), max(units), units)
+    return reports.orders_by_size(large)
 
 
 def item_peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:

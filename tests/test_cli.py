@@ -42,6 +42,20 @@ def test_a_result_can_be_written(spark, data_root, tmp_path):
     assert spark.read.parquet(output).count() == 7
 
 
+def test_a_csv_is_profiled_and_taken_to_the_dashboard(spark, store, tmp_path, capsys):
+    export = tmp_path / "exports" / "monday.csv"
+    export.parent.mkdir()
+    lines = [SALES_SCHEMA.names, raw_sale("a", item="ERROR"), raw_sale("b")]
+    export.write_text("\n".join(map(",".join, lines)))
+
+    def printed(*arguments):
+        main(arguments)
+        return capsys.readouterr().out.replace(" ", "")
+
+    assert "|item|2|0|0|1|0|0|2|6|" in printed("profile", str(export))
+    assert "|2023-09-01|Coffee|2|4|8.00|" in printed("dashboard", str(export.parent), store.root)
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])

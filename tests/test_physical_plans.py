@@ -52,6 +52,11 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, data
     assert "Not(EqualTo(transaction_date,1900-01-01))" in plan
 
 
+def test_large_orders_are_picked_by_the_parquet_reader(spark, data_dir, capsys):
+    reports.large_orders_by_item(spark, data_dir).explain("formatted")
+    assert "In(quantity, [4,5])" in capsys.readouterr().out
+
+
 def test_cleaning_is_one_scan_without_a_shuffle_or_a_join(raw):
     plan = physical_plan(clean_sales(raw))
     assert plan.count("FileScan") == 1

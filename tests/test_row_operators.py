@@ -110,6 +110,11 @@ def test_headers_lose_their_byte_order_mark(table):
     assert standard.columns == ["transaction_id", "price_per_unit", "quantity"]
 
 
+def test_headers_that_would_be_empty_or_equal_stay_apart(table):
+    named = table.toDF("Total", "合計", "total!")
+    assert normalize_headers(named).columns == ["total", "column_2", "total_3"]
+
+
 def test_ranks_keep_ties_skip_nothing_and_put_null_last(spark):
     scores = [("a", 9), ("a", 9), ("a", 5), ("a", 1), ("b", -1), ("b", None)]
     table = inline_table(spark, scores, "team string, points int")

@@ -9,7 +9,7 @@ from salesprep.errors import ConcurrentUpdateError
 from salesprep.sources import store as store_module
 from salesprep.sources.inline import inline_table
 from salesprep.sources.keyed import KeyedTable
-from salesprep.sources.scratch import checkpoint_with_totals, shared_folder
+from salesprep.sources.scratch import checkpoint, checkpoint_with_totals, shared_folder
 from salesprep.sources.store import TableStore
 from tests.support import Stopped, bag, rows, stop, write_parquet
 
@@ -90,11 +90,11 @@ def test_a_keyed_table_shows_latest_versions_and_compacts_only_its_tail(spark, s
     for batch in batches:
         with store.update() as update:
             table.merge(update, inline_table(spark, batch, "key int, version int"))
-        first_folders.append(update.folders("latest")[0])
+        first_folders.append(update.folders(table.stored_as)[0])
 
     assert bag(table.read(store.snapshot())) == bag([(0, 3), *((key, 1) for key in range(1, 51))])
     assert len(set(first_folders)) == 1
-    assert len(store.snapshot().folders("latest")) == 2
+    assert len(store.snapshot().folders(table.stored_as)) == 2
 
 
 def test_runs_get_separate_folders_under_the_checkpoint_folder(spark):
@@ -103,6 +103,17 @@ def test_runs_get_separate_folders_under_the_checkpoint_folder(spark):
     assert Path(first).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_checkpoint_lies_in_the_shared_folder_and_not_on_an_executor(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+
+    kept = checkpoint(spark.range(5))
+
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert kept.count() == 5
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
