@@ -9,6 +9,10 @@ class ConcurrentUpdateError(RuntimeError):
     """Another writer changed a table store while this job was preparing its own update."""
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint does not fit its tables, so going on would lose or repeat messages."""
+
+
 def require_equal(what: str, expected: object, actual: object) -> None:
     """Raise :class:`DataQualityError` unless a control total has its expected value."""
     if expected != actual:

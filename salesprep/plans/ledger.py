@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.errors import require_equal
+from salesprep.errors import DataQualityError, require_equal
 from salesprep.metrics import with_totals
 from salesprep.operators.changes import OUTCOMES, merge_by_key
 from salesprep.operators.constraints import enforce_constraints
@@ -36,6 +36,9 @@ _NEW_REJECTS = "new_rejects"
 
 def adopt_ledger(store: TableStore, path: str) -> int:
     """Start the ledger from Parquet files of sales, if their ids are a key. Return its size."""
+    found = {field.name: field.dataType for field in store.spark.read.parquet(path).schema}
+    if wrong := [field.name for field in SALES_SCHEMA if found.get(field.name) != field.dataType]:
+        raise DataQualityError(f"columns that {path} lacks or has in another type: {wrong}")
     with store.update() as update:
         if LEDGER in update:
             raise ValueError(f"{store.root} has a ledger already")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesprep.operators.joins import Lookup, delete_by_keys, keys_present_in
 from salesprep.plans.deliveries import VERSION_COLUMNS, accept_deliveries
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, SALE_COLUMNS
@@ -70,12 +71,11 @@ def drop_replays(feed: DataFrame, store: TableStore, trigger: Mapping = CATCH_UP
     """
 
     def append_unseen(update: Update, batch: DataFrame) -> None:
-        messages = batch.distinct().withColumn("sent_date", F.to_date("sent_at"))
+        messages = batch.distinct()
         if MESSAGES in update:
-            earlier = messages_of_same_days(update.read(MESSAGES), batch)
-            same = [messages[name].eqNullSafe(earlier[name]) for name in _MESSAGE_COLUMNS]
-            messages = messages.join(earlier, same, "left_anti")
-        update.append(MESSAGES, _in_date_order(messages))
+            messages = _without(messages, messages_of_same_days(update.read(MESSAGES), batch))
+        dated = messages.withColumn("sent_date", F.to_date("sent_at"))
+        update.append(MESSAGES, _in_date_order(dated))
         update.compact(MESSAGES, _in_date_order)
 
     return start_stream(feed.select(*_MESSAGE_COLUMNS), store, MESSAGES, append_unseen, trigger)
@@ -91,5 +91,13 @@ def messages_of_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.where(same_day | F.isnull("sent_date") if None in days else same_day)
 
 
+def _without(messages: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The messages that are not among the earlier ones, which a small batch does not shuffle."""
+    whole = F.struct(*_MESSAGE_COLUMNS).alias("message")
+    arrived = Lookup.measure(messages.select(whole))
+    replays = keys_present_in(earlier.select(whole), arrived, "message")
+    return delete_by_keys(arrived.rows, replays, "message").select("message.*")
+
+
 def _in_date_order(messages: DataFrame) -> DataFrame:
     return messages.sortWithinPartitions("sent_date")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from salesprep.errors import CheckpointMismatchError
 from salesprep.schema import FEED_SCHEMA
 from salesprep.sources.store import TableStore, Update
 
@@ -14,11 +15,17 @@ CATCH_UP = {"availableNow": True}
 ApplyBatch = Callable[[Update, DataFrame], object]
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the deliveries in a folder of Parquet files, or in a single file."""
+def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the deliveries in a folder of Parquet files, or in a single file.
+
+    By default a batch takes all files that are waiting. Some jobs consult their history once per
+    batch, so cutting a backlog into many batches would multiply that work.
+    """
     # Spark streams from folders and patterns only. In braces, any name is a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
@@ -34,15 +41,20 @@ def start_stream(
 
     The batch number is stored together with what the batch changed. When Spark repeats a batch
     after a stop, that number tells whether it has taken effect already. The stream's checkpoint
-    lies under the store's root, so that the two are kept or moved together.
+    lies under the store's root, so that the two are kept or moved together. Without it Spark would
+    number its batches anew, so a stream that has lost its checkpoint refuses to go on.
     """
     record = f"stream:{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with store.update() as update:
-            if batch_id > update.records.get(record, {}).get("batch_id", -1):
+            last = update.records.get(record, {"stream_id": stream_id, "batch_id": -1})
+            if last["stream_id"] != stream_id or batch_id - last["batch_id"] not in (0, 1):
+                raise CheckpointMismatchError(f"{store.root} and the checkpoint of {name} disagree")
+            if batch_id > last["batch_id"]:
                 apply(update, batch)
-                update.records[record] = {"batch_id": batch_id}
+                update.records[record] = {"stream_id": stream_id, "batch_id": batch_id}
             else:
                 # A stateful operator saves its state only when its output is read.
                 batch.write.format("noop").mode("append").save()

@@ -9,7 +9,7 @@ from salesprep.errors import DataQualityError
 from salesprep.plans.ledger import LEDGER
 from salesprep.plans.reporting import REPORT_PACK, read_daily_summary
 from salesprep.queries.catalog import all_queries
-from salesprep.schema import FEED_SCHEMA, SALES_SCHEMA
+from salesprep.schema import FEED_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 from tests.support import bag, raw_sale, rows, sale, write_parquet
 
 
@@ -88,14 +88,17 @@ def test_a_ledger_is_merged_into_voided_from_restored_and_reported_on(adopted, f
     assert rows(read_daily_summary(adopted.snapshot())) == [(date(2023, 9, 8), 3, 6, 12, True)]
 
 
-def test_sales_are_adopted_only_once_and_only_with_unique_ids(adopted, tmp_path):
-    doubled = tmp_path / "doubled.parquet"
+def test_sales_are_adopted_only_once_and_only_if_typed_and_keyed(adopted, tmp_path):
+    doubled, untyped = tmp_path / "doubled.parquet", tmp_path / "untyped.parquet"
     write_parquet(doubled, [sale("a"), sale("a")], SALES_SCHEMA)
+    write_parquet(untyped, [raw_sale("a")], RAW_SCHEMA)
 
     with pytest.raises(ValueError, match="has a ledger already"):
         main(["adopt", str(doubled), adopted.root])
     with pytest.raises(DataQualityError, match="transaction_id_unique"):
         main(["adopt", str(doubled), str(tmp_path / "other")])
+    with pytest.raises(DataQualityError, match="another type: .'quantity'"):
+        main(["adopt", str(untyped), str(tmp_path / "other")])
 
 
 def test_the_streams_can_follow_one_feed_into_one_store(adopted, feed):

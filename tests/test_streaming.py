@@ -1,6 +1,7 @@
 """Batch boundaries, the order of arrival and restarts do not change what a stream ends with."""
 
 import random
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from salesprep.sources.tables import read_table
 from salesprep.streaming import ingest, monitors
 from salesprep.streaming.runner import read_feed
 from tests.awkward_tables import write_awkward_tables
-from tests.support import bag, duckdb_over, raw_sale, rows_scanned, stop, write_parquet
+from tests.support import AS_IF_HUGE, bag, duckdb_over, raw_sale, rows_scanned, stop, write_parquet
 
 STREAMS = [
     (ingest.clean_feed, ingest.CLEAN_DELIVERIES, streams_sql.STREAM_CLEAN_FEED),
@@ -59,9 +60,11 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
         inputs["ledger"] = read_table(spark, str(tables), "till_ledger")
 
     def deliver_and_run(part):
-        write_parquet(inbox / f"{part}.parquet", deliveries[part::3], FEED_SCHEMA)
+        write_parquet(inbox / f"{part}.parquet", deliveries[part::4], FEED_SCHEMA)
         feed = read_feed(spark, str(inbox), files_per_batch=1)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        # The last batch meets the earlier ones in the way that is meant for large data.
+        limits = AS_IF_HUGE if part == 3 else {}
+        with session_settings(spark, limits | {"spark.sql.shuffle.partitions": "2"}):
             start(feed=feed, store=TableStore(spark, store.root), **inputs).awaitTermination()
 
     def stop_after_storing(folder, number, manifest, add=ManifestFolder.add):
@@ -75,6 +78,7 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 deliver_and_run(part)
     deliver_and_run(2)
+    deliver_and_run(3)
 
     state, expected = store.snapshot(), connection.sql(statement)
     stored = table.read(state) if isinstance(table, KeyedTable) else state.read(table)
@@ -85,6 +89,18 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
         assert bag(rejected) == bag(row[:1] for row in deliveries if row[0] not in accepted)
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, store, tmp_path):
+    inbox, moved, noon = tmp_path / "inbox", tmp_path / "moved", datetime(2023, 9, 8, 12)
+    write_parquet(inbox / "0.parquet", [(0, noon, noon, *raw_sale("a"))], FEED_SCHEMA)
+    ingest.clean_feed(read_feed(spark, str(inbox)), store).awaitTermination()
+
+    shutil.copytree(store.root, moved, ignore=shutil.ignore_patterns("checkpoints"))
+    stream = ingest.clean_feed(read_feed(spark, str(inbox)), TableStore(spark, str(moved)))
+
+    with pytest.raises(StreamingQueryException, match="checkpoint of clean_deliveries disagree"):
+        stream.awaitTermination()
+
+
 def test_the_search_for_replays_skips_the_stored_messages_of_other_days(spark, store, tmp_path):
     times = [datetime(2023, 1, 1) + timedelta(days=step) for step in range(60)]
     deliveries = [(no, time, time, *raw_sale("a")) for no, time in enumerate(times)]
