@@ -21,6 +21,7 @@ from salesprep.operators.joins import Lookup
 from salesprep.operators.ranking import above_average, grand_total, leaders, top_k, top_ranks
 from salesprep.rules import ORDER_SIZES
 from salesprep.schema import KEY, LABEL_COLUMNS, REVENUE
+from salesprep.sources.scratch import checkpoint
 
 MEASURES = ("orders", "units", "revenue")
 
@@ -178,7 +179,7 @@ def daily_totals(facts: DataFrame, *measures: str) -> DataFrame:
 def days_without_sales(facts: DataFrame) -> DataFrame:
     """The dates between the first and the last sale that have none: closed days, or lost data."""
     day = "transaction_date"
-    busy = _dated(facts).select(day).distinct()
+    busy = checkpoint(_dated(facts).select(day).distinct())
     calendar = busy.select(F.explode(F.sequence(F.min(day), F.max(day))).alias(day))
     missing = calendar.join(busy, day, "left_anti")
     return missing.withColumn("day_name", dates.day_name(F.col(day))).orderBy(day)
