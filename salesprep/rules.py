@@ -76,6 +76,7 @@ class CleaningRules:
         return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in given.items()})
 
 
+# The prices of the staples, by which the coffee shops repair their sales.
 CAFE_RULES = CleaningRules(
     price_lookup={
         "Coffee": Decimal("2"),

@@ -78,6 +78,13 @@ def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def spark_dtypes(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """The columns of a DuckDB result, with their types named as Spark names them."""
+    names = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+    types = (names.get(kind, kind.lower()) for kind in map(str, relation.types))
+    return list(zip(relation.columns, types))
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -4,6 +4,8 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +46,11 @@ REPAIRS = {
     "junk": ("Tea|two|$4|3", "Tea|2|1.50|3.00"),
 }
 
+AMOUNTS = st.none() | st.integers(-1, 5) | st.decimals(-99_999_999, 99_999_999, places=2)
+ORDERS = st.tuples(
+    st.sampled_from([None, "Tea", "cake", "Pie"]), st.none() | st.integers(-9, 9), AMOUNTS, AMOUNTS
+)
+
 
 @pytest.fixture
 def dirty(spark):
@@ -68,6 +75,20 @@ def test_each_repair_rule(store, dirty):
     assert cleaned.schema == SALES_SCHEMA
 
 
+@given(st.lists(ORDERS, min_size=100))
+def test_repair_keeps_every_row_and_every_value_that_was_there(spark, orders):
+    def written(no, order):
+        texts = ("ERROR" if value is None else str(value) for value in order)
+        return raw_sale(str(no), **dict(zip(ORDER_COLUMNS, texts)))
+
+    raw = inline_table(spark, [written(*entry) for entry in enumerate(orders)], RAW_SCHEMA)
+
+    cleaned = sorted(rows(clean_sales(raw.repartition(3))), key=lambda row: int(row[0]))
+
+    for order, row in zip(orders, cleaned, strict=True):
+        assert all(before in (None, after) for before, after in zip(order, row[1:]))
+
+
 def test_the_rules_are_settings(spark):
     rules = CleaningRules(("n/a", "-1"), ("d.M.yyyy",), price_lookup={"Pie": Decimal(2)})
     written = [

@@ -195,6 +195,7 @@ def test_a_planted_pattern_is_learnt_from_earlier_sales_alone(spark, tmp_path):
         for no, day in enumerate([early, None, date(1900, 1, 1)] * 10)
     ]
     held_out = [priced(f"late {no}", "Cake", "Takeaway", late) for no in range(200)]
+    # The misspellings are made up for the test.
     odd = [
         priced("no item", "Unspecified", "Takeaway", None),
         priced("no channel", "Juice", None, None),

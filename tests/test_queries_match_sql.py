@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement returns exactly what that statement does."""
+"""Every query that has a DuckDB statement returns exactly its columns, types and rows."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from salesprep.queries.catalog import all_queries
 from tests.awkward_tables import write_empty_tables
-from tests.support import AS_IF_HUGE, bag, duckdb_over
+from tests.support import AS_IF_HUGE, bag, duckdb_over, spark_dtypes
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -42,7 +42,7 @@ def results(
 
     def run(name: str, tables: str) -> tuple:
         result = QUERIES[name].run(sessions[tables], str(folders[tables]))
-        return result.columns, bag(result)
+        return result.dtypes, bag(result)
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
@@ -56,7 +56,7 @@ def results(
 def test_query_matches_its_statement(name, tables, folders, results):
     with duckdb_over(folders[tables]) as connection:
         expected = connection.sql(QUERIES[name].sql)
-        columns, expected_rows = expected.columns, bag(expected.fetchall())
+        columns, expected_rows = spark_dtypes(expected), bag(expected.fetchall())
 
     actual_columns, actual_rows = results[name, tables].result()
 
