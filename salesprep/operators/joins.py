@@ -106,6 +106,7 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A full outer join of two large tables on a key that is unique in each.
 
     Ids mostly agree in the leading bytes that Spark's sort looks at first. Their hashes do not.
+    Tables that are bucketed by the key are better joined directly, which needs no shuffle at all.
     """
     right = right.withColumn(key, F.col(key).cast(left.schema[key].dataType))
     left, right = (side.withColumn("_digest", F.xxhash64(key)) for side in (left, right))

@@ -63,6 +63,9 @@ class CleaningRules:
     default_item: str | None = None
 
     def __post_init__(self) -> None:
+        for texts in (self.markers, self.date_formats):
+            if isinstance(texts, str) or not all(isinstance(text, str) for text in texts):
+                raise ValueError(f"not a list of texts: {texts!r}")
         prices = [*self.price_lookup.values(), *self.shared_prices]
         if len(set(prices)) < len(prices):
             raise ValueError("each price of price_lookup must belong to one item only")

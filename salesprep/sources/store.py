@@ -90,7 +90,7 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """The folders that no table needs: superseded, left by a stop, or still being written."""
-        used = {folder.split("/")[0] for table in self._tables.values() for folder in table.folders}
+        used = {part for name in self for path in self.folders(name) for part in path.split("/")}
         written = list_names(self._spark, self._data, f"{_OWN_FOLDER}*")
         return [self._path(folder) for folder in written if folder not in used]
 

@@ -118,6 +118,9 @@ def test_rules_can_be_read_from_json():
     assert rules == CleaningRules(price_lookup={"Pie": Decimal("1.1")}, shared_prices=(Decimal(3),))
     with pytest.raises(ValueError, match="unknown rules: .'marker'"):
         CleaningRules.from_json('{"marker": []}')
+    for markers in ('"n/a"', "[-1]"):
+        with pytest.raises(ValueError, match="not a list of texts"):
+            CleaningRules.from_json(f'{{"markers": {markers}}}')
 
 
 def test_the_backtest_tells_a_right_repair_from_a_wrong_one_and_from_none(spark):

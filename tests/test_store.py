@@ -158,6 +158,16 @@ def test_superseded_and_abandoned_folders_are_listed_as_unused(spark, store):
     assert store.snapshot().unused_folders() == sorted(superseded + abandoned.folders("numbers"))
 
 
+def test_a_folder_adopted_from_the_same_store_stays_in_use(spark, store):
+    published = store.replace("published", spark.range(1))
+    with store.update() as update:
+        update.adopt("ledger", update.folders("published")[0], published.schema)
+
+    store.replace("published", spark.range(2))
+
+    assert store.snapshot().unused_folders() == []
+
+
 def test_a_task_that_fails_midway_and_is_run_again_counts_once(spark, store):
     def fail_at_first(batches):
         yield from batches
