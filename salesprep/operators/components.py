@@ -4,27 +4,63 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 never adds to the number of edges, and even a long chain collapses in a few passes.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.joins import Lookup
-from salesprep.sources.scratch import checkpoint
+from salesprep.shipping import ship_library
+from salesprep.sources.scratch import materialize, materialize_with_totals
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, which is the smallest node in it.
 
-    ``links`` has two columns of nodes. A root has no row of its own in the result.
+    ``links`` has two columns of integer nodes. A root has no row of its own in the result. Before
+    the passes, blocks of about ``edges_per_task`` edges are each contracted in memory.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges, totals = materialize_with_totals(_simple(edges), edges=F.count("*"))
+    blocks = max(1, math.ceil(totals["edges"] / edges_per_task))
+    ship_library(links.sparkSession)
+    edges = (
+        edges.withColumn("block", F.pmod(F.xxhash64("high", "low"), F.lit(blocks)))
+        .groupBy("block")
+        .applyInArrow(_contract_block, "high long, low long")
+    )
     while True:
-        edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
-        around = Lookup.measure(_neighbourhoods(edges))
+        edges = materialize(_simple(edges))
         # In a forest of stars, a node that has a smaller neighbour has no other.
-        if around.rows.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+        around, totals = materialize_with_totals(
+            _neighbourhoods(edges),
+            unsettled=F.count_if((F.col("least") < F.col("node")) & (F.col("degree") > 1)),
+        )
+        if not totals["unsettled"]:
             return edges.toDF("node", "root")
-        edges = _small_star(_large_star(edges, around))
+        edges = _small_star(_large_star(edges, Lookup.measure_stored(around)))
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("high") != F.col("low")).distinct()
+
+
+def _contract_block(edges: pa.Table) -> pa.Table:
+    """Stars that connect the same nodes as a block of edges, by hooking and pointer jumping."""
+    both_ends = np.concatenate([edges["high"].to_numpy(), edges["low"].to_numpy()])
+    nodes, ends = np.unique(both_ends.astype(np.int64), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_member = nodes != nodes[root]
+    return pa.table({"high": nodes[is_member], "low": nodes[root][is_member]})
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

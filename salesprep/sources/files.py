@@ -38,12 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`create_bytes`, for UTF-8 text."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file that must not exist yet. Readers see all of it or nothing."""
     file_system, final = _locate(spark, path)
     draft = final.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):

@@ -9,6 +9,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from salesprep.metrics import with_totals
+from salesprep.session import session_defaults
+
+# Once rows are stored, nothing reads the shuffles behind them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="salesprep-")
     if context.getCheckpointDir() is None:
@@ -39,3 +43,23 @@ def checkpoint_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame,
     """Checkpoint the rows and evaluate aggregates over them in the same pass."""
     observed, observation = with_totals(df, **totals)
     return checkpoint(observed), observation.get
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder as Parquet, and read them back.
+
+    A checkpoint keeps the size that Spark guessed for the plan behind it, so a loop that joins its
+    state with itself squares that guess in every pass. Files have their true size. They are also
+    smaller, and can be read a few columns at a time. Row order and partitions are not kept.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark, "rows")
+    with session_defaults(spark, _FREE_SHUFFLES):
+        df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows and evaluate aggregates over them in the same pass."""
+    observed, observation = with_totals(df, **totals)
+    return materialize(observed), observation.get
