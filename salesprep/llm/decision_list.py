@@ -1,7 +1,7 @@
 """Learn an ordered list of threshold rules by sequential covering.
 
 Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the
-other third (IREP: Fürnkranz and Widmer, 1994; with the pruning measure of Cohen's RIPPER, 1995).
+other third (incremental reduced error pruning: Fürnkranz and Widmer, 1994).
 """
 
 from collections.abc import Mapping, Sequence
@@ -63,7 +63,7 @@ def learn_decision_list(
     rules = []
     while wanted.any():
         for pruning_third in range(3):
-            rule = _grow_and_prune(examples, wanted, pruning_third)
+            rule = _grow_and_prune(examples, wanted, pruning_third, min_precision)
             covered = _covered(rule, examples, len(wanted))
             hits = np.count_nonzero(wanted[covered])
             if rule and hits >= max(min_support, min_precision * np.count_nonzero(covered)):
@@ -75,7 +75,10 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
-def _grow_and_prune(examples: Examples, wanted: np.ndarray, pruning_third: int) -> Rule:
+def _grow_and_prune(
+    examples: Examples, wanted: np.ndarray, pruning_third: int, min_precision: float
+) -> Rule:
+    """Final conditions go if the held examples that they shut out are wanted often enough."""
     place_in_class = np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted))
     is_held = place_in_class % 3 == pruning_third
     rule = _grow(_select(examples, ~is_held), wanted[~is_held])
@@ -83,7 +86,7 @@ def _grow_and_prune(examples: Examples, wanted: np.ndarray, pruning_third: int)
 
     def worth(shortened: Rule) -> float:
         outcomes = held_wanted[_covered(shortened, held, len(held_wanted))]
-        return (np.count_nonzero(outcomes) + 1) / (len(outcomes) + 2)
+        return np.count_nonzero(outcomes) - min_precision * len(outcomes)
 
     return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth, default=())
 

@@ -98,7 +98,8 @@ class Layout(NamedTuple):
         present = {container.path for container in self.containers}
         path = next((path for path in paths if path in present), None)
         options = [option for option in self.containers if path in (None, option.path)]
-        return max(options, key=lambda option: (option.score, len(option.path)))
+        top = max(options, key=lambda option: (option.score, len(option.path)))
+        return top if top.score else options[0]
 
     def text_in(self, chosen: Container) -> str:
         """The blocks inside a container, without the furniture inside it, one per line."""

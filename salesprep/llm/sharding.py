@@ -13,11 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.llm.balanced_tree import BalancedTree
-from salesprep.llm.columns import spare_name
+from salesprep.llm.columns import spare_name, with_fields
 from salesprep.operators.numbering import number_rows
 from salesprep.shipping import ship_library
 from salesprep.sources.scratch import materialize, materialize_with_totals
@@ -79,11 +79,13 @@ def pack_shards(
         F.col("item.value").alias("bin"), F.col("bin").cast("int").alias("shard")
     )
 
-    key, shard = spare_name(df, "group"), spare_name(df, "assigned")
     # Stored, the placement is a plain side of the join, in which Spark can split a huge group.
     placement = materialize(in_parcels.join(in_shards, "bin").select("item", "shard"))
-    placed = rows.join(placement.toDF(key, shard), group == F.col(key)).drop(key)
-    return _with_slots(placed, F.col(shard), order_by).drop(shard)
+    wrapped = rows.select(group, F.struct(*order_by), F.struct("*")).toDF("item", "order", "row")
+    slotted = _with_slots(wrapped.join(placement, "item").drop("item"))
+    held, added = spare_name(df, "place"), ("shard", "slot")
+    unwrapped = slotted.select("row.*", F.struct(*added).alias(held))
+    return with_fields(unwrapped, F.col(held), added).drop(held)
 
 
 def write_shards(packed: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -147,13 +149,8 @@ def _pack_in_tasks(
     )
 
 
-def _with_slots(rows: DataFrame, shard: Column, order_by: Sequence[str]) -> DataFrame:
-    """Number the rows of each shard by a range sort, so that no task sees a whole shard."""
-    position, owner, first = (spare_name(rows, stem) for stem in ("position", "owner", "first"))
-    numbered = number_rows(rows, [shard, *order_by], position)
-    firsts = numbered.groupBy(shard.alias(owner)).agg(F.min(position).alias(first))
-    return (
-        numbered.join(firsts, shard == F.col(owner))
-        .withColumns({"shard": shard, "slot": F.col(position) - F.col(first)})
-        .drop(position, owner, first)
-    )
+def _with_slots(rows: DataFrame) -> DataFrame:
+    """Number the rows of each ``shard`` by a range sort, so that no task sees a whole shard."""
+    numbered = number_rows(rows, ["shard", "order"], "position")
+    firsts = materialize(numbered.groupBy("shard").agg(F.min("position").alias("first")))
+    return numbered.join(firsts, "shard").withColumn("slot", F.col("position") - F.col("first"))
