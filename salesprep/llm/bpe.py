@@ -136,7 +136,7 @@ class _Backtracker:
         return array("i", ids).tobytes()
 
     def _is_compatible(self, pair: int) -> bool:
-        """Replay the merges of two neighbours, and see whether one across the border gets a turn."""
+        """Replay the merges of two neighbours, to see whether one across the border gets a turn."""
         left, right = divmod(pair, self._id_count)
         left_merges, right_merges = self._merges[left], self._merges[right]
         if not left_merges or not right_merges:

@@ -14,7 +14,9 @@ from typing import NamedTuple
 
 # HTML elements by the part they play: those that can hold an article, others that begin a new block
 # of text, those without content, and those whose content is not markup.
-_CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside center dialog div footer form header main nav section td".split()
+)
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup hr li menu ol p pre summary table tbody tfoot th thead tr ul".split()
@@ -38,9 +40,9 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies search share "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies search "
+    "share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -208,7 +210,9 @@ class _Reader:
         # Inside furniture only the tags are believed: a comment has its "content" too.
         emphasis = 1.0 if in_furniture and role.emphasis < _MAIN_EMPHASIS else role.emphasis
         path = parent.path if is_deep else f"{parent.path}>{role.step}"
-        self._layout.containers.append(Container(parent, path, is_furniture, in_furniture, emphasis))
+        self._layout.containers.append(
+            Container(parent, path, is_furniture, in_furniture, emphasis)
+        )
         return self._layout.containers[-1]
 
     def _end_block(self) -> None:
@@ -223,7 +227,8 @@ def _role(tag: str, attribute_text: str) -> _Role:
     """What an element's tag and attributes say about it."""
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
     classes = [name for name in given.get("class", "").split() if not _DESCRIPTIVE.match(name)]
-    words = set(re.findall("[a-z]+", " ".join([*classes, given.get("id", ""), given.get("role", "")])))
+    names = " ".join([*classes, given.get("id", ""), given.get("role", "")])
+    words = set(re.findall("[a-z]+", names))
     is_hidden = (
         "hidden" in given
         or given.get("aria-hidden") == "true"

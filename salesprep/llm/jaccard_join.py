@@ -46,7 +46,7 @@ _HOLDER_FIELDS = ("doc", "size", "reach", "component")
 
 @dataclass(frozen=True)
 class ShingleIndex:
-    """The stored shingle ``sets`` of the representatives, and the ``copies`` that each stands for."""
+    """The stored ``sets`` of the representatives, and the ``copies`` that each stands for."""
 
     threshold: Fraction
     sets: DataFrame
@@ -123,11 +123,13 @@ class ShingleIndex:
         originals = materialize(_with_component(self.sets.select("doc", "size"), roots))
         copies = self.copies.join(originals.withColumnRenamed("doc", "original"), "original")
         component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc"))
-        everyone = originals.unionByName(copies.drop("original"))
-        return everyone.select("doc", "size", component).toDF("doc_id", "n_shingles", "component_id")
+        everyone = originals.unionByName(copies.drop("original")).select("doc", "size", component)
+        return everyone.toDF("doc_id", "n_shingles", "component_id")
 
     def _holders(self) -> DataFrame:
-        return self.sets.select("doc", "size", F.inline("signatures"), F.col("doc").alias("component"))
+        return self.sets.select(
+            "doc", "size", F.inline("signatures"), F.col("doc").alias("component")
+        )
 
     def _is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are similar if they have that overlap, in exact integers."""
@@ -246,7 +248,7 @@ def drop_near_duplicates(
 
 
 def _one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Ids are nearly always unique. Checking that reads one column, and saves shuffling the texts."""
+    """Ids are mostly unique. Checking that reads one column, and saves shuffling the texts."""
     docs = docs.where(F.isnotnull(id_column))
     if docs.select(F.col(id_column).alias("id")).groupBy("id").count().where("count > 1").isEmpty():
         return docs
@@ -257,7 +259,9 @@ def _one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFr
 def _exact_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     """Each ``doc`` that repeats the text of a smaller ``original``, and the bytes of all texts."""
     digests, totals = materialize_with_totals(
-        texts.select("doc", digest_of("text").alias("digest"), F.octet_length("text").alias("bytes")),
+        texts.select(
+            "doc", digest_of("text").alias("digest"), F.octet_length("text").alias("bytes")
+        ),
         bytes=F.zeroifnull(F.sum("bytes")),
     )
     groups = digests.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("n"))

@@ -51,7 +51,10 @@ class _TiltSearch:
         plan = self.plan
         if math.isclose(tokens, plan.target, rel_tol=1e-11, abs_tol=0.25):
             return False
-        self.low, self.high = (plan.tilt, self.high) if tokens < plan.target else (self.low, plan.tilt)
+        if tokens < plan.target:
+            self.low = plan.tilt
+        else:
+            self.high = plan.tilt
         # Tokens grow about exponentially with the tilt, so the step is taken on their logarithm.
         newton = plan.tilt + math.log(plan.target / tokens) * tokens / slope if slope else math.nan
         middle = math.copysign(math.sqrt(self.low * self.high), self.low)
@@ -90,7 +93,7 @@ def mix_sources(
     sized = materialize(docs.select(source.alias("source"), size.alias("size"), draw.alias("draw")))
     rates = _Rates(max_copies, length_power)
 
-    # Documents of equal source and size have equal rates, so Newton's method needs only their count.
+    # Documents of equal source and size have equal rates, so the steps need only their count.
     cells = materialize(sized.groupBy("source", "size").agg(F.count("*").alias("docs")))
     plans = _solve_tilts(cells, weights, epochs, rates)
     _set_cutoffs(sized, plans, rates)
@@ -216,7 +219,7 @@ def _set_cutoffs(sized: DataFrame, plans: dict[str | None, _SourcePlan], rates:
         .agg(F.max("band").alias("last_band"), F.min("open").alias("open"))
     )
 
-    is_last = F.col("source").eqNullSafe(F.col("last_source")) & (F.col("band") == F.col("last_band"))
+    is_last = F.equal_null("source", "last_source") & (F.col("band") == F.col("last_band"))
     halfway = F.sum("extra").over(in_source.orderBy("turn")) - F.col("extra") / 2
     cutoffs = (
         turns.join(F.broadcast(last_bands), is_last)
@@ -231,12 +234,14 @@ def _set_cutoffs(sized: DataFrame, plans: dict[str | None, _SourcePlan], rates:
 
 
 def _turn(plan: Column, rate: Column, draw: Column) -> Column:
-    """When a document is offered its extra copy: the odds of its draw over those of its fraction."""
+    """When a document is offered one more copy: its draw's odds over its fraction's."""
     against, favour = draw * (1 - rate % 1), (1 - draw) * (rate % 1)
     return plan["bands"] * against / (against + favour)
 
 
-def _with_plans(df: DataFrame, source: Column, plans: Iterable[_SourcePlan], name: str) -> DataFrame:
+def _with_plans(
+    df: DataFrame, source: Column, plans: Iterable[_SourcePlan], name: str
+) -> DataFrame:
     """Add the plan of each row's source as a struct. The plans travel as one literal."""
     literal = F.lit(json.dumps([asdict(plan) for plan in plans]))
     parsed = F.explode(F.from_json(literal, f"array<struct<{_PLAN_SCHEMA}>>"))

@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from salesprep.llm import arrays
 from salesprep.llm.hilbert import Curves
 from salesprep.operators.joins import Lookup
 from salesprep.operators.numbering import number_rows
@@ -46,7 +45,8 @@ class _Vectors(NamedTuple):
     def of(cls, rows: pa.Table | pa.RecordBatch, dimensions: int) -> "_Vectors":
         lengths = pc.list_value_length(rows["vector"]).to_numpy()
         matrix = np.zeros((len(rows), dimensions))
-        matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+        is_given = np.arange(dimensions) < lengths[:, None]
+        matrix[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
         return cls(rows["id"].to_numpy(), matrix)
 
 
@@ -100,7 +100,7 @@ def nearest_neighbours(
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    named = df.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     # To Spark, NaN is larger than infinity.
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     usable = named.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda x: x != 0))
@@ -126,14 +126,14 @@ def _places(
                 yield pa.record_batch(columns, ["id", "is_query", "curve", "key"])
 
     is_query = F.col("is_query")
-    both = rows.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
+    both = rows.withColumn("is_query", F.lit(False)).union(queries.select("*", F.lit(True)))
     keys = materialize(both.mapInArrow(keyed, "id long, is_query boolean, curve long, key long"))
     # Among equal keys a query goes first, so that it is next to the smallest ids, which win ties.
     merged = number_rows(keys, ["curve", "key", ~is_query, "id"], "merged").drop("key")
     # Numbering rows and queries apart tells how many of all that precede a query are queries.
     apart = number_rows(merged, ["is_query", "merged"], "apart")
-    all_rows = len(curves.projections) * row_count
-    before = F.when(is_query, F.col("merged") - F.col("apart") + all_rows).otherwise(F.col("apart") - 1)
+    among_queries = F.col("apart") - len(curves.projections) * row_count
+    before = F.when(is_query, F.col("merged") - among_queries).otherwise(F.col("apart") - 1)
     place = before - F.col("curve") * row_count
     return materialize(apart.select("id", "is_query", "curve", place.alias("place")))
 
@@ -188,7 +188,9 @@ class _WindowSearch(NamedTuple):
         probes = lanes.join(asking.join(queries, "id").withColumn("block", reached), on, "inner")
         probes = probes.withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
         stored = places.where(~F.col("is_query")).drop("is_query").join(rows, "id")
-        blocks = lanes.join(stored.withColumn("block", F.floor(place / self.block_rows)), on, "inner")
+        blocks = lanes.join(
+            stored.withColumn("block", F.floor(place / self.block_rows)), on, "inner"
+        )
         blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
         def by_task(side: DataFrame) -> GroupedData:
@@ -218,7 +220,8 @@ def _best_within(
     for start in range(0, len(queries.ids), _TILE):
         ids, matrix, limits = (part[start : start + _TILE] for part in (*queries, bounds))
         span = np.arange(limits.min(), limits.max())
-        is_open = (span >= limits[:, :1]) & (span < limits[:, 1:]) & (rows.ids[span] != ids[:, None])
+        is_open = (span >= limits[:, :1]) & (span < limits[:, 1:])
+        is_open &= rows.ids[span] != ids[:, None]
         rough = np.where(is_open, matrix @ rows.matrix[limits.min() : limits.max()].T, -np.inf)
         kth = np.partition(rough, -min(k, len(span)), axis=1)[:, -min(k, len(span))]
         floor = kth - slack * np.linalg.norm(matrix, axis=1)

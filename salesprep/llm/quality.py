@@ -138,7 +138,9 @@ def _repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     window_hashes = let(
         F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW))),
+        lambda hashes: F.transform(
+            starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW))
+        ),
     )
 
     def count(hashes: Column) -> Column:
@@ -166,7 +168,7 @@ def _repeated_starts(words: Column, hashes: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    """Each window adds its words up to the start of the next. ``least`` skips the last one's null."""
+    """Each window adds its words up to the start of the next, and the last one all of them."""
     added = F.transform(
         starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))
     )

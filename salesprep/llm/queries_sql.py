@@ -10,11 +10,13 @@ WITH RECURSIVE
 worded AS (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, {_WORD}) AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+        array_to_string(words[i:i + 3], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 3, 1))
     ]) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT a.doc_id, b.doc_id AS other, count(*) AS n
     FROM shingles AS a JOIN shingles AS b USING (shingle) GROUP BY ALL),
@@ -39,7 +41,8 @@ WITH split AS (
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(generate_series(1, len(words) - 7)) AS first_word, unnest([
-        array_to_string(words[i:i + 7], ' ') FOR i IN generate_series(1, len(words) - 7)]) AS content
+        array_to_string(words[i:i + 7], ' ') FOR i IN generate_series(1, len(words) - 7)
+    ]) AS content
     FROM split),
 repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
 covered AS (

@@ -56,7 +56,9 @@ def pack_shards(
     rows, totals = materialize_with_totals(df, rows=F.count("*"), size=F.zeroifnull(F.sum(size)))
 
     shards = shard_count or max(1, math.ceil(totals["size"] / capacity))
-    fineness = np.clip(_PARCELS_IN_ALL // shards, _FEWEST_PARCELS_PER_SHARD, _MOST_PARCELS_PER_SHARD)
+    fineness = np.clip(
+        _PARCELS_IN_ALL // shards, _FEWEST_PARCELS_PER_SHARD, _MOST_PARCELS_PER_SHARD
+    )
     parcel_size = (capacity or totals["size"] // shards) // int(fineness)
     # As a struct, a null group matches itself in the join below.
     group = F.struct(F.col(group_column).alias("value"))

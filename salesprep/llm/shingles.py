@@ -86,7 +86,7 @@ def map_shingle_sets(
             sizes = np.fromiter(map(len, sets), np.int32)
             yield _pack(docs, buckets, docs=docs, counts=sizes)
             owners, shingles = np.repeat(docs, sizes), np.concatenate(sets)
-            # A hot shingle would swamp its bucket. It needs no counting, so it is dealt by document.
+            # A hot shingle would swamp its bucket. It needs no count, so it is dealt by document.
             keys = np.where(_is_in(shingles, hot.value), owners, shingles)
             yield _pack(keys, buckets, docs=owners, shingles=shingles)
 

@@ -61,8 +61,8 @@ class PrefixScheme:
         """Into how many parts each frequent class is cut for sets of at least this size.
 
         Tokens combine only within a part, so that signatures grow with the prefix and not with a
-        power of it. But each part leaves k - 1 tokens covering nothing. A tiny set or a low threshold
-        cannot spare them. There are no parts then, and all tokens are signatures on their own.
+        power of it. But each part leaves k - 1 tokens covering nothing. A tiny set or a low
+        threshold cannot spare them. There are no parts then, and every token is a signature.
         """
         parts = math.ceil((1 - self.threshold) * size / 2) | 1
         idle = parts * sum(range(len(self.class_limits) + 1))

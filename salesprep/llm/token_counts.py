@@ -168,4 +168,6 @@ def _in_order(
 def _matches(texts: pa.Array, pattern: str) -> pa.ListArray:
     find = regex.compile(pattern).finditer
     spans = [[(m.lastgroup, *m.span()) for m in find(text)] for text in texts.to_pylist()]
-    return pa.array(spans, pa.list_(pa.struct({"name": "string", "start": "int64", "end": "int64"})))
+    return pa.array(
+        spans, pa.list_(pa.struct({"name": "string", "start": "int64", "end": "int64"}))
+    )

@@ -140,7 +140,9 @@ def train_toxicity_model(
         offsets = arrays.offsets_of(bags.lengths)
         return [pa.ListArray.from_arrays(offsets, values) for values in (bags.rows, bags.shares)]
 
-    bagged = annotate(sample, subwords, bag_columns, "rows array<long>, shares array<double>", "text")
+    bagged = annotate(
+        sample, subwords, bag_columns, "rows array<long>, shares array<double>", "text"
+    )
     table = bagged.withColumn("text", F.xxhash64("text")).toArrow()
     table = table.sort_by([("text", "ascending"), ("label", "ascending")])
     bags = _Bags(
@@ -148,7 +150,9 @@ def train_toxicity_model(
         pc.list_value_length(table["rows"]).to_numpy(),
     )
     is_toxic = table["label"].to_numpy()
-    return ToxicityModel(subwords, *_fit(bags, is_toxic, len(subwords.hashes) + 1, dimensions, seed))
+    return ToxicityModel(
+        subwords, *_fit(bags, is_toxic, len(subwords.hashes) + 1, dimensions, seed)
+    )
 
 
 def score_toxicity(

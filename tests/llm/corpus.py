@@ -80,7 +80,9 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> Path:
 def write_odd_corpus(folder: Path) -> Path:
     rng = random.Random(1)
     texts = ODD_TEXTS + [prose(rng, 40) for _ in range(12)] * 2
-    vectors = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, 2.0], [1.0, 2.0], [3.0]]
+    vectors = [
+        None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, 2.0], [1.0, 2.0], [3.0]
+    ]
     return write_corpus(
         folder,
         documents=[
@@ -89,5 +91,7 @@ def write_odd_corpus(folder: Path) -> Path:
         ],
         labels=[(number, *rng.choices([0, 1, 1, None], k=2)) for number in range(-5, 12)],
         embeddings=[(20 * number, vector) for number, vector in enumerate(vectors)],
-        pages=[(number, rng.choice([None, "", "http://a/"]), text) for number, text in enumerate(texts)],
+        pages=[
+            (number, rng.choice([None, "", "http://a/"]), text) for number, text in enumerate(texts)
+        ],
     )

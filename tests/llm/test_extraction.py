@@ -48,7 +48,9 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("unit", ["<div class=a>x", "<a b='", "<!--", "<", "<b><p></i>", "<li><ul>"])
+@pytest.mark.parametrize(
+    "unit", ["<div class=a>x", "<a b='", "<!--", "<", "<b><p></i>", "<li><ul>"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     def seconds(repeats):
         start = time.process_time()
@@ -74,7 +76,9 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer(spark, any_size):
 
 def test_nulls_repeats_long_pages_and_clashing_names(spark):
     long = "<article><p>" + VERY_LONG_TEXT.replace("\n", "<p>")
-    content = [(0, None, "<p>a"), (0, None, "<p>a"), (1, "x", None), (2, "//h", ""), (3, "//h", long)]
+    content = [
+        (0, None, "<p>a"), (0, None, "<p>a"), (1, "x", None), (2, "//h", ""), (3, "//h", long)
+    ]
     table = inline_table(spark, content, "page_id long, url string, html string")
 
     rows = by_id(extract_main_text(with_clashes(table, "host", "paths", "text")), "page_id")
@@ -86,7 +90,9 @@ def test_nulls_repeats_long_pages_and_clashing_names(spark):
 def test_the_query_gives_the_blocks_of_each_article_element(spark, sample):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page["html"])[0])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         return page["page_id"], page["url"], text, len(text)
 
     found = queries.extract_articles(spark, str(sample)).drop("content_path")

@@ -58,11 +58,14 @@ def test_hashed_sets_overlap_as_the_shingles_do(width):
     texts = [text or "" for text in ODD_TEXTS] + drifting_families(0, 3) + ["É a", "é A", "a b c d"]
     hashed = [set(hashes) for hashes in shingle_sets(pa.array(texts), width)]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    expected = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == expected
 
 
 @pytest.mark.parametrize("class_limits", [(), (2,), (1, 3), (3, 8, 20)])
-@pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 4), Fraction(4, 5), Fraction(17, 20), Fraction(1)]
+)
 def test_similar_sets_share_a_signature_of_enough_reach(threshold, class_limits):
     sets = [set(s.tolist()) for s in shingle_sets(pa.array(drifting_families(1, 20)), 2)]
     frequency, signed = Counter(token for tokens in sets for token in tokens), []
@@ -84,7 +87,9 @@ def test_links_and_components_are_those_of_brute_force(spark, any_size):
     index = ShingleIndex.build(docs, shingle_words=3, class_limits=(4, 15), holders_per_block=5)
 
     assert by_id(index.components()) == components_by_brute_force(texts, 3, Fraction(4, 5))
-    sets = [shingles_of(text, 3) if texts.index(text) == n else set() for n, text in enumerate(texts)]
+    sets = [
+        shingles_of(text, 3) if texts.index(text) == n else set() for n, text in enumerate(texts)
+    ]
     expected = links_by_brute_force(sets, Fraction(4, 5))
     assert sorted(index.links().drop("jaccard").collect()) == sorted(
         (a, b, len(sets[a] & sets[b])) for a, b in expected
@@ -121,8 +126,12 @@ def test_odd_and_very_long_texts_and_a_similarity_of_exactly_the_threshold(spark
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    content = [(5, "a b"), (3, "A B"), (3, "A B"), (4, "x"), (4, "y"), (None, "z"), (6, None), (7, None)]
-    docs = with_clashes(inline_table(spark, content, "doc_id long, text string"), "doc", "dropped", "row")
+    content = [
+        (5, "a b"), (3, "A B"), (3, "A B"), (4, "x"), (4, "y"), (None, "z"), (6, None), (7, None)
+    ]
+    docs = with_clashes(
+        inline_table(spark, content, "doc_id long, text string"), "doc", "dropped", "row"
+    )
 
     kept = drop_near_duplicates(docs)
 

@@ -60,7 +60,9 @@ def test_the_model_follows_the_definition_and_sums_to_one():
 def test_no_ngram_reaches_from_one_text_into_the_next():
     ngrams, occurrences, lengths = language_id._ngrams(pa.array(["Ab,  c", "", "1", "d"]), 3)
     read = ["".join(map(chr, ngram)) for ngram in ngrams[occurrences]]
-    assert (read, list(lengths)) == (["  a", " ab", "ab ", "b c", " c ", "  d", " d "], [5, 0, 0, 2])
+    assert (read, list(lengths)) == (
+        ["  a", " ab", "ab ", "b c", " c ", "  d", " d "], [5, 0, 0, 2]
+    )
 
 
 def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, identifier):
@@ -91,7 +93,9 @@ def test_texts_without_a_letter_are_undetermined_and_long_ones_read_whole(spark,
 
 
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
-    twins = inline_table(spark, [("same words", "zz"), ("same words", "aa")], "text string, lang string")
+    twins = inline_table(
+        spark, [("same words", "zz"), ("same words", "aa")], "text string, lang string"
+    )
     for training, expected in ((twins, ("aa", 0.5)), (twins.limit(0), ("und", 0))):
         row = identify_languages(twins, train_language_identifier(training)).first()
         assert (row.language, row.confidence) == expected

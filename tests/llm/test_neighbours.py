@@ -70,7 +70,9 @@ def test_copies_of_one_vector_are_split_over_blocks_and_tie_by_id(spark, as_if_h
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     content = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
-    table = with_clashes(vectors_table(spark, content + list(enumerate(unusable, 4))), "id", "vector")
+    table = with_clashes(
+        vectors_table(spark, content + list(enumerate(unusable, 4))), "id", "vector"
+    )
 
     assert sorted(nearest_neighbours(table, table, 5).collect()) == [
         (1, 1, 2, 3.0),

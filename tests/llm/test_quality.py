@@ -38,7 +38,9 @@ def test_statistics_agree_with_counting_by_hand(spark):
     texts = [*ODD_TEXTS, f"{VERY_LONG_TEXT} {VERY_LONG_TEXT[:500]}", "a " * 8, "a " * 9]
     texts += [" ".join(rng.choices(["a", "b", "b\n"], k=length)) for length in range(80)]
 
-    judged = judge_quality(with_clashes(texts_table(spark, texts), "kept", "n_words"), DecisionList())
+    judged = judge_quality(
+        with_clashes(texts_table(spark, texts), "kept", "n_words"), DecisionList()
+    )
 
     for text, row in zip(texts, by_id(judged), strict=True):
         assert tuple(row[name] for name in STATISTICS) == statistics_of(text or "")
@@ -50,8 +52,9 @@ def test_covering_finds_two_conjunctions_and_prunes_the_noise():
     random = np.random.default_rng(0)
     examples = dict(zip("abcd", random.uniform(size=(4, 4000))))
     wanted = (examples["a"] > 0.8) | ((examples["b"] <= 0.3) & (examples["c"] > 0.6))
+    noise = random.random(4000) < 0.02
 
-    first, second, *rest = learn_decision_list(examples, wanted ^ (random.random(4000) < 0.02)).rules
+    first, second, *rest = learn_decision_list(examples, wanted ^ noise).rules
 
     def rounded(rule):
         return {(name, above, round(threshold, 1)) for name, above, threshold in rule}
@@ -67,10 +70,13 @@ def test_nothing_is_learned_from_one_label_or_from_ties():
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    symbols, short = Condition("symbols_per_word", True, 0.5), Condition("mean_word_length", False, 3)
+    symbols = Condition("symbols_per_word", True, 0.5)
+    short = Condition("mean_word_length", False, 3)
     texts = [" ".join(f"{prefix}{n}" for n in range(30)) for prefix in ("#", "", "word")] + ["#"]
 
-    rows = by_id(judge_quality(texts_table(spark, texts), DecisionList(((symbols, short), (short,)))))
+    rows = by_id(
+        judge_quality(texts_table(spark, texts), DecisionList(((symbols, short), (short,))))
+    )
 
     assert [(row.rule, row.kept) for row in rows] == [
         ("symbols_per_word > 0.5 and mean_word_length <= 3", False),
@@ -100,7 +106,9 @@ def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, sample):
 
     assert not any(row.kept and row.base_failed for row in rows)
     kept = {
-        label: np.mean([r.kept for r in rows if not r.base_failed and is_good.get(r.doc_id) == label])
+        label: np.mean(
+            [r.kept for r in rows if not r.base_failed and is_good.get(r.doc_id) == label]
+        )
         for label in (0, 1)
     }
     assert kept[0] < 0.1 and kept[1] > 0.99

@@ -43,7 +43,9 @@ def results(request, spark, folders):
         result = getattr(queries, name)(spark.newSession(), str(folders[tables]))
         return result.dtypes, result.collect()
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (
+        item.callspec.params for item in request.session.items if item.module is request.module
+    )
     cases = dict.fromkeys((params["name"], params["tables"]) for params in selected)
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
@@ -59,7 +61,8 @@ def test_query_copes(name, tables, folders, results):
     if name == "search_embeddings":
         assert len(rows) == (6 if tables == "odd" else 0)
     else:
-        assert len({row[0] for row in rows}) == len(rows) == len(read_rows(folders[tables], "pages"))
+        given = read_rows(folders[tables], "pages" if name == "extract_articles" else "documents")
+        assert len({row[0] for row in rows}) == len(rows) == len(given)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])

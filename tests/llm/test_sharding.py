@@ -100,6 +100,8 @@ def test_the_query_fills_sixteen_near_equal_shards(spark, sample):
 
     rows = by_id(queries.shard_documents(spark, str(sample)))
 
-    assert [row[:3] for row in rows] == sorted((n, len(t) + 1, zlib.crc32(t)) for n, t in texts.items())
+    assert [row[:3] for row in rows] == sorted(
+        (n, len(t) + 1, zlib.crc32(t)) for n, t in texts.items()
+    )
     loads = loads_of(rows, lambda row: texts[row.doc_id])
     assert len(loads) == 16 and loads[-1] < 1.005 * loads[0]

@@ -60,7 +60,9 @@ def test_spans_are_ordered_cut_to_the_text_and_made_disjoint(spark, vocabulary):
 
 
 def test_fields_are_encoded_as_one_text(spark, vocabulary):
-    docs = inline_table(spark, [("in", None, "formation")], "title string, lead string, body string")
+    docs = inline_table(
+        spark, [("in", None, "formation")], "title string, lead string, body string"
+    )
 
     row = count_field_tokens(docs, vocabulary, docs.columns, separator="").first()
 

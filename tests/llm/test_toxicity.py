@@ -70,7 +70,9 @@ def test_training_on_one_label_or_none(spark, labels, score):
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     texts, labels = labelled_texts(90)
     documents = [(number, text, None, None, None) for number, text in enumerate(texts)]
-    first = corpus.write_corpus(tmp_path / "a", documents=documents, labels=[(n, 1, y) for n, y in labels])
+    first = corpus.write_corpus(
+        tmp_path / "a", documents=documents, labels=[(n, 1, y) for n, y in labels]
+    )
     rows = by_id(queries.predict_toxicity(spark, str(first)))
 
     flipped = [(n, 1, y ^ row.held_out) for (n, y), row in zip(labels, rows)]
