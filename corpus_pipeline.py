@@ -52,7 +52,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and say whether its ids decode to its text. A null text has no tokens."""
     encoded = encode_texts(docs, Vocabulary.load(), ("n_tokens", "token_ids", "decoded"))
     is_intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "n_tokens", "token_ids", is_intact.alias("round_trip"))
+    return encoded.select(
+        "doc_id", "source", "n_tokens", "token_ids", is_intact.alias("round_trip")
+    )
 
 
 STAGES = [
