@@ -10,26 +10,22 @@ The rows are read once. From then on only the counts of their different *pattern
 """
 
 import math
-import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.joins import Lookup
-from salesprep.sources.scratch import checkpoint, checkpoint_with_totals
+from salesprep.shipping import ship_library
+from salesprep.sources.scratch import materialize, materialize_with_totals
 
 # Iteration ends once no estimate moves by more than this fraction of itself.
 _BLOCK_TOLERANCE = 1e-13
 _OVERALL_TOLERANCE = 1e-9
 _MAX_ITERATIONS = 100_000
 
-# Tasks carry the solver with them, so this package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def allocate_rows(df: DataFrame, patterns_per_block: int = 100_000) -> DataFrame:
     """One row per cell with its ``observed`` and ``estimated`` number of rows.
@@ -48,18 +44,13 @@ def allocate_rows(df: DataFrame, patterns_per_block: int = 100_000) -> DataFrame
         lambda rows: rows.select(F.struct(*labels).alias("_view"), "pattern", "rows")
     )
 
-    def links_of(linked: DataFrame, *kept: str) -> DataFrame:
-        seen_as = linked.select("cell", *kept, F.explode(_views(labels)).alias("view"))
-        return by_view.join(seen_as, {"_view": F.col("view")}, "inner").drop("view")
-
-    blocks = math.ceil(patterns.row_count / patterns_per_block)
-    if blocks > 1:
-        # The checkpoint fixes the ranges, so that all links of a cell land in the same block.
-        ranged = cells.repartitionByRange(blocks, *labels)
-        placed = checkpoint(ranged.withColumn("block", F.spark_partition_id()))
-        estimates = _settle_blocks(links_of(placed, "block"))
-    else:
-        estimates = _settle_only_block(links_of(cells))
+    # Storing the cells fixes the ranges, so that all links of a cell land in the same block.
+    blocks = max(1, math.ceil(patterns.row_count / patterns_per_block))
+    ranged = cells.repartitionByRange(blocks, *labels)
+    placed = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    seen_as = placed.select("cell", "block", F.explode(_views(labels)).alias("view"))
+    links = by_view.join(seen_as, {"_view": F.col("view")}, "inner").drop("view")
+    estimates = _settle_blocks(links)
     return cells.join(estimates, "cell").select(*labels, "observed", "estimated")
 
 
@@ -69,16 +60,6 @@ def _views(labels: list[str]) -> Column:
     return F.array(*(F.struct(*view) for view in product(*choices)))
 
 
-def _settle_only_block(links: DataFrame) -> DataFrame:
-    """With a single block, of a counted size, there is nothing to distribute."""
-    table = links.toArrow()
-    cell, pattern, rows = (table[name].to_numpy() for name in ("cell", "pattern", "rows"))
-    _, place, fan_out = np.unique(pattern, return_inverse=True, return_counts=True)
-    estimated, is_own = _settle(cell, pattern, rows / fan_out[place]), cell == pattern
-    settled = pa.table({"cell": cell[is_own], "estimated": estimated[is_own]})
-    return links.sparkSession.createDataFrame(settled)
-
-
 def _settle_blocks(links: DataFrame) -> DataFrame:
     """Divide each pattern's rows among the blocks by their estimates, settle each block, repeat.
 
@@ -91,7 +72,8 @@ def _settle_blocks(links: DataFrame) -> DataFrame:
         return block.append_column("estimated", [_settle(*columns)])
 
     estimated = F.col("estimated")
-    state = checkpoint(links.withColumn("estimated", F.lit(1.0)))
+    ship_library(links.sparkSession)
+    state = materialize(links.withColumn("estimated", F.lit(1.0)))
     for _ in range(_MAX_ITERATIONS):
         masses = Lookup.measure(
             state.groupBy(F.col("pattern").alias("_pattern")).agg(F.sum(estimated).alias("mass"))
@@ -102,7 +84,7 @@ def _settle_blocks(links: DataFrame) -> DataFrame:
             (F.col("rows") * estimated / F.col("mass")).alias("share"),
         )
         schema = shared.withColumn("estimated", F.col("share")).schema
-        state, progress = checkpoint_with_totals(
+        state, progress = materialize_with_totals(
             shared.groupBy("block").applyInArrow(settle, schema),
             change=F.max(F.abs(estimated / F.col("previous") - 1)),
         )

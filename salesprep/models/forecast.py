@@ -4,6 +4,10 @@ The weekly rhythm is learnt from all items together, since most sell too little
 their own. Both parts are medians, so a festival or a closed day does not move the forecast.
 """
 
+import logging
+from bisect import bisect_right
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +25,49 @@ _RHYTHM_DAYS = 26 * 7
 _SHARE_DAYS = 4 * 7
 _BASELINE_DAYS = 8 * 7
 
+_EPOCH = date(1970, 1, 1)
+
+logger = logging.getLogger(__name__)
+
+
+def last_trading_day(sales: DataFrame) -> date | None:
+    """The latest date of a sale, passing over stray ones such as a mistyped year.
 
-def forecast_revenue(sales: DataFrame, horizon: int = 28, held_out_days: int = 0) -> DataFrame:
+    A date is stray if the four weeks up to it have sales on fewer than half as many days as the
+    busiest four weeks. The calendar bounds what is collected.
+    """
+    dated = exclude_placeholders(sales, ["item"], ["transaction_date"])
+    found = dated.select(F.unix_date("transaction_date")).distinct().collect()
+    days = sorted(day for (day,) in found)
+    active = {day: upto - bisect_right(days, day - _SHARE_DAYS) for upto, day in enumerate(days, 1)}
+    busiest = max(active.values(), default=0)
+    regular = [day for day in days if 2 * active[day] >= busiest]
+    if stray := [day for day in days if day > regular[-1]]:
+        logger.warning("passed over %d stray dates after the last trading day", len(stray))
+    return _EPOCH + timedelta(days=regular[-1]) if days else None
+
+
+def forecast_revenue(
+    sales: DataFrame, horizon: int = 28, held_out_days: int = 0, as_of: date | None = None
+) -> DataFrame:
     """Forecast ``horizon`` days for every known item that has been sold before they begin.
 
-    The forecast begins after the latest sale, or ``held_out_days`` earlier, and learns nothing
-    from those days. ``actual_revenue`` is zero on a day without revenue and null in the future.
-    ``baseline_revenue`` is the item's median on the same weekday of the eight weeks before.
+    The forecast begins after ``as_of``, by default the latest date, or ``held_out_days``
+    earlier, and learns nothing from those days or later ones. A warning is logged if the weeks
+    before it have hardly any sales. ``actual_revenue`` is zero on a day without revenue and null in
+    the future. ``baseline_revenue`` is the item's median on the weekday in the eight weeks before.
     """
     facts = exclude_placeholders(reports.sales_facts(sales), ["item"], ["transaction_date"])
-    daily, span = checkpoint_with_totals(
+    daily, seen = checkpoint_with_totals(
         reports.totals(facts, ["item", "transaction_date"], "revenue"),
-        last_day=F.max(F.unix_date("transaction_date")),
+        days=F.collect_set(F.unix_date("transaction_date")),
     )
-    last_day = F.date_from_unix_date(F.lit(span["last_day"]))
+    last = (as_of - _EPOCH).days if as_of else max(seen["days"], default=0)
+    recent = sum(0 <= last - held_out_days - day < _SHARE_DAYS for day in seen["days"])
+    if 4 * recent < _SHARE_DAYS:
+        logger.warning("only %d of the %d days before the forecast have sales", recent, _SHARE_DAYS)
+
+    last_day = F.date_from_unix_date(F.lit(last))
     start = F.date_add(last_day, 1 - held_out_days)
     day, revenue, usual = F.col("transaction_date"), F.col("revenue"), F.col("usual_revenue")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesprep.functions.labels import if_known
 from salesprep.models import missing_labels
 from salesprep.models.allocation import allocate_rows
-from salesprep.models.forecast import backtest_forecast, forecast_revenue
+from salesprep.models.forecast import backtest_forecast, forecast_revenue, last_trading_day
 from salesprep.operators import sketches
 from salesprep.operators.cleaning import parse_sales
 from salesprep.operators.filters import exclude_placeholders, filter_computed
@@ -81,8 +81,9 @@ def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_coming_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each item's daily revenue for the four weeks after the latest sale."""
-    forecasts = forecast_revenue(read_table(spark, data_dir, "till_ledger"))
+    """Forecast each item's daily revenue for the four weeks after the last trading day."""
+    ledger = read_table(spark, data_dir, "till_ledger")
+    forecasts = forecast_revenue(ledger, as_of=last_trading_day(ledger))
     return forecasts.select("item", "transaction_date", "forecast_revenue")
 
 

@@ -5,13 +5,15 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pytest import MonkeyPatch
 
 from salesprep.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from salesprep.sources.tables import TABLE_SCHEMAS, table_path
@@ -95,6 +97,33 @@ def rows_scanned(df: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_read_by(spark: SparkSession, job_group: str) -> int:
+    """How many rows all jobs of a group, such as one run of a stream, have read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark expects the rows to have."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def record_estimates(monkeypatch: MonkeyPatch, module: ModuleType) -> list[int]:
+    """A list that gets the estimated size of the state that each pass of a module's loop stores."""
+    estimates, store = [], module.materialize_with_totals
+
+    def recording(df: DataFrame, **totals: object) -> tuple[DataFrame, dict]:
+        stored, found = store(df, **totals)
+        estimates.append(estimated_bytes(stored))
+        return stored, found
+
+    monkeypatch.setattr(module, "materialize_with_totals", recording)
+    return estimates
+
+
 class Stopped(Exception):
     """Stands in for a crash at a chosen point of a job."""
 

@@ -11,16 +11,17 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from salesprep.models import missing_labels, naive_bayes
+from salesprep.functions.labels import if_known
+from salesprep.models import allocation, missing_labels, naive_bayes
 from salesprep.models.allocation import allocate_rows
 from salesprep.models.forecast import REVENUE_FORECAST, backtest_forecast, forecast_revenue
 from salesprep.operators import sketches
 from salesprep.queries import estimates
 from salesprep.queries import shared_sql as sql
-from salesprep.schema import SALES_SCHEMA
+from salesprep.schema import LABEL_COLUMNS, SALES_SCHEMA
 from salesprep.sources.inline import inline_table
 from salesprep.sources.tables import read_table
-from tests.support import bag, duckdb_over, rows, sale, write_parquet
+from tests.support import bag, duckdb_over, record_estimates, rows, sale, write_parquet
 
 MISSING_LABELS = (None, "Unknown", "Unspecified")
 
@@ -121,6 +122,44 @@ def test_allocation_in_blocks_reaches_the_same_fixed_point(spark):
     assert in_blocks == pytest.approx(whole, rel=1e-7)
 
 
+def test_a_real_ledger_settles_in_four_blocks_with_a_steady_state(spark, data_root, monkeypatch):
+    ledger = read_table(spark, str(data_root / "sf0.1"), "till_ledger")
+    labels = ledger.select(*(if_known(F.col(name)).alias(name) for name in LABEL_COLUMNS))
+    whole = {row[:3]: row[4] for row in rows(allocate_rows(labels))}
+    sizes = record_estimates(monkeypatch, allocation)
+
+    in_blocks = rows(allocate_rows(labels, labels.distinct().count() // 4 + 1))
+
+    assert {row[:3]: row[4] for row in in_blocks} == pytest.approx(whole, rel=1e-7)
+    assert len(sizes) > 5 and max(sizes) < 2 * min(sizes)
+
+
+def test_the_coming_weeks_follow_the_last_trading_day_despite_a_mistyped_year(
+    spark, tmp_path, caplog
+):
+    def revenue(item, day):
+        return {"Tea": 10, "Cake": 30}[item] * (2 if day.weekday() == 5 else 1)
+
+    days = [date(2023, 1, 1) + timedelta(days=step) for step in range(128)]
+    sales = [
+        sale(
+            f"{item}{day}", item=item, total_spent=Decimal(revenue(item, day)), transaction_date=day
+        )
+        for item in ("Tea", "Cake")
+        for day in days[:100]
+    ]
+    sales.append(sale("typo", item="Pie", transaction_date=date(2032, 1, 2)))
+    write_parquet(tmp_path / "till_ledger.parquet", sales, SALES_SCHEMA)
+
+    forecasts = rows(estimates.forecast_coming_weeks(spark, str(tmp_path)))
+
+    expected = {(item, day): revenue(item, day) for item in ("Tea", "Cake") for day in days[100:]}
+    assert {row[:2]: row[2] for row in forecasts} == pytest.approx(expected)
+    assert "1 stray dates" in caplog.text and "only" not in caplog.text
+    forecast_revenue(read_table(spark, str(tmp_path), "till_ledger"))
+    assert "only 1 of the 28 days" in caplog.text
+
+
 def test_naive_bayes_adds_up_evidence_and_ignores_what_it_has_not_seen(spark):
     schema = "shop string, hint string, yes boolean"
     examples = inline_table(spark, [("s", "up", True), ("s", "down", False)] * 20, schema)

@@ -6,12 +6,12 @@ from itertools import combinations
 
 import pytest
 
-from salesprep.operators import spelling
+from salesprep.operators import components, spelling
 from salesprep.operators.clustering import cluster_spellings
 from salesprep.operators.components import connected_components
 from salesprep.queries.cleaning import cluster_item_spellings
 from salesprep.sources.inline import inline_table
-from tests.support import bag, duckdb_over, rows
+from tests.support import bag, duckdb_over, record_estimates, rows
 
 
 def edit_distance(first, second):
@@ -126,3 +126,23 @@ def test_a_long_shuffled_chain_and_a_hub_are_each_one_component(spark):
     roots = dict(rows(connected_components(links)))
 
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys(range(401, 600), 400)
+
+
+def test_a_chain_across_many_tasks_collapses_with_a_steady_state(spark, monkeypatch):
+    chain = random.Random(5).sample(range(20_000), 20_000)
+    links = inline_table(spark, zip(chain, chain[1:]), "a long, b long")
+    sizes = record_estimates(monkeypatch, components)
+
+    roots = dict(rows(connected_components(links, edges_per_task=2000)))
+
+    assert roots == dict.fromkeys(range(1, 20_000), 0)
+    assert 5 < len(sizes) < 20 and max(sizes) < 2 * sizes[0]
+
+
+def test_twenty_thousand_spellings_that_each_resemble_the_next_are_one_cluster(spark):
+    letters = [chr(0x4E00 + number) for number in random.Random(6).sample(range(10_001), 10_001)]
+    chain = [(letters[step // 2] + letters[(step + 1) // 2],) for step in range(20_000)]
+
+    clusters = cluster_spellings(inline_table(spark, chain, "name string"), "name")
+
+    assert rows(clusters.select("canonical", "cluster_size").distinct()) == [(*min(chain), 20_000)]
