@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.duplicates import keep_first
+from salesprep.operators.joins import delete_by_keys, key_list, select_by_keys
 from salesprep.sources.store import Snapshot, Update
 
 
@@ -35,9 +36,21 @@ class KeyedTable:
         return keep_first(rows, self.keys, self.newest_first())
 
     def read(self, tables: Snapshot) -> DataFrame:
-        """The current row of every key."""
-        rows = tables.read(self.stored_as)
-        return rows if len(tables.folders(self.stored_as)) <= 1 else self.latest(rows)
+        """The current row of every key.
+
+        The oldest folder holds most rows and no key twice. Only those of its rows that a later
+        folder touches are shuffled.
+        """
+        rows, folders = tables.read(self.stored_as), tables.folders(self.stored_as)
+        if len(folders) <= 1:
+            return rows
+        reader, key = rows.sparkSession.read.schema(rows.schema), F.struct(*self.keys)
+        base, tail = (
+            reader.parquet(*at).withColumn("_key", key) for at in (folders[:1], folders[1:])
+        )
+        touched = key_list(tail, "_key")
+        contested = self.latest(select_by_keys(base, touched, "_key").union(tail))
+        return delete_by_keys(base, touched, "_key").union(contested).drop("_key")
 
     def merge(self, update: Update, rows: DataFrame) -> int:
         """Merge rows that are unique by key. One older than the stored row has no effect."""

@@ -12,22 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from salesprep.operators.cleaning import clean_sales
 from salesprep.operators.columns import trim_columns
 from salesprep.operators.filters import any_missing
-from salesprep.operators.joins import Lookup, keys_present_in, mark_by_keys, select_by_keys
-from salesprep.plans.deliveries import VERSION_COLUMNS
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, ORDER_COLUMNS, REVENUE, VALUE_COLUMNS
 from salesprep.session import session_defaults
 from salesprep.sources.keyed import KeyedTable
-from salesprep.sources.scratch import checkpoint
 from salesprep.sources.store import TableStore, Update
 from salesprep.streaming.runner import CATCH_UP, start_stream
+from salesprep.streaming.versions import version_changes
 
 DAILY_REVENUE = "daily_revenue"
 HOURLY_QUALITY = "hourly_quality"
-COUNTED_SALES = KeyedTable("counted_sales", keys=(KEY,), version=VERSION_COLUMNS)
 DUPLICATE_ALERTS = KeyedTable("duplicate_alerts", keys=(KEY,), version=("deliveries",))
 
-_ARRIVED = "arrived"
+_BOOKED_IDS = "booked_ids"
 
 # State that has an entry per id must be able to outgrow the executors' memory.
 _STATE_ON_DISK = {
@@ -47,36 +44,33 @@ def track_daily_revenue(
 ) -> StreamingQuery:
     """Keep orders and revenue per date in ``daily_revenue``, each sale in its latest version.
 
-    ``counted_sales`` remembers what every sale adds to which day. A batch withdraws what its ids
-    added before and adds what they stand for now, so the figures are never rebuilt from history.
+    Spark's state remembers what every sale adds to which day, and passes on what a batch withdraws
+    and adds. So a batch costs the same however long the history is.
     """
-    sales = clean_sales(feed.where(F.trim(KEY) != ""), rules).select(
-        KEY, *VERSION_COLUMNS, "transaction_date", "total_spent"
+    sales = clean_sales(feed.where(F.trim(KEY) != ""), rules)
+    sent = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "sent_at")
+    changes = version_changes(
+        sales.withColumn("day", F.unix_date("transaction_date")),
+        KEY,
+        version=[sent, F.col("delivery_id")],
+        values=["day", "total_spent"],
     )
 
     def adjust(update: Update, batch: DataFrame) -> None:
-        update.replace(_ARRIVED, COUNTED_SALES.latest(batch))
-        arrived = update.read(_ARRIVED)
+        entries = _entries(batch)
         if DAILY_REVENUE in update:
-            ids = Lookup.measure_stored(arrived.select(KEY))
-            history = select_by_keys(update.read(COUNTED_SALES.stored_as), ids, KEY)
-            withdrawn = checkpoint(COUNTED_SALES.latest(history))
-            standing = COUNTED_SALES.latest(withdrawn.unionByName(arrived))
-            entries = _entries(standing, +1).union(_entries(withdrawn, -1))
             entries = entries.unionByName(update.read(DAILY_REVENUE))
-        else:
-            entries = _entries(arrived, +1)
         update.replace(DAILY_REVENUE, _add_up(entries))
-        update.move_rows(_ARRIVED, COUNTED_SALES.stored_as)
-        COUNTED_SALES.compact(update)
 
-    return start_stream(sales, store, DAILY_REVENUE, adjust, trigger)
+    with session_defaults(feed.sparkSession, _STATE_ON_DISK):
+        return start_stream(changes, store, DAILY_REVENUE, adjust, trigger, "update")
 
 
-def _entries(sales: DataFrame, sign: int) -> DataFrame:
-    return sales.dropna(subset="transaction_date").select(
-        "transaction_date",
-        F.lit(sign).alias("orders"),
+def _entries(changes: DataFrame) -> DataFrame:
+    sign = F.col("sign")
+    return changes.dropna(subset="day").select(
+        F.date_from_unix_date("day").alias("transaction_date"),
+        sign.alias("orders"),
         F.when(F.isnotnull("total_spent"), sign).otherwise(0).alias("orders_with_total"),
         (F.col("total_spent") * sign).alias("revenue"),
     )
@@ -128,28 +122,28 @@ def alert_on_duplicates(
 ) -> StreamingQuery:
     """Keep an alert in ``DUPLICATE_ALERTS`` for each id that came twice or is in the ledger.
 
-    Spark's state counts the deliveries of every id, and passes on the ids that a batch touched.
+    The ledger is taken as it is when the stream first starts: its ids enter Spark's state once,
+    with the first batch. The state counts the deliveries of every id, and passes on those that a
+    batch touched, so no later batch reads the ledger.
     """
+    with store.update() as update:
+        if _BOOKED_IDS not in update:
+            update.replace(_BOOKED_IDS, ledger.select(KEY))
+    (folder,) = update.folders(_BOOKED_IDS)
+    booked = feed.sparkSession.readStream.schema(update.schema(_BOOKED_IDS)).parquet(folder)
+
+    delivered = trim_columns(feed, [KEY]).where(F.col(KEY) != "").select(KEY, "delivery_id")
     per_id = (
-        trim_columns(feed, [KEY])
-        .where(F.col(KEY) != "")
+        delivered.unionByName(booked, allowMissingColumns=True)
         .groupBy(KEY)
         .agg(
-            F.count("*").alias("deliveries"),
+            F.count("delivery_id").alias("deliveries"),
+            F.bool_or(F.isnull("delivery_id")).alias("in_ledger"),
             F.min("delivery_id").alias("first_delivery_id"),
             F.max("delivery_id").alias("last_delivery_id"),
         )
     )
-
-    def raise_alerts(update: Update, batch: DataFrame) -> None:
-        touched = Lookup.measure(batch)
-        booked = keys_present_in(ledger, touched, KEY)
-        alerts = (
-            mark_by_keys(touched.rows, booked, KEY, "in_ledger")
-            .where((F.col("deliveries") > 1) | F.col("in_ledger"))
-            .select(KEY, "deliveries", "in_ledger", "first_delivery_id", "last_delivery_id")
-        )
-        DUPLICATE_ALERTS.merge(update, alerts)
-
+    alerts = per_id.where(F.col("deliveries") + F.col("in_ledger").cast("int") > 1)
     with session_defaults(feed.sparkSession, _STATE_ON_DISK):
-        return start_stream(per_id, store, DUPLICATE_ALERTS.name, raise_alerts, trigger, "update")
+        name, merge = DUPLICATE_ALERTS.name, DUPLICATE_ALERTS.merge
+        return start_stream(alerts, store, name, merge, trigger, "update")

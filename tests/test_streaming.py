@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesprep.queries import streams_sql
-from salesprep.schema import FEED_SCHEMA
+from salesprep.schema import FEED_SCHEMA, SALES_SCHEMA
 from salesprep.session import session_settings
 from salesprep.sources import store as store_module
 from salesprep.sources.inline import inline_table
@@ -20,7 +20,17 @@ from salesprep.sources.tables import read_table
 from salesprep.streaming import ingest, monitors
 from salesprep.streaming.runner import read_feed
 from tests.awkward_tables import write_awkward_tables
-from tests.support import AS_IF_HUGE, bag, duckdb_over, raw_sale, rows_scanned, stop, write_parquet
+from tests.support import (
+    AS_IF_HUGE,
+    bag,
+    duckdb_over,
+    raw_sale,
+    rows_read_by,
+    rows_scanned,
+    sale,
+    stop,
+    write_parquet,
+)
 
 STREAMS = [
     (ingest.clean_feed, ingest.CLEAN_DELIVERIES, streams_sql.STREAM_CLEAN_FEED),
@@ -89,6 +99,32 @@ def test_a_shuffled_and_interrupted_stream_ends_like_one_batch(
         assert bag(rejected) == bag(row[:1] for row in deliveries if row[0] not in accepted)
 
 
+@pytest.mark.parametrize("start", [monitors.track_daily_revenue, monitors.alert_on_duplicates])
+def test_a_late_small_batch_reads_neither_the_history_nor_the_ledger(spark, store, tmp_path, start):
+    inbox, booked, noon = tmp_path / "inbox", tmp_path / "ledger.parquet", datetime(2023, 9, 8, 12)
+    write_parquet(booked, [sale(f"booked {number}") for number in range(2000)], SALES_SCHEMA)
+    inputs = {"store": store}
+    if start is monitors.alert_on_duplicates:
+        inputs["ledger"] = spark.read.parquet(str(booked))
+
+    def rows_read_for(name, deliveries):
+        write_parquet(inbox / f"{name}.parquet", deliveries, FEED_SCHEMA)
+        stream = start(feed=read_feed(spark, str(inbox)), **inputs)
+        stream.awaitTermination()
+        return rows_read_by(spark, job_group=str(stream.runId))
+
+    history = [(number, noon, noon, *raw_sale(str(number))) for number in range(2000)]
+    late = [(9000, noon, noon, *raw_sale("7", total_spent="5"))]
+    late.append((9001, noon, noon, *raw_sale("booked 7")))
+
+    assert rows_read_for("history", history) >= 2000 and rows_read_for("late", late) < 10
+    if start is monitors.alert_on_duplicates:
+        alerts = monitors.DUPLICATE_ALERTS.read(store.snapshot())
+        assert bag(alerts) == bag([("7", 2, False, 7, 9000), ("booked 7", 1, True, 9001, 9001)])
+    else:
+        assert store.read(monitors.DAILY_REVENUE).first()[1:] == (2001, 2001, 8005)
+
+
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, store, tmp_path):
     inbox, moved, noon = tmp_path / "inbox", tmp_path / "moved", datetime(2023, 9, 8, 12)
     write_parquet(inbox / "0.parquet", [(0, noon, noon, *raw_sale("a"))], FEED_SCHEMA)
