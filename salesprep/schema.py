@@ -57,5 +57,8 @@ FEED_SCHEMA = _schema(
     delivery_id=LongType(), sent_at=TimestampNTZType(), arrived_at=TimestampNTZType(), **_TEXT_TYPES
 )
 LINE_ARCHIVE_SCHEMA = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
+LATER_ARCHIVE_SCHEMA = _schema(
+    file_name=StringType(), load_no=LongType(), line_no=LongType(), line_text=StringType()
+)
 FLAGS_SCHEMA = _schema(transaction_id=StringType(), reason=StringType())
 MENU_SCHEMA = _schema(item=StringType(), price_per_unit=MENU_PRICE, category=StringType())

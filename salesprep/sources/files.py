@@ -4,6 +4,7 @@ PySpark has no public file API, so this goes through the session's Hadoop client
 same file systems and credentials as Spark's own reads and writes.
 """
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,11 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def literally(path: str) -> str:
+    """The path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a pattern, in order; none if there is no such folder."""
     return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
@@ -27,6 +33,28 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return entries[-1].getPath().getName() if entries else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """All names in a folder, the name of a file, or nothing if there is neither."""
+    file_system, located = _locate(spark, path)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or a folder to a path that must not exist yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, located = _locate(spark, path)

@@ -19,14 +19,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import accumulate, groupby
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesprep.metrics import with_totals
-from salesprep.sources.files import full_path, list_names
+from salesprep.sources.files import full_path, list_names, literally
 from salesprep.sources.inline import inline_table
 from salesprep.sources.manifests import ManifestFolder
 from salesprep.sources.scratch import new_run_folder
@@ -56,6 +57,7 @@ class Snapshot:
         self._data = f"{root}/data"
         self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         self.records: dict[str, dict] = dict(manifest.get("records", {}))
+        self._adopted: dict[str, list[str]] = dict(manifest.get("adopted", {}))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -112,13 +114,17 @@ class Snapshot:
         schema = StructType.fromJson(table.schema)
         if not table.folders:
             return inline_table(self._spark, [], schema)
-        reader = self._spark.read.schema(schema)
-        if table.partitioned:
-            reader = reader.option("basePath", self._data)
+        own = [self._path(folder) for folder in table.folders if _is_own(folder)]
+        origins = {self._data if table.partitioned else None: own} if own else {}
         # An adopted folder may be partitioned in its own way, so it gets a scan of its own.
-        origins = groupby(table.folders, key=_is_own)
-        scans = (reader.parquet(*map(self._path, folders)) for _, folders in origins)
-        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
+        origins |= {at: self._adopted.get(at, [at]) for at in table.folders if not _is_own(at)}
+        return reduce(DataFrame.union, (self._scan(schema, *origin) for origin in origins.items()))
+
+    def _scan(self, schema: StructType, base: str | None, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(schema)
+        if base is not None and paths != [base]:
+            reader = reader.option("basePath", base)
+        return reader.parquet(*map(literally, paths)).select(*schema.names)
 
     def _path(self, folder: str) -> str:
         """The store's own folders are named relative to it, adopted ones in full."""
@@ -140,10 +146,15 @@ class Update(Snapshot):
     def adopt(self, name: str, path: str, schema: StructType) -> int:
         """Start a table as a copy of existing Parquet files, without writing their rows again.
 
-        The copy shares those files, so they must stay as they are. No job changes them.
+        The copy shares those files, so they must stay as they are. No job changes them, and a file
+        that is added beside them later is no part of the table.
         """
-        rows = self._spark.read.schema(schema).parquet(path).count()
-        self._tables[name] = _Table(schema.jsonValue(), {full_path(self._spark, path): rows})
+        found, folder = self._spark.read.schema(schema).parquet(path), full_path(self._spark, path)
+        files = sorted(full_path(self._spark, unquote(uri)) for uri in found.inputFiles())
+        if self._adopted.setdefault(folder, files) != files:
+            raise ValueError(f"{path} has changed since another table of this store adopted it")
+        rows = found.count()
+        self._tables[name] = _Table(schema.jsonValue(), {folder: rows})
         return rows
 
     def append(self, name: str, df: DataFrame) -> int:
@@ -245,7 +256,9 @@ class Update(Snapshot):
     def manifest(self) -> dict:
         """The changed state, as it will be stored."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        return {"tables": tables, "records": self.records}
+        in_use = {folder for table in self._tables.values() for folder in table.folders}
+        adopted = {folder: files for folder, files in self._adopted.items() if folder in in_use}
+        return {"tables": tables, "records": self.records, "adopted": adopted}
 
     def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
         folder = _new_folder(name)

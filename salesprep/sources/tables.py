@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "till_ledger": schema.SALES_SCHEMA,
     "ledger_backup": schema.SALES_SCHEMA,
     "export_lines": schema.LINE_ARCHIVE_SCHEMA,
+    "later_exports": schema.LATER_ARCHIVE_SCHEMA,
     "flagged_ids": schema.FLAGS_SCHEMA,
     "menu": schema.MENU_SCHEMA,
 }
@@ -29,9 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def copy_table(data_dir: str, name: str, store: TableStore, copy: str) -> None:
-    """Give a store a copy of an input table to change. It shares the files that stay the same."""
+    """Write a copy of an input table into a store, for a job to change."""
     with store.update() as update:
-        update.adopt(copy, table_path(data_dir, name), TABLE_SCHEMAS[name])
+        update.replace(copy, read_table(store.spark, data_dir, name))
 
 
 def read_flagged_ids(spark: SparkSession, data_dir: str, reason: str) -> DataFrame:

@@ -8,6 +8,7 @@ import io
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 from salesprep.sources.tables import TABLE_SCHEMAS, table_path
@@ -77,6 +78,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
             for _ in range(200)
         ],
         "menu": [(item, price and Decimal(price), category) for item, price, category in MENU],
+        "later_exports": _later_exports(rng),
     }
     for name, content in tables.items():
         for part in range(3):
@@ -145,6 +147,22 @@ def _export_lines(rng: random.Random) -> list[tuple]:
     return lines
 
 
+def _later_exports(rng: random.Random) -> list[tuple]:
+    """Three loads of like-named files, whose columns are shuffled, added to or unusable."""
+    names = [*HEADER.replace("Quantity", "Qty.").split(",")[:7], "Transaction Date", "Till, No."]
+    layouts = {
+        "a.csv": range(8), "more.csv": range(9), "less.csv": range(7), "2.csv": [*range(8), 1]
+    }
+    lines = [("headless.csv", 5, 2, _csv_line(rng, raw_sale("H")))]
+    for load_no, (name, layout) in product((-1, 5, 10), layouts.items()):
+        order = rng.sample(layout, len(layout))
+        sales = _raw_sales(rng, 40) + [raw_sale("SAME"), raw_sale("CHANGED", quantity=str(load_no))]
+        table = [names, *((*fields, "7") for fields in sales)]
+        texts = [_csv_line(rng, [row[at] for at in order]) for row in table] + BROKEN_LINES
+        lines += [(name, load_no, number, text) for number, text in enumerate(texts, 1)]
+    return lines
+
+
 def _csv_line(rng: random.Random, fields: tuple) -> str:
     line = io.StringIO()
     csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)

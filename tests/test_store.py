@@ -11,6 +11,7 @@ from salesprep.sources.inline import inline_table
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.scratch import checkpoint, checkpoint_with_totals, shared_folder
 from salesprep.sources.store import TableStore
+from salesprep.sources.tables import copy_table
 from tests.support import Stopped, bag, rows, stop, write_parquet
 
 
@@ -134,6 +135,23 @@ def test_an_adopted_table_changes_without_touching_the_files_it_came_from(spark,
     assert list(source.parent.iterdir()) == [source] and source.read_bytes() == content
 
 
+def test_a_file_added_to_an_adopted_folder_is_no_part_of_the_table(spark, store, tmp_path):
+    folder, schema = tmp_path / "existing sales", spark.range(0).schema
+    write_parquet(folder / "[1] 100%.parquet", [(7,)], schema)
+    with store.update() as update:
+        update.adopt("numbers", str(folder), schema)
+
+    write_parquet(folder / "later.parquet", [(7,)], schema)
+
+    assert rows(store.read("numbers")) == [(7,)]
+
+
+def test_a_copy_of_an_input_table_reads_none_of_its_files(store, data_root):
+    copy_table(str(data_root / "sf0.001"), "menu", store, "copy")
+    files = store.read("copy").inputFiles()
+    assert files and all(store.root in file for file in files)
+
+
 def test_only_what_was_appended_later_is_read(spark, store):
     with store.update() as update:
         for start, end in ((0, 2), (2, 2), (2, 5)):
