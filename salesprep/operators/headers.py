@@ -8,7 +8,7 @@ misread as three Latin-1 characters.
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SEPARATORS = "[^a-z0-9]+"
@@ -32,13 +32,23 @@ def normalize_headers(df: DataFrame, aliases: Mapping[str, str] | None = None) -
     return df.toDF(*names)
 
 
+def header_names(line: Column, aliases: Mapping[str, str] | None = None) -> Column:
+    """The standard name of each field of a header line, or its alias. It may be empty or repeat."""
+
+    def name_of(field: Column) -> Column:
+        name = F.btrim(F.regexp_replace(F.lower(field), _SEPARATORS, "_"), F.lit("_"))
+        return F.coalesce(*(F.when(name == old, new) for old, new in (aliases or {}).items()), name)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_HEADER_FIELD))
+    return F.transform(fields, name_of)
+
+
 def check_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per field of each ``line_text``: its standard name, and if it is in its place."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_HEADER_FIELD))
-    name = F.btrim(F.regexp_replace(F.lower("field"), _SEPARATORS, "_"), F.lit("_"))
-    return headers.select("file_name", F.posexplode(fields).alias("index", "field")).select(
+    fields = F.posexplode(header_names(F.col("line_text"))).alias("index", "column_name")
+    return headers.select("file_name", fields).select(
         "file_name",
         (F.col("index") + 1).alias("field_no"),
-        name.alias("column_name"),
-        name.eqNullSafe(F.get(F.lit(list(expected)), "index")).alias("as_expected"),
+        "column_name",
+        F.equal_null("column_name", F.get(F.lit(list(expected)), "index")).alias("as_expected"),
     )

@@ -1,31 +1,45 @@
 """Load a growing folder of CSV exports, each export exactly once.
 
-Tables: ``raw_sales`` holds the well-formed lines as text, ``malformed_lines`` the others with a
-reason, and ``loaded_files`` one row per export with its line counts.
+Tables: ``raw_sales`` holds the well-formed lines as text, and ``malformed_lines`` the others with a
+reason. ``loaded_files`` has the line counts of every export and ``export_headers`` its header.
 
-Exports are told apart by their name alone, whatever folder they are in, and are never read again.
-A file should therefore be uploaded under a name that starts with a dot or an underscore, which
-hides it, and be renamed once it is complete.
+An export is never read again. It should therefore be uploaded under a name that starts with a dot
+or an underscore, which hides it, and be renamed once it is complete. Exports are loaded in batches,
+whose tables become visible together. So a stop costs at most the batch in progress, and never
+leaves a file half loaded.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched, islice
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from salesprep.errors import DataQualityError, require_equal
+from salesprep.metrics import with_totals
+from salesprep.operators.filters import all_of
+from salesprep.operators.headers import header_names
 from salesprep.schema import SALE_COLUMNS
-from salesprep.sources.csv_exports import EMPTY_LINE, list_exports, read_exports
+from salesprep.sources import csv_exports
 from salesprep.sources.inline import inline_table
-from salesprep.sources.store import Snapshot, TableStore, Update
+from salesprep.sources.scratch import materialize_with_totals
+from salesprep.sources.store import TableStore, Update
 
 RAW_SALES = "raw_sales"
 MALFORMED_LINES = "malformed_lines"
 LOADED_FILES = "loaded_files"
+EXPORT_HEADERS = "export_headers"
+
+REFUSED_HEADER = "header lacks or repeats a column"
+
+# Other names that tills give to the standard columns.
+HEADER_ALIASES = {"qty": "quantity"}
 
-# The kinds of line, named as ``loaded_files`` counts them, with the columns kept of each.
-_LINE_KINDS = {
-    "empty_lines": ("file_name",),
-    "malformed_lines": ("file_name", "reason", "line_text"),
-    "loaded_rows": ("file_name", *SALE_COLUMNS),
-}
+# The kinds of data line, named as ``loaded_files`` counts them.
+_LINE_KINDS = ("empty_lines", "malformed_lines", "loaded_rows")
+
+logger = logging.getLogger(__name__)
 
 
 def load_exports(
@@ -35,56 +49,168 @@ def load_exports(
     files_per_batch: int = 10_000,
     line_end: str | None = None,
 ) -> int:
-    """Load the exports that are not loaded yet, all or up to ``max_files``; return how many.
+    """Load the new exports, all or up to ``max_files``, by the position of their fields.
 
-    The rows, the malformed lines and the record of a batch become visible together. A stop
-    therefore costs at most the batch in progress, and never leaves a file half loaded.
+    Returns how many were loaded. A header that is not the standard one is flagged and logged, but
+    its file is loaded all the same. Exports are told apart by name alone, so a name that occurs in
+    a second folder is refused with :class:`DataQualityError`, whenever that file arrives.
     """
-    listing = list_exports(store.spark, folder)
-    loaded = 0
-    while True:
-        wanted = files_per_batch if max_files is None else min(files_per_batch, max_files - loaded)
-        with store.update() as update:
-            batch = _pending_exports(listing, update, wanted)
-            if batch or LOADED_FILES not in update:
-                _load_batch(store, update, batch, line_end)
-        loaded += len(batch)
-        if len(batch) < files_per_batch:
-            return loaded
+    identity = ("file_name",)
 
+    def load_lines(update: Update, lines: DataFrame) -> DataFrame:
+        _route(update, csv_exports.split_by_position(lines), identity, SALE_COLUMNS)
+        return _read_headers(update.read("new_headers"), SALE_COLUMNS, {}).withColumn(
+            "refused", F.lit(False)
+        )
 
-def _pending_exports(listing: DataFrame, tables: Snapshot, limit: int) -> dict[str, list[str]]:
-    """The paths of the next ``limit`` exports by name."""
-    if LOADED_FILES in tables:
-        listing = listing.join(tables.read(LOADED_FILES), "file_name", "left_anti")
-    exports = listing.groupBy("file_name").agg(F.collect_list("path"))
-    return dict(exports.orderBy("file_name").limit(limit).collect())
+    pending = islice(_pending_exports(store, folder, identity), max_files)
+    return _load_batches(store, batched(pending, files_per_batch), identity, line_end, load_lines)
 
 
-def _load_batch(
-    store: TableStore, update: Update, batch: dict[str, list[str]], line_end: str | None
-) -> None:
-    paths = [path for parts in batch.values() for path in parts]
+def load_exports_by_header(
+    store: TableStore,
+    folder: str,
+    columns: Sequence[str] = SALE_COLUMNS,
+    aliases: Mapping[str, str] = HEADER_ALIASES,
+    files_per_batch: int = 10_000,
+    line_end: str | None = None,
+) -> int:
+    """Load the new exports by the names in their headers, in whatever order. Return how many.
+
+    Further columns are ignored. If a header lacks one of ``columns`` or has it twice, the file is
+    refused and its lines go to ``malformed_lines``. Exports are told apart by name and ``folder``,
+    which all tables have here, so a name may come again in another folder.
+    """
+    identity = ("folder", "file_name")
+
+    def load_lines(update: Update, lines: DataFrame) -> DataFrame:
+        # No line can be split before its header is known, and the files are to be read only once.
+        lines, read = materialize_with_totals(lines, lines=F.count_if(~F.col("is_header")))
+        headers = _read_headers(lines.where("is_header"), columns, aliases)
+        # A few numbers for each export of the batch.
+        layouts = F.broadcast(headers.select(*identity, "positions", "width", "refused"))
+        positions = {name: F.col("positions")[at] for at, name in enumerate(columns)}
+        data = lines.where(~F.col("is_header")).join(layouts, list(identity))
+        split = csv_exports.split_fields(data, positions, F.col("width"))
+        is_refused = F.col("refused") & (F.col("line_text") != "")
+        reason = F.when(is_refused, REFUSED_HEADER).otherwise(F.col("reason"))
+        routed = _route(update, split.withColumn("reason", reason), identity, columns)
+        require_equal("empty, quarantined and loaded lines", read["lines"], sum(routed.values()))
+        return headers
+
+    pending = _pending_exports(store, folder, identity)
+    return _load_batches(store, batched(pending, files_per_batch), identity, line_end, load_lines)
+
+
+def _pending_exports(store: TableStore, folder: str, identity: Sequence[str]) -> Iterator[Row]:
+    """The exports that are not loaded yet, in order, each with its ``files``."""
+    known, tables = csv_exports.list_exports(store.spark, folder), store.snapshot()
+    for table in (LOADED_FILES, EXPORT_HEADERS):
+        if table in tables:
+            known = known.unionByName(tables.read(table), allowMissingColumns=True)
+    exports = known.groupBy(*identity).agg(
+        F.sort_array(F.collect_set("folder")).alias("folders"),
+        F.bool_or(F.isnull("path")).alias("is_loaded"),
+        F.collect_list(F.struct("path", "uri")).alias("files"),
+    )
+    # Clashes come first, so that they stop a run before it has loaded anything.
+    clashes = F.size("folders") > 1
+    pending = exports.where(clashes | ~F.col("is_loaded")).orderBy(~clashes, *identity)
+    for export in pending.toLocalIterator():
+        if len(export.folders) > 1:
+            raise DataQualityError(
+                f"exports in the folders {export.folders} share the name {export.file_name!r}: "
+                "rename the new one, or load by header"
+            )
+        yield export
+
+
+def _load_batches(
+    store: TableStore,
+    batches: Iterator[Sequence[Row]],
+    identity: Sequence[str],
+    line_end: str | None,
+    load_lines: Callable[[Update, DataFrame], DataFrame],
+) -> int:
+    """Store each batch in one step. ``load_lines`` routes its lines and returns their headers."""
+
+    def load(batch: Sequence[Row]) -> int:
+        files = [(e.folders[0], e.file_name, *file) for e in batch for file in e.files]
+        schema = "folder string, file_name string, path string, uri string"
+        listed = inline_table(store.spark, files, schema).drop("path")
+        lines = csv_exports.read_lines(store.spark, [file[2] for file in files], line_end)
+        with store.update() as update:
+            headers = load_lines(update, lines.join(F.broadcast(listed), "uri").drop("uri"))
+            _record(update, listed.drop("uri").distinct(), headers, identity)
+        return len(batch)
+
+    loaded = sum(map(load, batches))
+    return loaded if LOADED_FILES in store.snapshot() else loaded + load([])
+
+
+def _route(
+    update: Update, lines: DataFrame, identity: Sequence[str], columns: Sequence[str]
+) -> dict[str, int]:
+    """Write every split line to the table of its kind. Only unloaded lines keep their text."""
     reason = F.col("reason")
     target = (
-        F.when(reason.isNull(), "new_loaded_rows")
-        .when(reason == EMPTY_LINE, "new_empty_lines")
+        F.when(F.col("is_header"), "new_headers")
+        .when(reason.isNull(), "new_loaded_rows")
+        .when(reason == csv_exports.EMPTY_LINE, "new_empty_lines")
         .otherwise("new_malformed_lines")
     )
-    new_tables = {f"new_{kind}": columns for kind, columns in _LINE_KINDS.items()}
-    update.route(read_exports(store.spark, paths, line_end=line_end), target, new_tables)
+    tables = {
+        "new_headers": ("folder", "file_name", "line_text"),
+        "new_empty_lines": identity,
+        "new_malformed_lines": (*identity, "reason", "line_text"),
+        "new_loaded_rows": (*identity, *columns),
+    }
+    text = F.when(target != "new_loaded_rows", F.col("line_text"))
+    return update.route(lines.withColumn("line_text", text), target, tables)
+
+
+def _read_headers(
+    lines: DataFrame, columns: Sequence[str], aliases: Mapping[str, str]
+) -> DataFrame:
+    """Per export: its header, whether that is standard or unusable, and where the columns are."""
+    names = F.col("names")
+    is_usable = all_of(F.size(F.array_remove(names, name)) == F.size(names) - 1 for name in columns)
+    positions = (F.array_position(names, name) - 1 for name in columns)
+    return (
+        lines.groupBy("folder", "file_name")
+        .agg(F.min("line_text").alias("header"))
+        .withColumn("names", header_names(F.col("header"), aliases))
+        .withColumn("is_standard", header_names(F.col("header")) == F.lit(list(columns)))
+        .withColumn("refused", ~is_usable)
+        .withColumn("positions", F.array(*positions).cast("array<int>"))
+        .withColumn("width", F.size(names))
+    )
+
+
+def _record(
+    update: Update, exports: DataFrame, headers: DataFrame, identity: Sequence[str]
+) -> None:
+    """Note the headers and line counts of a routed batch, and add its lines to their tables."""
+    noted = exports.join(headers, exports.columns, "left").select(
+        *exports.columns, "header", "is_standard", "refused"
+    )
+    # A file of no bytes has no header.
+    noted = noted.fillna({"is_standard": False, "refused": True})
+    noted, flagged = with_totals(noted, odd=F.count_if(~F.col("is_standard")))
+    update.append(EXPORT_HEADERS, noted)
+    if odd := flagged.get["odd"]:
+        logger.warning("%d exports have an unusual header; see the table %s", odd, EXPORT_HEADERS)
 
-    # Starting from the names gives a row of zeros to an export that has only a header.
-    names = [(name, "") for name in batch]
-    lines = inline_table(store.spark, names, "file_name string, kind string")
+    # Starting from the exports gives a row of zeros to one that has only a header.
+    lines = exports.select(*identity, F.lit("").alias("kind"))
     for kind in _LINE_KINDS:
-        lines = lines.union(update.read(f"new_{kind}").select("file_name", F.lit(kind)))
+        lines = lines.union(update.read(f"new_{kind}").select(*identity, F.lit(kind)))
     counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in _LINE_KINDS)
     data_lines = F.count_if(F.col("kind") != "").alias("data_lines")
-    update.append(LOADED_FILES, lines.groupBy("file_name").agg(data_lines, *counts))
+    update.append(LOADED_FILES, lines.groupBy(*identity).agg(data_lines, *counts))
 
     update.move_rows("new_loaded_rows", RAW_SALES)
     update.move_rows("new_malformed_lines", MALFORMED_LINES)
-    update.drop(*new_tables)
-    for table in (LOADED_FILES, MALFORMED_LINES):
+    update.drop("new_headers", "new_empty_lines")
+    for table in (LOADED_FILES, EXPORT_HEADERS, MALFORMED_LINES):
         update.compact(table)

@@ -1,20 +1,23 @@
 """Read the CSV files that tills export, keeping every value as text.
 
-An *export* is a file that starts with a header. No field spans lines, so Spark can split a large
-file. An export may also come in parts, each with a header of its own and each in a folder named
-``export=<name>~<number>``, which is how :func:`unpack_archive` writes them.
+An *export* is a file whose first line, even a blank one, is its header. No field spans lines, so
+Spark can split a large file. An export may also come in parts, each with the header and each in a
+folder named ``export=<digest>~<number>``. That is how :func:`unpack_archive` writes them, beside a
+hidden table that says which name each digest stands for.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from salesprep.schema import RAW_SCHEMA, SALE_COLUMNS
+from salesprep.schema import SALE_COLUMNS
 from salesprep.session import session_defaults
+from salesprep.sources.files import full_path, literally
+from salesprep.sources.scratch import checkpoint
 
 EMPTY_LINE = "empty line"
 BAD_QUOTE = "unclosed or misplaced quote"
@@ -22,106 +25,134 @@ BAD_FIELD_COUNT = "wrong number of fields"
 
 ARCHIVE_LINE_END = "\n"
 
-_EXPORT_FOLDER = "/export="
-_PART_SEPARATOR = "~"
-
-# The lines that Spark's CSV reader skips.
-_BLANK = r"\A[\x00-\x20]*\z"
+_NAMES_FOLDER = "_export_names"
+_PART_FILE = r"/export=([0-9a-f]{64})~-?\d+/[^/]*\z"
 
 # A field of RFC 4180: quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file under a folder, and the ``file_name`` of its export."""
+    """Each file under a folder: its ``path``, the ``uri`` by which :func:`read_lines` names it, and
+    the ``file_name`` of its export with the ``folder`` that holds it, relative to the given one."""
     with _one_listing_task_per_core(spark):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(_export_name(), "path")
+    listing = files.select(
+        "path",
+        F.col("_metadata.file_path").alias("uri"),
+        F.regexp_replace("path", rf"{_PART_FILE}|/[^/]*\z", "").alias("parent"),
+        F.regexp_extract("path", _PART_FILE, 1).alias("digest"),
+    )
+    name = F.substring_index("path", "/", -1)
 
+    # One row per unpacked archive, not per file.
+    archives = listing.where(F.col("digest") != "").select("parent").distinct().collect()
+    if archives:
+        tables = [literally(f"{parent}/{_NAMES_FOLDER}") for (parent,) in archives]
+        names = spark.read.schema("digest string, unpacked string").parquet(*tables).distinct()
+        listing, name = listing.join(names, "digest", "left"), F.coalesce("unpacked", name)
+    relative = F.substr("parent", F.lit(len(full_path(spark, folder)) + 2))
+    return listing.select(relative.alias("folder"), name.alias("file_name"), "path", "uri")
 
-def read_exports(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType = RAW_SCHEMA,
-    line_end: str | None = None,
-) -> DataFrame:
-    """One row per line after the header: ``file_name``, the fields, ``reason`` and ``line_text``.
 
-    Fields are taken by position and named by the schema, however the header is spelt. A line that
-    is empty or malformed has a reason and its text instead of fields. Without ``line_end``, any of
-    the usual line ends is accepted.
+def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
+    """Every line of some files, from one scan: the file's ``uri``, ``is_header`` and ``line_text``.
+
+    Without ``line_end``, any of the usual line ends is accepted.
     """
-    literal_paths = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) for path in paths]
-    line = F.col("line_text")
-    # Only the CSV reader knows which line of a split file is the header. Told that fields end at a
-    # line break, it hands over whole lines. It skips blank ones, which the text reader supplies.
+
+    # Spark does not number lines. But a task reads the stretches of files that it is given one
+    # after the other, so a header is where the stretch changes to one that starts at byte 0.
+    @F.arrow_udf("boolean")
+    def is_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = np.zeros(1, np.int64)
+        for stretches in batches:
+            seen = np.concatenate([last, stretches.to_numpy()])
+            last = seen[-1:]
+            yield pa.array((seen[1:] != seen[:-1]) & (seen[1:] != 0))
+
     with _one_listing_task_per_core(spark):
-        filled = spark.read.csv(
-            literal_paths, "line_text string", header=True, sep="\n", quote="\n", lineSep=line_end
-        )
-        blank = spark.read.schema("line_text string").text(literal_paths, lineSep=line_end)
-    lines = filled.select(_export_name(), line).unionByName(
-        blank.where(line.rlike(_BLANK)).select(_export_name(), line)
-    )
+        lines = spark.read.text(list(map(literally, paths)), lineSep=line_end)
+    uri = F.col("_metadata.file_path")
+    first_stretch = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(uri)).otherwise(0)
+    # The answer depends on the rows before, so Spark must not move any filter below it.
+    is_header = is_new.asNondeterministic()(first_stretch)
+    return lines.select(uri, is_header, "value").toDF("uri", "is_header", "line_text")
 
-    # Spark's parser lets an unclosed quote in the last field pass, so the shape is checked first.
-    reason = (
-        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z"), None)
-        .when(line == "", EMPTY_LINE)
-        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), BAD_FIELD_COUNT)
-        .otherwise(BAD_QUOTE)
+
+def split_fields(
+    lines: DataFrame, positions: Mapping[str, Column | int], width: Column | int
+) -> DataFrame:
+    """Add the named fields of each ``line_text``, given their positions from 0, and a ``reason``.
+
+    A line that is empty, has a bad quote or has not ``width`` fields gets a reason and no fields.
+    """
+    line, fields = F.col("line_text"), F.col("_fields")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    parsed = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted, _unquoted)
     )
-    is_sound = F.isnull("reason")
-    fields = F.from_csv(F.when(is_sound, line), schema.simpleString(), {"escape": '"'})
-    values = (F.coalesce(F.col("fields")[name], F.when(is_sound, "")) for name in schema.names)
-    return (
-        lines.withColumn("reason", reason)
-        .withColumn("fields", fields)
-        .select("file_name", *values, "reason", F.when(~is_sound, line))
-        .toDF("file_name", *schema.names, "reason", "line_text")
+    reason = (
+        F.when(line == "", EMPTY_LINE)
+        .when(fields.isNull(), BAD_QUOTE)
+        .when(F.size(fields) != width, BAD_FIELD_COUNT)
     )
+    values = {name: F.when(F.isnull("reason"), F.get(fields, at)) for name, at in positions.items()}
+    judged = lines.withColumn("_fields", parsed).withColumn("reason", reason)
+    return judged.withColumns(values).drop("_fields")
+
+
+def split_by_position(lines: DataFrame, names: Sequence[str] = SALE_COLUMNS) -> DataFrame:
+    """:func:`split_fields` for lines that hold exactly these fields, in this order."""
+    return split_fields(lines, {name: at for at, name in enumerate(names)}, len(names))
+
+
+def read_exports(
+    spark: SparkSession, paths: Sequence[str], line_end: str | None = None
+) -> DataFrame:
+    """The lines after the header, with the fields of a sale by position and a ``reason``."""
+    return split_by_position(read_lines(spark, paths, line_end).where(~F.col("is_header")))
 
 
 def unpack_archive(archive: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
     """Write a table of ``file_name``, ``line_no`` and ``line_text`` to a new folder of exports.
 
     Lines end in a line feed. A long file becomes several parts, so that no task writes all of it.
-    A part that has no header line of its own, or a blank one, gets the standard header.
+    Each part starts with the file's line 1, or with an empty line if the file has none.
     """
-    line_no, line = F.col("line_no"), F.col("line_text")
-    part = F.floor((line_no - 1) / lines_per_part)
-    export = F.concat_ws(_PART_SEPARATOR, F.url_encode("file_name"), part)
-    lines = archive.select(export.alias("export"), line_no, line)
-
-    is_header = (line_no == 1) & ~line.rlike(_BLANK)
-    added_headers = (
-        lines.groupBy("export")
-        .agg(F.bool_or(is_header).alias("has_header"))
-        .where(~F.col("has_header"))
-        .select("export", F.lit(1), F.lit(",".join(SALE_COLUMNS)))
+    line_no = F.col("line_no")
+    lines = archive.withColumn("part", F.floor((line_no - 1) / lines_per_part))
+    files = checkpoint(
+        lines.groupBy("file_name").agg(
+            F.collect_set("part").alias("parts"),
+            F.max(F.when(line_no == 1, F.col("line_text")).otherwise("")).alias("line_text"),
+        )
+    )
+    headers = files.select(
+        "file_name", F.lit(1).alias("line_no"), "line_text", F.explode("parts").alias("part")
     )
+    digest = F.sha2("file_name", 256)
     (
-        lines.where((line_no != 1) | is_header)
-        .union(added_headers)
-        .repartition("export")
+        lines.where(line_no != 1)
+        .select(*headers.columns)
+        .union(headers)
+        .repartition("file_name", "part")
+        .withColumn("export", F.concat_ws("~", digest, "part"))
         .sortWithinPartitions("export", line_no != 1, line_no)
-        .drop("line_no")
+        .select("export", "line_text")
         .write.partitionBy("export")
         .text(folder, lineSep=ARCHIVE_LINE_END)
     )
+    names = files.select(digest.alias("digest"), F.col("file_name").alias("unpacked"))
+    names.write.parquet(f"{folder}/{_NAMES_FOLDER}")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     # By default Spark starts a task per path, which takes longer than reading a small file.
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return session_defaults(spark, {setting: str(spark.sparkContext.defaultParallelism)})
-
-
-def _export_name() -> Column:
-    path = F.col("_metadata.file_path")
-    # A folder's name is escaped three times: on unpacking, as a partition value and as a URI.
-    folder = F.substring_index(F.substring_index(path, _EXPORT_FOLDER, -1), _PART_SEPARATOR, 1)
-    from_folder = F.url_decode(F.url_decode(F.url_decode(folder)))
-    from_file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    is_part = path.contains(_EXPORT_FOLDER)
-    return F.when(is_part, from_folder).otherwise(from_file).alias("file_name")

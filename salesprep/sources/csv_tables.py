@@ -1,16 +1,46 @@
 """Exchange whole tables with other tools as headed CSV files in the form of RFC 4180."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesprep.operators.headers import normalize_headers
+from salesprep.errors import DataQualityError
+from salesprep.operators.filters import filter_computed
+from salesprep.operators.headers import header_names, normalize_headers
+from salesprep.sources.csv_exports import EMPTY_LINE, read_lines, split_by_position
+from salesprep.sources.scratch import materialize
 
 _FORMAT = {"header": True, "escape": '"'}
 
 
-def load_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read any headed CSV for a first look: standard names, all text, '' for an empty field."""
-    return normalize_headers(spark.read.csv(path, **_FORMAT)).fillna("")
+def refuse_malformed(lines: DataFrame) -> None:
+    """Raise :class:`DataQualityError` if there is any malformed line."""
+    if line := lines.first():
+        raise DataQualityError(f"{line.reason} in {line.uri}: {line.line_text[:200]!r}")
+
+
+def load_csv_as_text(
+    spark: SparkSession, path: str, on_malformed: Callable[[DataFrame], object] = refuse_malformed
+) -> DataFrame:
+    """Read any headed CSV file or folder: standard names, all text, '' for an empty field.
+
+    A line with a bad quote, or with more or fewer fields than the header, is never returned. Such
+    lines go to ``on_malformed`` as ``uri``, ``reason`` and ``line_text``; by default they are an
+    error. So are files whose headers differ. Empty lines are skipped.
+    """
+    lines = materialize(read_lines(spark, [path]))
+    headers = lines.where("is_header").select(header_names(F.col("line_text"))).distinct().take(2)
+    if len(headers) != 1:
+        raise DataQualityError(f"{path} needs one header, but has {[row[0] for row in headers]}")
+    names = headers[0][0]
+
+    fields = [f"field_{at}" for at in range(len(names))]
+    split = split_by_position(lines.where(~F.col("is_header")), fields)
+    malformed = filter_computed(split, F.col("reason") != EMPTY_LINE)
+    on_malformed(malformed.select("uri", "reason", "line_text"))
+    return normalize_headers(filter_computed(split, F.isnull("reason")).select(fields).toDF(*names))
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -19,7 +49,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back exactly what :func:`write_csv` wrote. A value that does not fit is an error."""
+    """Read back exactly what :func:`write_csv` wrote. Another header or type is an error."""
     # An empty field is null whatever nullValue is. Left at '', it would make empty text null too.
     reader = spark.read.options(multiLine=True, nullValue="\0", mode="FAILFAST", **_FORMAT)
-    return reader.csv(folder, schema)
+    return reader.csv(folder, schema, enforceSchema=False)

@@ -6,17 +6,18 @@ from pathlib import Path
 
 import pytest
 
+from salesprep.errors import DataQualityError
 from salesprep.plans import end_to_end, loading
 from salesprep.plans.cleaning import CLEANED_SALES, clean_new_rows
 from salesprep.plans.end_to_end import run_csv_to_dashboard
 from salesprep.plans.loading import LOADED_FILES, MALFORMED_LINES, RAW_SALES, load_exports
 from salesprep.rules import CleaningRules
-from salesprep.schema import RAW_SCHEMA
+from salesprep.schema import LINE_ARCHIVE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS
 from salesprep.session import session_settings
 from salesprep.sources import csv_exports, csv_tables
 from salesprep.sources.inline import inline_table
 from salesprep.sources.store import TableStore, Update
-from tests.support import Stopped, bag, raw_sale, rows, sale, stop
+from tests.support import Stopped, bag, physical_plan, raw_sale, rows, sale, stop
 
 HEADER = "\ufeffTransaction ID,Item,Qty.,Price,Total,Payment,Location,Date"
 
@@ -93,6 +94,84 @@ def test_a_long_archived_file_is_unpacked_in_parts_and_loads_as_one(spark, store
     assert rows(store.read(LOADED_FILES)) == [("a.csv", 9, 0, 0, 9)]
 
 
+def test_line_one_is_the_header_even_if_it_is_blank_and_no_other_line_is(spark, store, inbox):
+    for name, first in {"empty.csv": "", "spaces.csv": "  ", "sale.csv": line("a")}.items():
+        (inbox / name).write_text(f"{first}\n{line('a')}\n{line('b')}\n")
+    (inbox / "nothing.csv").touch()
+
+    one_task = {"spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, one_task | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        load_exports(store, str(inbox))
+
+    assert bag(store.read(RAW_SALES).select("transaction_id")) == {("a",): 3, ("b",): 3}
+    assert physical_plan(csv_exports.read_exports(spark, [str(inbox)])).count("FileScan") == 1
+
+
+def test_a_long_name_in_another_script_survives_unpacking(spark, store, tmp_path):
+    name = "Продажи кофейни на Невском за январь, " * 3 + ".csv"
+    archive = inline_table(spark, [(name, 1, ""), (name, 2, line("a"))], LINE_ARCHIVE_SCHEMA)
+
+    csv_exports.unpack_archive(archive, str(tmp_path / "un packed"))
+    load_exports(store, str(tmp_path / "un packed"))
+
+    assert rows(store.read(RAW_SALES)) == [(name, *raw_sale("a"))]
+
+
+@pytest.mark.parametrize("loaded_in_between", [False, True])
+def test_a_name_that_comes_again_in_another_folder_is_refused(store, inbox, loaded_in_between):
+    for folder in ("d1", "d2"):
+        if folder == "d2" and loaded_in_between:
+            load_exports(store, str(inbox))
+        (inbox / folder).mkdir()
+        send(inbox / folder, "sales.csv", line(folder))
+
+    with pytest.raises(DataQualityError, match=r"\['d1', 'd2'\] share the name 'sales.csv'"):
+        load_exports(store, str(inbox))
+
+    (inbox / "d2" / "sales.csv").rename(inbox / "d2" / "more sales.csv")
+    load_exports(store, str(inbox))
+    assert sorted(row.transaction_id for row in store.read(RAW_SALES).collect()) == ["d1", "d2"]
+
+
+def test_the_folder_is_listed_once_however_many_batches_there_are(store, inbox, monkeypatch):
+    listings, listing = [], csv_exports.list_exports
+    monkeypatch.setattr(csv_exports, "list_exports", lambda *a: listings.append(a) or listing(*a))
+    for name in "abc":
+        send(inbox, f"{name}.csv", line(name))
+
+    assert (load_exports(store, str(inbox), files_per_batch=1), len(listings)) == (3, 1)
+
+
+def test_swapped_columns_are_flagged_by_position_and_placed_by_header(spark, store, inbox, caplog):
+    tables = {
+        "plain.csv": [SALE_COLUMNS, raw_sale("a")],
+        "swapped.csv": [
+            ("Till", *SALE_COLUMNS[::-1]), ("7", *raw_sale("b")[::-1]), ("cut",), ("",)
+        ],
+        "twice.csv": [(*SALE_COLUMNS, "Qty."), (*raw_sale("c"), "2"), ("",)],
+    }
+    for name, table in tables.items():
+        (inbox / name).write_text("".join(",".join(row) + "\n" for row in table))
+
+    by_position = TableStore(spark, f"{store.root}-by-position")
+    load_exports(by_position, str(inbox))
+    loading.load_exports_by_header(store, str(inbox))
+
+    assert "2 exports have an unusual header" in caplog.text
+    for loaded, refused in ((by_position, False), (store, True)):
+        headers = loaded.read(loading.EXPORT_HEADERS).select("file_name", "is_standard", "refused")
+        assert sorted(rows(headers)) == [
+            ("plain.csv", True, False),
+            ("swapped.csv", False, False),
+            ("twice.csv", False, refused),
+        ]
+    assert bag(store.read(RAW_SALES).select(*SALE_COLUMNS)) == bag(map(raw_sale, "ab"))
+    assert bag(store.read(MALFORMED_LINES).select("file_name", "reason")) == bag(
+        [("swapped.csv", csv_exports.BAD_FIELD_COUNT), ("twice.csv", loading.REFUSED_HEADER)]
+    )
+    assert ("", "twice.csv", 2, 1, 1, 0) in bag(store.read(LOADED_FILES))
+
+
 def test_each_file_is_loaded_once_across_stops_and_new_arrivals(spark, store, inbox, monkeypatch):
     assert load_exports(store, str(inbox)) == 0
     for name in "abc":
@@ -163,6 +242,21 @@ def test_any_csv_can_be_loaded_as_text(spark, inbox):
     assert [row.asDict() for row in loaded.collect()] == [{"order_no": "007", "net_eur": ""}]
 
 
+def test_malformed_lines_of_any_csv_are_refused_or_set_aside(spark, store, inbox):
+    broken = ["B,Tea,2", line("C") + ",ninth"]
+    send(inbox, "sales.csv", line("A"), "", *broken)
+
+    with pytest.raises(DataQualityError, match="wrong number of fields"):
+        csv_tables.load_csv_as_text(spark, str(inbox))
+    loaded = csv_tables.load_csv_as_text(spark, str(inbox), lambda bad: store.replace("bad", bad))
+
+    assert rows(loaded) == [raw_sale("A")]
+    assert sorted(row.line_text for row in store.read("bad").collect()) == broken
+    (inbox / "other.csv").write_text("a,b\n")
+    with pytest.raises(DataQualityError, match="needs one header"):
+        csv_tables.load_csv_as_text(spark, str(inbox))
+
+
 def test_a_table_survives_the_trip_through_csv(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "\\", "#", "🍰"]
     table = inline_table(spark, [(text, None) for text in texts], "text string, day date")
