@@ -34,7 +34,11 @@ _PERIODS = {
 
 
 def sales_facts(sales: DataFrame) -> DataFrame:
-    """The facts of a typed sales table. Each row is one order, as its id is the table's key."""
+    """The facts of a typed sales table. Each row is one order, as its id is the table's key.
+
+    Before sales are published their ids may repeat, and orders do not add up. Count those with
+    :func:`unkeyed_kpis` and :func:`unkeyed_orders_by`.
+    """
     return sales.select(
         *LABEL_COLUMNS,
         "transaction_date",
@@ -90,9 +94,21 @@ def headline_kpis(facts: DataFrame) -> DataFrame:
 
     An order without a total still counts, so the order value is not the mean of the totals.
     """
-    return totals(_known(facts, "item"), [], "revenue", "orders", "units").withColumns(
-        {"avg_order_value": _revenue_per("orders"), "avg_unit_price": _revenue_per("units")}
-    )
+    return _with_averages(totals(_known(facts, "item"), [], "revenue", "orders", "units"))
+
+
+def unkeyed_kpis(sales: DataFrame) -> DataFrame:
+    """:func:`headline_kpis` for sales whose ids may repeat: each different id is one order."""
+    measures = {"total_spent": "revenue", "quantity": "units"}
+    measured = _known(sales, "item").withColumnsRenamed(measures)
+    orders = F.count_distinct(KEY).alias("orders")
+    return _with_averages(measured.agg(_total("revenue"), orders, _total("units")))
+
+
+def unkeyed_orders_by(sales: DataFrame, period: str) -> DataFrame:
+    """The different ids of known items per month, weekday, quarter or season, most first."""
+    name = _PERIODS[period](F.col("transaction_date")).alias(period)
+    return distinct_orders(_dated(_known(sales, "item")), [name]).orderBy(F.desc("orders"), period)
 
 
 def item_sales(facts: DataFrame) -> DataFrame:
@@ -223,6 +239,22 @@ def monthly_item_sales(facts: DataFrame) -> DataFrame:
     return totals(facts, [F.trunc("transaction_date", "month").alias("sale_month"), "item"])
 
 
+def monthly_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every measure per month and item in two sets of facts, side by side."""
+    month = F.trunc(dates.if_dated(F.col("transaction_date")), "month").alias("sale_month")
+    states = {"before": before, "after": after}
+    sides = (
+        facts.withColumnsRenamed({measure: f"{measure}_{state}" for measure in MEASURES})
+        for state, facts in states.items()
+    )
+    return (
+        next(sides)
+        .unionByName(next(sides), allowMissingColumns=True)
+        .groupBy(month, or_unknown(F.col("item")).alias("item"))
+        .agg(*(_total(measure, f"{measure}_{state}") for measure in MEASURES for state in states))
+    )
+
+
 def sales_trend(facts: DataFrame) -> DataFrame:
     """Orders and revenue per day and per month, in calendar order."""
     day = F.col("transaction_date")
@@ -266,13 +298,19 @@ def slicer_cube(facts: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def _total(measure: str) -> Column:
-    total = F.sum(measure)
+def _total(measure: str, column: str | None = None) -> Column:
+    total = F.sum(column or measure)
     if measure == "orders":
         total = F.zeroifnull(total)
     elif measure == "revenue":
         total = total.cast(REVENUE)
-    return total.alias(measure)
+    return total.alias(column or measure)
+
+
+def _with_averages(kpis: DataFrame) -> DataFrame:
+    return kpis.withColumns(
+        {"avg_order_value": _revenue_per("orders"), "avg_unit_price": _revenue_per("units")}
+    )
 
 
 def _revenue_per(measure: str) -> Column:

@@ -1,11 +1,16 @@
 """The order of the reports, which a comparison of row sets cannot see, and how they agree."""
 
+from datetime import date
+
 import pytest
 
+from salesprep.operators.reports import unkeyed_kpis, unkeyed_orders_by
 from salesprep.queries import reports
 from salesprep.queries.dashboard import slicer_cube
 from salesprep.queries.profiling import ledger_overview
-from tests.support import rows
+from salesprep.schema import SALES_SCHEMA
+from salesprep.sources.inline import inline_table
+from tests.support import rows, sale
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +58,12 @@ def test_every_slice_of_the_cube_adds_up_to_the_ledger(spark, data_dir):
         orders[subset] = orders.get(subset, 0) + row.orders
 
     assert list(orders.values()) == [ledger_overview(spark, data_dir).first().row_count] * 32
+
+
+def test_each_different_id_is_one_order_in_a_table_without_a_key(spark):
+    content = [sale("a"), sale("a"), sale("a", transaction_date=date(2023, 9, 9)), sale("b")]
+    sales = inline_table(spark, [*content, sale("c", item="Unknown")], SALES_SCHEMA)
+
+    assert rows(unkeyed_kpis(sales)) == [(16, 2, 8, 8.0, 2.0)]
+    assert rows(unkeyed_orders_by(sales, "weekday")) == [("Friday", 2), ("Saturday", 1)]
+    assert rows(unkeyed_orders_by(sales, "month")) == [("September", 2)]
