@@ -18,6 +18,20 @@ def rejection_reason(key: str = KEY, max_lengths: Mapping[str, int] = MAX_LENGTH
     return reason
 
 
+def row_violations(
+    key: str = KEY, max_lengths: Mapping[str, int] = MAX_LENGTHS, not_null: Sequence[str] = ()
+) -> dict[str, Column]:
+    """A count for each constraint that a row can break alone. A write can gather them."""
+    broken = {f"{name}_not_null": F.isnull(name) for name in (key, *not_null)}
+    broken |= {f"{name}_length": F.length(name) > limit for name, limit in max_lengths.items()}
+    return {name: F.count_if(rows) for name, rows in broken.items()}
+
+
+def key_violations(df: DataFrame, key: str = KEY) -> dict[str, int]:
+    """How many rows repeat the key of another, under the name of that constraint."""
+    return {f"{key}_unique": df.agg(_key_repeats(key)).first()[0]}
+
+
 def count_violations(
     df: DataFrame,
     key: str = KEY,
@@ -28,12 +42,10 @@ def count_violations(
 
     A key held by n rows counts as n - 1 violations of uniqueness. Null text has no length.
     """
-    broken = {f"{name}_not_null": F.isnull(name) for name in (key, *not_null)}
-    broken |= {f"{name}_length": F.length(name) > limit for name, limit in max_lengths.items()}
-
     # Counting the keys apart keeps the other counters out of the shuffle, which has a row per key.
-    row_checks = {name: {"violations": F.count_if(rows)} for name, rows in broken.items()}
-    key_check = {f"{key}_unique": {"violations": F.count(key) - F.count_distinct(key)}}
+    counts = row_violations(key, max_lengths, not_null)
+    row_checks = {name: {"violations": count} for name, count in counts.items()}
+    key_check = {f"{key}_unique": {"violations": _key_repeats(key)}}
     return (
         aggregate_to_rows(df, "constraint_name", key_check)
         .unionByName(aggregate_to_rows(df, "constraint_name", row_checks))
@@ -46,6 +58,14 @@ def enforce_constraints(
 ) -> None:
     """Raise :class:`DataQualityError` if the table breaks its key or a length limit."""
     checks = count_violations(df, key, max_lengths).collect()
-    failed = {check.constraint_name: check.violations for check in checks if not check.passed}
-    if failed:
+    refuse_violations({check.constraint_name: check.violations for check in checks})
+
+
+def refuse_violations(counts: Mapping[str, int]) -> None:
+    """Raise :class:`DataQualityError` unless the count of every constraint is zero."""
+    if failed := {name: count for name, count in counts.items() if count}:
         raise DataQualityError(f"constraints violated: {failed}")
+
+
+def _key_repeats(key: str) -> Column:
+    return F.count(key) - F.count_distinct(key)

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesprep.errors import require_equal
 from salesprep.metrics import with_totals
-from salesprep.operators.constraints import enforce_constraints, rejection_reason
+from salesprep.operators.changes import checksum
+from salesprep.operators.constraints import (
+    key_violations,
+    refuse_violations,
+    rejection_reason,
+    row_violations,
+)
 from salesprep.operators.duplicates import count_versions
-from salesprep.plans.maintenance import back_up
 from salesprep.schema import KEY, SALE_COLUMNS
 from salesprep.sources.store import TableStore
 
@@ -47,8 +53,18 @@ def publish_sales(store: TableStore, cleaned: DataFrame) -> dict:
 
 
 def publish_table(store: TableStore, candidate: str, public: str) -> None:
-    """Check a stored candidate's key and lengths, give it the public name and back it up."""
+    """Check a stored candidate's key and lengths, and copy it to the public name.
+
+    The candidate becomes the backup. Its files may hold helper columns; those of the copy do not.
+    """
+    backup = f"{public}_backup"
     with store.update() as update:
-        enforce_constraints(update.read(candidate))
-        update.rename(candidate, public)
-        back_up(store, public)
+        rows = update.read(candidate)
+        rows, copied = with_totals(rows, checksum=checksum(rows.columns), **row_violations())
+        require_equal(
+            f"rows of {public}", update.row_count(candidate), update.replace(public, rows)
+        )
+        violations = dict(copied.get)
+        update.records[backup] = {"checksum": violations.pop("checksum")}
+        refuse_violations(violations | key_violations(update.read(public)))
+        update.rename(candidate, backup)
