@@ -10,21 +10,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.functions.sql import register_marker_function
 from salesprep.operators.profile import profile_text
-from salesprep.plans import ledger, maintenance, reporting
+from salesprep.plans import extracts, ledger, maintenance, questions, reporting
+from salesprep.plans.edits import edit_table, edits_from_json
 from salesprep.plans.end_to_end import run_csv_to_dashboard
+from salesprep.plans.republishing import republish_sales
 from salesprep.queries.catalog import all_queries
 from salesprep.rules import CAFE_RULES, CleaningRules
-from salesprep.schema import FEED_SCHEMA, KEY
+from salesprep.schema import FEED_SCHEMA, KEY, MENU_SCHEMA
 from salesprep.session import build_session
-from salesprep.sources.csv_tables import load_csv_as_text
+from salesprep.sources.csv_tables import load_csv_as_text, write_csv
 from salesprep.sources.store import TableStore
 from salesprep.streaming import ingest, monitors
 from salesprep.streaming.runner import CATCH_UP, read_feed
 
 _STREAMS = ("clean", "upsert", "replays", "revenue", "quality", "alerts")
 
+logger = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Under ``spark-submit`` the master and the settings are taken from there."""
@@ -48,35 +51,55 @@ def _parser() -> ArgumentParser:
         return added
 
     store, feed = "folder of the stored tables", "Parquet file or folder of till messages"
-    command(_profile, csv="a headed CSV file, or a folder of them")
-    dashboard = command(_dashboard, csv_folder="folder of CSV exports; it may grow", store=store)
+    exports = "folder of CSV exports; it may grow"
+    ids = "text file with one transaction id per line"
+    profile = command(_profile, csv="a headed CSV file, or a folder of them")
+    dashboard = command(_dashboard, csv_folder=exports, store=store)
+    publish = command(_publish, csv_folder=exports, store=store)
     command(_adopt, sales="Parquet file or folder of typed sales", store=store)
     merge = command(_merge, feed=feed, store=store)
     merge.add_argument("--insert-only", action="store_true", help="never change an existing sale")
-    command(_void, ids="text file with one transaction id per line", store=store)
-    for job in (_backup, _restore, _report):
-        on_table = command(job, store=store)
+    command(_void, ids=ids, store=store)
+    close = command(_close, feed=feed, ids=ids, menu="Parquet file of the price list", store=store)
+    edit = command(_edit)
+    edit.add_argument("edits", type=_json_file(edits_from_json), help="JSON file of edits")
+    edit.add_argument("store", help=store)
+    edit.add_argument("--dry-run", action="store_true", help="only count the rows")
+    export = command(_export, store=store, path="the folder that the dashboard reads")
+    export.add_argument("--format", choices=extracts.FILE_FORMATS, default="parquet")
+    upkeep = [command(job, store=store) for job in (_backup, _restore, _report)]
+    for on_table in (edit, export, *upkeep):
         on_table.add_argument("--table", default=ledger.LEDGER, help="default: %(default)s")
     follow = command(_follow, feed=feed, store=store)
     follow.add_argument("job", choices=_STREAMS)
     follow.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
-    command(_sql, store=store, statement="a query in Spark SQL")
+    sql = command(_sql, store=store, statement="a query in Spark SQL")
+    sql.add_argument("--save-as", metavar="TABLE", help="keep the answer as a table of the store")
+    sql.add_argument("--replace", action="store_true", help="even if that table exists")
     command(_status, store=store)
     command(_list)
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help="folder that holds the input tables")
-    query.add_argument("--output", help="new folder to write the result to as Parquet")
 
-    for cleans in (dashboard, merge, follow):
-        cleans.add_argument("--rules", type=_rules, default=CAFE_RULES, help="JSON file of rules")
+    for answers in (profile, sql, query):
+        answers.add_argument("--output", help="new folder to write the whole result to")
+        answers.add_argument("--format", choices=extracts.FILE_FORMATS, default="parquet")
+    rules = _json_file(CleaningRules.from_json)
+    for cleans in (dashboard, publish, merge, close, follow):
+        cleans.add_argument("--rules", type=rules, default=CAFE_RULES, help="JSON file of rules")
     return parser
 
 
 def _profile(arguments: Namespace) -> None:
     """Take a first look at any CSV: markers, padding, variety and length of every column."""
-    table = load_csv_as_text(build_session(arguments.master), arguments.csv)
-    _show(profile_text(table, table.columns).orderBy("column_name"))
+
+    def report(malformed: DataFrame) -> None:
+        for reason, lines in malformed.groupBy("reason").count().collect():
+            logger.warning("left out %d lines: %s", lines, reason)
+
+    table = load_csv_as_text(build_session(arguments.master), arguments.csv, report)
+    _deliver(profile_text(table, table.columns).orderBy("column_name"), arguments)
 
 
 def _dashboard(arguments: Namespace) -> None:
@@ -86,6 +109,13 @@ def _dashboard(arguments: Namespace) -> None:
     _show(figures.orderBy(F.desc("sale_month"), F.desc("revenue")))
 
 
+def _publish(arguments: Namespace) -> None:
+    """Load new CSV exports by their headers, and publish only the sales they add or contradict."""
+    spark = build_session(arguments.master)
+    counts = republish_sales(spark, arguments.csv_folder, arguments.store, arguments.rules)
+    print(json.dumps(counts))
+
+
 def _adopt(arguments: Namespace) -> None:
     """Start the store's ledger from existing sales. Their files are checked, but not copied."""
     ledger.adopt_ledger(_store(arguments), arguments.sales)
@@ -101,8 +131,29 @@ def _merge(arguments: Namespace) -> None:
 def _void(arguments: Namespace) -> None:
     """Delete the listed sales from the ledger, keeping a copy of them."""
     store = _store(arguments)
-    listed = store.spark.read.text(arguments.ids).select(F.trim("value").alias(KEY))
-    ledger.delete_sales(store, listed.where(F.col(KEY) != ""))
+    ledger.delete_sales(store, _listed_ids(store, arguments.ids))
+
+
+def _close(arguments: Namespace) -> None:
+    """Merge the feed, delete the listed sales and fill from the menu, in one step."""
+    store = _store(arguments)
+    feed = store.spark.read.schema(FEED_SCHEMA).parquet(arguments.feed)
+    menu = store.spark.read.schema(MENU_SCHEMA).parquet(arguments.menu)
+    ledger.close_ledger(store, feed, _listed_ids(store, arguments.ids), menu, arguments.rules)
+
+
+def _edit(arguments: Namespace) -> None:
+    """Apply conditional edits to a table, and print how many rows each changed."""
+    store, edits = _store(arguments), arguments.edits
+    changed = edit_table(store, arguments.table, edits, dry_run=arguments.dry_run)
+    for number, (edit, rows) in enumerate(zip(edits, changed), 1):
+        print(f"{number}. {rows} rows where {edit.where}")
+
+
+def _export(arguments: Namespace) -> None:
+    """Replace the extract at a fixed path with a table of sales, if that passes its checks."""
+    sales = questions.ask(_store(arguments), f"TABLE `{arguments.table}`")
+    extracts.export_for_dashboard(sales, arguments.path, arguments.format)
 
 
 def _backup(arguments: Namespace) -> None:
@@ -144,15 +195,11 @@ def _follow(arguments: Namespace) -> None:
 def _sql(arguments: Namespace) -> None:
     """Ask the stored tables a question in Spark SQL, with the marker rule at hand as clean()."""
     store = _store(arguments)
-    state = store.snapshot()
-    state.create_views()
-    for keyed in (ingest.LATEST_SALES, monitors.DUPLICATE_ALERTS):
-        if keyed.stored_as in state:
-            keyed.read(state).createOrReplaceTempView(keyed.name)
-    if reporting.DAILY_SUMMARY.stored_as in state:
-        reporting.read_daily_summary(state).createOrReplaceTempView(reporting.DAILY_SUMMARY.name)
-    register_marker_function(store.spark)
-    _show(store.spark.sql(arguments.statement))
+    question = arguments.statement
+    if arguments.save_as:
+        questions.save_answer(store, question, arguments.save_as, replace=arguments.replace)
+        question = f"TABLE `{arguments.save_as}`"
+    _deliver(questions.ask(store, question), arguments)
 
 
 def _status(arguments: Namespace) -> None:
@@ -176,17 +223,31 @@ def _list(_arguments: Namespace) -> None:
 def _query(arguments: Namespace) -> None:
     """Run one query, and show the first rows of its result or write all of them."""
     result = all_queries()[arguments.name].run(build_session(arguments.master), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+    _deliver(result, arguments)
+
+
+def _json_file(parse: Callable[[str], object]) -> Callable[[str], object]:
+    def read(path: str) -> object:
+        try:
+            return parse(Path(path).read_text("utf-8"))
+        except (OSError, ValueError) as error:
+            raise ArgumentTypeError(str(error)) from error
 
+    return read
 
-def _rules(path: str) -> CleaningRules:
-    try:
-        return CleaningRules.from_json(Path(path).read_text("utf-8"))
-    except (OSError, ValueError) as error:
-        raise ArgumentTypeError(str(error)) from error
+
+def _listed_ids(store: TableStore, path: str) -> DataFrame:
+    return store.spark.read.text(path).select(F.trim("value").alias(KEY)).where(F.col(KEY) != "")
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
+    """Write all of a result where that is asked for, and otherwise show its first rows."""
+    if not arguments.output:
+        _show(result)
+    elif arguments.format == "csv":
+        write_csv(result, arguments.output)
+    else:
+        result.write.parquet(arguments.output)
 
 
 def _store(arguments: Namespace) -> TableStore:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from salesprep.errors import require_equal
 from salesprep.operators import reports
 from salesprep.plans.cleaning import CLEANED_SALES, clean_new_rows
+from salesprep.plans.extracts import export_for_dashboard
 from salesprep.plans.loading import LOADED_FILES, MALFORMED_LINES, RAW_SALES, load_exports
 from salesprep.plans.publishing import SALES, publish_sales
-from salesprep.plans.reporting import DASHBOARD_EXTRACT, export_for_dashboard
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.sources.store import TableStore, Update
 
 MONTHLY_ITEM_SALES = "monthly_item_sales"
 
+# The folder under the output that a dashboard is pointed at.
+DASHBOARD_EXTRACT = "dashboard_extract"
+
 logger = logging.getLogger(__name__)
 
 
@@ -32,6 +35,9 @@ def run_csv_to_dashboard(
     Run it again after a stop, or when more exports have arrived: only new files are loaded and
     cleaned, and a stage is repeated only if its input or the rules have changed since it last
     finished. Each stage leaves its row counts in the record ``stage:<name>``.
+
+    New files mean publishing and extracting all sales again. Where they come often, use
+    :func:`salesprep.plans.republishing.republish_sales`, which stores only what they change.
     """
     store = TableStore(spark, output)
 
@@ -49,9 +55,10 @@ def run_csv_to_dashboard(
 
     def extract(update: Update) -> dict:
         sales = update.read(SALES)
-        export_for_dashboard(store, sales)
-        update.replace(MONTHLY_ITEM_SALES, reports.monthly_item_sales(reports.sales_facts(sales)))
-        return {name: update.row_count(name) for name in (DASHBOARD_EXTRACT, MONTHLY_ITEM_SALES)}
+        export_for_dashboard(sales, f"{store.root}/{DASHBOARD_EXTRACT}")
+        figures = reports.monthly_item_sales(reports.sales_facts(sales))
+        months = update.replace(MONTHLY_ITEM_SALES, figures)
+        return {DASHBOARD_EXTRACT: update.row_count(SALES), MONTHLY_ITEM_SALES: months}
 
     load_exports(store, csv_folder, line_end=line_end)
     _run_stage(store, load, reads=LOADED_FILES)

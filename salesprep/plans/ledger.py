@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesprep.errors import DataQualityError, require_equal
 from salesprep.metrics import with_totals
 from salesprep.operators.changes import OUTCOMES, merge_by_key
+from salesprep.operators.columns import update_where
 from salesprep.operators.constraints import enforce_constraints
 from salesprep.operators.joins import (
     Lookup,
@@ -22,6 +23,7 @@ from salesprep.operators.joins import (
 )
 from salesprep.operators.price_list import fill_from_price_list
 from salesprep.plans.deliveries import VERSION_COLUMNS, accept_deliveries
+from salesprep.plans.maintenance import back_up
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, SALE_COLUMNS, SALES_SCHEMA
 from salesprep.sources.store import TableStore, Update
@@ -32,6 +34,7 @@ REJECTED_DELIVERIES = "rejected_deliveries"
 
 _INCOMING = "incoming"
 _NEW_REJECTS = "new_rejects"
+_NEW_DELETIONS = "new_deletions"
 
 
 def adopt_ledger(store: TableStore, path: str) -> int:
@@ -116,16 +119,64 @@ def fill_ledger_from_menu(store: TableStore, menu: DataFrame) -> DataFrame:
     return filled
 
 
+def close_ledger(
+    store: TableStore,
+    feed: DataFrame,
+    voided: DataFrame,
+    menu: DataFrame,
+    rules: CleaningRules = CAFE_RULES,
+) -> dict:
+    """Merge the feed, delete the voided ids and fill from the menu, in one pass. Return the counts.
+
+    The ledger as it stood goes to ``ledger_backup``. The new one goes live only if its ids are
+    unique and its rows reconcile, and readers see it before the whole close or after.
+    """
+    keys = key_list(voided, KEY)
+    with store.update() as update:
+        rows_before = update.row_count(LEDGER)
+        back_up(store, LEDGER)
+        incoming, taken = _take_in(update, feed, [F.desc(c) for c in VERSION_COLUMNS], rules)
+        merged = merge_by_key(update.read(LEDGER), incoming, KEY)
+        merged = mark_by_keys(merged, keys, KEY, "is_void")
+
+        # A voided sale is kept as it was when it was deleted, which is before the filling.
+        is_void, unfilled = F.col("is_void"), {c: F.col("unfilled")[c] for c in SALE_COLUMNS}
+        filled = fill_from_price_list(merged.withColumn("unfilled", F.struct(*SALE_COLUMNS)), menu)
+        closed, tally = with_totals(
+            update_where(filled, is_void, unfilled),
+            **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES},
+            deleted=F.count_if(is_void),
+            filled=F.count_if(~is_void & F.isnotnull("filled_column")),
+        )
+        update.drop(LEDGER)
+        tables = {LEDGER: SALE_COLUMNS, _NEW_DELETIONS: SALE_COLUMNS}
+        update.route(closed, F.when(is_void, _NEW_DELETIONS).otherwise(LEDGER), tables)
+
+        counts = taken | tally.get | {"rows_before": rows_before}
+        counts["rows_after"] = rows_before + counts["inserted"] - counts["deleted"]
+        require_equal("rows after the close", counts["rows_after"], update.row_count(LEDGER))
+        enforce_constraints(update.read(LEDGER), max_lengths={})
+        _file_once(update, _NEW_DELETIONS, DELETED_SALES, SALE_COLUMNS)
+        update.records["close_ledger"] = counts
+    return counts
+
+
 def _take_in(
     update: Update, feed: DataFrame, prefer: Sequence[Column | str], rules: CleaningRules
 ) -> tuple[DataFrame, dict]:
     """One accepted delivery per id. A reject that an earlier run has filed is not filed again."""
     counts = accept_deliveries(update, feed, _INCOMING, _NEW_REJECTS, prefer, rules)
-    if REJECTED_DELIVERIES in update:
-        rejects, filed = update.read(_NEW_REJECTS), update.read(REJECTED_DELIVERIES)
-        update.replace(_NEW_REJECTS, rejects.join(filed, "delivery_id", "left_anti"))
-    update.move_rows(_NEW_REJECTS, REJECTED_DELIVERIES)
-    update.compact(REJECTED_DELIVERIES)
+    _file_once(update, _NEW_REJECTS, REJECTED_DELIVERIES, ["delivery_id"])
     incoming = update.read(_INCOMING)
     update.drop(_INCOMING)
     return incoming, counts
+
+
+def _file_once(update: Update, source: str, target: str, identity: Sequence[str]) -> None:
+    """Move the rows of a table to another, except those that a run before has filed there."""
+    if target in update:
+        rows, filed = update.read(source), update.read(target)
+        is_filed = [rows[name].eqNullSafe(filed[name]) for name in identity]
+        update.replace(source, rows.join(filed, is_filed, "left_anti"))
+    update.move_rows(source, target)
+    update.compact(target)

@@ -1,4 +1,4 @@
-"""Store what a dashboard reads: the extract, the pack of reports and the daily summary."""
+"""Store the figures that a dashboard reads: the pack of reports and the daily summary."""
 
 from functools import reduce
 
@@ -6,58 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.errors import require_equal
-from salesprep.functions.dates import placeholder_date
-from salesprep.functions.labels import or_unknown
 from salesprep.operators import reports
 from salesprep.operators.changes import checksum
-from salesprep.operators.columns import placeholder_to_null
 from salesprep.operators.filters import exclude_placeholders
-from salesprep.operators.profile import control_totals
-from salesprep.schema import LABEL_COLUMNS, SALE_COLUMNS
-from salesprep.sources.csv_tables import read_csv, write_csv
+from salesprep.schema import SALE_COLUMNS
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.scratch import checkpoint
 from salesprep.sources.store import Snapshot, TableStore
 
-DASHBOARD_EXTRACT = "dashboard_extract"
 REPORT_PACK = "report_pack"
 DAILY_SUMMARY = KeyedTable("daily_summary", keys=("transaction_date",), version=("refresh_no",))
 
 
-def export_for_dashboard(store: TableStore, sales: DataFrame) -> DataFrame:
-    """Store ``dashboard_extract``: the sales with null for no date and ``Unknown`` for no label.
-
-    The extract is one plain Parquet folder. It replaces the earlier one only if its row count,
-    units and revenue, as read back, equal those of the sales.
-    """
-    with store.update() as update:
-        update.replace(DASHBOARD_EXTRACT, _extract(sales))
-        stored = update.read(DASHBOARD_EXTRACT)
-        _require_same_totals(sales, stored)
-    return stored
-
-
-def export_as_csv(sales: DataFrame, folder: str) -> DataFrame:
-    """Write the same extract as headed CSV files in a new folder, for tools without Parquet.
-
-    Returns the extract as read back with the types of the sales, after checking its totals.
-    """
-    write_csv(_extract(sales), folder)
-    stored = read_csv(sales.sparkSession, folder, sales.schema)
-    _require_same_totals(sales, stored)
-    return stored
-
-
-def _extract(sales: DataFrame) -> DataFrame:
-    dated = placeholder_to_null(sales, {"transaction_date": placeholder_date()})
-    return dated.withColumns({name: or_unknown(F.col(name)) for name in LABEL_COLUMNS})
-
-
-def _require_same_totals(sales: DataFrame, extract: DataFrame) -> None:
-    both = control_totals(sales).union(control_totals(extract)).drop("date_count")
-    require_equal("totals of the extract", *both.collect())
-
-
 def refresh_reports(store: TableStore, table: str) -> None:
     """Refresh the report pack and the daily summary in one step, from one state of a table."""
     with store.update() as update:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesprep.operators import reports
-from salesprep.plans import reporting
+from salesprep.plans import extracts, reporting
 from salesprep.sources.scratch import new_run_folder
 from salesprep.sources.store import TableStore
 from salesprep.sources.tables import read_table
@@ -11,14 +11,14 @@ from salesprep.sources.tables import read_table
 
 def export_for_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger as a typed extract, with null for no date and one label for no text."""
-    store = TableStore.for_run(spark, "export_for_dashboard")
-    return reporting.export_for_dashboard(store, read_table(spark, data_dir, "till_ledger"))
+    path = new_run_folder(spark, "export_for_dashboard")
+    return extracts.export_for_dashboard(read_table(spark, data_dir, "till_ledger"), path)
 
 
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the same extract as CSV files, and give it as read back from them."""
-    folder = new_run_folder(spark, "export_dashboard_csv")
-    return reporting.export_as_csv(read_table(spark, data_dir, "till_ledger"), folder)
+    path = new_run_folder(spark, "export_dashboard_csv")
+    return extracts.export_for_dashboard(read_table(spark, data_dir, "till_ledger"), path, "csv")
 
 
 def calculated_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from salesprep.operators.columns import preview_cleaning, trim_columns
 from salesprep.operators.joins import key_list, mark_by_keys
 from salesprep.operators.numbering import number_rows
 from salesprep.operators.price_list import check_amounts
+from salesprep.plans.questions import ask, save_answer
 from salesprep.rules import CAFE_RULES
 from salesprep.schema import KEY, ORDER_COLUMNS, SALE_COLUMNS, VALUE_COLUMNS
-from salesprep.sources.tables import read_flagged_ids, read_table
+from salesprep.sources.store import TableStore
+from salesprep.sources.tables import copy_table, read_flagged_ids, read_table
 
 
 def preview_dirty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +84,15 @@ def sort_ledger_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the whole ledger by total, largest first, and number the sales in that order."""
     ledger = read_table(spark, data_dir, "till_ledger")
     return number_rows(ledger, [F.desc("total_spent"), KEY], "sort_position")
+
+
+def save_query_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the whole answer to an SQL question as a table, and read it with a second question."""
+    store = TableStore.for_run(spark, "save_query_answer")
+    copy_table(data_dir, "till_staging", store, "staging")
+    question = """
+        SELECT payment_method, location, transaction_date, transaction_id, count(*) AS row_count
+        FROM staging
+        GROUP BY ALL"""
+    save_answer(store, question, "combinations")
+    return ask(store, "SELECT * FROM combinations")

@@ -51,3 +51,8 @@ SORT_LEDGER_BY_TOTAL = """
 SELECT row_number() OVER (ORDER BY total_spent DESC NULLS LAST, transaction_id) AS sort_position, *
 FROM till_ledger
 ORDER BY sort_position"""
+
+SAVE_QUERY_ANSWER = """
+SELECT payment_method, location, transaction_date, transaction_id, count(*) AS row_count
+FROM till_staging
+GROUP BY ALL"""

@@ -1,13 +1,15 @@
 """Get exported CSV files into raw and staging tables, and through to the dashboard."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.functions.sql import register_marker_function
 from salesprep.operators.headers import check_headers
-from salesprep.plans import staging
+from salesprep.plans import republishing, staging
 from salesprep.plans.end_to_end import run_csv_to_dashboard
-from salesprep.plans.loading import LOADED_FILES, RAW_SALES, load_exports
+from salesprep.plans.loading import LOADED_FILES, RAW_SALES, load_exports, load_exports_by_header
 from salesprep.plans.maintenance import append_once
 from salesprep.schema import SALE_COLUMNS
 from salesprep.sources.csv_exports import ARCHIVE_LINE_END, unpack_archive
@@ -40,6 +42,25 @@ def resume_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.read(LOADED_FILES)
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first and the later CSV exports by their header names, refusing unusable files."""
+    store, inbox = TableStore.for_run(spark, "load_csv_by_header"), new_run_folder(spark, "exports")
+    for subfolder, archive in _arrivals(spark, data_dir):
+        unpack_archive(archive, f"{inbox}/{subfolder}")
+    load_exports_by_header(store, inbox, line_end=ARCHIVE_LINE_END)
+    load_no = F.substring_index("folder", "_", -1).try_cast("long").alias("load_no")
+    return store.read(RAW_SALES).select("file_name", load_no, *SALE_COLUMNS)
+
+
+def republish_changed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only what each load changes; give the runs that added and withdrew each sale."""
+    output, inbox = (new_run_folder(spark, job) for job in ("republish_changed_sales", "exports"))
+    for subfolder, archive in _arrivals(spark, data_dir):
+        unpack_archive(archive, f"{inbox}/{subfolder}")
+        republishing.republish_sales(spark, inbox, output, line_end=ARCHIVE_LINE_END)
+    return republishing.publication_history(TableStore(spark, output).snapshot())
+
+
 def normalize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each header field of each export its standard name, and flag unexpected ones."""
     headers = read_table(spark, data_dir, "export_lines").where(F.col("line_no") == 1)
@@ -75,3 +96,11 @@ def _unpacked_exports(spark: SparkSession, data_dir: str) -> str:
     folder = new_run_folder(spark, "exports")
     unpack_archive(read_table(spark, data_dir, "export_lines"), folder)
     return folder
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The lines of each load of exports, in order of arrival, with a folder name for it."""
+    yield "first", read_table(spark, data_dir, "export_lines")
+    later = read_table(spark, data_dir, "later_exports")
+    for (load_no,) in sorted(later.select("load_no").distinct().collect()):
+        yield f"load_{load_no}", later.where(F.col("load_no") == load_no)

@@ -4,13 +4,14 @@ from salesprep.queries import shared_sql as sql
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _WELL_FORMED = f"regexp_full_match(line_text, '{_FIELD}(,{_FIELD}){{7}}')"
+_FIELDS = f"""[
+    if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
+    FOR field IN regexp_extract_all(',' || line_text, ',{_FIELD}', 1)]"""
 
 _LOADED_ROWS = f"""(
 SELECT file_name, {sql.each(sql.FIELDS, lambda c: f"fields[{sql.FIELDS.index(c) + 1}] AS {c}")}
 FROM (
-    SELECT file_name, [
-        if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(',' || line_text, ',{_FIELD}', 1)] AS fields
+    SELECT file_name, {_FIELDS} AS fields
     FROM export_lines
     WHERE line_no <> 1 AND {_WELL_FORMED}))"""
 
@@ -41,6 +42,41 @@ named AS (
     FROM split)
 SELECT *, column_name IS NOT DISTINCT FROM {list(sql.FIELDS)}[field_no] AS as_expected FROM named"""
 
+_STANDARD_NAME = "trim(regexp_replace(lower(field), '[^a-z0-9]+', '_', 'g'), '_')"
+
+LOAD_CSV_BY_HEADER = f"""
+WITH lines AS (SELECT * FROM later_exports UNION ALL BY NAME SELECT * FROM export_lines),
+headers AS (
+    SELECT file_name, load_no, [
+        if({_STANDARD_NAME} = 'qty', 'quantity', {_STANDARD_NAME})
+        FOR field IN regexp_extract_all(',' || line_text, ',((?:[^,"]|"[^"]*"?)*)', 1)] AS names
+    FROM lines WHERE line_no = 1),
+split AS (
+    SELECT file_name, load_no, {_FIELDS} AS fields
+    FROM lines
+    WHERE line_no <> 1 AND regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*'))
+SELECT split.file_name, split.load_no,
+    {sql.each(sql.FIELDS, lambda c: f"fields[list_position(names, '{c}')] AS {c}")}
+FROM split JOIN headers
+    ON split.file_name = headers.file_name AND split.load_no IS NOT DISTINCT FROM headers.load_no
+WHERE len(fields) = len(names)
+    AND {sql.each(sql.FIELDS, lambda c: f"len([n FOR n IN names IF n = '{c}']) = 1", " AND ")}"""
+
+# An id is added by the run that brings its first version, unless that run brings a second one too.
+# The run that brings the second version withdraws it.
+REPUBLISH_CHANGED_SALES = f"""
+WITH runs AS (
+    SELECT DISTINCT load_no, 1 + dense_rank() OVER (ORDER BY load_no) AS run FROM later_exports),
+versions AS (
+    SELECT {sql.ALL_FIELDS}, min(coalesce(run, 1))::INT AS added_run
+    FROM {sql.clean_rows(f"({LOAD_CSV_BY_HEADER})")} LEFT JOIN runs USING (load_no)
+    WHERE {sql.FITS_KEYED_TABLE}
+    GROUP BY ALL)
+SELECT *, lead(added_run) OVER in_order AS withdrawn_run
+FROM versions
+WINDOW in_order AS (PARTITION BY transaction_id ORDER BY added_run)
+QUALIFY row_number() OVER in_order = 1 AND withdrawn_run IS DISTINCT FROM added_run"""
+
 STAGE_EXPORT = f"""
 SELECT * REPLACE (
     coalesce(payment_method, 'Unknown') AS payment_method,

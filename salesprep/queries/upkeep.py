@@ -3,15 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesprep.operators import reports
 from salesprep.operators.changes import diff_tables
 from salesprep.operators.cleaning import clean_sales
+from salesprep.operators.joins import Lookup
 from salesprep.plans import ledger, maintenance
+from salesprep.plans.edits import Edit, edit_table, trail_of
 from salesprep.plans.loading import RAW_SALES
 from salesprep.plans.publishing import SALES, publish_sales
 from salesprep.schema import KEY
 from salesprep.sources.store import TableStore
 from salesprep.sources.tables import copy_table, read_flagged_ids, read_table
 
+_NO_ITEM = "coalesce(item IN ('Unknown', 'Unspecified'), true)"
+
+# Name items from the prices that tell them apart, then bring the placeholders to their final form.
+_LEDGER_EDITS = (
+    Edit(f"{_NO_ITEM} AND price_per_unit = 1.5", {"item": "'Tea'"}),
+    Edit(f"{_NO_ITEM} AND price_per_unit = 1", {"item": "'Cookie'"}),
+    Edit(
+        f"{_NO_ITEM} AND price_per_unit NOT IN (3, 4)",
+        {"item": "if(price_per_unit = 2, 'Coffee', 'Salad')"},
+    ),
+    Edit("item IS NULL", {"item": "'Unspecified'"}),
+    Edit("item = 'Unspecified'", {"item": "'Unknown'"}),
+    Edit("transaction_date = DATE '1900-01-01'", {"transaction_date": "NULL"}),
+)
+
 
 def publish_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw import and publish the rows that keep the key and the length limits."""
@@ -39,6 +57,23 @@ def delete_voided_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ledger.LEDGER)
 
 
+def edit_ledger_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply six conditional edits to the ledger, and say which of them changed each sale."""
+    store = _ledger_copy(spark, data_dir, "edit_ledger_by_condition")
+    edit_table(store, ledger.LEDGER, _LEDGER_EDITS)
+    trail = Lookup.measure_stored(store.read(trail_of(ledger.LEDGER)).toDF("edited", "changed_by"))
+    return trail.join(store.read(ledger.LEDGER), {"edited": F.col(KEY)}).fillna("", ["changed_by"])
+
+
+def nightly_ledger_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, void and fill in one step; give each month's figures before and after."""
+    store = _ledger_copy(spark, data_dir, "nightly_ledger_close")
+    feed, menu = (read_table(spark, data_dir, name) for name in ("till_feed", "menu"))
+    before = reports.sales_facts(store.read(ledger.LEDGER))
+    ledger.close_ledger(store, feed, read_flagged_ids(spark, data_dir, "void"), menu)
+    return reports.monthly_restatement(before, reports.sales_facts(store.read(ledger.LEDGER)))
+
+
 def diff_against_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales inserted, deleted or updated since the backup, with the changed columns."""
     backup, current = (read_table(spark, data_dir, t) for t in ("ledger_backup", "till_ledger"))

@@ -1,5 +1,6 @@
 """The results of the upkeep queries, in DuckDB's SQL."""
 
+from salesprep.queries import gaps_sql
 from salesprep.queries import shared_sql as sql
 
 PUBLISH_CLEAN_TABLE = f"SELECT * FROM {sql.publishable_rows(sql.clean_rows('till_export'))}"
@@ -23,6 +24,43 @@ SELECT * FROM till_ledger AS sale
 ANTI JOIN flagged_ids AS flag
     ON flag.reason = 'void' AND trim(flag.transaction_id, ' ') = sale.transaction_id"""
 
+EDIT_LEDGER_BY_CONDITION = f"""
+WITH named AS (
+    SELECT *, CASE WHEN NOT {sql.known("item")} THEN CASE
+        WHEN price_per_unit = 1.5 THEN ['Tea', '1']
+        WHEN price_per_unit = 1 THEN ['Cookie', '2']
+        WHEN price_per_unit = 2 THEN ['Coffee', '3']
+        WHEN price_per_unit NOT IN (3, 4) THEN ['Salad', '3']
+        WHEN item IS NULL THEN ['Unknown', '4,5']
+        WHEN item = 'Unspecified' THEN ['Unknown', '5'] END END AS naming
+    FROM till_ledger)
+SELECT * EXCLUDE (naming)
+    REPLACE (
+        coalesce(naming[1], item) AS item,
+        if({sql.DATED}, transaction_date, NULL) AS transaction_date),
+    concat_ws(',', naming[2], if(transaction_date = DATE '1900-01-01', '6', NULL)) AS changed_by
+FROM named"""
+
+
+def _monthly(table: str) -> str:
+    return f"""(
+    SELECT if({sql.DATED}, date_trunc('month', transaction_date)::DATE, NULL) AS sale_month,
+        {sql.or_unknown("item")} AS item,
+        count(*) AS orders, {sql.UNITS} AS units, {sql.REVENUE} AS revenue
+    FROM {table} GROUP BY ALL)"""
+
+
+NIGHTLY_LEDGER_CLOSE = f"""
+WITH merged AS ({UPSERT_FEED_INTO_LEDGER}),
+remaining AS ({DELETE_VOIDED_TRANSACTIONS.replace("till_ledger", "merged")}),
+closed AS ({gaps_sql.FILL_FROM_MENU.replace("till_ledger", "remaining")})
+SELECT coalesce(a.sale_month, b.sale_month) AS sale_month, coalesce(a.item, b.item) AS item,
+    coalesce(a.orders, 0) AS orders_before, coalesce(b.orders, 0) AS orders_after,
+    a.units AS units_before, b.units AS units_after,
+    a.revenue AS revenue_before, b.revenue AS revenue_after
+FROM {_monthly("till_ledger")} AS a FULL JOIN {_monthly("closed")} AS b
+    ON a.sale_month IS NOT DISTINCT FROM b.sale_month AND a.item = b.item"""
+
 _CHANGED = sql.each(
     sql.VALUES, lambda c: f"if(earlier.{c} IS DISTINCT FROM later.{c}, '{c}', NULL)"
 )

@@ -9,7 +9,7 @@ from salesprep.errors import DataQualityError
 from salesprep.plans.ledger import LEDGER
 from salesprep.plans.reporting import REPORT_PACK, read_daily_summary
 from salesprep.queries.catalog import all_queries
-from salesprep.schema import FEED_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
+from salesprep.schema import FEED_SCHEMA, MENU_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 from tests.support import bag, raw_sale, rows, sale, write_parquet
 
 
@@ -54,6 +54,8 @@ def test_a_csv_is_profiled_and_taken_to_the_dashboard(spark, store, tmp_path, ca
 
     assert "|item|2|0|0|1|0|0|2|6|" in printed("profile", str(export))
     assert "|2023-09-01|Coffee|2|4|8.00|" in printed("dashboard", str(export.parent), store.root)
+    assert '"added":2' in printed("publish", str(export.parent), str(tmp_path / "public"))
+    assert "|2|" in printed("sql", str(tmp_path / "public"), "SELECT count(*) FROM public_sales")
 
 
 def test_an_unknown_query_is_refused(capsys):
@@ -88,6 +90,26 @@ def test_a_ledger_is_merged_into_voided_from_restored_and_reported_on(adopted, f
     assert rows(read_daily_summary(adopted.snapshot())) == [(date(2023, 9, 8), 3, 6, 12, True)]
 
 
+def test_a_ledger_is_closed_edited_asked_and_exported(spark, adopted, feed, tmp_path, capsys):
+    voided, edits, menu = (tmp_path / name for name in ("voided.txt", "edits.json", "menu.parquet"))
+    voided.write_text("b\n")
+    edits.write_text(json.dumps([{"where": "location = 'n/a'", "set": {"location": "NULL"}}]))
+    write_parquet(menu, [], MENU_SCHEMA)
+    extract, answer = str(tmp_path / "extract"), str(tmp_path / "answer")
+
+    main(["close", feed, str(voided), str(menu), adopted.root])
+    main(["edit", str(edits), adopted.root])
+    main(["export", adopted.root, extract])
+    question = "SELECT id FROM ledger, range(100)"
+    main(
+        ["sql", adopted.root, question, "--save-as", "kept", "--output", answer, "--format", "csv"]
+    )
+
+    assert "1. 1 rows where location = 'n/a'" in capsys.readouterr().out
+    assert bag(spark.read.parquet(extract)) == bag([sale("a", location="Unknown"), sale("new")])
+    assert adopted.read("kept").count() == spark.read.csv(answer, header=True).count() == 200
+
+
 def test_sales_are_adopted_only_once_and_only_if_typed_and_keyed(adopted, tmp_path):
     doubled, untyped = tmp_path / "doubled.parquet", tmp_path / "untyped.parquet"
     write_parquet(doubled, [sale("a"), sale("a")], SALES_SCHEMA)
@@ -111,9 +133,9 @@ def test_the_streams_can_follow_one_feed_into_one_store(adopted, feed):
         "clean_deliveries": 2,
         "latest_sales_versions": 2,
         "messages": 2,
-        "counted_sales_versions": 2,
         "daily_revenue": 1,
         "hourly_quality": 1,
+        "booked_ids": 2,
         "duplicate_alerts_versions": 1,
     }
 

@@ -6,14 +6,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from salesprep.errors import DataQualityError
 from salesprep.operators import reports
 from salesprep.plans import ledger, maintenance, publishing, reporting, staging
+from salesprep.plans.edits import Edit, edit_table
 from salesprep.plans.ledger import LEDGER, REJECTED_DELIVERIES
+from salesprep.plans.questions import ask, save_answer
 from salesprep.schema import FEED_SCHEMA, MENU_SCHEMA, RAW_SCHEMA, SALES_SCHEMA
 from salesprep.sources.inline import inline_table
 from salesprep.sources.manifests import ManifestFolder
+from salesprep.sources.store import TableStore
 from tests.support import Stopped, bag, raw_sale, rows, sale, stop
 
 
@@ -153,6 +157,8 @@ def test_publishing_accounts_for_every_row(store, sales):
         assert counts == {"published": 2, "quarantined": 4, "merged_copies": 2}
         assert bag(store.read("sales")) == bag(store.read("sales_backup")) == bag(kept)
         assert {row[:-1]: row[-1] for row in rows(store.read("rejected_sales"))} == rejected
+    assert store.spark.read.parquet(*store.snapshot().folders("sales")).schema == SALES_SCHEMA
+    maintenance.restore(store, "sales")
 
 
 def test_the_public_table_survives_a_bad_candidate_and_a_stop(store, sales, monkeypatch):
@@ -220,17 +226,72 @@ def test_a_second_fill_from_the_menu_finds_nothing_to_do(spark, store, sales):
         assert bag(store.read(LEDGER)) == bag([sale("a"), sale("b")])
 
 
-def test_an_extract_replaces_the_earlier_one_only_if_its_totals_agree(store, sales, monkeypatch):
-    table = sales(sale("a", item=None, transaction_date=date(1900, 1, 1)))
-    expected = [sale("a", item="Unknown", transaction_date=None)]
+def test_the_close_is_published_whole_and_is_not_repeated(spark, store, sales, feed, monkeypatch):
+    before = [sale("old"), sale("gone", price_per_unit=None), sale("gap", price_per_unit=None)]
+    store.replace(LEDGER, sales(*before))
+    voided = inline_table(spark, [("gone",), ("new",)], "transaction_id string")
+    menu = inline_table(spark, [("Coffee", Decimal(2), None)], MENU_SCHEMA)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ledger, "enforce_constraints", stop)
+        ledger.close_ledger(store, feed, voided, menu)
+    assert list(store.snapshot()) == [LEDGER] and bag(store.read(LEDGER)) == bag(before)
+
+    after = [sale("old", location="Takeaway"), sale("gap")]
+    for backup, expected in ((before, (1, 1, 2, 1)), (after, (1, 0, 1, 0))):
+        counts = ledger.close_ledger(store, feed, voided, menu)
+
+        kinds = ("inserted", "updated", "deleted", "filled")
+        assert tuple(counts[kind] for kind in kinds) == expected
+        assert bag(store.read(LEDGER)) == bag(after)
+        assert bag(store.read("ledger_backup")) == bag(backup)
+        assert bag(store.read(ledger.DELETED_SALES)) == bag([before[1], sale("new", item="Second")])
+        assert store.read(REJECTED_DELIVERIES).count() == 3
+
+
+def test_edits_see_each_other_and_count_only_real_changes(store, sales):
+    before = [sale("a", item="Tee"), sale("b", item="Tea", quantity=3), sale("c", item=None)]
+    store.replace(LEDGER, sales(*before))
+    edits = [Edit("item = 'Tee'", {"item": "'Tea'"}), Edit("item = 'Tea'", {"quantity": "'3'"})]
+
+    assert edit_table(store, LEDGER, edits, dry_run=True) == [1, 1]
+    assert list(store.snapshot()) == [LEDGER] and bag(store.read(LEDGER)) == bag(before)
+
+    assert edit_table(store, LEDGER, edits) == [1, 1]
+    assert bag(store.read(LEDGER)) == bag([sale("a", item="Tea", quantity=3), *before[1:]])
+    assert store.read(LEDGER).dtypes == sales().dtypes
+    assert rows(store.read("ledger_edits")) == [("a", "1,2")]
+    assert edit_table(store, LEDGER, edits) == [0, 0]
+
+
+@pytest.mark.parametrize(
+    ("values", "problem"),
+    [({"quantity": "item"}, "quantity is no int"), ({"transaction_id": "'a'"}, "id_unique")],
+)
+def test_a_failed_edit_leaves_the_table(store, sales, values, problem):
+    store.replace(LEDGER, sales(sale("a"), sale("b")))
+
+    with pytest.raises(Exception, match=problem):
+        edit_table(store, LEDGER, [Edit("true", {"location": "NULL"}), Edit("true", values)])
+
+    assert bag(store.read(LEDGER)) == bag([sale("a"), sale("b")])
+
+
+def test_an_answer_is_kept_whole_and_replaced_only_on_request(spark, store, sales):
+    store.replace(LEDGER, sales(sale("a", item="x" * 999), sale("b", item="error")))
+    question = "WITH own AS (TABLE ledger) SELECT clean(item) AS item, '{}' AS b FROM own -- all\n;"
 
-    extract = reporting.export_for_dashboard(store, table)
-    assert rows(reporting.export_for_dashboard(store, extract)) == expected
+    assert save_answer(store, question, "answer") == 2
+    store.replace(LEDGER, sales())
+    with pytest.raises(ValueError, match="table answer already"):
+        save_answer(store, question, "answer")
+    for failing in ("SELECT x FROM ledger", "DROP TABLE answer", "INSERT INTO ledger SELECT 1"):
+        with pytest.raises(AnalysisException):
+            save_answer(store, failing, "answer", replace=True)
 
-    monkeypatch.setattr(reporting, "_extract", lambda df: df.limit(0))
-    with pytest.raises(DataQualityError, match="totals of the extract"):
-        reporting.export_for_dashboard(store, table)
-    assert rows(store.read(reporting.DASHBOARD_EXTRACT)) == expected
+    later = ask(TableStore(spark.newSession(), store.root), "SELECT * FROM Answer ORDER BY item")
+    assert rows(later) == [(None, "{}"), ("x" * 999, "{}")]
+    assert save_answer(store, "SELECT 1 AS one", "answer", replace=True) == 1
 
 
 def test_reports_replace_the_earlier_ones_only_if_they_agree(store, sales, monkeypatch):
