@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 from math import inf
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -26,8 +27,9 @@ from salesprep.llm.per_text import annotate
 from salesprep.llm.pieces import SPLIT_PATTERN, split_pieces
 from salesprep.shipping import ship_library
 
-# Entries that a task keeps in each of its memos, at up to 170 bytes apiece.
-_MEMO_ENTRIES = 690_000
+# The memory that each memo of a Python worker may take, and what a dictionary needs per entry.
+_MEMO_BYTES = 110 << 20
+_ENTRY_BYTES = 56
 
 _OUTPUT_TYPES = {
     "n_tokens": "long",
@@ -41,12 +43,14 @@ class _Memo(dict):
     """The results of a function by argument. It starts afresh when it is full."""
 
     def __init__(self, function: Callable) -> None:
-        self._function = function
+        self._function, self._bytes = function, 0
 
     def __missing__(self, key: object) -> object:
-        if len(self) >= _MEMO_ENTRIES:
+        if self._bytes > _MEMO_BYTES:
             self.clear()
+            self._bytes = 0
         result = self[key] = self._function(key)
+        self._bytes += _ENTRY_BYTES + getsizeof(key) + getsizeof(result)
         return result
 
 

@@ -168,10 +168,10 @@ class _Reader:
         is_block = tag in _BLOCKS
         if is_block:
             self._end_block()
-            while (last := self._open[-1].block_tag) == "p" or last in _ENDS.get(tag, ()):
-                self.close(last)
-        if tag in _VOID or (not is_block and attributes.endswith(('"/', "'/", " /"))):
+        if tag in _VOID or (not is_block and f" {attributes}".endswith(('"/', "'/", " /"))):
             return
+        while is_block and (last := self._open[-1].block_tag) in ("p", *_ENDS.get(tag, ())):
+            self.close(last)
 
         role, (_, block_tag, container, is_muted) = _role(tag, attributes), self._open[-1]
         # The header of an article holds its title. Any other header belongs to the site.
@@ -188,8 +188,8 @@ class _Reader:
             self._end_block()
         while self._open_tags[tag]:
             closed = self._open[-1].tag
-            # A misplaced end of an inline element does not end the blocks opened inside it.
-            if closed in _BLOCKS and tag not in _BLOCKS:
+            # A misplaced end of bold text or the like does not end the blocks opened inside it.
+            if closed in _BLOCKS and tag not in _BLOCKS and tag not in _FURNITURE_TAGS:
                 return
             self._open.pop()
             self._open_tags[closed] -= 1
@@ -227,7 +227,9 @@ def _role(tag: str, attribute_text: str) -> _Role:
     """What an element's tag and attributes say about it."""
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
     classes = [name for name in given.get("class", "").split() if not _DESCRIPTIVE.match(name)]
-    names = " ".join([*classes, given.get("id", ""), given.get("role", "")])
+    # The id of a heading repeats its text, as in "related-work".
+    own_id = "" if re.fullmatch("h[1-6]", tag) else given.get("id", "")
+    names = " ".join([*classes, own_id, given.get("role", "")])
     words = set(re.findall("[a-z]+", names))
     is_hidden = (
         "hidden" in given

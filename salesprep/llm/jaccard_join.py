@@ -28,6 +28,7 @@ from salesprep.llm.signatures import PrefixScheme
 from salesprep.operators.components import connected_components
 from salesprep.operators.filters import filter_computed
 from salesprep.operators.joins import Lookup
+from salesprep.session import session_defaults
 from salesprep.shipping import ship_library
 from salesprep.sources.scratch import materialize, materialize_with_totals
 
@@ -40,6 +41,9 @@ _SETS = pa.schema(
     }
 )
 
+# Once the sets are stored, the two large shuffles behind them are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # What is known about a document that holds a signature.
 _HOLDER_FIELDS = ("doc", "size", "reach", "component")
 
@@ -90,7 +94,8 @@ class ShingleIndex:
         originals = surplus.join(texts, {"copy": F.col("doc")}, "left_anti")
         schema = from_arrow_schema(_SETS)
         sets = map_shingle_sets(originals, shingle_words, text_bytes, describe, schema)
-        return cls(scheme.threshold, materialize(sets), copies, holders_per_block)
+        with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+            return cls(scheme.threshold, materialize(sets), copies, holders_per_block)
 
     def links(self) -> DataFrame:
         """Every similar pair of representatives: ``doc`` < ``other``, their overlap and jaccard.

@@ -54,7 +54,7 @@ def test_any_ranks_give_the_merges_even_with_tokens_that_no_merge_builds(seed):
 
 
 def test_the_work_on_one_huge_piece_is_linear(vocabulary, monkeypatch):
-    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 50)
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 5000)
     backtracker, looked_up = bpe._Backtracker(vocabulary.ranks), []
 
     class Counting(dict):

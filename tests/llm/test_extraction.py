@@ -41,6 +41,7 @@ def opaque_page(number, article, talk):
         ("<form><nav>Home</nav><article>Inside a form</article></form>", "Inside a form"),
         ("<nav>Home</nav><footer><div class=content>Bye</div></footer><script>x", ""),
         ("<div><a href=a>A long list of links</a></div><div>Text</div>", "Text"),
+        ("<p class=ad>Buy<br>now</p><template><p>x</template><svg/><h2 id=related>Kept", "Kept"),
         ("", ""),
     ],
 )
