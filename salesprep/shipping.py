@@ -1,6 +1,7 @@
 """Make this package importable on executors where it is not installed."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -11,17 +12,22 @@ from salesprep.sources.scratch import new_run_folder
 
 _PACKAGE = Path(__file__).resolve().parent
 _ARCHIVE = "salesprep-sources.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the sources to the executors, once per application. Call it before using a UDF."""
     context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = f"{new_run_folder(spark, 'code')}/{_ARCHIVE}"
+            create_bytes(spark, path, _zipped_sources())
+            context.addPyFile(path)
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{new_run_folder(spark, 'code')}/{_ARCHIVE}"
-    create_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
