@@ -114,7 +114,7 @@ def train_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_rows: int = 12_000,
-    max_subwords: int = 2_000,
+    max_subwords: int = 5_000,
     dimensions: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
