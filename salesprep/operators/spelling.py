@@ -104,9 +104,14 @@ def corrections(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("label") != F.col("spelling"))
 
 
-def apply_corrections(df: DataFrame, corrected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rewrite the labels of the given columns. Unlisted labels and nulls stay as they are."""
-    lookup = Lookup.measure(
+def apply_corrections(
+    df: DataFrame, corrected: DataFrame, columns: Sequence[str], stored: bool = False
+) -> DataFrame:
+    """Rewrite the labels of the given columns. Unlisted labels and nulls stay as they are.
+
+    Corrections that are ``stored`` are weighed where they lie; others are computed once first.
+    """
+    lookup = (Lookup.measure_stored if stored else Lookup.measure)(
         corrected.select(
             F.col("column_name").alias("_column"),
             F.col("label").alias("_label"),

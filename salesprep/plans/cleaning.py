@@ -103,7 +103,7 @@ def correct_labels(
     labels = spelling.count_labels(tidy, LABEL_COLUMNS)
     labels = spelling.correct_spellings(labels, spelling.sales_vocabulary(menu), max_edits)
     corrections = store.replace(LABEL_CORRECTIONS, spelling.corrections(labels))
-    return spelling.apply_corrections(tidy, corrections, LABEL_COLUMNS)
+    return spelling.apply_corrections(tidy, corrections, LABEL_COLUMNS, stored=True)
 
 
 def deep_clean(

@@ -59,9 +59,8 @@ def load_exports(
 
     def load_lines(update: Update, lines: DataFrame) -> DataFrame:
         _route(update, csv_exports.split_by_position(lines), identity, SALE_COLUMNS)
-        return _read_headers(update.read("new_headers"), SALE_COLUMNS, {}).withColumn(
-            "refused", F.lit(False)
-        )
+        headers = _read_headers(update.read("new_headers"), SALE_COLUMNS, aliases={})
+        return headers.withColumn("refused", F.lit(False))
 
     pending = islice(_pending_exports(store, folder, identity), max_files)
     return _load_batches(store, batched(pending, files_per_batch), identity, line_end, load_lines)
@@ -135,13 +134,15 @@ def _load_batches(
     """Store each batch in one step. ``load_lines`` routes its lines and returns their headers."""
 
     def load(batch: Sequence[Row]) -> int:
-        files = [(e.folders[0], e.file_name, *file) for e in batch for file in e.files]
-        schema = "folder string, file_name string, path string, uri string"
-        listed = inline_table(store.spark, files, schema).drop("path")
-        lines = csv_exports.read_lines(store.spark, [file[2] for file in files], line_end)
+        spark, schema = store.spark, "folder string, file_name string"
+        files = {(export.folders[0], export.file_name): export.files for export in batch}
+        uris = [(*export, file.uri) for export, parts in files.items() for file in parts]
+        paths = [file.path for parts in files.values() for file in parts]
+        owners = F.broadcast(inline_table(spark, uris, f"{schema}, uri string"))
+        lines = csv_exports.read_lines(spark, paths, line_end).join(owners, "uri").drop("uri")
         with store.update() as update:
-            headers = load_lines(update, lines.join(F.broadcast(listed), "uri").drop("uri"))
-            _record(update, listed.drop("uri").distinct(), headers, identity)
+            headers = load_lines(update, lines)
+            _record(update, inline_table(spark, files, schema), headers, identity)
         return len(batch)
 
     loaded = sum(map(load, batches))
@@ -195,7 +196,7 @@ def _record(
         *exports.columns, "header", "is_standard", "refused"
     )
     # A file of no bytes has no header.
-    noted = noted.fillna({"is_standard": False, "refused": True})
+    noted = noted.fillna({"is_standard": False, "refused": True}).coalesce(1)
     noted, flagged = with_totals(noted, odd=F.count_if(~F.col("is_standard")))
     update.append(EXPORT_HEADERS, noted)
     if odd := flagged.get["odd"]:
