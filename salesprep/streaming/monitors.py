@@ -3,6 +3,7 @@
 Every delivery counts, however late it is, so none of them uses a watermark.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from salesprep.operators.filters import any_missing
 from salesprep.rules import CAFE_RULES, CleaningRules
 from salesprep.schema import KEY, ORDER_COLUMNS, REVENUE, VALUE_COLUMNS
 from salesprep.session import session_defaults
+from salesprep.sources import files
 from salesprep.sources.keyed import KeyedTable
 from salesprep.sources.store import TableStore, Update
 from salesprep.streaming.runner import CATCH_UP, start_stream
@@ -24,8 +26,6 @@ DAILY_REVENUE = "daily_revenue"
 HOURLY_QUALITY = "hourly_quality"
 DUPLICATE_ALERTS = KeyedTable("duplicate_alerts", keys=(KEY,), version=("deliveries",))
 
-_BOOKED_IDS = "booked_ids"
-
 # State that has an entry per id must be able to outgrow the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -126,12 +126,7 @@ def alert_on_duplicates(
     with the first batch. The state counts the deliveries of every id, and passes on those that a
     batch touched, so no later batch reads the ledger.
     """
-    with store.update() as update:
-        if _BOOKED_IDS not in update:
-            update.replace(_BOOKED_IDS, ledger.select(KEY))
-    (folder,) = update.folders(_BOOKED_IDS)
-    booked = feed.sparkSession.readStream.schema(update.schema(_BOOKED_IDS)).parquet(folder)
-
+    booked = _as_stream(ledger.select(KEY), f"{store.root}/checkpoints/booked_ids")
     delivered = trim_columns(feed, [KEY]).where(F.col(KEY) != "").select(KEY, "delivery_id")
     per_id = (
         delivered.unionByName(booked, allowMissingColumns=True)
@@ -147,3 +142,13 @@ def alert_on_duplicates(
     with session_defaults(feed.sparkSession, _STATE_ON_DISK):
         name, merge = DUPLICATE_ALERTS.name, DUPLICATE_ALERTS.merge
         return start_stream(alerts, store, name, merge, trigger, "update")
+
+
+def _as_stream(table: DataFrame, folder: str) -> DataFrame:
+    """A stream that delivers a table once, from a copy that only the first start makes."""
+    spark = table.sparkSession
+    if not files.exists(spark, folder):
+        draft = f"{folder}-{uuid.uuid4().hex}"
+        table.write.parquet(draft)
+        files.rename(spark, draft, folder)
+    return spark.readStream.schema(table.schema).parquet(folder)

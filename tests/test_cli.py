@@ -135,7 +135,6 @@ def test_the_streams_can_follow_one_feed_into_one_store(adopted, feed):
         "messages": 2,
         "daily_revenue": 1,
         "hourly_quality": 1,
-        "booked_ids": 2,
         "duplicate_alerts_versions": 1,
     }
 

@@ -131,7 +131,8 @@ def test_a_real_ledger_settles_in_four_blocks_with_a_steady_state(spark, data_ro
     in_blocks = rows(allocate_rows(labels, labels.distinct().count() // 4 + 1))
 
     assert {row[:3]: row[4] for row in in_blocks} == pytest.approx(whole, rel=1e-7)
-    assert len(sizes) > 5 and max(sizes) < 2 * min(sizes)
+    # The first state is smaller than the rest, because its equal starting values compress.
+    assert len(sizes) > 5 and max(sizes) < 1.1 * sizes[1]
 
 
 def test_the_coming_weeks_follow_the_last_trading_day_despite_a_mistyped_year(
