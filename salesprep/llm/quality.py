@@ -4,6 +4,8 @@ Statistics and rules are built-in expressions. Judging a corpus is one projectio
 and no Python on the executors.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ STATISTICS = (
     "n_stutters",
 )
 
+# The words of a window that are hashed, and the bits that the start of a window can need.
+_PROBES = range(0, REPEAT_WINDOW, 2)
+_START_BITS = 31
+
 
 def text_statistics(column: Column | str) -> Column:
     """A struct of counts over a whole text; all are 0 for a null or empty one.
@@ -133,38 +139,44 @@ def _ratios(counts: Column) -> dict[str, Column]:
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Most texts repeat no window, which their hashes prove cheaply. Only the others are sorted.
+    Hashes of half the words of each window prove cheaply that most texts repeat none. In the
+    others they single out a few suspects, and only those are compared word for word.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    window_hashes = let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: F.transform(
-            starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW))
-        ),
-    )
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    sketches = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in _PROBES)))
 
     def count(hashes: Column) -> Column:
-        any_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(any_repeats, let(_repeated_starts(words, hashes), _words_covered)).otherwise(0)
+        covered = let(_repeated_starts(words, hashes), _words_covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(window_hashes, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(sketches, count)).otherwise(0)
 
 
 def _repeated_starts(words: Column, hashes: Column) -> Column:
-    """The ascending starts of the windows that, once sorted, equal a neighbour word for word."""
+    """The ascending starts of the windows that occur twice or more."""
+
+    def spelled_out(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**_START_BITS - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    # A hash and a start in one integer sort much faster than a struct of the two.
+    packed = F.transform(hashes, lambda digest, at: F.shiftleft(digest, _START_BITS) + at)
+    suspects = _with_twin(packed, lambda entry: F.shiftright(entry, _START_BITS))
+    repeated = _with_twin(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+    return F.sort_array(repeated["start"])
+
 
-    def window(digest: Column, at: Column) -> Column:
-        content = F.slice(words, at + 1, REPEAT_WINDOW)
-        return F.struct(F.struct(digest, content).alias("window"), at.alias("start"))
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. They must sort by that key first."""
 
-    def repeated(ordered: Column) -> Column:
+    def among(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(F.transform(hashes, window)), repeated)
+    return let(F.sort_array(entries), among)
 
 
 def _words_covered(starts: Column) -> Column:
