@@ -6,7 +6,7 @@ Every delivery counts, however late it is, so none of them uses a watermark.
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,11 +48,10 @@ def track_daily_revenue(
     and adds. So a batch costs the same however long the history is.
     """
     sales = clean_sales(feed.where(F.trim(KEY) != ""), rules)
-    sent = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "sent_at")
     changes = version_changes(
         sales.withColumn("day", F.unix_date("transaction_date")),
         KEY,
-        version=[sent, F.col("delivery_id")],
+        version=[_clock_micros("sent_at"), F.col("delivery_id")],
         values=["day", "total_spent"],
     )
 
@@ -66,6 +65,16 @@ def track_daily_revenue(
         return start_stream(changes, store, DAILY_REVENUE, adjust, trigger, "update")
 
 
+def _clock_micros(column: str) -> Column:
+    """A time without a zone as microseconds since 1970, whatever the session's time zone is.
+
+    ``timestamp_diff`` would read it in that zone, and confuse the hour that clocks skip in spring
+    with the one after it.
+    """
+    elapsed = F.col(column) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
 def _entries(changes: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return changes.dropna(subset="day").select(
