@@ -28,9 +28,12 @@ from salesprep.llm.pieces import SPLIT_PATTERN, split_pieces
 from salesprep.shipping import ship_library
 
 # The memory that each memo of a Python worker may take, and what a dictionary needs per entry.
-_MEMO_BYTES = 110 << 20
+_MEMO_BYTES = 64 << 20
 _ENTRY_BYTES = 56
 
+# The size of the table of token pairs: a prime, so that the pairs of one token do not collide.
+_PAIR_SLOTS = 2_097_143
+
 _OUTPUT_TYPES = {
     "n_tokens": "long",
     "token_ids": "array<int>",
@@ -54,6 +57,23 @@ class _Memo(dict):
         return result
 
 
+class _PairMemo:
+    """Yes or no for pairs of tokens, in eight bytes each where a dictionary needs over a hundred.
+
+    A pair has one slot in a table of fixed size, and takes it over from any other pair.
+    """
+
+    def __init__(self, predicate: Callable[[int], bool]) -> None:
+        self._predicate, self._slots = predicate, array("q", [-1]) * _PAIR_SLOTS
+
+    def __getitem__(self, pair: int) -> bool:
+        slot = pair % _PAIR_SLOTS
+        entry = self._slots[slot]
+        if entry >> 1 != pair:
+            entry = self._slots[slot] = pair << 1 | self._predicate(pair)
+        return entry & 1 == 1
+
+
 class Vocabulary:
     """Tokens by rank, which is both their id and their turn to be merged, and a split pattern."""
 
@@ -110,7 +130,7 @@ class _Backtracker:
         self._text = {rank: token for token, rank in self._rank.items()}
         self._longest, self._id_count = max(map(len, ranks)), max(self._text) + 1
         self._merges = _Memo(self._merges_of)
-        self._compatible = _Memo(self._is_compatible)
+        self._compatible = _PairMemo(self._is_compatible)
 
         # Every path of the trie leads to the tokens along it, as (id, length), the longest first.
         self._automaton = ahocorasick.Automaton()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from salesprep.llm.arrays import chunk_slices
 from salesprep.llm.columns import text_of, with_fields
+from salesprep.llm.memory import releasing_memory
 from salesprep.shipping import ship_library
 
 
@@ -39,7 +40,7 @@ def annotate(
 
     @F.arrow_udf(struct)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in chunk_slices(batch.field(0)):
                 results = compute(shared.value, *batch[rows].flatten())
                 columns = [pa.array(values, field.type) for values, field in zip(results, fields)]

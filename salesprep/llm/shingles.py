@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesprep.llm import arrays
+from salesprep.llm.memory import release_memory, releasing_memory
 from salesprep.session import HOT_KEY_ROWS
 
 # A bucket gets the shingles of this much text: about two million, which one task sorts in memory.
@@ -91,6 +92,7 @@ def map_shingle_sets(
             yield _pack(keys, buckets, docs=owners, shingles=shingles)
 
     def count(bucket: pa.Table) -> pa.Table:
+        release_memory()
         sizes, postings = _sizes_and_postings(bucket)
         docs, shingles = _unpack(postings, "docs", "shingles")
         order = np.argsort(shingles)
@@ -103,6 +105,7 @@ def map_shingle_sets(
         return pa.concat_tables([sizes.cast(shared.schema), pa.table(shared)])
 
     def gather(bucket: pa.Table) -> pa.Table:
+        release_memory()
         return describe(_sets_of(*_sizes_and_postings(bucket)))
 
     counted = texts.mapInArrow(post, _PACKED).groupBy("bucket").applyInArrow(count, _PACKED)
@@ -130,7 +133,7 @@ def _hot_shingles(texts: DataFrame, width: int) -> pa.Array:
 def _chunks_of_sets(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in arrays.chunk_slices(batch["text"], 2 * arrays.CHUNK_BYTES):
             yield batch["doc"][rows].to_numpy(), shingle_sets(batch["text"][rows], width)
 

@@ -53,6 +53,15 @@ def test_any_ranks_give_the_merges_even_with_tokens_that_no_merge_builds(seed):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected_ids(vocabulary, texts)
 
 
+def test_pairs_that_share_a_slot_keep_their_own_verdicts(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_PAIR_SLOTS", 7)
+    texts = scrambled_texts(300)
+
+    encoded = Vocabulary(vocabulary.ranks).encode(pa.array(texts))
+
+    assert encoded.to_pylist() == expected_ids(vocabulary, texts)
+
+
 def test_the_work_on_one_huge_piece_is_linear(vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "_MEMO_BYTES", 5000)
     backtracker, looked_up = bpe._Backtracker(vocabulary.ranks), []
