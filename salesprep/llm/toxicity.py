@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from salesprep.llm import arrays
 from salesprep.llm.columns import labelled_sample, spare_name
+from salesprep.llm.near_copies import SKETCH_SIZE, group_shares, sketches_of
 from salesprep.llm.per_text import annotate, python_text
 from salesprep.shipping import ship_library
-from salesprep.sources.scratch import materialize_with_totals
+from salesprep.sources.scratch import materialize
 
 # Lengths of the character n-grams, counting the marks "<" and ">" around a word.
 _SHORTEST, _LONGEST = 3, 7
@@ -114,26 +115,25 @@ def train_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_rows: int = 12_000,
-    max_subwords: int = 5_000,
     dimensions: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_rows`` documents labelled 0 or 1.
 
-    Only their bags are collected, of at most ``max_subwords`` entries each. Null labels are
-    ignored, a null text is empty and copies count once. With examples of one label only, every
-    text leans to that label; with none, every score is one half.
+    Only their sketches and bags are collected, and every telling subword gets its own vector. Null
+    labels are ignored and a null text is empty. Copies and near copies with the same label together
+    count as one text. With examples of one label only, every text leans to that label; with none,
+    every score is one half.
     """
     ship_library(docs.sparkSession)
     sample = labelled_sample(
         docs, labels, label_column, max_rows, id_column=id_column, text_column=text_column
     )
-    sample, totals = materialize_with_totals(
-        sample.withColumn("text", python_text("text")),
-        toxic=F.count_if("label"),
-        clean=F.count_if(~F.col("label")),
+    sample = materialize(
+        sample.withColumns({"key": F.xxhash64("text", "label"), "text": python_text("text")})
     )
-    subwords = _telling_subwords(sample, totals["toxic"], totals["clean"], max_subwords)
+    keys, is_toxic, worth = _weigh_examples(sample)
+    subwords = _telling_subwords(sample, keys, worth, (worth @ is_toxic + 1) / (worth.sum() + 2))
 
     def bag_columns(subwords: Subwords, texts: pa.Array) -> list[pa.Array]:
         bags = subwords.bags(texts)
@@ -143,15 +143,13 @@ def train_toxicity_model(
     bagged = annotate(
         sample, subwords, bag_columns, "rows array<long>, shares array<double>", "text"
     )
-    table = bagged.withColumn("text", F.xxhash64("text")).toArrow()
-    table = table.sort_by([("text", "ascending"), ("label", "ascending")])
+    table = bagged.select("key", "rows", "shares").toArrow().sort_by("key")
     bags = _Bags(
         *(pc.list_flatten(table[name]).to_numpy() for name in ("rows", "shares")),
         pc.list_value_length(table["rows"]).to_numpy(),
     )
-    is_toxic = table["label"].to_numpy()
     return ToxicityModel(
-        subwords, *_fit(bags, is_toxic, len(subwords.hashes) + 1, dimensions, seed)
+        subwords, *_fit(bags, is_toxic, worth, len(subwords.hashes) + 1, dimensions, seed)
     )
 
 
@@ -178,31 +176,49 @@ def drop_toxic(
     return scored.where(F.col(score) < threshold).drop(score)
 
 
-def _telling_subwords(sample: DataFrame, toxic: int, clean: int, limit: int) -> Subwords:
-    """The subwords whose presence points most surely to a toxic text."""
+def _weigh_examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of the examples, their labels, and what part of one text each is worth."""
+
+    def sketch(_: None, texts: pa.Array) -> list[list]:
+        return [list(sketches_of(texts))]
+
+    sketched = annotate(sample, None, sketch, "sketch array<long>", "text")
+    table = sketched.drop("text").toArrow().sort_by("key")
+    sketches = pc.list_flatten(table["sketch"]).to_numpy().reshape(-1, SKETCH_SIZE)
+    is_toxic = table["label"].to_numpy()
+    return table["key"].to_numpy(), is_toxic, group_shares(sketches, is_toxic)
+
+
+def _telling_subwords(
+    sample: DataFrame, keys: np.ndarray, worth: np.ndarray, base_rate: float
+) -> Subwords:
+    """All the subwords whose presence points to a toxic text."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in arrays.chunk_slices(batch["text"]):
                 is_toxic = np.asarray(batch["label"][chunk])
+                text_worth = worth[np.searchsorted(keys, batch["key"][chunk])]
                 words, text_of_use, word_of_use = _words(batch["text"][chunk])
                 for word, hashes in _ngrams(words):
                     ngram, examples = arrays.factorize(hashes)
                     text, ngram = _expand(text_of_use, word_of_use, word, ngram)
                     pairs = arrays.sorted_distinct(ngram.astype(np.int64) * len(is_toxic) + text)
                     ngram, text = np.divmod(pairs, len(is_toxic))
-                    counts = np.bincount(2 * ngram + is_toxic[text], minlength=2 * len(examples))
+                    cells = 2 * ngram + is_toxic[text]
+                    counts = np.bincount(cells, text_worth[text], 2 * len(examples)).astype(float)
                     columns = [hashes[examples], counts[0::2], counts[1::2]]
                     yield pa.record_batch(columns, ["hash", "clean", "toxic"])
 
+    # Rounding hides the order in which the fractions were added.
     counts = (
-        sample.mapInArrow(count_texts, "hash long, clean long, toxic long")
+        sample.mapInArrow(count_texts, "hash long, clean double, toxic double")
         .groupBy("hash")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("clean", "toxic")))
     )
-    weight = _weight(F.col("toxic"), F.col("clean"), (toxic + 1) / (toxic + clean + 2))
+    weight = _weight(F.col("toxic"), F.col("clean"), float(base_rate))
     telling = counts.select("hash", weight.alias("weight")).where(F.col("weight") > _LEAST_WEIGHT)
-    found = telling.orderBy(F.desc("weight"), "hash").limit(limit).toArrow()
+    found = telling.toArrow().sort_by("hash")
     return Subwords(found["hash"].combine_chunks(), found["weight"].to_numpy())
 
 
@@ -215,14 +231,19 @@ def _weight(toxic: Column, clean: Column, base_rate: float) -> Column:
     texts = toxic + clean
     lift = F.greatest((toxic - texts * base_rate) / (texts + 1) / (1 - base_rate), F.lit(0.0))
     evidence = sum(
-        seen * F.log(F.greatest(seen, F.lit(1)) / (texts * rate))
+        F.when(seen > 0, seen * F.log(seen / (texts * rate))).otherwise(0.0)
         for seen, rate in ((toxic, base_rate), (clean, 1 - base_rate))
     )
     return _FULL_WEIGHT * lift**2 / (1 + F.exp(_CHANCE_EVIDENCE - evidence))
 
 
 def _fit(
-    bags: _Bags, is_toxic: np.ndarray, table_rows: int, dimensions: int, seed: int
+    bags: _Bags,
+    is_toxic: np.ndarray,
+    worth: np.ndarray,
+    table_rows: int,
+    dimensions: int,
+    seed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the cross-entropy over the embeddings and the softmax layer together, with Adam."""
     embeddings = np.zeros((table_rows, dimensions))
@@ -231,7 +252,7 @@ def _fit(
     moments = [np.zeros((2, *parameters.shape)) for parameters in (embeddings, layer)]
     for epoch in range(1, _EPOCHS + 1):
         errors = arrays.softmax(bags.average(embeddings @ layer)) - targets
-        by_row = bags.spread(errors, table_rows)
+        by_row = bags.spread(errors * worth[:, None], table_rows)
         gradients = by_row @ layer.T, embeddings.T @ by_row
         rate = _LEARNING_RATE * (1 - epoch / _EPOCHS) * np.sqrt(1 - 0.99**epoch) / (1 - 0.9**epoch)
         for parameters, gradient, (mean, square) in zip((embeddings, layer), gradients, moments):

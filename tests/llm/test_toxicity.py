@@ -26,6 +26,17 @@ def labels_table(spark, content):
     return inline_table(spark, content, "doc_id long, toxic int")
 
 
+def random_words(rng, count):
+    """Made-up words in Greek letters, which share no subword with the prose or the insults."""
+    return ["".join(rng.sample("αβγδεζηθικλμνξοπρστυφχψω", 9)) for _ in range(count)]
+
+
+def train_with_toxic_texts(spark, added):
+    texts, labels = labelled_texts(400)
+    labels += [(len(texts) + number, 1) for number in range(len(added))]
+    return train_toxicity_model(texts_table(spark, texts + added), labels_table(spark, labels))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts, labels = labelled_texts(400)
@@ -40,6 +51,29 @@ def test_unseen_misspellings_are_caught_through_shared_ngrams(model):
     assert list(model.scores(pa.array(texts)) >= 0.7) == [True, True, True, False]
 
 
+def test_every_telling_subword_has_a_vector_however_many_there_are(spark):
+    rng = random.Random(2)
+    insults = random_words(rng, 300)
+
+    model = train_with_toxic_texts(spark, [" ".join(rng.sample(insults, 300)) for _ in range(8)])
+
+    # A word of nine letters has 35 subwords, and every bag holds the shared row besides.
+    assert set(model.subwords.bags(pa.array(insults)).lengths) == {36}
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    rng = random.Random(3)
+    words = random_words(rng, 1000)
+    copies = [" ".join([*words[:at], INSULTS[0], *words[at + 1 :]]) for at in range(0, 1000, 10)]
+
+    model = train_with_toxic_texts(spark, copies)
+
+    toxic = [f"{prose(rng, 50)} {insult} {insult}" for insult in INSULTS * 10]
+    harmless = [" ".join(rng.sample(words, 50)) for _ in range(30)]
+    assert np.mean(model.scores(pa.array(toxic)) >= 0.7) == 1
+    assert np.mean(model.scores(pa.array(harmless)) >= 0.7) == 0
+
+
 def test_scores_are_the_softmax_of_averaged_vectors_whatever_the_chunk(model):
     texts = ["snigwit kalo", "", "kalo, grumpzag grumpzag"]
     hidden = model.subwords.bags(pa.array(texts)).average(model.embeddings)
