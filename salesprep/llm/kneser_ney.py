@@ -4,12 +4,18 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from salesprep.llm.arrays import hash_rows
+from salesprep.sources.scratch import materialize
 
 # Below the shortest order, all characters are equally likely. Unicode has about this many letters.
 ALPHABET_SIZE = 1 << 17
 
+# What a collected count takes in memory, and what a hash with its value takes in a model.
+_COUNT_BYTES, _ENTRY_BYTES = 32, 16
+
 
 class _Table(NamedTuple):
     """Numbers by n-gram, as a sorted array of 64-bit hashes with the values beside it."""
@@ -56,7 +62,103 @@ class CharacterModel:
         return -np.log2(probability)
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """A :class:`CharacterModel` per language, as Spark tables that no process holds whole.
+
+    A row has an n-gram or a context, and its value in each language that has seen it.
+    """
+
+    languages: list[str]
+    kept: tuple[DataFrame, ...]
+    passed_on: tuple[DataFrame, ...]
+
+    @classmethod
+    def estimate(cls, counts: DataFrame, order: int) -> "StoredModels":
+        """Fit the models to different rows of ``language`` and ``ngram``, with their ``count``."""
+        count, discount, seen = F.col("count"), F.col("discount"), F.col("seen")
+        kept, passed_on = [], []
+        for length in range(order, 0, -1):
+            if length < order:
+                suffixes = counts.select("language", _last(length).alias("ngram"))
+                counts = materialize(suffixes.groupBy("language", "ngram").count())
+            discounts = counts.groupBy("language").agg(
+                _leave_one_out(F.count_if(count == 1), F.count_if(count == 2)).alias("discount")
+            )
+            placed = counts.withColumn("context", _context(length))
+            contexts = materialize(
+                placed.groupBy("language", "context")
+                .agg(F.sum(count).alias("seen"), F.count("*").alias("followers"))
+                .join(F.broadcast(discounts), "language")
+            )
+            ngrams = placed.join(contexts, ["language", "context"])
+            kept.append(_store_by("ngram", ngrams, kept=(count - discount) / seen))
+            passed_on.append(
+                _store_by("context", contexts, passed_on=discount * F.col("followers") / seen)
+            )
+        languages = sorted(row.language for row in counts.select("language").distinct().collect())
+        return cls(languages, tuple(reversed(kept)), tuple(reversed(passed_on)))
+
+    def bits(self, ngrams: DataFrame) -> DataFrame:
+        """Each different ``ngram`` with its ``bits``: an array of -log2 P, one per language.
+
+        Every order is worked out on the different suffixes of its length, so no join key has more
+        rows than there are characters.
+        """
+        asked = materialize(ngrams.select("ngram").distinct())
+        languages = F.lit(self.languages).cast("array<string>")
+        uniform = F.array_repeat(F.lit(1 / ALPHABET_SIZE), len(self.languages))
+        known = asked.sparkSession.range(1).select(F.lit("").alias("ngram"), uniform.alias("p"))
+
+        def interpolate(language: Column, shorter: Column) -> Column:
+            passed_on = F.coalesce(F.try_element_at("passed_on", language), F.lit(1.0))
+            return shorter * passed_on + F.coalesce(F.try_element_at("kept", language), F.lit(0.0))
+
+        for length, (kept, passed_on) in enumerate(zip(self.kept, self.passed_on), 1):
+            known = (
+                asked.select(_last(length).alias("ngram"))
+                .distinct()
+                .withColumns({"context": _context(length), "suffix": _last(length - 1)})
+                .join(kept, "ngram", "left")
+                .join(passed_on, "context", "left")
+                .join(known.toDF("suffix", "shorter").hint("merge"), "suffix")
+                .select("ngram", F.zip_with(languages, "shorter", interpolate).alias("p"))
+            )
+        return known.select("ngram", F.transform("p", lambda p: -F.log2(p)).alias("bits"))
+
+
+def bytes_in_memory(order: int) -> Column:
+    """An aggregate over ``language`` and ``ngram``: about what the counts and their models take."""
+    entries = sum(
+        F.approx_count_distinct(F.xxhash64("language", key(length)))
+        for length in range(1, order + 1)
+        for key in (_last, _context)
+    )
+    return F.count("*") * _COUNT_BYTES + entries * _ENTRY_BYTES
+
+
+def _last(length: int) -> Column:
+    return F.right("ngram", F.lit(length))
+
+
+def _context(length: int) -> Column:
+    return F.left(_last(length), F.lit(length - 1))
+
+
+def _store_by(key: str, rows: DataFrame, **values: Column) -> DataFrame:
+    """One row per key, with a map from language to value."""
+    maps = (
+        F.map_from_entries(F.collect_list(F.struct("language", value))).alias(name)
+        for name, value in values.items()
+    )
+    # These maps take many times more in memory than in the files by which Spark would judge them.
+    return materialize(rows.groupBy(key).agg(*maps)).hint("merge")
+
+
 def _discount(counts: np.ndarray) -> float:
+    return _leave_one_out(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+
+
+def _leave_one_out[Number: (float, Column)](once: Number, twice: Number) -> Number:
     """The leave-one-out estimate n1 / (n1 + 2 n2), smoothed to stay strictly between 0 and 1."""
-    once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
     return (once + 3) / (once + 2 * twice + 4)

@@ -10,9 +10,11 @@ import pytest
 from salesprep.llm import kneser_ney, language_id, queries
 from salesprep.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
 from salesprep.llm.language_id import identify_languages, train_language_identifier
+from salesprep.session import BROADCAST_BYTES, session_settings
 from salesprep.sources.inline import inline_table
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, VERY_LONG_TEXT, by_id, prose, texts_table, with_clashes
+from tests.support import AS_IF_HUGE
 
 # Two made-up languages, and a third that no model sees.
 LANGUAGES = {"aa": corpus.SYLLABLES, "bb": ("ka", "lo", "sch", "ür", "en", "ich", "te", "ung")}
@@ -101,6 +103,43 @@ def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
         assert (row.language, row.confidence) == expected
 
 
+def test_more_than_a_million_ngrams_are_all_kept(spark):
+    # Made-up texts of random ideographs, in which hardly any n-gram comes twice.
+    drawn = np.random.default_rng(0).integers(0x4E00, 0x4E80, (110, 10_000))
+    texts = ["".join(map(chr, row)) for row in drawn]
+    padded = [f"   {text} " for text in texts]
+    expected = len({text[at : at + 4] for text in padded for at in range(len(text) - 3)})
+    docs = inline_table(spark, [(text, "aa") for text in texts], "text string, lang string")
+
+    with session_settings(spark, {BROADCAST_BYTES.key: str(1 << 30)}):
+        model = train_language_identifier(docs).models["aa"]
+
+    assert len(model.kept[-1].hashes) == expected > 1_000_000
+
+
+def test_models_too_large_to_broadcast_stay_in_spark_and_score_the_same(spark):
+    rng = random.Random(3)
+    content = [(prose(rng, rng.randint(1, 30), LANGUAGES[n]), n) for n in list(LANGUAGES) * 700]
+    training = inline_table(spark, [*content, ("𐐨𐐩 𐐪𐐨𐐩", "cc")], "text string, lang string")
+    texts = [prose(rng, 9, syllables) for syllables in [*LANGUAGES.values(), FOREIGN] * 10]
+    texts += [*ODD_TEXTS, VERY_LONG_TEXT, "𐐪𐐨𐐩", *[texts[0]] * 50]
+    docs = with_clashes(texts_table(spark, texts), "language", "digest", "found", "bundle")
+    expected = by_id(identify_languages(docs, train_language_identifier(training)))
+
+    with session_settings(spark, AS_IF_HUGE):
+        stored = train_language_identifier(training)
+        rows = by_id(identify_languages(docs, stored))
+        blank = identify_languages(texts_table(spark, [None, "12"]), stored).collect()
+
+    assert isinstance(stored, language_id.StoredIdentifier)
+    for row, same in zip(rows, expected, strict=True):
+        assert row.asDict() == {
+            name: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+            for name, value in same.asDict().items()
+        }
+    assert [row.language for row in blank] == ["und", "und"]
+
+
 def test_the_query_is_right_on_held_out_documents(spark, sample):
     truth = {doc["doc_id"]: doc["lang"] for doc in corpus.read_rows(sample, "documents")}
 
