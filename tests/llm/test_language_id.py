@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from salesprep.llm import kneser_ney, language_id, queries
 from salesprep.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
@@ -140,6 +141,20 @@ def test_models_too_large_to_broadcast_stay_in_spark_and_score_the_same(spark):
     assert [row.language for row in blank] == ["und", "und"]
 
 
+def test_copies_of_a_text_take_one_place_in_the_calibration(spark, identifier):
+    rng = random.Random(4)
+    content = [(prose(rng, rng.randint(5, 80), LANGUAGES[n]), n) for n in list(LANGUAGES) * 150]
+    once = inline_table(spark, content, "text string, language string")
+    drawn_first = tuple(once.orderBy(F.xxhash64("text")).first())
+    copied = inline_table(spark, content + [drawn_first] * 500, "text string, language string")
+
+    plain, with_copies = (
+        language_id._calibrate(identifier, texts, 200, 0.01) for texts in (once, copied)
+    )
+
+    assert with_copies == plain and set(plain.usual_entropy) == set(LANGUAGES)
+
+
 def test_the_query_is_right_on_held_out_documents(spark, sample):
     truth = {doc["doc_id"]: doc["lang"] for doc in corpus.read_rows(sample, "documents")}
 
