@@ -28,8 +28,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``, one line per block of the article, and the ``content_path`` it was found at.
 
-    A page takes the most voted of its host's :func:`winning_paths` that it has. With none of them,
-    or a null or hostless URL, it takes its own best container. Null or empty HTML gives an empty
+    A page takes the most voted of its host's :func:`winning_paths` that it has, and joins all its
+    containers with that path in page order. With none of them, or a null or hostless URL, it takes
+    its own best container and like ones marked as content. Null or empty HTML gives an empty
     text, and pages of any length are read whole. Repeated rows each vote and each stay. The new
     columns replace any of the same name, others pass through, and an empty table stays empty.
     """
@@ -77,7 +78,7 @@ def _extract(_: None, pages: pa.Array, winners: pa.Array) -> list[list]:
     texts, used = [], []
     for html, paths in zip(pages.to_pylist(), winners.to_pylist()):
         layout = read_layout(html)
-        container = layout.best(paths or ())
-        texts.append(layout.text_in(container))
-        used.append(container.path)
+        parts = layout.parts(paths or ())
+        texts.append(layout.text_in(*parts))
+        used.append(parts[0].path)
     return [texts, used]

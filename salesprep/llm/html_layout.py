@@ -103,9 +103,30 @@ class Layout(NamedTuple):
         top = max(options, key=lambda option: (option.score, len(option.path)))
         return top if top.score else options[0]
 
-    def text_in(self, chosen: Container) -> str:
-        """The blocks inside a container, without the furniture inside it, one per line."""
-        inside = {chosen}
+    def parts(self, paths: Sequence[str] = ()) -> list[Container]:
+        """The :meth:`best` container and all others with its path, in page order.
+
+        Furniture and what is in it stay out, but for furniture that wraps the best container too.
+        Where the path is not among ``paths``, the others must be marked as content.
+        """
+        top = self.best(paths)
+        around, container = set(), top
+        while container:
+            around.add(container)
+            container = container.parent
+        for container in self.containers:
+            if container.parent in around and not container.is_furniture:
+                around.add(container)
+        return [
+            part
+            for part in self.containers
+            if part.path == top.path and part in around
+            if part is top or (not part.is_furniture and (top.path in paths or part.emphasis > 1))
+        ]
+
+    def text_in(self, *chosen: Container) -> str:
+        """The blocks inside the containers, without the furniture inside them, one per line."""
+        inside = set(chosen)
         for container in self.containers:
             if container.parent in inside and not container.is_furniture:
                 inside.add(container)

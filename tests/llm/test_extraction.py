@@ -75,6 +75,28 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer(spark, any_size):
     assert texts[12:] == ["Short", "Third template", "A discussion that goes on and on"]
 
 
+def test_an_article_split_over_siblings_is_extracted_whole(spark):
+    split = (
+        "<div><div class=content>Start</div><div class=ad>Buy!</div>"
+        "<div class=content><p>The longest part<p>of the three<nav>Next</nav></div>"
+        "<div class=content hidden>Secret</div><div class=content><a href=x>End</a></div></div>"
+        "<div id=comments><div class=content>First!</div></div>"
+    )
+    pages = ["<div><div class=content>All in one</div></div>"] * 8 + [split]
+    templates = {
+        "//named.example": pages,
+        "//opaque.example": [page.replace("=content", "=zone") for page in pages],
+        "//form.example": ["<form>" + page.replace("div", "article") for page in pages],
+        None: pages,
+    }
+    content = [(n, url, page) for url, own in templates.items() for n, page in enumerate(own)]
+    table = inline_table(spark, content, "page_id long, url string, html string")
+
+    texts = {row.url: row.text for row in extract_main_text(table).where("page_id = 8").collect()}
+
+    assert texts == dict.fromkeys(templates, "Start\nThe longest part\nof the three\nEnd")
+
+
 def test_nulls_repeats_long_pages_and_clashing_names(spark):
     long = "<article><p>" + VERY_LONG_TEXT.replace("\n", "<p>")
     content = [
