@@ -1,7 +1,7 @@
 """Identify a text's language as the character model that gives it the lowest cross-entropy.
 
 Spark counts the n-grams of all training texts, and one Kneser-Ney model per language is estimated
-from those counts. A tenth of the texts is also scored by models that have not seen it. That
+from those counts. Every training text is also scored by models that have not seen its fold. That
 calibrates the confidence, and the cross-entropy above which a text fits no known language.
 
 Models that are small enough are broadcast. Larger ones stay in Spark and are joined with the
@@ -9,10 +9,10 @@ n-grams of the texts, which gives the same scores.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache, partial
-from itertools import pairwise
+from functools import cache, partial, reduce
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from salesprep.llm.kneser_ney import CharacterModel, StoredModels, bytes_in_memo
 from salesprep.llm.memory import releasing_memory
 from salesprep.llm.per_text import annotate, python_text
 from salesprep.operators.joins import Lookup
+from salesprep.operators.numbering import number_rows
 from salesprep.session import BROADCAST_BYTES
 from salesprep.shipping import ship_library
 from salesprep.sources.scratch import materialize, materialize_with_totals
@@ -112,33 +113,37 @@ def train_language_identifier(
     text_column: str = "text",
     language_column: str = "lang",
     order: int = 4,
-    calibration_rows: int = 10_000,
+    folds: int = 3,
     false_rejection_rate: float = 0.01,
 ) -> Identifier:
     """Learn the languages of all rows that have a language and a text with a letter.
 
     The models keep every n-gram; they are collected only if they fit the broadcast limit.
-    Calibration looks at the scores of at most ``calibration_rows`` texts. Repeated rows count once
-    there, and each time in the models. Without any usable row, the result knows no language.
+    For calibration the texts are dealt into ``folds``, and each is scored by the models of the
+    other folds, provided that those know its language. Repeated rows count once there, and each
+    time in the models. Without any usable row, the result knows no language.
     """
+    if folds < 2:
+        raise ValueError(f"calibration needs at least 2 folds, not {folds}")
     ship_library(docs.sparkSession)
     known = docs.select(
         python_text(text_column).alias("text"),
         F.col(language_column).cast("string").alias("language"),
-        (F.xxhash64(text_column) % 10 == 0).alias("set_aside"),
+        F.pmod(F.xxhash64(text_column), F.lit(folds)).alias("fold"),
     ).dropna()
 
     counts, size = materialize_with_totals(
-        _count_ngrams(known, order), bytes=bytes_in_memory(order)
+        _count_ngrams(known, order, folds), bytes=bytes_in_memory(order)
     )
     if size["bytes"] <= BROADCAST_BYTES.get(docs.sparkSession):
         estimate = partial(_estimate_in_memory, counts.toArrow(), order)
     else:
         estimate = partial(_estimate_in_spark, counts, order)
-    unbiased = estimate("count_of_rest")
-    calibration = _calibrate(
-        unbiased, known.where("set_aside"), calibration_rows, false_rejection_rate
+    trials = (
+        (estimate(f"count_without_{fold}"), known.where(F.col("fold") == fold))
+        for fold in range(folds)
     )
+    calibration = _calibrate(trials, false_rejection_rate)
     return replace(estimate("count"), calibration=calibration)
 
 
@@ -236,13 +241,13 @@ def _bundle(docs: DataFrame, text: str, max_bytes: int) -> DataFrame:
     return materialize(texts.mapInArrow(number, "digest binary, text string, bundle long"))
 
 
-def _count_ngrams(known: DataFrame, order: int) -> DataFrame:
-    """Each language's n-grams, counted over all texts and over those not set aside."""
+def _count_ngrams(known: DataFrame, order: int, folds: int) -> DataFrame:
+    """Each language's n-grams, counted over all texts and over those outside each fold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.table(batch.drop_columns("text")).append_column("row", [range(len(batch))])
-            groups = rows.group_by(["language", "set_aside"], use_threads=False)
+            groups = rows.group_by(["language", "fold"], use_threads=False)
             for group in groups.aggregate([("row", "list")]).to_pylist():
                 texts = batch["text"].take(group.pop("row_list"))
                 for chunk in arrays.chunk_slices(texts):
@@ -252,13 +257,14 @@ def _count_ngrams(known: DataFrame, order: int) -> DataFrame:
                         | {"ngram": _as_texts(ngrams), "n": np.bincount(occurrences)}
                     )
 
+    without_fold = (
+        F.sum(F.when(F.col("fold") == fold, 0).otherwise(F.col("n"))).alias(f"count_without_{fold}")
+        for fold in range(folds)
+    )
     return (
-        known.mapInArrow(count, "language string, set_aside boolean, ngram string, n long")
+        known.mapInArrow(count, "language string, fold long, ngram string, n long")
         .groupBy("language", "ngram")
-        .agg(
-            F.sum("n").alias("count"),
-            F.sum(F.when(F.col("set_aside"), 0).otherwise(F.col("n"))).alias("count_of_rest"),
-        )
+        .agg(F.sum("n").alias("count"), *without_fold)
     )
 
 
@@ -281,46 +287,94 @@ def _estimate_in_spark(counts: DataFrame, order: int, column: str) -> Identifier
 
 
 def _calibrate(
-    identifier: Identifier, unseen: DataFrame, max_rows: int, false_rejection_rate: float
+    trials: Iterable[tuple[Identifier, DataFrame]], false_rejection_rate: float
 ) -> Calibration:
-    """Fit the temperature by likelihood, and the rejection threshold as a conformal quantile."""
-    names, schema = identifier.languages, "entropies array<double>, length long"
+    """Fit the temperature by likelihood, and the rejection threshold as a conformal quantile.
+
+    A trial is an identifier with texts that it has not seen. The scores of all trials stay in
+    Spark, which adds them up and finds their exact medians and quantile.
+    """
+    scored = reduce(DataFrame.union, (_score_unseen(*trial) for trial in trials))
+    scores = materialize(
+        scored.dropDuplicates(["digest", "language"]).where("length > 0").drop("digest", "language")
+    )
+    sizes = dict(sorted(scores.groupBy("best").count().collect()))
+    if not sizes:
+        return Calibration()
+    total = sum(sizes.values())
+    usual = dict(zip(sizes, _medians(scores.select("best", "lowest"), sizes.values())))
+    [usual_length] = _medians(scores.select("length"), [total])
+    calibration = Calibration(_fit_temperature(scores, total), usual, usual_length)
+
+    rank = math.ceil((total + 1) * (1 - false_rejection_rate))
+    if not 1 <= rank <= total:
+        return calibration
+    usual_entropy = F.create_map(*map(F.lit, chain(*usual.items())))[F.col("best")]
+    excess = (F.col("lowest") - usual_entropy) / F.sqrt(1 + usual_length / F.col("length"))
+    excesses = _sorted_values(scores.select(excess.alias("excess")), [rank])
+    return replace(calibration, max_excess=excesses[rank])
+
+
+def _score_unseen(identifier: Identifier, unseen: DataFrame) -> DataFrame:
+    """Score the texts of known languages. ``truth`` is the index of a text's own language."""
+    names = identifier.languages
+    schema = "entropies array<double>, length long, best string, lowest double"
 
     def conclude(entropies: np.ndarray, lengths: np.ndarray) -> list:
-        return [entropies.tolist(), lengths]
+        return [entropies.tolist(), lengths, np.array(names)[entropies.argmin(1)], entropies.min(1)]
 
     def score(identifier: LanguageIdentifier, texts: pa.Array) -> list:
         return conclude(*identifier.cross_entropies(texts))
 
-    unseen = unseen.where(F.col("language").isin(names))
-    if isinstance(identifier, StoredIdentifier):
-        scored = _annotate_by_join(unseen, identifier, conclude, schema, "text")
-    else:
-        scored = annotate(unseen, identifier, score, schema, "text")
-    drawn = (
-        scored.select(F.xxhash64("text").alias("hash"), "language", "entropies", "length")
-        .dropDuplicates(["hash", "language"])
-        .where(F.col("length") > 0)
-        .orderBy("hash", "language")
+    truth = F.array_position(F.lit(names).cast("array<string>"), F.col("language")) - 1
+    unseen = unseen.where(F.col("language").isin(names)).select(
+        "text", "language", digest_of("text").alias("digest"), truth.alias("truth")
     )
-    sample = [row[1:] for row in drawn.limit(max_rows).collect()]
-    if not sample:
-        return Calibration()
-    languages, entropies, lengths = map(np.array, zip(*sample))
-    is_true = languages[:, None] == np.array(names)
-
-    # Soft targets keep the confidence below certainty when the sample holds no error (Platt, 1999).
-    targets = (is_true * len(sample) + 1) / (len(sample) + len(names))
-    temperature = max(
-        _TEMPERATURES,
-        key=lambda t: np.sum(targets * np.log(_posterior(entropies, lengths, t) + 1e-300)),
+    if isinstance(identifier, StoredIdentifier):
+        return _annotate_by_join(unseen, identifier, conclude, schema, "text").drop("text")
+    return annotate(unseen, identifier, score, schema, "text").drop("text")
+
+
+def _fit_temperature(scores: DataFrame, total: int) -> float:
+    """The temperature that makes the languages of all ``total`` scored texts most likely."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(_TEMPERATURES))
+        for batch in batches:
+            # The models of one fold may know fewer languages than those of another.
+            widths = pc.list_value_length(batch["entropies"])
+            for width in widths.unique().to_pylist():
+                rows = batch.filter(pc.equal(widths, width))
+                entropies = rows["entropies"].flatten().to_numpy().reshape(-1, width)
+                is_true = rows["truth"].to_numpy()[:, None] == np.arange(width)
+                # Soft targets keep the confidence below certainty if no text errs (Platt, 1999).
+                targets = (is_true * total + 1) / (total + width)
+                for step, temperature in enumerate(_TEMPERATURES):
+                    posterior = _posterior(entropies, rows["length"].to_numpy(), temperature)
+                    sums[step] += np.sum(targets * np.log(posterior + 1e-300))
+        yield pa.record_batch({"temperature": _TEMPERATURES, "likelihood": sums})
+
+    likelihoods = (
+        scores.select("entropies", "length", "truth")
+        .mapInArrow(add_up, "temperature double, likelihood double")
+        .groupBy("temperature")
+        .agg(F.sum("likelihood").alias("likelihood"))
     )
-    best, lowest = np.array(names)[entropies.argmin(1)], entropies.min(1)
-    usual = {name: np.median(lowest[best == name]) for name in set(best.tolist())}
-    calibration = Calibration(temperature, usual, np.median(lengths))
-    excesses = np.append(np.sort(calibration.excess(best, lowest, lengths)), math.inf)
-    rank = math.ceil(len(excesses) * (1 - false_rejection_rate))
-    return replace(calibration, max_excess=excesses[rank - 1])
+    return likelihoods.orderBy(F.desc("likelihood"), "temperature").first().temperature
+
+
+def _medians(rows: DataFrame, sizes: Iterable[int]) -> list[float]:
+    """The median of the last column in each run of the sorted rows, given the runs' sizes."""
+    runs = pairwise(accumulate(sizes, initial=0))
+    middles = [((start + end + 1) // 2, (start + end + 2) // 2) for start, end in runs]
+    values = _sorted_values(rows, list(chain(*middles)))
+    return [(values[low] + values[high]) / 2 for low, high in middles]
+
+
+def _sorted_values(rows: DataFrame, places: list[int]) -> dict[int, float]:
+    """The last column at the given places, from 1, once the rows are sorted by all columns."""
+    found = number_rows(rows, rows.columns, "place").where(F.col("place").isin(places))
+    return dict(found.select("place", rows.columns[-1]).collect())
 
 
 def _posterior(entropies: np.ndarray, lengths: np.ndarray, temperature: float) -> np.ndarray:

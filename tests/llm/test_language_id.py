@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -149,12 +150,45 @@ def test_copies_of_a_text_take_one_place_in_the_calibration(spark, identifier):
     copied = inline_table(spark, content + [drawn_first] * 500, "text string, language string")
 
     plain, with_copies = (
-        language_id._calibrate(identifier, texts, 200, 0.01) for texts in (once, copied)
+        language_id._calibrate([(identifier, texts)], 0.01) for texts in (once, copied)
     )
 
     assert with_copies == plain and set(plain.usual_entropy) == set(LANGUAGES)
 
 
+def test_every_training_text_takes_part_in_the_calibration(spark):
+    # Made-up texts, half of them short and half long: one text fewer moves the median length.
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=4)][:12_000]
+    texts = words[::2] + [f"{word} {word} {word}" for word in words[1::2]]
+    docs = inline_table(spark, [(text, "aa") for text in texts], "text string, lang string")
+
+    assert train_language_identifier(docs).calibration.usual_length == (5 + 15) / 2
+
+
+def test_the_calibration_follows_its_definition_over_all_trials(spark, identifier):
+    rng = random.Random(5)
+    drawn = {(prose(rng, rng.randint(1, 9), LANGUAGES[n]), n) for n in list(LANGUAGES) * 7000}
+    content, schema = sorted(drawn), "text string, language string"
+    trials = [(identifier, inline_table(spark, content[part::2], schema)) for part in range(2)]
+
+    found = language_id._calibrate(trials, 0.01)
+
+    texts, languages = zip(*content)
+    entropies, lengths = identifier.cross_entropies(pa.array(texts))
+    best, lowest = np.array(identifier.languages)[entropies.argmin(1)], entropies.min(1)
+    targets = (np.array(languages)[:, None] == identifier.languages) * len(texts) + 1
+    excesses = np.sort(found.excess(best, lowest, lengths))
+    assert len(texts) > 10_000 and found.usual_length == np.median(lengths)
+    assert found.usual_entropy == {name: np.median(lowest[best == name]) for name in LANGUAGES}
+    assert found.max_excess == excesses[math.ceil((len(texts) + 1) * 0.99) - 1]
+    assert found.temperature == max(
+        language_id._TEMPERATURES,
+        key=lambda t: np.sum(
+            targets * np.log(language_id._posterior(entropies, lengths, t) + 1e-300)
+        ),
+    )
+
+
 def test_the_query_is_right_on_held_out_documents(spark, sample):
     truth = {doc["doc_id"]: doc["lang"] for doc in corpus.read_rows(sample, "documents")}
 
