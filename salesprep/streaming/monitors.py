@@ -45,7 +45,7 @@ def track_daily_revenue(
     """Keep orders and revenue per date in ``daily_revenue``, each sale in its latest version.
 
     Spark's state remembers what every sale adds to which day, and passes on what a batch withdraws
-    and adds. So a batch costs the same however long the history is.
+    and adds. So no batch reads the earlier deliveries again.
     """
     sales = clean_sales(feed.where(F.trim(KEY) != ""), rules)
     changes = version_changes(

@@ -9,34 +9,46 @@ from pyspark.sql.streaming.state import GroupState
 
 _DIGITS = 16
 
+# Spark calls Python once per row of state, and a call costs as much as following hundreds of keys.
+# A checkpoint depends on this number, which decides where each key is kept.
+_BUCKETS = 1 << 14
+_STATE = "keys array<string>, entries array<string>"
+
 
 def version_changes(
     stream: DataFrame, key: str, version: Sequence[Column], values: Sequence[str]
 ) -> DataFrame:
     """The ``values`` of each new latest version with ``sign`` 1, and of the one it ends with -1.
 
-    ``version`` is a list of integers, of which the first that differs decides. A batch touches the
-    state of its own keys only, and a version that is not the latest emits nothing however late it
-    is. The stream must be written in update mode.
+    ``version`` is a list of integers, of which the first that differs decides. A version that is
+    not the latest emits nothing however late it is. The stream must be written in update mode.
+
+    Keys are hashed into buckets, each a row of state that holds any number of them. A batch reads
+    and writes the buckets of its own keys only.
     """
 
     def follow(
         _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        newest = max(max(chunk["entry"].array) for chunk in chunks)
-        standing = state.get[0] if state.exists else None
-        if standing is None or newest > standing:
-            state.update((newest,))
-            yield pd.DataFrame({"ended": [standing], "begun": [newest]}, dtype=object)
+        standing = dict(zip(*state.get)) if state.exists else {}
+        newer = {}
+        for chunk in chunks:
+            for name, entry in zip(chunk["key"].tolist(), chunk["entry"].tolist()):
+                if entry > (newer.get(name) or standing.get(name, "")):
+                    newer[name] = entry
+        if newer:
+            ended = [standing.get(name) for name in newer]
+            standing |= newer
+            state.update((list(standing), list(standing.values())))
+            yield pd.DataFrame({"ended": ended, "begun": list(newer.values())}, dtype=object)
 
     # An entry is one text that sorts by version, so that Python need not know any column's type.
     entry = F.concat(*map(_sortable, version), F.to_json(F.struct(*values))).alias("entry")
     changes = (
-        stream.select(key, entry)
-        .groupBy(key)
-        .applyInPandasWithState(
-            follow, "ended string, begun string", "entry string", "update", "NoTimeout"
-        )
+        stream.select(F.col(key).cast("string").alias("key"), entry)
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(_BUCKETS)))
+        .groupBy("bucket")
+        .applyInPandasWithState(follow, "ended string, begun string", _STATE, "update", "NoTimeout")
     )
     signed = F.stack(F.lit(2), F.lit(-1), "ended", F.lit(1), "begun").alias("sign", "entry")
     content = F.substr("entry", F.lit(_DIGITS * len(version) + 1))

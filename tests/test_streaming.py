@@ -2,7 +2,7 @@
 
 import random
 import shutil
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -125,6 +125,28 @@ def test_a_late_small_batch_reads_neither_the_history_nor_the_ledger(spark, stor
         assert store.read(monitors.DAILY_REVENUE).first()[1:] == (2001, 2001, 8005)
 
 
+def test_many_sales_share_few_updates_of_the_revenue_state(spark, store, tmp_path):
+    inbox, noon, sales = tmp_path / "inbox", datetime(2023, 9, 8, 12), 40_000
+
+    def deliver(name, deliveries):
+        write_parquet(inbox / f"{name}.parquet", deliveries, FEED_SCHEMA)
+        stream = monitors.track_daily_revenue(read_feed(spark, str(inbox)), store)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0].numRowsUpdated
+
+    def moved(number, hours):
+        fields = raw_sale(str(number), total_spent="5", transaction_date="9/9/2023")
+        return (sales + number, noon + timedelta(hours=hours), noon, *fields)
+
+    updates = deliver("history", [(no, noon, noon, *raw_sale(str(no))) for no in range(sales)])
+    deliver("newer_and_older", [moved(no, 1 if no < 300 else -1) for no in range(500)])
+
+    assert updates < sales / 2
+    assert bag(store.read(monitors.DAILY_REVENUE).drop("orders_with_total")) == bag(
+        [(date(2023, 9, 8), sales - 300, 4 * (sales - 300)), (date(2023, 9, 9), 300, 1500)]
+    )
+
+
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, store, tmp_path):
     inbox, moved, noon = tmp_path / "inbox", tmp_path / "moved", datetime(2023, 9, 8, 12)
     write_parquet(inbox / "0.parquet", [(0, noon, noon, *raw_sale("a"))], FEED_SCHEMA)
