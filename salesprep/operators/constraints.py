@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesprep.errors import DataQualityError
 from salesprep.operators.reshape import aggregate_to_rows
+from salesprep.operators.skew import split_hot_keys, spread_by_key
 from salesprep.schema import KEY, MAX_LENGTHS
 
 
@@ -29,7 +30,7 @@ def row_violations(
 
 def key_violations(df: DataFrame, key: str = KEY) -> dict[str, int]:
     """How many rows repeat the key of another, under the name of that constraint."""
-    return {f"{key}_unique": df.agg(_key_repeats(key)).first()[0]}
+    return {f"{key}_unique": _key_counts(df, key).agg(_key_repeats()).first()[0]}
 
 
 def count_violations(
@@ -45,9 +46,9 @@ def count_violations(
     # Counting the keys apart keeps the other counters out of the shuffle, which has a row per key.
     counts = row_violations(key, max_lengths, not_null)
     row_checks = {name: {"violations": count} for name, count in counts.items()}
-    key_check = {f"{key}_unique": {"violations": _key_repeats(key)}}
+    key_check = {f"{key}_unique": {"violations": _key_repeats()}}
     return (
-        aggregate_to_rows(df, "constraint_name", key_check)
+        aggregate_to_rows(_key_counts(df, key), "constraint_name", key_check)
         .unionByName(aggregate_to_rows(df, "constraint_name", row_checks))
         .withColumn("passed", F.col("violations") == 0)
     )
@@ -67,5 +68,17 @@ def refuse_violations(counts: Mapping[str, int]) -> None:
         raise DataQualityError(f"constraints violated: {failed}")
 
 
-def _key_repeats(key: str) -> Column:
-    return F.count(key) - F.count_distinct(key)
+def _key_counts(df: DataFrame, key: str) -> DataFrame:
+    """The ``count`` of rows of every non-null key.
+
+    Only hot keys are counted before the shuffle. The others hardly repeat, so that would save
+    nothing, and each task would hold all keys of its files in memory.
+    """
+    keys = df.select(F.col(key).alias("key")).where(F.isnotnull("key"))
+    ordinary, hot = split_hot_keys(keys, ["key"])
+    counts = spread_by_key(ordinary, "key", df.count()).groupBy("key").count()
+    return counts if hot is None else counts.union(hot.groupBy("key").count())
+
+
+def _key_repeats() -> Column:
+    return F.zeroifnull(F.sum(F.col("count") - 1))

@@ -9,7 +9,7 @@ from salesprep.functions.text import names_where
 from salesprep.operators.changes import checksum
 from salesprep.operators.joins import Lookup, select_by_keys
 from salesprep.operators.numbering import group_window, number_in_groups
-from salesprep.operators.skew import split_hot_keys
+from salesprep.operators.skew import split_hot_keys, spread_by_key
 from salesprep.sources.scratch import checkpoint
 
 
@@ -70,7 +70,7 @@ def count_versions(df: DataFrame, key: str, eligible: Column) -> DataFrame:
     """Merge copies, and count in ``versions`` the different eligible rows of each row's key."""
     ordinary, hot = split_hot_keys(df, [key])
     # One shuffle by key serves both the merge and the window.
-    counted = merge_copies(ordinary.repartition(key)).withColumn(
+    counted = merge_copies(spread_by_key(ordinary, key, df.count())).withColumn(
         "versions", F.count_if(eligible).over(group_window([key]))
     )
     if hot is None:

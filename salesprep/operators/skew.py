@@ -1,11 +1,12 @@
-"""Find the keys that hold too many rows for one task, such as the id of a stuck till."""
+"""Keep tasks small: find keys with too many rows, such as a stuck till's id, and size shuffles."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.session import HOT_KEY_ROWS, shuffle_partitions
+from salesprep.session import HOT_KEY_ROWS, TASK_ROWS, shuffle_partitions
 
 # A key of HOT_KEY_ROWS rows is expected this often in the sample that looks for it.
 _SAMPLE_HITS = 100
@@ -37,3 +38,14 @@ def split_hot_keys(
     # Unlike a join, a filter is moved below the cleaning, so each side cleans only its own rows.
     is_hot = digest.isin([key.digest for key in hot_keys])
     return df.where(~is_hot), df.where(is_hot)
+
+
+def spread_by_key(df: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Shuffle at most ``row_count`` rows by key, into partitions of about ``TASK_ROWS`` or fewer.
+
+    Left to itself, Spark sizes partitions by their compressed bytes and never makes more than the
+    session's number. In a hash table or a sort, the same rows take many times those bytes.
+    """
+    spark = df.sparkSession
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return df.repartition(max(fewest, math.ceil(row_count / TASK_ROWS.get(spark))), key)

@@ -24,6 +24,9 @@ BROADCAST_BYTES = Setting("spark.salesprep.broadcastBytes", 64 * 1024 * 1024)
 # A key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.salesprep.hotKeyRows", 100_000)
 
+# How many rows a task is given to hold in memory when a whole table is grouped by its key.
+TASK_ROWS = Setting("spark.salesprep.taskRows", 250_000)
+
 _CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesprep.operators import duplicates
+from salesprep.operators import constraints, duplicates
 from salesprep.operators.joins import Lookup
 from salesprep.operators.numbering import number_in_groups, number_rows
 from salesprep.operators.skew import split_hot_keys
-from salesprep.session import BROADCAST_BYTES, session_settings
+from salesprep.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from salesprep.sources.inline import inline_table
 from tests.support import bag, physical_plan, rows
 
@@ -120,6 +120,25 @@ def test_versions_count_the_different_eligible_rows_of_a_key(skewed, any_size):
     assert bag(counted) == bag((*row, count, versions[row[0]]) for row, count in copies.items())
 
 
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_a_larger_table_is_grouped_by_more_tasks_and_not_by_larger_ones(spark, size):
+    table = spark.range(size).select(F.col("id").cast("string").alias("key"))
+
+    with session_settings(spark, {TASK_ROWS.key: "500", "spark.sql.shuffle.partitions": "2"}):
+        versions = partition_sizes(duplicates.count_versions(table, "key", F.lit(True)))
+        keys = partition_sizes(constraints._key_counts(table, "key"))
+
+    assert versions.total() == keys.total() == size
+    assert max(*versions.values(), *keys.values()) <= 600
+
+
+def test_repeats_of_hot_and_ordinary_keys_are_violations_and_nulls_are_not(skewed, any_size):
+    keys = [key for key, _ in rows(skewed) if key is not None]
+
+    assert constraints.key_violations(skewed, "key") == {"key_unique": len(keys) - len(set(keys))}
+    assert constraints.key_violations(skewed.limit(0), "key") == {"key_unique": 0}
+
+
 def test_keeping_the_first_row_cuts_each_group_before_the_shuffle(skewed):
     kept = duplicates.keep_first(skewed, ["key"], [F.desc("value")])
 
