refresh_dashboard_folder: scan the sales and the draft once each

Symptom: Every refresh of an extract read the sales twice and the written draft twice, which for CSV meant parsing all files again.
Evidence: On a ledger of 1.5 million sales, six refreshes read 56,325,580 rows in 30 scan stages, 12 of which only added up control totals.
Fix: The write now gathers the totals of the sales, and the key check those of the draft. A draft whose totals differ is counted again before it is refused, so rerun tasks cannot cause a false refusal.
Effect: at 1 GB of input CPU 1108 -> 921 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 13.01 -> 8.99 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4527 -> 4686 s, shuffle 8.74 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 77.98 -> 53.84 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1023 -> 962 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 13.01 -> 8.99 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,3 +12,9 @@ def with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, Observation
     observation = Observation()
     named = (total.alias(name) for name, total in totals.items())
     return df.observe(observation, *named), observation
+
+
+def has_totals(observation: Observation) -> bool:
+    """Whether a finished job gathered the totals. It does not if its plan never needed the rows."""
+    # Observation.get fails in that case, and PySpark has no public way to ask first.
+    return observation._jo.getRow().length() > 0

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesprep.functions.dates import is_dated
 from salesprep.functions.labels import is_known
 from salesprep.functions.text import names_where
+from salesprep.metrics import has_totals, with_totals
 from salesprep.operators.reshape import aggregate_to_rows, value_counts
 from salesprep.sources.inline import inline_table
 
@@ -85,11 +86,29 @@ def sales_overview(sales: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(sales: DataFrame) -> DataFrame:
-    """One row of figures by which two states of a typed sales table can be reconciled."""
-    return sales.agg(
-        F.count("*").alias("row_count"),
-        F.count("transaction_date").alias("date_count"),
-        F.sum("quantity").alias("units"),
-        F.sum("total_spent").alias("revenue"),
-    )
+def control_totals(sales: DataFrame, gathered: Observation | None = None) -> DataFrame:
+    """One row of figures by which two states of a typed sales table can be reconciled.
+
+    If a job over :func:`with_control_totals` has ``gathered`` figures, the row holds those, and
+    the table is not scanned again.
+    """
+    totals = sales.agg(*(total.alias(name) for name, total in _control_aggregates().items()))
+    if gathered is None or not has_totals(gathered):
+        return totals
+    figures = gathered.get
+    return inline_table(sales.sparkSession, [[*figures.values()]], totals.select(*figures).schema)
+
+
+def with_control_totals(sales: DataFrame, figures: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """Have the next job over the rows gather the named figures of :func:`control_totals`."""
+    aggregates = _control_aggregates()
+    return with_totals(sales, **{name: aggregates[name] for name in figures})
+
+
+def _control_aggregates() -> dict[str, Column]:
+    return {
+        "row_count": F.count("*"),
+        "date_count": F.count("transaction_date"),
+        "units": F.sum("quantity"),
+        "revenue": F.sum("total_spent"),
+    }

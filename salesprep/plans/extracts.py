@@ -10,14 +10,14 @@ import uuid
 from datetime import UTC, datetime
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.errors import DataQualityError, require_equal
 from salesprep.functions.dates import placeholder_date
 from salesprep.functions.labels import or_unknown
 from salesprep.operators.columns import placeholder_to_null
-from salesprep.operators.profile import control_totals
+from salesprep.operators.profile import control_totals, with_control_totals
 from salesprep.schema import KEY, LABEL_COLUMNS, SALE_COLUMNS, SALES_SCHEMA
 from salesprep.sources import files
 from salesprep.sources.csv_tables import read_csv, write_csv
@@ -28,6 +28,9 @@ FILE_FORMATS = get_args(FileFormat)
 # A hidden file that marks a folder as an extract. No other folder is ever moved aside.
 _MARKER = "_EXTRACT"
 
+# The totals that an extract shares with its sales. It has fewer dates, as placeholders become null.
+_CHECKED_TOTALS = ("row_count", "units", "revenue")
+
 logger = logging.getLogger(__name__)
 
 
@@ -55,12 +58,13 @@ def export_for_dashboard(
         raise FileExistsError(f"{path} holds something other than an extract")
     finish_replacement(spark, path)
 
-    draft, extract = _in_history(path, "draft"), _extract(sales.select(*SALE_COLUMNS))
+    counted, gathered = with_control_totals(sales.select(*SALE_COLUMNS), _CHECKED_TOTALS)
+    draft, extract = _in_history(path, "draft"), _extract(counted)
     if file_format == "csv":
         write_csv(extract, draft)
     else:
         extract.write.parquet(draft)
-    _check(sales, read_extract(spark, draft, file_format))
+    _check(control_totals(sales, gathered), read_extract(spark, draft, file_format))
     files.create_text(spark, f"{draft}/{_MARKER}", "")
     files.rename(spark, draft, _checked_draft(path))
     finish_replacement(spark, path)
@@ -97,13 +101,22 @@ def _extract(sales: DataFrame) -> DataFrame:
     return dated.withColumns({name: or_unknown(F.col(name)) for name in LABEL_COLUMNS})
 
 
-def _check(sales: DataFrame, extract: DataFrame) -> None:
-    both = control_totals(sales).union(control_totals(extract)).drop("date_count")
-    require_equal("totals of the extract", *both.collect())
-    (repeats,) = extract.agg(F.count(KEY) - F.count_distinct(KEY)).first()
+def _check(sales_totals: DataFrame, extract: DataFrame) -> None:
+    """Check the totals and the key of the written files, in one scan unless the totals differ."""
+    counted, gathered = with_control_totals(extract, _CHECKED_TOTALS)
+    (repeats,) = counted.agg(F.count(KEY) - F.count_distinct(KEY)).first()
+    expected, found = _figures(sales_totals), _figures(control_totals(extract, gathered))
+    if found != expected:
+        # These were gathered below a shuffle, where a lost executor's rows are counted again.
+        found = _figures(control_totals(extract))
+    require_equal("totals of the extract", expected, found)
     require_equal(f"repeats of a {KEY}", 0, repeats)
 
 
+def _figures(totals: DataFrame) -> Row:
+    return totals.select(*_CHECKED_TOTALS).first()
+
+
 def _checked_draft(path: str) -> str:
     return f"{path}.history/checked"
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesprep.errors import DataQualityError
 from salesprep.plans import extracts
@@ -10,7 +11,7 @@ from salesprep.plans.extracts import export_for_dashboard, read_extract, refresh
 from salesprep.schema import SALE_COLUMNS, SALES_SCHEMA
 from salesprep.sources import files
 from salesprep.sources.inline import inline_table
-from tests.support import Stopped, rows, sale, stop
+from tests.support import Stopped, bag, rows, rows_read_by, sale, stop, write_parquet
 
 
 @pytest.fixture
@@ -51,6 +52,59 @@ def test_an_extract_replaces_the_earlier_one_only_if_its_totals_agree(
     assert rows(read_extract(spark, path)) == expected
 
 
+@pytest.mark.parametrize("file_format", extracts.FILE_FORMATS)
+def test_a_refresh_reads_the_sales_once_and_their_draft_once(spark, tmp_path, path, file_format):
+    ledger = tmp_path / "ledger.parquet"
+    write_parquet(ledger, [sale(str(number)) for number in range(100)], SALES_SCHEMA)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", path)
+    try:
+        assert refresh_extract(spark.read.parquet(str(ledger)), path, file_format).accepted
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert rows_read_by(spark, job_group=path) == 200
+
+
+@pytest.mark.parametrize("file_format", extracts.FILE_FORMATS)
+@pytest.mark.parametrize(
+    "content",
+    [[], [sale(None), sale(None), sale("")], [sale("a", quantity=None, total_spent=None)]],
+)
+def test_no_rows_null_ids_and_null_amounts_are_accepted(spark, sales, path, file_format, content):
+    assert refresh_extract(sales(*content), path, file_format).accepted
+    assert bag(read_extract(spark, path, file_format)) == bag(content)
+
+
+@pytest.mark.parametrize("amount", ["quantity", "total_spent"])
+def test_files_that_lost_an_amount_are_refused_for_their_totals(sales, path, monkeypatch, amount):
+    write = extracts.write_csv
+
+    # The damage is made up for the test.
+    def write_zeros(df, folder):
+        write(df.withColumn(amount, F.lit(0)), folder)
+
+    monkeypatch.setattr(extracts, "write_csv", write_zeros)
+
+    refusal = refresh_extract(sales(sale("a"), sale("a")), path, "csv")
+
+    assert refusal.reason.startswith("totals of the extract")
+
+
+def test_a_sound_draft_whose_rows_were_counted_twice_is_not_refused(sales, monkeypatch):
+    table, gather = sales(sale("a")), extracts.with_control_totals
+
+    # Stands in for tasks that run again after the loss of an executor.
+    def gather_twice(df, figures):
+        doubled, gathered = gather(df.union(df), figures)
+        doubled.collect()
+        return df, gathered
+
+    monkeypatch.setattr(extracts, "with_control_totals", gather_twice)
+
+    extracts._check(extracts.control_totals(table), table)
+
+
 @pytest.mark.parametrize(("renames", "survivor"), [(0, "old"), (1, "new"), (2, "new")])
 def test_an_interrupted_replacement_loses_no_extract(
     spark, sales, path, monkeypatch, renames, survivor
