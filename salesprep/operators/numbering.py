@@ -50,7 +50,11 @@ def number_in_groups(
     """Add each row's position in its group, from 1. Null keys are equal to each other."""
     ordinary, hot = split_hot_keys(df, group_by)
     in_group = group_window(group_by).orderBy(*order_by)
-    numbered = ordinary.withColumn(name, F.row_number().over(in_group).cast("long"))
+    # Left to the window, the shuffle would carry its hash in every row, and hashes do not compress.
+    # This one takes its place, so the hash becomes a column only once the rows have arrived.
+    # The partitions' number is stated, or Spark would merge them by their bytes into larger sorts.
+    grouped = ordinary.repartition(shuffle_partitions(df.sparkSession), F.xxhash64(*group_by))
+    numbered = grouped.withColumn(name, F.row_number().over(in_group).cast("long"))
     if hot is None:
         return numbered
 

@@ -91,6 +91,17 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of an adaptive plan carries, from the result to the scans."""
+    shuffles, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append(list(node.schema().fieldNames()))
+        nodes += map(node.children().apply, range(node.children().size()))
+    return shuffles
+
+
 def rows_scanned(df: DataFrame) -> int:
     """How many rows came out of the files when a plan of one scan and no shuffle was collected."""
     scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()

@@ -13,7 +13,7 @@ from salesprep.operators.numbering import number_in_groups, number_rows
 from salesprep.operators.skew import split_hot_keys
 from salesprep.session import BROADCAST_BYTES, TASK_ROWS, session_settings
 from salesprep.sources.inline import inline_table
-from tests.support import bag, physical_plan, rows
+from tests.support import bag, physical_plan, rows, shuffled_columns
 
 
 @pytest.fixture
@@ -106,6 +106,30 @@ def test_numbers_within_groups_equal_a_window(skewed, any_size):
     assert bag(numbered) == bag(skewed.withColumn("place", place))
 
 
+@pytest.mark.parametrize("key_type", ["string", "double"])
+def test_surplus_rows_are_shuffled_once_and_with_no_helper_column(spark, key_type):
+    table = spark.range(50).withColumn("key", (F.col("id") % 7).cast(key_type))
+    assert shuffled_columns(duplicates.surplus_rows(table, ["key"], ["id"])) == [["id", "key"]]
+
+
+def test_groups_that_compress_well_are_not_merged_into_one_sort(spark):
+    table = spark.range(4000).withColumn("key", F.col("id") % 400)
+    assert max(partition_sizes(duplicates.surplus_rows(table, ["key"], ["id"])).values()) <= 1000
+
+
+def test_surplus_rows_tell_null_from_empty_text_and_keep_repeated_ids(spark, any_size):
+    groups = [(None, None), ("", None), (None, ""), ("", ""), ("x", None), (None, "x")]
+    content = [(key, *group) for group in groups for key in ("b", "a", None, "a")]
+    table = inline_table(spark, [*content, ("c", "x", "x")], "id string, one string, two string")
+
+    surplus = duplicates.surplus_rows(table, ["one", "two"], ["id"])
+
+    assert bag(surplus) == bag(
+        (key, *group, place) for group in groups for place, key in enumerate("aab", 2)
+    )
+    assert rows(duplicates.surplus_rows(table.limit(0), ["one", "two"], ["id"])) == []
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(spark, as_if_huge):
     group = spark.range(900).withColumn("key", F.lit("hot"))
     assert max(partition_sizes(number_in_groups(group, ["key"], ["id"], "place")).values()) <= 450
