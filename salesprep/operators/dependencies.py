column_dependencies: count pairs of values before any shuffle

Symptom: Measuring which columns determine which shuffled about five times the size of the Parquet input to return 42 rows.
Evidence: On 2.2 million rows, 75 of 134 MB went into a first shuffle that merged equal rows and still carried 1,474,622 of them. Whole rows repeat far less often than pairs of values do.
Fix: measure_dependencies now counts the pairs in the tasks that read the rows, keyed by one pair number, so only those counts are shuffled.
Effect: at 1 GB of input CPU 329 -> 300 s, shuffle 0.82 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 884 -> 937 s, shuffle 3.95 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 369 -> 134 MB; with hot keys, at 1 GB of input CPU 309 -> 222 s, shuffle 0.81 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -90,25 +90,23 @@ def measure_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     the first column, and ``ambiguous_values`` those seen with several values of the second.
     ``agreeing_rows`` is how many rows the best possible lookup would get right.
     """
-    pairs = (
-        F.struct(
-            F.lit(i).alias("from_no"),
-            F.lit(j).alias("to_no"),
-            F.col(columns[i]).alias("from_value"),
-            F.col(columns[j]).alias("to_value"),
-        )
-        for i, j in combinations(range(len(columns)), 2)
-    )
-    # Equal rows are merged before they fan out, and each pair is counted once for both directions.
+    pairs = list(combinations(range(len(columns)), 2))
+    first_no, second_no = (F.get(F.lit(list(side)), "pair_no") for side in zip(*pairs))
+    # Each task counts the pairs of the rows it reads, as pairs repeat far more than whole rows do.
+    # A pair is counted once for both directions.
     together = (
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("rows"))
-        .select("rows", F.inline(F.array(*pairs)))
+        df.select(F.array(*columns).alias("cells"))
+        .withColumn("pair_no", F.explode(F.lit(list(range(len(pairs))))))
+        .select(
+            "pair_no",
+            F.get("cells", first_no).alias("first"),
+            F.get("cells", second_no).alias("second"),
+        )
         .dropna()
-        .groupBy("from_no", "to_no", "from_value", "to_value")
-        .agg(F.sum("rows").alias("rows"))
+        .groupBy("pair_no", "first", "second")
+        .agg(F.count("*").alias("rows"))
     )
-    both_ways = F.stack(F.lit(2), "from_no", "to_no", "from_value", "to_no", "from_no", "to_value")
+    both_ways = F.stack(F.lit(2), first_no, second_no, "first", second_no, first_no, "second")
     per_value = (
         together.select("rows", both_ways.alias("from_no", "to_no", "from_value"))
         .groupBy("from_no", "to_no", "from_value")
